@@ -7,7 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ticklake.schemas import PRICES, TICK_FIELDS
+from ticklake.schemas import PRICE_TYPES, PRICES, TICK_FIELDS
+
+# The text fields are parsed as variants because Spark turns any JSON value into a STRING.
+TICK_DOCUMENT = f"STRUCT<symbol VARIANT, timestamp VARIANT, {PRICE_TYPES}, volume BIGINT>"
 
 _PRICE_MEMBER = f'"(?:{"|".join(PRICES)})"'
 
@@ -27,26 +30,44 @@ def encode_tick() -> Column:
     return F.regexp_replace(text, f'({_PRICE_MEMBER}):"(?<sign>-?)Infinity"', "$1:${sign}1e999")
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Parse one JSON document. Store the result in a column and read it with `document_value`.
+def parse_document(column: str, data_type: str) -> Column:
+    """Parse a text or binary column as one JSON document; `document_value` reads the result.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of
     two list items: trailing content then breaks the list.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items ARRAY<{data_type}>, corrupt STRING", _STRICT)
-    return F.when(F.is_valid_utf8(text), parsed)
+    text = f"CAST(`{column}` AS STRING)"
+    wrapped = F.expr(f"""IF(is_valid_utf8({text}), '{{"items":[' || {text} || ',null]}}', NULL)""")
+    return F.from_json(wrapped, f"items ARRAY<{data_type}>, corrupt STRING", _STRICT)
 
 
 def document_value(parsed: Column) -> Column:
     """The parsed value; null unless the text was exactly one UTF-8 value of the given type."""
-    is_whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2)
-    return F.when(is_whole, F.get(parsed["items"], 0))
+    items = parsed["items"]
+    return F.when(parsed["corrupt"].isNull() & (F.size(items) == 2), items[0])
+
+
+def is_json_object(column: str) -> Column:
+    """True if the column holds one JSON object, whatever its fields are."""
+    return document_value(parse_document(column, "STRUCT<>")).isNotNull()
 
 
-def is_json_object(text: Column) -> Column:
-    """True if the text is one JSON object, whatever its fields hold."""
-    return document_value(parse_document(text, "STRUCT<>")).isNotNull()
+def is_well_typed(tick: str, payload: str) -> Column:
+    """True if a `TICK_DOCUMENT` was parsed and passes the checks that Spark's parser skips.
+
+    That parser takes any value for a variant, and a quoted infinity for a number.
+    """
+    sizes = ", ".join(f"abs({tick}.{price})" for price in PRICES)
+    return F.expr(rf"""
+        {tick} IS NOT NULL
+        AND coalesce(schema_of_variant({tick}.symbol), 'VOID') IN ('STRING', 'VOID')
+        AND coalesce(schema_of_variant({tick}.timestamp), 'VOID') IN ('STRING', 'VOID')
+        AND IF(
+            double('inf') IN ({sizes}),
+            CAST(`{payload}` AS STRING) NOT RLIKE r'{_PRICE_MEMBER}\s*:\s*"[+-]?(INF|Infinity)"',
+            TRUE
+        )
+    """)
 
 
 def json_type(spark_type: Column) -> Column:
@@ -61,16 +82,6 @@ def json_type(spark_type: Column) -> Column:
     )
 
 
-def is_text_or_null(variant: Column) -> Column:
-    """True if a field parsed as a variant was absent, null or a JSON string."""
-    return variant.isNull() | F.schema_of_variant(variant).isin("STRING", "VOID")
-
-
-def quotes_infinite_price(text: Column) -> Column:
-    """True if a price is a quoted infinity, which Spark's parser accepts as a number."""
-    return text.rlike(_PRICE_MEMBER + r'\s*:\s*"[+-]?(?:INF|Infinity)"')
-
-
 def may_have_extras(text: Column) -> Column:
     """False only if every member name in the JSON object is plainly that of a tick field."""
     not_a_tick_field = "".join(rf'(?<![^\\]"{name}")' for name in TICK_FIELDS)

@@ -13,25 +13,31 @@ MICROS_PER_SECOND = 1_000_000
 # Ordered work on ticks is split into slices this long, so that a busy symbol spreads over tasks.
 SLICE_SECONDS = 5 * MINUTE
 
-_ISO_8601 = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_DATE = r"\d{4}-\d\d-\d\d"
+_MINUTES = r"[ T]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def parse_event_time(label: ColumnOrName = "timestamp") -> Column:
+def parse_event_time(column: str = "timestamp") -> Column:
     """Read an ISO 8601 date or date-time. No offset means UTC; anything else gives null.
 
-    The shape is checked first because Spark's cast is looser than ISO 8601: it would read a bare
-    time of day as today, and the result would change from run to run.
+    Each form is completed with seconds and an offset before it is cast. Spark's cast alone would
+    use the session's zone, and would read a bare time of day as today.
     """
-    text = F.btrim(label, F.lit(" \t\r\n"))
-    after_minutes = text.substr(F.lit(17), F.octet_length(text))
-    with_seconds = (
-        F.when(after_minutes.startswith(":"), text)
-        .when(F.octet_length(text) == 10, F.concat(text, F.lit(" 00:00:00")))
-        .otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    )
-    has_offset = after_minutes.contains("-") | after_minutes.contains("+") | text.endswith("Z")
-    complete = F.concat(with_seconds, F.when(has_offset, "").otherwise("Z"))
-    return F.when(text.rlike(_ISO_8601), complete.try_cast("timestamp"))
+    return F.expr(rf"""
+        try_cast(CASE
+            WHEN `{column}` RLIKE r'^\s*{_DATE}{_MINUTES}{_SECONDS}{_OFFSET}\s*\z'
+                THEN `{column}`
+            WHEN `{column}` RLIKE r'^\s*{_DATE}{_MINUTES}{_SECONDS}\s*\z'
+                THEN `{column}` || 'Z'
+            WHEN `{column}` RLIKE r'^\s*{_DATE}\s*\z'
+                THEN regexp_substr(`{column}`, r'{_DATE}') || ' 00:00:00Z'
+            WHEN `{column}` RLIKE r'^\s*{_DATE}{_MINUTES}{_OFFSET}?\s*\z'
+                THEN regexp_substr(`{column}`, r'{_DATE}{_MINUTES}') || ':00'
+                    || coalesce(regexp_substr(`{column}`, r'(?<={_MINUTES}){_OFFSET}'), 'Z')
+        END AS TIMESTAMP)
+    """)
 
 
 def time_slice(instant: ColumnOrName, seconds: int | Column) -> Column:

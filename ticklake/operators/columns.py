@@ -1,8 +1,12 @@
-"""Adding columns that are costly to compute."""
+"""Computing columns that cost far more than reading their input, such as parsed JSON."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.sources import files
+
+_BYTES_PER_CORE = 8 * 1024**2
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later filters use it.
@@ -11,3 +15,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     not do so for the output of a generator, and filters on other columns still reach the scan.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a small file table, whose few row groups would leave most cores idle.
+
+    A table with enough data for every core is left as it is, and so is never shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(paths) < cores and files.total_bytes(spark, paths) < cores * _BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows

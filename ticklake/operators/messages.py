@@ -4,18 +4,13 @@ A message is valid if it is one UTF-8 JSON object whose tick fields are absent,
 typed: text for symbol and timestamp, a number or NaN for prices, a 64-bit integer for volume.
 """
 
-from math import inf
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import codec, keys
-from ticklake.functions.values import any_of, has_symbol, is_positive
-from ticklake.operators.columns import with_column_once
-from ticklake.schemas import MEASURES, MESSAGE_ID, PRICE_TYPES, PRICES, TICK_FIELDS
-
-# The text fields are parsed as variants because Spark turns any JSON value into a STRING.
-_TICK_DOCUMENT = f"STRUCT<symbol VARIANT, timestamp VARIANT, {PRICE_TYPES}, volume BIGINT>"
+from ticklake.functions.values import has_symbol, is_positive
+from ticklake.operators.columns import spread_over_cores, with_column_once
+from ticklake.schemas import MEASURES, MESSAGE_ID, TICK_FIELDS
 
 
 def encode(ticks: DataFrame) -> DataFrame:
@@ -29,41 +24,28 @@ def decode(messages: DataFrame, payload: str = "value") -> DataFrame:
     Otherwise it is the first that applies of ``empty``, ``not_object`` and ``wrong_type``, and the
     tick fields mean nothing.
     """
-    text = F.col(payload).cast("string")
-    parsed = with_column_once(messages, "_parsed", codec.parse_document(text, _TICK_DOCUMENT))
-    tick = codec.document_value(F.col("_parsed"))
-    is_infinite = any_of(F.abs(tick[price]).eqNullSafe(inf) for price in PRICES)
-    is_valid = (
-        tick.isNotNull()
-        & codec.is_text_or_null(tick["symbol"])
-        & codec.is_text_or_null(tick["timestamp"])
-        & ~(is_infinite & codec.quotes_infinite_price(text))
-    )
-    reason = (
-        F.when(is_valid, F.lit(None))
-        .when(text.isNull() | (text == ""), "empty")
-        .when(codec.is_json_object(text), "wrong_type")
-        .otherwise("not_object")
-    )
-    return parsed.select(
-        *messages.columns,
-        tick["symbol"].try_cast("string").alias("symbol"),
-        tick["timestamp"].try_cast("string").alias("timestamp"),
-        *[tick[measure].alias(measure) for measure in MEASURES],
-        reason.alias("reason"),
-    )
+    reason = F.when(~codec.is_well_typed("_tick", payload), _fault(payload))
+    return _with_tick_fields(messages, payload).withColumn("reason", reason).drop("_tick")
 
 
 def accepted(messages: DataFrame, payload: str = "value") -> DataFrame:
     """The valid messages, with their tick fields added."""
-    return decode(messages, payload).where(F.col("reason").isNull()).drop("reason")
+    decoded = _with_tick_fields(messages, payload)
+    return decoded.where(codec.is_well_typed("_tick", payload)).drop("_tick")
 
 
 def rejected(messages: DataFrame, payload: str = "value") -> DataFrame:
     """The invalid messages, unchanged, with their ``reason`` and ``byte_count``."""
-    invalid = decode(messages, payload).where(F.col("reason").isNotNull())
-    byte_count = F.coalesce(F.octet_length(payload), F.lit(0)).cast("long")
-    return invalid.select(*messages.columns, "reason", byte_count.alias("byte_count"))
+    invalid = _with_tick_fields(messages, payload).where(~codec.is_well_typed("_tick", payload))
+    byte_count = F.zeroifnull(F.octet_length(payload)).cast("long").alias("byte_count")
+    return invalid.select(*messages.columns, _fault(payload).alias("reason"), byte_count)
+
+
+def with_document(rows: DataFrame, name: str, payload: str, data_type: str) -> DataFrame:
+    """Add the payload parsed as strict JSON of the given type, or null if it is not that."""
+    document = codec.parse_document(payload, data_type)
+    parsed = with_column_once(spread_over_cores(rows), "_parsed", document)
+    return with_column_once(parsed, name, codec.document_value(F.col("_parsed"))).drop("_parsed")
 
 
 def priced_quotes(messages: DataFrame) -> DataFrame:
@@ -81,3 +63,20 @@ def routed(messages: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("raw"),
         keys.route().alias("route"),
     )
+
+
+def _with_tick_fields(messages: DataFrame, payload: str) -> DataFrame:
+    return with_document(messages, "_tick", payload, codec.TICK_DOCUMENT).selectExpr(
+        "*",
+        "try_cast(_tick.symbol AS STRING) AS symbol",
+        "try_cast(_tick.timestamp AS STRING) AS timestamp",
+        *[f"_tick.{measure}" for measure in MEASURES],
+    )
+
+
+def _fault(payload: str) -> Column:
+    return (
+        F.when(F.zeroifnull(F.octet_length(payload)) == 0, "empty")
+        .when(codec.is_json_object(payload), "wrong_type")
+        .otherwise("not_object")
+    )

@@ -29,14 +29,8 @@ def defining_sql() -> dict[str, str]:
     """DuckDB statements over the input tables that return the same rows as their queries.
 
     They are written for clarity, not speed, and the tests hold the Spark queries to them. Each
-    can use the common table expressions in ``sql/common``.
+    can use the tables defined in ``sql/shared_tables.sql``.
     """
-    common = ",\n".join(
-        f"{name} AS NOT MATERIALIZED (\n{(_SQL / 'common' / f'{name}.sql').read_text()})"
-        for name in _COMMON_TABLES
-    )
-    return {
-        file.name.removesuffix(".sql"): f"WITH {common}\nSELECT * FROM (\n{file.read_text()})"
-        for file in _SQL.iterdir()
-        if file.name.endswith(".sql")
-    }
+    statements = {file.name.removesuffix(".sql"): file.read_text() for file in _SQL.iterdir()}
+    shared = statements.pop("shared_tables")
+    return {name: f"{shared}SELECT * FROM (\n{sql})" for name, sql in sorted(statements.items())}

@@ -4,14 +4,17 @@ Results never depend on these settings, the session time zone included, so the l
 used with any session.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
@@ -34,3 +37,33 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config(map=SETTINGS | LOCAL_SETTINGS | sizes)
         .getOrCreate()
     )
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing or writing a table with a folder per symbol or day.
+
+    Such work costs by the file, not by the byte. By default Spark would start a task to list each
+    folder, and leave all the files of a small write to a single task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return settings(spark, tuned)

@@ -1,7 +1,12 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop URI."""
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
@@ -23,6 +28,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of the files that ``DataFrame.inputFiles`` names."""
+    resolved = (_resolve(spark, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in resolved)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute path, not counting scheme and host."""
     system, location = _resolve(spark, path)
@@ -49,5 +60,5 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

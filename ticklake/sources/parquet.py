@@ -1,16 +1,19 @@
 """Ways to write and read the lake's Parquet tables."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticklake.session import many_folders, settings
 from ticklake.sources import files
 
+# Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+_TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the whole table, partitions that the rows lack included."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
@@ -19,19 +22,19 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     Spark stages the new files and swaps them in once every task has succeeded, so the rows may
     be computed from the table itself.
     """
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add the rows to the table as new files."""
-    _writer(rows, partition_by).parquet(path, mode="append")
+    _write(rows, path, partition_by, "append")
 
 
 def read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table with its columns in declared order; Spark would put partition columns last."""
     schema = _as_struct(schema)
-    return spark.read.schema(schema).parquet(path).select(*map(_quoted, schema.names))
+    with many_folders(spark):
+        return spark.read.schema(schema).parquet(path).select(*map(_quoted, schema.names))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -45,11 +48,13 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    if partition_by is None:
-        return rows.write
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+def _write(rows: DataFrame, path: str, partition_by: str | None, mode: str, **options: str) -> None:
+    spark = rows.sparkSession
+    if partition_by is not None:
+        # This gathers a small partition into one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", partition_by)
+    with many_folders(spark), settings(spark, _TIMESTAMP_ENCODING):
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
 def _as_struct(schema: StructType | str) -> StructType:
