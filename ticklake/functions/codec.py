@@ -18,6 +18,15 @@ _PRICE_MEMBER = f'"(?:{"|".join(PRICES)})"'
 # which would hide their type errors.
 _STRICT = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
 
+_PLAIN_TEXT = r'(?:"[ !#-\[\]-~]{0,100}+"|null)'
+_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_PLAIN_VALUES = {
+    "symbol": _PLAIN_TEXT,
+    "timestamp": _PLAIN_TEXT,
+    **dict.fromkeys(PRICES, rf"(?:{_PLAIN_INTEGER}(?:\.\d{{1,30}}+)?|NaN|null)"),
+    "volume": f"(?:{_PLAIN_INTEGER}|null)",
+}
+
 
 def encode_tick() -> Column:
     """The seven tick fields as one JSON object, with nulls written out.
@@ -30,6 +39,15 @@ def encode_tick() -> Column:
     return F.regexp_replace(text, f'({_PRICE_MEMBER}):"(?<sign>-?)Infinity"', "$1:${sign}1e999")
 
 
+def is_plain_tick(column: str) -> Column:
+    """True for the usual message: just the seven fields, in order, well typed and unescaped.
+
+    Such a message is certainly valid, and matching it costs a fraction of parsing it.
+    """
+    members = ", ?".join(f'"{name}": ?{value}' for name, value in _PLAIN_VALUES.items())
+    return F.col(column).cast("string").rlike(rf"^\{{{members}\}}\z")
+
+
 def parse_document(column: str, data_type: str) -> Column:
     """Parse a text or binary column as one JSON document; `document_value` reads the result.
 
@@ -82,16 +100,19 @@ def json_type(spark_type: Column) -> Column:
     )
 
 
-def may_have_extras(text: Column) -> Column:
-    """False only if every member name in the JSON object is plainly that of a tick field."""
+def extras(column: str) -> Column:
+    """A JSON object's other fields, spelled the same whenever their values are equal, or null.
+
+    Only objects with a member name that is not plainly a tick field's are handed to Python.
+    """
+    text = F.col(column).cast("string")
     not_a_tick_field = "".join(rf'(?<![^\\]"{name}")' for name in TICK_FIELDS)
-    return text.rlike(rf'"(?=\s*:){not_a_tick_field}')
 
+    @F.arrow_udf(StringType())
+    def canonical_extras(texts: pa.Array) -> pa.Array:
+        return pa.array([one and _canonical_extras(one) for one in texts.to_pylist()], pa.string())
 
-@F.arrow_udf(StringType())
-def canonical_extras(texts: pa.Array) -> pa.Array:
-    """The other fields of each JSON object, spelled the same whenever their values are equal."""
-    return pa.array([text and _canonical_extras(text) for text in texts.to_pylist()], pa.string())
+    return canonical_extras(F.when(text.rlike(rf'"(?=\s*:){not_a_tick_field}'), text))
 
 
 def _canonical_extras(text: str) -> str | None:

@@ -10,9 +10,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-# Ordered work on ticks is split into slices this long, so that a busy symbol spreads over tasks.
-SLICE_SECONDS = 5 * MINUTE
-
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTES = r"[ T]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.sources import files
-
-_BYTES_PER_CORE = 8 * 1024**2
+_BYTES_PER_CORE = 4 * 1024**2
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -18,14 +16,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a small file table, whose few row groups would leave most cores idle.
+    """Deal out the rows of a small table, whose few row groups would leave most cores idle.
 
     A table with enough data for every core is left as it is, and so is never shuffled.
     """
     if rows.isStreaming:
         return rows
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < len(paths) < cores and files.total_bytes(spark, paths) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows

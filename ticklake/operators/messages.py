@@ -36,7 +36,8 @@ def accepted(messages: DataFrame, payload: str = "value") -> DataFrame:
 
 def rejected(messages: DataFrame, payload: str = "value") -> DataFrame:
     """The invalid messages, unchanged, with their ``reason`` and ``byte_count``."""
-    invalid = _with_tick_fields(messages, payload).where(~codec.is_well_typed("_tick", payload))
+    unusual = messages.where(F.col(payload).isNull() | ~codec.is_plain_tick(payload))
+    invalid = _with_tick_fields(unusual, payload).where(~codec.is_well_typed("_tick", payload))
     byte_count = F.zeroifnull(F.octet_length(payload)).cast("long").alias("byte_count")
     return invalid.select(*messages.columns, _fault(payload).alias("reason"), byte_count)
 

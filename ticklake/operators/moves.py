@@ -9,44 +9,46 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ticklake.functions.times import SLICE_SECONDS, time_slice
-from ticklake.schemas import MESSAGE_ID
+from ticklake.functions.times import MINUTE, time_slice
+from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
 
+QUOTE_FIELDS = (*MESSAGE_ID, "symbol", "sent_at", "close")
 QUOTE_ORDER = ("sent_at", *MESSAGE_ID)
+MOVE = f"{MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE, anchor_close DOUBLE"
 
 
-def anchor_changes(
-    quotes: DataFrame, anchors: DataFrame, threshold: float, slice_seconds: int = SLICE_SECONDS
+def moves_and_anchors(
+    quotes: DataFrame, anchors: DataFrame, threshold: float, slice_seconds: int = MINUTE
 ) -> DataFrame:
-    """The quotes that become their symbol's anchor, with the ``anchor_close`` they replace.
+    """The quotes that are moves, each with the ``anchor_close`` that it moved away from.
 
-    ``anchors`` holds the ``symbol`` and ``close`` to start from. They are returned too, with a null
-    ``anchor_close`` like the first quote of a symbol that has no anchor yet.
+    ``anchors`` holds the ``symbol`` and ``close`` to start from. The anchors to go on from are
+    returned too, one per symbol, as rows in which all other columns are null.
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = anchor = None
+        latest, schema = {}, None
         for batch in batches:
-            rows, replaced = [], []
-            pairs = zip(batch["symbol"].to_pylist(), batch["close"].to_numpy().tolist())
-            for row, (symbol, close) in enumerate(pairs):
-                if symbol != current:
-                    current, anchor = symbol, None
-                if anchor is None or _is_move(close, anchor, threshold):
-                    rows.append(row)
-                    replaced.append(anchor)
-                    anchor = close
-            changes = batch.take(pa.array(rows, pa.int64()))
-            yield changes.append_column("anchor_close", pa.array(replaced, pa.float64()))
+            left_behind = []
+            for symbol, close in zip(batch["symbol"].to_pylist(), batch["close"].to_pylist()):
+                anchor = latest.setdefault(symbol, close)
+                has_moved = _is_move(close, anchor, threshold)
+                left_behind.append(anchor if has_moved else None)
+                if has_moved:
+                    latest[symbol] = close
+            judged = batch.append_column("anchor_close", pa.array(left_behind, pa.float64()))
+            schema = judged.schema
+            yield judged.filter(judged["anchor_close"].is_valid())
+        if latest:
+            ends = [{"symbol": symbol, "close": close} for symbol, close in latest.items()]
+            yield pa.RecordBatch.from_pylist(ends, schema)
 
-    candidates = possible_moves(quotes, threshold, slice_seconds)
+    candidates = possible_moves(quotes.select(*QUOTE_FIELDS), threshold, slice_seconds)
     # An anchor has no sent_at, so it sorts ahead of its symbol's quotes.
-    seeded = candidates.unionByName(anchors, allowMissingColumns=True)
+    seeded = candidates.unionByName(anchors.select("symbol", "close"), allowMissingColumns=True)
     in_order = seeded.repartition("symbol").sortWithinPartitions("symbol", *QUOTE_ORDER)
-    schema = T.StructType([*seeded.schema, T.StructField("anchor_close", T.DoubleType())])
-    return in_order.mapInArrow(walk, schema)
+    return in_order.mapInArrow(walk, MOVE)
 
 
 def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> DataFrame:

@@ -1,28 +1,25 @@
 """Operators that depend on the order in which ticks arrived.
 
-A window over a symbol would put all ticks of a busy symbol in one task. These operators work
-within short slices of arrival time instead, and link the slices through a row or two from each.
-The slice length affects only how the work is spread, never the result.
+They work within `Slices` of arrival time, and link the slices through a row or two from each, so
+no task ever holds all ticks of a symbol. The slices decide how the work is spread, never the result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.times import MINUTE, SLICE_SECONDS, seconds_between, time_slice, utc_date
+from ticklake.functions.times import MINUTE, seconds_between, utc_date
 from ticklake.functions.values import has_symbol, is_positive
+from ticklake.operators.slices import Slices
 from ticklake.operators.ticks import first_arrivals, timed
 
 
 def stale_runs(
-    bronze: DataFrame, min_deliveries: int = 5, slice_seconds: int = SLICE_SECONDS
+    bronze: DataFrame, min_deliveries: int = 5, slices: Slices | None = None
 ) -> DataFrame:
     """The stretches in which a symbol kept being delivered with the same close and volume."""
-    deliveries = (
-        bronze.where(has_symbol())
-        .select("symbol", "ingest_ts", "close", "volume")
-        .distinct()
-        .withColumn("slice", time_slice("ingest_ts", slice_seconds))
-    )
+    slices = slices or Slices.of(bronze, "ingest_ts")
+    distinct = bronze.where(has_symbol()).select("symbol", "ingest_ts", "close", "volume").distinct()
+    deliveries = slices.assign(distinct, "ingest_ts")
     pieces = _runs_within_slices(deliveries)
     is_edge = F.col("opens_slice") | F.col("closes_slice")
     # Pieces at the edges of slices may join up, so they share one lane per symbol.
@@ -45,45 +42,39 @@ def stale_runs(
     return runs.where(F.col("delivery_count") >= min_deliveries).drop("lane", "run")
 
 
-def volume_regressions(bronze: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def volume_regressions(bronze: DataFrame, slices: Slices | None = None) -> DataFrame:
     """The ticks whose running volume is below one that arrived strictly earlier for that day."""
-    ticks = timed(first_arrivals(bronze.where(has_symbol() & F.col("volume").isNotNull()))).select(
-        "symbol",
-        utc_date("event_timestamp").alias("date"),
-        time_slice("arrival", slice_seconds).alias("slice"),
-        "arrival",
-        "volume",
-    )
-    keys = ["symbol", "date", "slice"]
-    earlier_slices = (
-        Window.partitionBy("symbol", "date")
-        .orderBy("slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        ticks.groupBy(*keys)
+    slices = slices or Slices.of(bronze, "ingest_ts")
+    arrived = timed(first_arrivals(bronze.where(has_symbol() & F.col("volume").isNotNull())))
+    dated = arrived.select("symbol", utc_date("event_timestamp").alias("date"), "arrival", "volume")
+    ticks = slices.assign(dated, "arrival")
+
+    def highest_before(in_order: WindowSpec) -> Column:
+        return F.max("volume").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    # A seed brings the highest volume of earlier slices. It has no arrival, so it sorts first.
+    seeds = (
+        ticks.groupBy("symbol", "date", "slice")
         .agg(F.max("volume").alias("volume"))
-        .select(*keys, F.max("volume").over(earlier_slices).alias("carried"))
+        .withColumn("volume", highest_before(Window.partitionBy("symbol", "date").orderBy("slice")))
     )
-    earlier_in_slice = (
-        Window.partitionBy(*keys)
-        .orderBy(F.unix_micros("arrival"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    earlier = F.greatest("carried", F.max("volume").over(earlier_in_slice))
+    # Ticks that arrive together are in rising order, so none of them shows up another.
+    in_slice = Window.partitionBy("symbol", "date", "slice").orderBy("arrival", "volume")
     return (
-        ticks.join(carried, keys, "left")
-        .select("symbol", "date", "arrival", "volume", earlier.alias("earlier_volume"))
+        ticks.unionByName(seeds, allowMissingColumns=True)
+        .withColumn("earlier_volume", highest_before(in_slice))
         .where(F.col("volume") < F.col("earlier_volume"))
+        .drop("slice")
     )
 
 
-def time_weighted_close(bronze: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def time_weighted_close(bronze: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Each symbol's mean close, with every close weighted by how long it stood."""
-    ticks = _arrived_closes(bronze).withColumn("slice", time_slice("arrival", slice_seconds))
+    slices = slices or Slices.of(bronze, "ingest_ts")
+    ticks = slices.assign(_arrived_closes(bronze), "arrival")
     in_slice = Window.partitionBy("symbol", "slice").orderBy("arrival", "close")
     stood = seconds_between("arrival", F.lead("arrival").over(in_slice))
-    slices = (
+    pieces = (
         ticks.withColumn("stood", stood)
         .groupBy("symbol", "slice")
         .agg(
@@ -98,7 +89,7 @@ def time_weighted_close(bronze: DataFrame, slice_seconds: int = SLICE_SECONDS) -
     bridge = F.col("last_close") * F.zeroifnull(seconds_between("last_arrival", next_arrival))
     span = seconds_between(F.min("first_arrival"), F.max("last_arrival"))
     return (
-        slices.withColumn("area", F.col("area") + bridge)
+        pieces.withColumn("area", F.col("area") + bridge)
         .groupBy("symbol")
         .agg(
             F.sum("ticks").alias("tick_count"),
@@ -112,22 +103,18 @@ def with_index_as_of(
     bronze: DataFrame,
     index_symbol: str,
     max_age_seconds: int = 30 * MINUTE,
-    slice_seconds: int = MINUTE,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Beside every other tick, the index's last close that had arrived and was not too old.
 
     This as-of join pairs no rows: ticks and index quotes are sorted together within each slice,
     and every slice is seeded with the last index quote before it.
     """
-    ticks = _arrived_closes(bronze)
+    slices = slices or Slices.of(bronze, "ingest_ts")
+    ticks = slices.assign(_arrived_closes(bronze), "arrival")
     is_index = F.col("symbol") == index_symbol
-    events = ticks.select(
-        time_slice("arrival", slice_seconds).alias("slice"),
-        "arrival",
-        "close",
-        F.when(~is_index, F.col("symbol")).alias("symbol"),
-    )
-    seeds = _seed_slices(ticks.where(is_index), max_age_seconds, slice_seconds)
+    events = ticks.withColumn("symbol", F.when(~is_index, F.col("symbol")))
+    seeds = _carry_last_quote(ticks.where(is_index), slices)
     is_tick = F.col("symbol").isNotNull()
     so_far = (
         Window.partitionBy("slice")
@@ -190,19 +177,12 @@ def _runs_within_slices(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _seed_slices(index: DataFrame, max_age_seconds: int, slice_seconds: int) -> DataFrame:
-    """Repeat each slice's last quote in later slices, until it expires or a newer one takes over.
-
-    A day's last quote is repeated until it expires; a seed that is not the newest does no harm.
-    """
-    last_quotes = (
-        index.groupBy(time_slice("arrival", slice_seconds).alias("slice"))
-        .agg(F.max(F.struct("arrival", "close")).alias("quote"))
-        .select("slice", "quote.*")
-    )
-    next_slice = F.lead("slice").over(Window.partitionBy(utc_date("arrival")).orderBy("slice"))
-    expires_in = F.col("slice") + max_age_seconds // slice_seconds + 1
-    later_slices = F.sequence(F.col("slice") + 1, "until")
-    return last_quotes.withColumn("until", F.least(next_slice, expires_in)).select(
-        F.explode(later_slices).alias("slice"), "arrival", "close"
+def _carry_last_quote(index: DataFrame, slices: Slices) -> DataFrame:
+    """Repeat the last quote of each slice in the following ones, up to the next with a quote."""
+    last_quotes = index.groupBy("symbol", "slice").agg(
+        F.max(F.struct("arrival", "close")).alias("quote")
     )
+    in_order = Window.partitionBy("symbol").orderBy("slice")
+    following = F.explode(F.sequence(F.col("slice") + 1, "until")).alias("slice")
+    reaching = last_quotes.withColumn("until", F.lead("slice", 1, slices.last + 1).over(in_order))
+    return reaching.select(following, "quote.*")

@@ -55,6 +55,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `settings`, unless the session has made its own choice for any of them."""
+    is_chosen = any(spark.conf.get(key, None) is not None for key in values)
+    return settings(spark, {} if is_chosen else values)
+
+
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for listing or writing a table with a folder per symbol or day.
 

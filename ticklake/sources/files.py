@@ -1,12 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop URI."""
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
-_HADOOP_PATH = "org.apache.hadoop.fs.Path"
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
@@ -19,19 +14,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
+    # Joining the paths in the JVM takes a few calls from Python, not several for each of them.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """True if a glob pattern matches at least one path."""
-    system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
 
-
-def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The size of the files that ``DataFrame.inputFiles`` names."""
-    resolved = (_resolve(spark, unquote(uri)) for uri in uris)
-    return sum(system.getFileStatus(location).getLen() for system, location in resolved)
+def without_glob(name: str) -> str:
+    """A pattern that matches only this name. Spark's readers take every path for a pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in name)
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -60,5 +51,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, _HADOOP_PATH)(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

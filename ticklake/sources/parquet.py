@@ -1,4 +1,9 @@
-"""Ways to write and read the lake's Parquet tables."""
+"""Ways to write and read the lake's Parquet tables.
+
+A partitioned write first rebalances the rows by partition, which gathers a small partition into one
+file and splits a large one over many tasks. Pass ``rebalance=False`` to save that shuffle where
+every task may as well write to every partition.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +16,39 @@ from ticklake.sources import files
 _TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> None:
     """Replace the whole table, partitions that the rows lack included."""
-    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
+    _write(rows, path, partition_by, rebalance, "overwrite", partitionOverwriteMode="static")
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: str, rebalance: bool = True
+) -> None:
     """Replace only the partitions that the rows fall in.
 
     Spark stages the new files and swaps them in once every task has succeeded, so the rows may
     be computed from the table itself.
     """
-    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+    _write(rows, path, partition_by, rebalance, "overwrite", partitionOverwriteMode="dynamic")
 
 
-def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def append(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> None:
     """Add the rows to the table as new files."""
-    _write(rows, path, partition_by, "append")
+    _write(rows, path, partition_by, rebalance, "append")
 
 
-def read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table with its columns in declared order; Spark would put partition columns last."""
+def read(spark: SparkSession, path: str, schema: StructType | str, *folders: str) -> DataFrame:
+    """The table, or the named partition folders of it, with its columns in declared order."""
     schema = _as_struct(schema)
+    paths = [f"{path}/{files.without_glob(folder)}" for folder in folders] or [path]
+    reader = spark.read.schema(schema)
     with many_folders(spark):
-        return spark.read.schema(schema).parquet(path).select(*map(_quoted, schema.names))
+        table = (reader.option("basePath", path) if folders else reader).parquet(*paths)
+    return table.select(*map(_quoted, schema.names))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -48,10 +62,11 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _write(rows: DataFrame, path: str, partition_by: str | None, mode: str, **options: str) -> None:
+def _write(
+    rows: DataFrame, path: str, partition_by: str | None, rebalance: bool, mode: str, **options: str
+) -> None:
     spark = rows.sparkSession
-    if partition_by is not None:
-        # This gathers a small partition into one file and splits a large one over many tasks.
+    if partition_by is not None and rebalance:
         rows = rows.hint("rebalance", partition_by)
     with many_folders(spark), settings(spark, _TIMESTAMP_ENCODING):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)

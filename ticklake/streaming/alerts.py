@@ -1,19 +1,14 @@
 """Alerts on price moves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import messages
-from ticklake.operators.moves import QUOTE_ORDER, anchor_changes
-from ticklake.schemas import MESSAGE_ID_TYPES
+from ticklake.operators.moves import MOVE, QUOTE_FIELDS, moves_and_anchors
 from ticklake.sources.lake import Lake
-from ticklake.sources.scratch import checkpoint
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
-from ticklake.streaming.sinks import BatchLog, CarriedTable
-
-_ALERT = f"{MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE, anchor_close DOUBLE"
-_ANCHOR = "symbol STRING, close DOUBLE"
+from ticklake.streaming.sinks import LiveTable
 
 
 def start_move_alerts(
@@ -21,27 +16,26 @@ def start_move_alerts(
 ) -> list[StreamingQuery]:
     """Append an alert whenever a close is over ``threshold`` away from the symbol's anchor.
 
-    The anchor is the close of the last alert, or else the symbol's first close. Anchors are kept in
-    a table rather than in group state, which would load a symbol's whole batch into one task.
+    The anchor is the close of the last alert, or else the symbol's first close. Anchors are the
+    open rows of the alert table. Spark's group state could hold them too, but would send every
+    message of a busy symbol through one task.
     """
-    alerts, anchors = _tables(lake)
 
-    def scan(batch: DataFrame, number: int) -> None:
-        known = anchors.read(batch.sparkSession, before=number)
-        changes = checkpoint(anchor_changes(batch, known, threshold))
-        alerts.write(changes.where(F.col("anchor_close").isNotNull()), number)
-        last_close = F.max_by("close", F.struct(*QUOTE_ORDER)).alias("close")
-        anchors.write(changes.groupBy("symbol").agg(last_close), number)
+    def scan(anchors: DataFrame, quotes: DataFrame) -> DataFrame:
+        return moves_and_anchors(quotes, anchors, threshold).withColumn("is_final", _is_alert())
 
-    quotes = messages.priced_quotes(topic_messages).select("symbol", *QUOTE_ORDER, "close")
-    return [launch(quotes.writeStream.foreachBatch(scan), lake, "move_alerts", every)]
+    priced = messages.priced_quotes(topic_messages).select(*QUOTE_FIELDS)
+    return [launch(_table(lake).writer(priced, scan), lake, "move_alerts", every)]
 
 
 def read_move_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The alerts of all complete batches."""
-    alerts, anchors = _tables(lake)
-    return alerts.read(spark, through=anchors.last_batch(spark))
+    return _table(lake).read(spark).where(_is_alert())
+
+
+def _is_alert() -> Column:
+    return F.col("anchor_close").isNotNull()
 
 
-def _tables(lake: Lake) -> tuple[BatchLog, CarriedTable]:
-    return BatchLog(lake.live("alerts"), _ALERT), CarriedTable(lake.live("anchors"), _ANCHOR)
+def _table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.live("alerts"), MOVE)

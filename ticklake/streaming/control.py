@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticklake.functions.times import MINUTE
 from ticklake.sources.lake import Lake
 
 # The pause between two polls of the provider, and so between micro-batches.
@@ -14,22 +14,33 @@ POLL_INTERVAL = "5 seconds"
 UNTIL_DRAINED = None
 
 # How far the partitions of a topic may lag behind each other before their rows count as late.
-ARRIVAL_DISORDER = "10 minutes"
+DISORDER_SECONDS = 10 * MINUTE
+
+# For streams that emit nothing when state expires: it then goes with the next batch of data,
+# which saves an empty batch after every move of the watermark.
+SILENT_EXPIRY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# For streams that remember days of single ticks, which no executor's heap could hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 Interval = str | None
 
 
 def launch(writer: DataStreamWriter, lake: Lake, name: str, every: Interval) -> StreamingQuery:
-    """Start a sink that keeps its progress in the lake under ``name``."""
+    """Start a sink that keeps its progress in the lake under ``name``.
+
+    The stream keeps the session's settings as they are at this moment.
+    """
     trigger = {"availableNow": True} if every is UNTIL_DRAINED else {"processingTime": every}
     return writer.option("checkpointLocation", lake.progress(name)).trigger(**trigger).start()
 
 
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A Parquet sink whose commit log makes every row appear exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop them all."""
     running = list(queries)

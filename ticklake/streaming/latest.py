@@ -9,7 +9,7 @@ from ticklake.operators import messages
 from ticklake.operators.ticks import with_event_time
 from ticklake.sources.lake import Lake
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
-from ticklake.streaming.sinks import CarriedTable
+from ticklake.streaming.sinks import LiveTable
 
 _QUOTE = f"{schemas.SILVER}, sent_at TIMESTAMP, {schemas.MESSAGE_ID_TYPES}"
 _RECENCY = ("event_timestamp", "volume", "sent_at", *schemas.MESSAGE_ID)
@@ -18,24 +18,17 @@ _RECENCY = ("event_timestamp", "volume", "sent_at", *schemas.MESSAGE_ID)
 def start_latest_quotes(
     topic_messages: DataFrame, lake: Lake, every: Interval = POLL_INTERVAL
 ) -> list[StreamingQuery]:
-    """Upsert the quote table after every batch.
+    """Upsert the quote table by symbol after every batch.
 
     Stored quotes compete with new ones on the tick's own time and volume, so a late tick cannot
     set a symbol back. A tick dated after it was sent is ignored, as nothing could replace it.
     """
-    table = _table(lake)
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        candidates = table.read(batch.sparkSession, before=number).unionByName(batch)
-        latest = F.max(F.struct(*_RECENCY, *schemas.PRICES)).alias("latest")
-        table.write(candidates.groupBy("symbol").agg(latest).select("symbol", "latest.*"), number)
-
     quotes = (
         with_event_time(messages.priced_quotes(topic_messages))
         .where(F.col("event_timestamp") <= F.col("sent_at"))
         .select("symbol", *_RECENCY, *schemas.PRICES)
     )
-    return [launch(quotes.writeStream.foreachBatch(upsert), lake, "latest_quotes", every)]
+    return [launch(_table(lake).writer(quotes, _upsert), lake, "latest_quotes", every)]
 
 
 def read_latest_quotes(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -43,5 +36,10 @@ def read_latest_quotes(spark: SparkSession, lake: Lake) -> DataFrame:
     return _table(lake).read(spark).drop(*schemas.MESSAGE_ID)
 
 
-def _table(lake: Lake) -> CarriedTable:
-    return CarriedTable(lake.live("latest_quotes"), _QUOTE)
+def _upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_RECENCY, *schemas.PRICES)).alias("latest")
+    return stored.unionByName(arrived).groupBy("symbol").agg(latest).select("symbol", "latest.*")
+
+
+def _table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.live("latest_quotes"), _QUOTE)

@@ -17,10 +17,17 @@ from ticklake.functions.times import DAY, MICROS_PER_SECOND, micros_between, utc
 from ticklake.functions.values import symbol_or_null
 from ticklake.operators import summaries
 from ticklake.operators.ticks import with_event_time
+from ticklake.session import defaults
 from ticklake.sources import parquet
 from ticklake.sources.lake import Lake
-from ticklake.streaming.control import POLL_INTERVAL, Interval, append_to, launch
-from ticklake.streaming.sinks import CarriedTable
+from ticklake.streaming.control import (
+    POLL_INTERVAL,
+    SILENT_EXPIRY,
+    STATE_ON_DISK,
+    Interval,
+    launch,
+)
+from ticklake.streaming.sinks import LiveTable, append_to
 
 LATENESS_SECONDS = 5 * DAY
 
@@ -35,7 +42,9 @@ def start_silver(
     ticks = append_to(_new_ticks(bronze_rows), lake.live("silver"))
     untimely = with_event_time(bronze_rows).where(~_is_on_time()).drop("event_timestamp")
     others = append_to(untimely, lake.rejects("untimely"))
-    return [launch(ticks, lake, "silver", every), launch(others, lake, "untimely", every)]
+    spark = bronze_rows.sparkSession
+    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+        return [launch(ticks, lake, "silver", every), launch(others, lake, "untimely", every)]
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -53,8 +62,10 @@ def start_summary(
 ) -> list[StreamingQuery]:
     """Publish the per-symbol summary of all on-time ticks after every batch."""
     summary = summaries.symbol_summary(_new_ticks(bronze_rows))
-    writer = summary.writeStream.outputMode("complete").foreachBatch(_summary_table(lake).write)
-    return [launch(writer, lake, "summary", every)]
+    writer = _summary_table(lake).writer(summary, lambda _, current: current)
+    spark = bronze_rows.sparkSession
+    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+        return [launch(writer.outputMode("complete"), lake, "summary", every)]
 
 
 def read_summary(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -103,5 +114,5 @@ def _new_ticks(bronze_rows: DataFrame) -> DataFrame:
     )
 
 
-def _summary_table(lake: Lake) -> CarriedTable:
-    return CarriedTable(lake.live("summary"), schemas.SUMMARY)
+def _summary_table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.live("summary"), schemas.SUMMARY)

@@ -8,15 +8,18 @@ from ticklake.functions.times import DAY, MINUTE, seconds_between, time_slice
 from ticklake.functions.values import is_finite
 from ticklake.operators import messages
 from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
+from ticklake.session import defaults
 from ticklake.sources import parquet
 from ticklake.sources.lake import Lake
 from ticklake.streaming.control import (
-    ARRIVAL_DISORDER,
+    DISORDER_SECONDS,
     POLL_INTERVAL,
+    SILENT_EXPIRY,
+    STATE_ON_DISK,
     Interval,
-    append_to,
     launch,
 )
+from ticklake.streaming.sinks import append_to
 
 _MATCH = (
     f"{MESSAGE_ID_TYPES}, bar_ts TIMESTAMP, fetched_at TIMESTAMP, symbol STRING, "
@@ -29,13 +32,14 @@ def start_tick_bar_match(
     minute_bars: DataFrame,
     lake: Lake,
     every: Interval = POLL_INTERVAL,
-    disorder: str = ARRIVAL_DISORDER,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> list[StreamingQuery]:
     """Pair every tick with each fetch of its minute's bar that came within a day of the bar.
 
     The minute is part of the join key, which spreads a busy symbol over all tasks. The bounds
     between the two arrival times let Spark forget rows that can no longer match.
     """
+    spark, disorder = topic_messages.sparkSession, f"{disorder_seconds} seconds"
     minute = F.expr("INTERVAL 1 MINUTE")
     # Spark adds whole days on the session's calendar, where one may be an hour short.
     longest_wait = F.expr("INTERVAL 25 HOURS")
@@ -73,7 +77,8 @@ def start_tick_bar_match(
     matches = ticks.join(bars, condition).select(
         *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
     )
-    return [launch(append_to(matches, lake.live("bar_matches")), lake, "bar_matches", every)]
+    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+        return [launch(append_to(matches, lake.live("bar_matches")), lake, "bar_matches", every)]
 
 
 def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:

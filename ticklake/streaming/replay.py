@@ -3,16 +3,18 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.session import defaults
 from ticklake.sources import files, parquet, scratch
 from ticklake.sources.tables import read_table
 from ticklake.streaming.control import UNTIL_DRAINED, wait_for
 
-ROWS_PER_BATCH = 500_000_000
+ROWS_PER_CORE_AND_BATCH = 2_000_000
 MIN_BATCHES = 2
 
 _ARRIVAL_COLUMNS = {
@@ -47,32 +49,48 @@ def replay(
     job is drained and stopped after every span, and resumes from its saved progress for the next.
     """
     spark = recordings[0].rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     count, first, last = _extent(recordings)
-    batches = batches or max(MIN_BATCHES, math.ceil(count / ROWS_PER_BATCH))
+    batches = batches or max(MIN_BATCHES, math.ceil(count / cores / ROWS_PER_CORE_AND_BATCH))
     span = (last - first) // batches + 1
 
-    folders, streams = [], []
-    for recording in recordings:
-        folder = scratch.new_folder(spark, "replay")
-        batch = F.floor((F.unix_micros(recording.arrival) - first) / span)
-        parquet.append(recording.rows.withColumn("batch", batch), f"{folder}/held", "batch")
-        files.make_folder(spark, f"{folder}/released")
-        reader = spark.readStream.schema(recording.rows.schema)
-        streams.append(reader.parquet(f"{folder}/released", recursiveFileLookup=True))
-        folders.append(folder)
-
-    for number in range(batches):
-        for folder in folders:
-            held = f"{folder}/held/batch={number}"
-            if files.exists(spark, held):
-                files.rename(spark, held, f"{folder}/released/{number}")
-        wait_for(start(*streams, every=UNTIL_DRAINED))
+    folders = [_hold(recording, first, span, cores) for recording in recordings]
+    streams = [
+        spark.readStream.schema(recording.rows.schema).parquet(
+            f"{folder}/released", recursiveFileLookup=True
+        )
+        for recording, folder in zip(recordings, folders)
+    ]
+    # Spark does not resize the shuffles of a stream with state; this gives every core one task.
+    with defaults(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        for number in range(batches):
+            for folder in folders:
+                _release(spark, folder, number)
+            wait_for(start(*streams, every=UNTIL_DRAINED))
 
 
 def _extent(recordings: Sequence[Recording]) -> tuple[int, int, int]:
     """The number of rows in all recordings, and their first and last arrival in microseconds."""
-    clock, *others = [r.rows.select(F.unix_micros(r.arrival).alias("at")) for r in recordings]
-    for other in others:
-        clock = clock.union(other)
+    clocks = [r.rows.select(F.unix_micros(r.arrival).alias("at")) for r in recordings]
+    clock = reduce(DataFrame.union, clocks)
     count, first, last = clock.agg(F.count("*"), F.min("at"), F.max("at")).first()
     return count, first or 0, last or 0
+
+
+def _hold(recording: Recording, first: int, span: int, cores: int) -> str:
+    """Copy the recording to a new folder, with a file for every core in every batch."""
+    spark, arrival = recording.rows.sparkSession, F.unix_micros(recording.arrival)
+    folder = scratch.new_folder(spark, "replay")
+    placed = recording.rows.withColumns(
+        {"batch": F.floor((arrival - first) / span), "lane": F.pmod(F.xxhash64(arrival), cores)}
+    )
+    spread = placed.hint("rebalance", "batch", "lane").drop("lane")
+    parquet.append(spread, f"{folder}/held", "batch", rebalance=False)
+    files.make_folder(spark, f"{folder}/released")
+    return folder
+
+
+def _release(spark: SparkSession, folder: str, number: int) -> None:
+    held = f"{folder}/held/batch={number}"
+    if files.exists(spark, held):
+        files.rename(spark, held, f"{folder}/released/{number}")

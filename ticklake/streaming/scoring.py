@@ -8,7 +8,8 @@ from ticklake.operators import messages
 from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
 from ticklake.sources import parquet
 from ticklake.sources.lake import Lake
-from ticklake.streaming.control import POLL_INTERVAL, Interval, append_to, launch
+from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
+from ticklake.streaming.sinks import append_to
 
 _SCORE = f"{MESSAGE_ID_TYPES}, symbol STRING, up_probability DOUBLE"
 

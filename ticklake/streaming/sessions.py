@@ -13,9 +13,8 @@ from ticklake.functions.times import MINUTE, seconds_between, time_slice
 from ticklake.functions.values import has_symbol
 from ticklake.operators import messages
 from ticklake.sources.lake import Lake
-from ticklake.sources.scratch import checkpoint
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
-from ticklake.streaming.sinks import BatchLog, CarriedTable
+from ticklake.streaming.sinks import LiveTable
 
 _SESSION = "symbol STRING, first_sent TIMESTAMP, last_sent TIMESTAMP, message_count BIGINT"
 
@@ -30,29 +29,24 @@ def start_feed_sessions(
 
     Messages may be out of order by up to the same gap.
     """
-    ended, ongoing = _tables(lake)
 
-    def extend(batch: DataFrame, number: int) -> None:
+    def extend(ongoing: DataFrame, batch: DataFrame) -> DataFrame:
         spans = batch.groupBy("symbol", time_slice("sent_at", gap_seconds).alias("slice")).agg(
             F.min("sent_at").alias("first_sent"),
             F.max("sent_at").alias("last_sent"),
             F.count("*").alias("message_count"),
         )
-        known = ongoing.read(batch.sparkSession, before=number).union(spans.drop("slice"))
-        newest = F.max("last_sent").over(Window.partitionBy("symbol"))
-        is_over = seconds_between("last_sent", newest) > 2 * gap_seconds
-        sessions = checkpoint(join_spans(known, gap_seconds).withColumn("is_over", is_over))
-        ended.write(sessions.where("is_over").drop("is_over"), number)
-        ongoing.write(sessions.where("NOT is_over").drop("is_over"), number)
+        sessions = join_spans(ongoing.union(spans.drop("slice")), gap_seconds)
+        age = seconds_between("last_sent", F.max("last_sent").over(Window.partitionBy("symbol")))
+        return sessions.withColumn("is_final", age > 2 * gap_seconds)
 
     named = messages.accepted(topic_messages).where(has_symbol()).select("symbol", "sent_at")
-    return [launch(named.writeStream.foreachBatch(extend), lake, "feed_sessions", every)]
+    return [launch(_table(lake).writer(named, extend), lake, "feed_sessions", every)]
 
 
 def read_feed_sessions(spark: SparkSession, lake: Lake) -> DataFrame:
     """All sessions as of the last complete batch, those still open included."""
-    ended, ongoing = _tables(lake)
-    return ended.read(spark, through=ongoing.last_batch(spark)).union(ongoing.read(spark))
+    return _table(lake).read(spark)
 
 
 def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -72,6 +66,5 @@ def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _tables(lake: Lake) -> tuple[BatchLog, CarriedTable]:
-    ended = BatchLog(lake.live("ended_sessions"), _SESSION)
-    return ended, CarriedTable(lake.live("ongoing_sessions"), _SESSION)
+def _table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.live("feed_sessions"), _SESSION)

@@ -4,65 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.times import DAY, HOUR, time_slice
+from ticklake.functions.times import HOUR, MINUTE, seconds_between
 from ticklake.operators import messages
-from ticklake.sources import parquet
+from ticklake.session import defaults
 from ticklake.sources.lake import Lake
-from ticklake.streaming.control import ARRIVAL_DISORDER, POLL_INTERVAL, Interval, launch
-from ticklake.streaming.sinks import upsert_to
-
-_SLIDING_AVERAGE = (
-    "symbol STRING, period_start TIMESTAMP, message_count BIGINT, "
-    "avg_close DOUBLE, min_close DOUBLE, max_close DOUBLE"
-)
-_TOPIC_HEALTH = (
-    "topic_partition BIGINT, hour_start TIMESTAMP, message_count BIGINT, reject_count BIGINT, "
-    "byte_count BIGINT, first_offset BIGINT, last_offset BIGINT"
+from ticklake.streaming.control import (
+    DISORDER_SECONDS,
+    POLL_INTERVAL,
+    SILENT_EXPIRY,
+    Interval,
+    launch,
 )
+from ticklake.streaming.sinks import LiveTable
+
+# Each table starts with its key: what is measured, and the start of the window.
+_TABLES = {
+    "sliding_average": (
+        "symbol STRING, period_start TIMESTAMP, message_count BIGINT, "
+        "avg_close DOUBLE, min_close DOUBLE, max_close DOUBLE"
+    ),
+    "topic_health": (
+        "topic_partition BIGINT, hour_start TIMESTAMP, message_count BIGINT, reject_count BIGINT, "
+        "byte_count BIGINT, first_offset BIGINT, last_offset BIGINT"
+    ),
+}
 
 
 def start_sliding_average(
     topic_messages: DataFrame,
     lake: Lake,
     every: Interval = POLL_INTERVAL,
-    length: str = "15 minutes",
-    step: str = "5 minutes",
-    disorder: str = ARRIVAL_DISORDER,
+    length_seconds: int = 15 * MINUTE,
+    step_seconds: int = 5 * MINUTE,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> list[StreamingQuery]:
     """Keep the mean and range of each symbol's close over overlapping periods."""
+    period = F.window("sent_at", f"{length_seconds} seconds", f"{step_seconds} seconds")
     periods = (
         messages.priced_quotes(topic_messages)
-        .withWatermark("sent_at", disorder)
-        .groupBy("symbol", F.window("sent_at", length, step))
+        .withWatermark("sent_at", f"{disorder_seconds} seconds")
+        .groupBy("symbol", period)
         .agg(
             F.count("*").alias("message_count"),
             F.avg("close").alias("avg_close"),
             F.min("close").alias("min_close"),
             F.max("close").alias("max_close"),
         )
-        .withColumn("period_start", F.col("window.start"))
-        .drop("window")
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "period_start")
     )
-    keys, period = ["symbol", "period_start"], time_slice("period_start", 6 * HOUR)
-    writer = upsert_to(periods, lake.live("sliding_average"), keys, period)
-    return [launch(writer, lake, "sliding_average", every)]
+    open_seconds = length_seconds + disorder_seconds
+    return [_keep_current(periods, open_seconds, lake, "sliding_average", every)]
 
 
 def read_sliding_average(spark: SparkSession, lake: Lake) -> DataFrame:
     """The periods that `start_sliding_average` has seen, open ones included."""
-    return parquet.read_or_empty(spark, lake.live("sliding_average"), _SLIDING_AVERAGE)
+    return _table(lake, "sliding_average").read(spark)
 
 
 def start_topic_health(
     topic_messages: DataFrame,
     lake: Lake,
     every: Interval = POLL_INTERVAL,
-    disorder: str = ARRIVAL_DISORDER,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> list[StreamingQuery]:
     """Keep each partition's hourly messages, rejects, bytes and offsets."""
     hours = (
         messages.decode(topic_messages)
-        .withWatermark("sent_at", disorder)
+        .withWatermark("sent_at", f"{disorder_seconds} seconds")
         .groupBy("topic_partition", F.window("sent_at", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),
@@ -71,14 +80,34 @@ def start_topic_health(
             F.min("topic_offset").alias("first_offset"),
             F.max("topic_offset").alias("last_offset"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "hour_start")
     )
-    keys, period = ["topic_partition", "hour_start"], time_slice("hour_start", DAY)
-    writer = upsert_to(hours, lake.live("topic_health"), keys, period)
-    return [launch(writer, lake, "topic_health", every)]
+    return [_keep_current(hours, HOUR + disorder_seconds, lake, "topic_health", every)]
 
 
 def read_topic_health(spark: SparkSession, lake: Lake) -> DataFrame:
     """The hours that `start_topic_health` has seen, the current one included."""
-    return parquet.read_or_empty(spark, lake.live("topic_health"), _TOPIC_HEALTH)
+    return _table(lake, "topic_health").read(spark)
+
+
+def _keep_current(
+    windows: DataFrame, open_seconds: int, lake: Lake, name: str, every: Interval
+) -> StreamingQuery:
+    """Upsert the windows that each batch changes, and settle those behind the watermark."""
+    subject, start, *measures = windows.columns
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        # A window only ever gains messages, so the version with the most is its latest.
+        latest = [F.max_by(measure, "message_count").alias(measure) for measure in measures]
+        age = seconds_between(start, stored.agg(F.max(start)).scalar())
+        merged = stored.unionByName(changed).groupBy(subject, start).agg(*latest)
+        return merged.withColumn("is_final", age >= open_seconds)
+
+    writer = _table(lake, name).writer(windows, upsert).outputMode("update")
+    with defaults(windows.sparkSession, SILENT_EXPIRY):
+        return launch(writer, lake, name, every)
+
+
+def _table(lake: Lake, name: str) -> LiveTable:
+    return LiveTable(lake.live(name), _TABLES[name])
