@@ -19,7 +19,7 @@ def validate(bronze_rows: DataFrame, lake: Lake) -> dict[str, int]:
     """Replace both tables in one write, and return how many ticks break each rule."""
     verdict = F.when(rules.passes(), "checked").otherwise("quarantined")
     judged = rules.check_ticks(bronze_rows).withColumn("verdict", verdict)
-    parquet.replace_table(judged, lake.validation, "verdict")
+    parquet.replace_table(judged, lake.validation, "verdict", rebalance=False)
 
     broken = F.split("broken_rules", ",")
     names = rules.rule_breaches().keys()

@@ -33,28 +33,23 @@ _SKETCH_ACCURACY = 1_000
 # A symbol with fewer ticks is measured against the spreads of the typical symbol.
 _MIN_TICKS = 30
 
+# Scores are given in tenths. Traits are logarithms, so the number of different scores is bounded.
+_SCORE_STEPS = 10
 
-def rank_anomalies(
-    bronze: DataFrame, lake: Lake, min_score: float = 6.0, places: int = 100
-) -> DataFrame:
-    """Learn and save the profiles, and list each symbol's most suspicious ticks, worst first."""
-    ticks = checkpoint(tick_traits(bronze))
+
+def rank_anomalies(bronze: DataFrame, lake: Lake, min_score: float = 6.0) -> DataFrame:
+    """Learn and save the profiles, and rank every tick that scores at least ``min_score``."""
+    ticks = tick_traits(bronze)
     learned = learn_profiles(ticks)
     parquet.replace_table(learned, lake.model("tick_profiles"))
     profiles = parquet.read(bronze.sparkSession, lake.model("tick_profiles"), learned.schema)
-    worst_first = Window.partitionBy("symbol").orderBy(F.desc("score"), "arrival", *SILVER_FIELDS)
-    return (
-        score_ticks(ticks, profiles)
-        .where(F.col("score") >= min_score)
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= places)
-    )
+    return _ranked(checkpoint(score_ticks(ticks, profiles).where(F.col("score") >= min_score)))
 
 
 def tick_traits(bronze: DataFrame) -> DataFrame:
     """The ticks that pass the fixed rules, with their ``traits`` on a logarithmic scale."""
-    ticks = rules.check_ticks(bronze).where(rules.passes())
-    ticks = ticks.withColumn("date", utc_date("event_timestamp"))
+    checked = rules.check_ticks(bronze).where(rules.passes()).select(*SILVER_FIELDS, "arrival")
+    ticks = checkpoint(checked).withColumn("date", utc_date("event_timestamp"))
     day_close = F.percentile_approx("close", 0.5, _SKETCH_ACCURACY).alias("day_close")
     days = checkpoint(ticks.groupBy("symbol", "date").agg(day_close))
     traits = F.struct(
@@ -102,9 +97,19 @@ def score_ticks(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
     def deviation(trait: str) -> Column:
         usual = F.col("usual")[trait]
         distance = F.col("traits")[trait] - usual["median"]
-        score = F.greatest(distance / usual["above"], -distance / usual["below"])
-        return F.struct(score.alias("score"), F.lit(trait).alias("reason"))
-
-    worst = F.greatest(*[deviation(trait) for trait in MIN_SPREADS])
-    scored = lookup_join(ticks, profiles, ["symbol"]).withColumn("worst", worst)
-    return scored.select(*SILVER_FIELDS, "arrival", "worst.score", "worst.reason")
+        return F.greatest(distance / usual["above"], -distance / usual["below"])
+
+    scores = {f"{trait}_score": deviation(trait) for trait in MIN_SPREADS}
+    worst = F.greatest(*scores)
+    reason = F.coalesce(*[F.when(F.col(f"{trait}_score") == worst, trait) for trait in MIN_SPREADS])
+    scored = lookup_join(ticks, profiles, ["symbol"]).withColumns(scores)
+    score = F.rint(worst * _SCORE_STEPS) / _SCORE_STEPS
+    return scored.select(*SILVER_FIELDS, "arrival", score.alias("score"), reason.alias("reason"))
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add ``place``, 1 for the highest score. Only the distinct scores are sorted, not the ticks."""
+    levels = scored.groupBy("score").agg(F.count("*").alias("ticks"))
+    higher = F.sum("ticks").over(Window.orderBy(F.desc("score"))) - F.col("ticks")
+    places = levels.select("score", (higher + 1).alias("place"))
+    return lookup_join(scored, places, ["score"]).select("place", *scored.columns)

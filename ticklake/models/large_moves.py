@@ -29,6 +29,9 @@ _MAX_MOVE = 0.2
 _MIN_MEAN_MOVE = 1e-4
 _CONCURRENT_FITS = 4
 
+# Features are rounded, so that however many examples there are, they fall on a bounded grid.
+_FEATURE_DECIMALS = 1
+
 
 def classify_large_moves(daily_bars: DataFrame, test_from: date, lake: Lake) -> DataFrame:
     """Predict every month from ``test_from`` on, and save each month's error."""
@@ -60,12 +63,20 @@ def move_examples(daily_bars: DataFrame) -> DataFrame:
         log_mean_size(5).alias("week_size"),
         log_mean_size(MIN_HISTORY).alias("month_size"),
     )
-    return examples.where(F.col("earlier") >= MIN_HISTORY).drop("earlier")
+    scale = 10**_FEATURE_DECIMALS
+    on_grid = {feature: F.rint(F.col(feature) * scale) / scale for feature in FEATURES}
+    return examples.where(F.col("earlier") >= MIN_HISTORY).withColumns(on_grid).drop("earlier")
 
 
 def walk_forward(examples: DataFrame, test_from: date) -> DataFrame:
-    """Score each month with a model of all examples before it, beside their share of large moves."""
-    totals = examples.groupBy("month").agg(F.count("*"), F.count_if("large_move")).collect()
+    """Score each month with a model of all examples before it, beside their share of large moves.
+
+    Equal examples are counted once, and the optimizer's many passes read only those counts.
+    """
+    alike = examples.groupBy("month", *FEATURES, "large_move").agg(F.count("*").alias("weight"))
+    cells = checkpoint(alike)
+    large_weight = F.sum(F.when(F.col("large_move"), F.col("weight")).otherwise(0))
+    totals = cells.groupBy("month").agg(F.sum("weight"), large_weight).collect()
     months, counts, large_counts = zip(*sorted(totals)) if totals else ((), (), ())
     pasts = zip(months, accumulate(counts, initial=0), accumulate(large_counts, initial=0))
     tested = [past for past in pasts if past[0] >= test_from.replace(day=1)]
@@ -73,7 +84,7 @@ def walk_forward(examples: DataFrame, test_from: date) -> DataFrame:
     @inheritable_thread_target(examples.sparkSession)
     def scorer(past: tuple[date, int, int]) -> Column:
         month, count, large = past
-        model = _train(examples.where(F.col("month") < month), count, large)
+        model = _train(cells.where(F.col("month") < month), count, large)
         outcome = _outcome(count, model.probability(), large / count if count else 0.5)
         return F.when(F.col("month") == month, outcome)
 
@@ -94,12 +105,12 @@ def monthly_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, count: int, large: int) -> LinearModel:
+def _train(cells: DataFrame, count: int, large: int) -> LinearModel:
     if large in (0, count):
         return LinearModel(math.log((large + 1) / (count - large + 1)), {})
     # The penalty equals a fixed prior, so it fades as examples accumulate.
-    estimator = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4)
-    return LinearModel.of(linear.fit(estimator, examples, FEATURES, "large_move"), FEATURES)
+    estimator = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4, weightCol="weight")
+    return LinearModel.of(linear.fit(estimator, cells, FEATURES, "large_move"), FEATURES)
 
 
 def _outcome(count: int, probability: Column, share: float) -> Column:

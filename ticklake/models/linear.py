@@ -41,8 +41,8 @@ class LinearModel:
 
 def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str) -> Model:
     """Fit an MLlib estimator to plain numeric columns."""
-    vector = array_to_vector(F.array(*features)).alias("features")
-    return estimator.fit(examples.select(vector, F.col(label).cast("double").alias("label")))
+    inputs = {"features": array_to_vector(F.array(*features)), "label": F.col(label).cast("double")}
+    return estimator.fit(examples.withColumns(inputs))
 
 
 def are_independent(first: str, second: str) -> Column:

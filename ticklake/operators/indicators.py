@@ -1,7 +1,7 @@
 """Technical indicators over each symbol's daily history. Bars are counted, not calendar days."""
 
 from collections.abc import Sequence
-from math import sqrt
+from math import isqrt, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ _TOLERANCE = 1e-9
 
 def moving_averages(daily_bars: DataFrame, spans: Sequence[int] = (7, 50, 200)) -> DataFrame:
     """The mean close over each span of bars. A shorter history averages what exists."""
-    averages = [F.avg("close").over(last_bars(span)).alias(f"avg_{span}") for span in spans]
+    averages = [_trailing_mean("close", span).alias(f"avg_{span}") for span in spans]
     return daily_closes(daily_bars).select("symbol", "bar_date", "close", *averages)
 
 
@@ -176,6 +176,18 @@ def _bar_number() -> Column:
     return F.row_number().over(history())
 
 
+def _trailing_mean(value: str, span: int) -> Column:
+    """The mean of the last ``span`` bars, added up from the sums of short blocks.
+
+    Spark adds up a sliding frame afresh for every row, so blocks cut the work to its square root.
+    A running total would be cheaper still, but one huge bad print would blur all later means.
+    """
+    block = next(size for size in range(min(2 * isqrt(span), span), span + 1) if span % size == 0)
+    block_sum = F.sum(value).over(last_bars(block))
+    earlier = [F.lag(block_sum, back, 0.0).over(history()) for back in range(block, span, block)]
+    return sum(earlier, block_sum) / F.least(_bar_number(), F.lit(span))
+
+
 def _close_series(daily_bars: DataFrame) -> DataFrame:
     """One row per symbol with its dates and closes as arrays, one entry per trading day."""
     bars = F.sort_array(F.collect_list(F.struct("bar_date", "close"))).alias("bars")

@@ -1,16 +1,18 @@
 """Finding bad prints, and averaging prices without them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticklake.functions.times import utc_date
 from ticklake.functions.values import has_symbol, is_finite
 from ticklake.operators.joins import lookup_join
 from ticklake.operators.quantiles import exact_quantiles
 from ticklake.operators.ticks import distinct_ticks, timed
+from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.scratch import checkpoint
 
 # A symbol with at most this many different closes is clipped inside one task.
@@ -19,36 +21,37 @@ MAX_CLOSES_PER_TASK = 100_000
 # A close exactly on the limit stays; this keeps rounding error from pushing it over.
 _LIMIT_SLACK = 1 + 1e-10
 
-_CLIPPED = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("kept_count", T.LongType()),
-        T.StructField("dropped_count", T.LongType()),
-        T.StructField("clipped_mean", T.DoubleType()),
-        T.StructField("min_close", T.DoubleType()),
-        T.StructField("max_close", T.DoubleType()),
-    ]
+_CLIPPED = (
+    "symbol STRING, kept_count BIGINT, dropped_count BIGINT, "
+    "clipped_mean DOUBLE, min_close DOUBLE, max_close DOUBLE"
 )
 
 
 def price_spikes(
     bronze: DataFrame, low_ratio: float = 0.8, high_ratio: float = 1.25, min_ticks: int = 5
 ) -> DataFrame:
-    """The ticks whose close is far from the exact median close of their symbol's UTC day."""
-    ticks = timed(_finite_closes(bronze)).withColumn("date", utc_date("event_timestamp"))
+    """The ticks whose close is far from the exact median close of their symbol's UTC day.
+
+    The median lies between the extremes, so a day with a narrow range cannot have a spike. Such
+    days are ruled out first, and their rows are never shuffled.
+    """
     keys = ["symbol", "date"]
-    least, greatest = F.col("least"), F.col("greatest")
-    # The median lies between the extremes, so a day with a narrow range cannot have a spike.
-    may_have_spikes = (F.col("row_count") >= min_ticks) & (
+    rows = timed(_finite_closes(bronze)).withColumn("date", utc_date("event_timestamp"))
+    least, greatest = F.min("close"), F.max("close")
+    is_wide = (
         (least <= 0)
         | (F.try_divide(least, greatest) < low_ratio)
         | (F.try_divide(greatest, least) > high_ratio)
     )
-    extremes = [F.min("close").alias("least"), F.max("close").alias("greatest")]
-    medians = exact_quantiles(
-        ticks, keys, "close", {"median_close": 0.5}, also=extremes, having=may_have_spikes
+    wide_days = checkpoint(rows.groupBy(*keys).agg(is_wide.alias("is_wide")).where("is_wide"))
+    ticks = checkpoint(
+        lookup_join(rows, wide_days, keys, "left_semi")
+        .dropDuplicates([*TICK_FIELDS, "event_timestamp", "date"])
+        .select(*keys, "event_timestamp", "close", "volume")
     )
-    medians = checkpoint(medians.where(F.col("median_close") > 0).select(*keys, "median_close"))
+    medians = exact_quantiles(ticks, keys, "close", {"median_close": 0.5})
+    is_usable = (F.col("row_count") >= min_ticks) & (F.col("median_close") > 0)
+    medians = checkpoint(medians.where(is_usable))
     ratio = F.col("close") / F.col("median_close")
     return (
         lookup_join(ticks, medians, keys)
@@ -68,8 +71,8 @@ def clipped_mean_close(
     """
     if deviations < 1:
         raise ValueError("clipping at less than one standard deviation could drop every close")
-    counts = _finite_closes(bronze).groupBy("symbol", "close").agg(F.count("*").alias("ticks"))
-    counts = checkpoint(counts)
+    ticks = distinct_ticks(_finite_closes(bronze))
+    counts = checkpoint(ticks.groupBy("symbol", "close").agg(F.count("*").alias("ticks")))
     sizes = counts.groupBy("symbol").agg(F.count("*").alias("closes"))
     large = checkpoint(sizes.where(F.col("closes") > max_closes_per_task).select("symbol"))
     if large.isEmpty():
@@ -80,26 +83,45 @@ def clipped_mean_close(
 
 
 def _finite_closes(bronze: DataFrame) -> DataFrame:
-    return distinct_ticks(bronze.where(has_symbol() & is_finite("close")))
+    return bronze.where(has_symbol() & is_finite("close"))
 
 
 def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        closes, ticks = group["close"].to_numpy(), group["ticks"].to_numpy()
-        total = ticks.sum()
-        while True:
-            mean = np.average(closes, weights=ticks)
-            distance = np.abs(closes - mean)
-            deviation = np.sqrt(np.average(distance**2, weights=ticks))
-            outside = distance > deviations * deviation * _LIMIT_SLACK
-            if not outside.any() or outside.all():
-                break
-            closes, ticks = closes[~outside], ticks[~outside]
-        kept = ticks.sum()
-        row = (group["symbol"][0].as_py(), kept, total - kept, mean, closes.min(), closes.max())
-        return pa.table([[value] for value in row], names=_CLIPPED.names)
-
-    return counts.groupBy("symbol").applyInArrow(clip, _CLIPPED)
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _clip_batch(batch, deviations)
+
+    listed = F.collect_list(F.struct("close", "ticks")).alias("counts")
+    symbols = counts.groupBy("symbol").agg(listed).select("symbol", "counts.close", "counts.ticks")
+    return symbols.mapInArrow(clip, _CLIPPED)
+
+
+def _clip_batch(symbols: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
+    """Clip all symbols of the batch in step. Their closes lie end to end in one array."""
+    closes, ticks = (symbols[name].flatten().to_numpy() for name in ("close", "ticks"))
+    owner = np.repeat(np.arange(len(symbols)), symbols["close"].value_lengths().to_numpy())
+    total = np.bincount(owner, ticks)
+    while True:
+        kept = np.bincount(owner, ticks)
+        mean = np.bincount(owner, closes * ticks) / kept
+        distance = np.abs(closes - mean[owner])
+        deviation = np.sqrt(np.bincount(owner, distance**2 * ticks) / kept)
+        outside = (distance > deviations * deviation[owner] * _LIMIT_SLACK) & (deviation[owner] > 0)
+        if not outside.any():
+            break
+        owner, closes, ticks = owner[~outside], closes[~outside], ticks[~outside]
+
+    starts = np.searchsorted(owner, np.arange(len(symbols)))
+    return pa.record_batch(
+        {
+            "symbol": symbols["symbol"],
+            "kept_count": kept.astype(np.int64),
+            "dropped_count": (total - kept).astype(np.int64),
+            "clipped_mean": mean,
+            "min_close": np.minimum.reduceat(closes, starts),
+            "max_close": np.maximum.reduceat(closes, starts),
+        }
+    )
 
 
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
@@ -131,5 +153,7 @@ def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
         inside = lookup_join(counts, step, ["symbol"]).where(stays).select(*counts.columns)
 
     totals = counts.groupBy("symbol").agg(F.sum(ticks).alias("total"))
-    dropped = F.col("total") - F.col("kept_count")
-    return step.join(totals, "symbol").withColumn("dropped_count", dropped).select(*_CLIPPED.names)
+    dropped = (F.col("total") - F.col("kept_count")).alias("dropped_count")
+    return step.join(totals, "symbol").select(
+        "symbol", "kept_count", dropped, "clipped_mean", "min_close", "max_close"
+    )

@@ -22,13 +22,12 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     also: Sequence[Column] = (),
-    having: Column | None = None,
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """One row per group with its ``row_count`` and the named, linearly interpolated quantiles.
 
-    Keys must not be null and values must be finite. ``also`` adds aggregates to the first of the
-    two passes, and ``having`` uses them to spare the second pass the groups that are not wanted.
+    Keys must not be null and values must be finite. ``also`` adds further aggregates, which are
+    computed in the first of the two passes.
     """
     margin = 3 / accuracy
     edges = [min(max(p + side * margin, 0.0), 1.0) for p in quantiles.values() for side in (-1, 1)]
@@ -37,7 +36,7 @@ def exact_quantiles(
         F.percentile_approx(value, edges, accuracy).alias("_edges"),
         *also,
     )
-    groups = checkpoint(groups if having is None else groups.where(having))
+    groups = checkpoint(groups)
 
     bracketed = lookup_join(rows.select(*keys, value), groups.select(*keys, "_edges"), keys)
     cells = bracketed.groupBy(*keys, *_cell(F.col(value), len(quantiles))).agg(

@@ -15,11 +15,9 @@ def fetch_history(daily_bars: DataFrame) -> DataFrame:
     Unchanged fetches are kept: if a differing one turns up between two of them, the later one
     opens a version after all.
     """
-    bar = Window.partitionBy("symbol", "bar_date")
-    in_order = bar.orderBy("fetched_at")
-    later = bar.orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("symbol", "bar_date").orderBy("fetched_at")
     values = F.struct(*MEASURES)
-    next_opening = F.min(F.when(F.col("opens_version"), F.col("fetched_at"))).over(later)
+    next_opening = F.expr("lead(IF(opens_version, fetched_at, NULL)) IGNORE NULLS").over(in_order)
     return (
         daily_bars.select(*FETCH_FIELDS)
         .distinct()

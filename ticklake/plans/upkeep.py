@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions import keys
-from ticklake.functions.times import DAY, floor_time
+from ticklake.functions.times import utc_date
 from ticklake.jobs import housekeeping, incremental, refresh
 from ticklake.operators import objects
 from ticklake.sources import bronze, silver
@@ -36,12 +36,14 @@ def silver_symbol_refresh(
     watchlist = read_table(spark, data_dir, "watchlist")
     refresh.replace_silver(rows.where(F.col("ingest_ts") < last_full_refresh), lake)
     incremental.refresh_symbols(rows, watchlist, lake)
-    refreshed = F.col("symbol").isin(watchlist).eqNullSafe(True).alias("refreshed")
+    chosen = watchlist.distinct().withColumn("refreshed", F.lit(True))
     return (
         silver.read(spark, lake)
         .groupBy("symbol")
         .agg(F.count("*").alias("row_count"), F.max("event_timestamp").alias("last_event"))
-        .select("symbol", refreshed, "row_count", "last_event")
+        .join(chosen, "symbol", "left")
+        .fillna({"refreshed": False})
+        .select("symbol", "refreshed", "row_count", "last_event")
     )
 
 
@@ -64,7 +66,8 @@ def daily_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bar history, merge in the last day's fetches, and show every version."""
     lake = Lake.in_scratch(spark)
     bars = read_table(spark, data_dir, "daily_bars")
-    is_new = F.col("fetched_at") >= bars.agg(floor_time(F.max("fetched_at"), DAY)).scalar()
+    fetch_date = utc_date("fetched_at")
+    is_new = fetch_date == bars.agg(F.max(fetch_date)).first()[0]
     incremental.merge_fetches(bars.where(~is_new), lake)
     incremental.merge_fetches(bars.where(is_new), lake)
     return incremental.read_versions(spark, lake)
