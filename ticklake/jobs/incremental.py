@@ -31,23 +31,26 @@ def merge_messages(topic_messages: DataFrame, lake: Lake) -> None:
     if not silver.is_mergeable(spark, lake):
         raise ValueError(f"rebuild {lake.silver} as a mergeable table before merging into it")
 
-    invalid = messages.rejected(topic_messages)
-    known = parquet.read_or_empty(spark, lake.rejects("merge"), invalid.schema)
-    parquet.append(invalid.join(known, list(schemas.MESSAGE_ID), "left_anti"), lake.rejects("merge"))
+    invalid, known = messages.rejected(topic_messages), read_merge_rejects(spark, lake)
+    unseen = invalid.join(known, list(schemas.MESSAGE_ID), "left_anti")
+    parquet.append(unseen, lake.rejects("merge"))
 
     distinct = ticks.distinct_ticks(messages.accepted(topic_messages))
     offered = checkpoint(ticks.as_mergeable_silver(distinct, added=True))
-    stored = parquet.read_or_empty(spark, lake.silver, schemas.MERGEABLE_SILVER)
-    stored = stored.where(_on_days_of(offered))
+    stored = silver.read(spark, lake, schemas.MERGEABLE_SILVER).where(_on_days_of(offered))
     is_same = all_of(offered[field].eqNullSafe(stored[field]) for field in _TICK_IDENTITY)
     silver.append(offered.join(stored, is_same, "left_anti"), lake)
 
 
-def refresh_symbols(
-    bronze_rows: DataFrame, symbols: Watchlist, lake: Lake, mergeable: bool = False
-) -> None:
+def read_merge_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The messages that `merge_messages` set aside, with their original bytes."""
+    return parquet.read_or_empty(spark, lake.rejects("merge"), schemas.REJECT)
+
+
+def refresh_symbols(bronze_rows: DataFrame, symbols: Watchlist, lake: Lake) -> None:
     """Rebuild the chosen symbols in silver; the files of all other symbols are not touched."""
     chosen = watched(bronze_rows.where(has_symbol()), symbols)
+    mergeable = silver.is_mergeable(bronze_rows.sparkSession, lake)
     silver.replace_symbols(ticks.clean(chosen, mergeable), lake)
 
 

@@ -4,6 +4,7 @@ Results never depend on these settings, the session time zone included, so the l
 used with any session.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -13,30 +14,40 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Recording the Python line behind every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+# Batch work wants throughput rather than short pauses, and Hadoop without its native library
+# starts a process for every local file that it creates.
+_LINUX_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
+# On a local or mounted disk Hadoop would put a checksum file beside every file.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
-def job_session(name: str) -> SparkSession:
+def job_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session that takes its master, resources and credentials from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    chosen = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
-    return (
-        SparkSession.builder.appName("ticklake")
-        .master(f"local[{cores}]")
-        .config(map=SETTINGS | LOCAL_SETTINGS | sizes)
-        .getOrCreate()
-    )
+    machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
+    }
+    return job_session("ticklake", machine)
 
 
 @contextmanager
@@ -72,4 +83,4 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-    return settings(spark, tuned)
+    return settings(spark, tuned | _NO_SIDE_FILES)

@@ -12,8 +12,12 @@ from pyspark.sql.types import StructType
 from ticklake.session import many_folders, settings
 from ticklake.sources import files
 
-# Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-_TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # `is_complete` relies on the marker, which some clusters switch off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def replace_table(
@@ -41,6 +45,11 @@ def append(
     _write(rows, path, partition_by, rebalance, "append")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if the table exists and the last attempt to replace it ran to its end."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def read(spark: SparkSession, path: str, schema: StructType | str, *folders: str) -> DataFrame:
     """The table, or the named partition folders of it, with its columns in declared order."""
     schema = _as_struct(schema)
@@ -68,7 +77,7 @@ def _write(
     spark = rows.sparkSession
     if partition_by is not None and rebalance:
         rows = rows.hint("rebalance", partition_by)
-    with many_folders(spark), settings(spark, _TIMESTAMP_ENCODING):
+    with many_folders(spark), settings(spark, _WRITE_SETTINGS):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 

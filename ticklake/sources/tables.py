@@ -16,6 +16,8 @@ INPUT_SCHEMAS = {
     "market_sessions": schemas.MARKET_SESSION,
 }
 
+FORMATS = ("parquet", "orc", "json", "csv")
+
 _FORMAT_OPTIONS = {"csv": {"header": "true", "enforceSchema": "false"}}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.sources import files
+from ticklake.sources import files, parquet
 
 # Where the publisher and the archiver meet unless told otherwise.
 DEFAULT_SERVERS = "localhost:9093"
@@ -85,18 +85,19 @@ class FolderTopic:
         found = map(_SEGMENT_NAME.fullmatch, files.list_names(spark, self.path))
         segments = [segment for segment in found if segment]
         repeats = [s.string for s in segments if delivery and s["delivery"] == delivery]
-        if any(files.exists(spark, f"{self.path}/{name}/_SUCCESS") for name in repeats):
+        if any(parquet.is_complete(spark, f"{self.path}/{name}") for name in repeats):
             return
         number = max((int(segment["number"]) + 1 for segment in segments), default=0)
         position = F.monotonically_increasing_id() % _OFFSETS_PER_SEGMENT
         sent_at = F.col("sent_at") if "sent_at" in messages.columns else F.current_timestamp()
         name = f"segment-{number:09d}" + (f"-{delivery}" if delivery else "")
-        messages.select(
+        segment = messages.select(
             F.spark_partition_id().cast("long").alias("topic_partition"),
             (position + number * _OFFSETS_PER_SEGMENT).alias("topic_offset"),
             sent_at.alias("sent_at"),
             "value",
-        ).write.parquet(f"{self.path}/{name}")
+        )
+        parquet.append(segment, f"{self.path}/{name}")
 
 
 Topic = KafkaTopic | FolderTopic
