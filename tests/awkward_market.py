@@ -29,6 +29,9 @@ LISTINGS = [
 UNLISTED = ["UNKNOWN", "NaN", "null", "_x", "..", "#1", "two\nlines"]
 TRADED = [listing[0] for listing in LISTINGS if listing[0] != "IDLE"] + UNLISTED
 
+# Symbols whose daily history is a copy of another's.
+TWINS = ["AAA.A", "AAA.B"]
+
 ODD_PRICES = [None, nan, inf, -inf, 0.0, -0.0, -5.0, 0.001, 1e6]
 ODD_BAR_VOLUMES = [None, nan, inf, 0.0, -2.5, 0.75, 2.0**63, 2.0**63 - 1024]
 ODD_LABELS = [None, "", "NaT", "n/a", "1741000000", "04/03/2025 10:00", "2025-02-30 10:00:00"]
@@ -47,6 +50,8 @@ ODD_BODIES = [
     '{"symbol": "AAA"}{"symbol": "AAA"}',
     '{"symbol": "AAA"},{"symbol": "AAA"}',
     '{"symbol": "AAA"}]',
+    '{"symbol": "AAA"},null]}',
+    '{}],"items":[{"symbol": "AAA"}',
     '{"symbol": "AAA",}',
     "{'symbol': 'AAA'}",
     '{"symbol": 417}',
@@ -140,8 +145,8 @@ def _body(rng, row: tuple) -> str:
     fields = dict(zip(TICK_FIELDS, row)) | dict(rng.sample(list(extras.items()), rng.randrange(3)))
     members = [member for member in fields.items() if member[1] is not None or rng.random() < 0.5]
     rng.shuffle(members)
-    varied = json.dumps(dict(members), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-    return rng.choice([varied, body(row)])
+    spelling = {"ensure_ascii": rng.random() < 0.5, "indent": rng.choice([None, 1])}
+    return rng.choice([json.dumps(dict(members), **spelling), body(row)])
 
 
 def _messages(rng, ticks: list[tuple]) -> list[tuple]:
@@ -165,10 +170,11 @@ def _objects(rng) -> list[tuple]:
 
 def _fetches(rng, key: tuple, close: float, first_fetch: datetime, pause: timedelta) -> list[tuple]:
     width = close * rng.uniform(0.005, 0.03)
+    opening = close + width * rng.choice([-1, 0, 0.5, 1])
     volume = rng.choice([100.0, 100.0, 120.5, 200.0, 300.0, 900.0])
     rows = []
     for number in range(rng.choice([1, 1, 1, 2, 4])):
-        prices = [close, close + width, close - width, close]
+        prices = [opening, close + width, close - width, close]
         prices = [_sometimes(rng, price, ODD_PRICES[:7], 0.04) for price in prices]
         fetch = (*prices, _sometimes(rng, volume, ODD_BAR_VOLUMES), first_fetch + number * pause)
         rows += [(*key, *fetch)] * rng.choice([1, 1, 1, 2])
@@ -202,7 +208,7 @@ def _daily_bars(rng) -> list[tuple]:
             if rng.random() < (0.9 if day.weekday() < 5 else 0.2):
                 fetched = datetime.combine(day, time(22), UTC)
                 rows += _fetches(rng, (symbol, day), round(close, 1), fetched, timedelta(2))
-    return rows
+    return rows + [(twin, *row[1:]) for twin in TWINS for row in rows if row[0] == "AAA"]
 
 
 def _corporate_actions(rng) -> list[tuple]:

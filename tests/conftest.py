@@ -8,6 +8,7 @@ from tests import awkward_market
 from tests.support import write_tables
 from ticklake.session import local_session
 from ticklake.sources.lake import Lake
+from ticklake.sources.topics import FolderTopic
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,14 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["market_dir", "awkward_dir"])
+def data_dir(request):
+    """The realistic and the awkward tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def topic(tmp_path):
+    return FolderTopic(str(tmp_path / "topic"))

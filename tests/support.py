@@ -1,17 +1,24 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import schemas
+from ticklake.sources.lake import Lake
 from ticklake.sources.tables import INPUT_SCHEMAS
+from ticklake.sources.topics import Topic
+from ticklake.streaming.control import UNTIL_DRAINED, wait_for
 
 _ARROW_TYPES = {
     "STRING": pa.string(),
@@ -74,6 +81,45 @@ def message_rows(payloads: Iterable, times: Sequence[datetime] | None = None) ->
     ]
 
 
+def send(spark: SparkSession, topic: Topic, payloads: Iterable, times=None) -> None:
+    topic.publish(frame(spark, message_rows(payloads, times), schemas.MESSAGE))
+
+
+def drain(start: Callable, *arguments, **options) -> list[StreamingQuery]:
+    """Run a streaming job until it has processed what is available."""
+    queries = start(*arguments, every=UNTIL_DRAINED, **options)
+    wait_for(queries)
+    return queries
+
+
+def forget_last_commit(progress: str) -> None:
+    """Leave a stream's progress as if it had crashed just after its last batch was written."""
+    commits = Path(progress, "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def store_objects(lake: Lake, objects: Mapping[str, str]) -> None:
+    """Write one-message files under their keys."""
+    for key, text in objects.items():
+        path = Path(lake.path(key))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The data files below a folder, with the times at which they were written."""
+    found = Path(folder).rglob("part-*")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def daily_rows(symbol: str, closes: Iterable[float], first_day: date = FIRST_DAY) -> list[tuple]:
     """Daily bars on consecutive days whose four prices all equal the close."""
     return [

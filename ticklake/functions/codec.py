@@ -52,11 +52,15 @@ def parse_document(column: str, data_type: str) -> Column:
     """Parse a text or binary column as one JSON document; `document_value` reads the result.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of
-    two list items: trailing content then breaks the list.
+    two list items: trailing content then breaks the list. A text with a ``]`` could close that
+    list itself, so it must also pass as the value of a member. Only a single value is both.
     """
-    text = f"CAST(`{column}` AS STRING)"
-    wrapped = F.expr(f"""IF(is_valid_utf8({text}), '{{"items":[' || {text} || ',null]}}', NULL)""")
-    return F.from_json(wrapped, f"items ARRAY<{data_type}>, corrupt STRING", _STRICT)
+    text = F.col(column).cast("string")
+    as_member = F.concat(F.lit('{"member":'), text, F.lit("}"))
+    as_item = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    is_member = F.from_json(as_member, "corrupt STRING", _STRICT)["corrupt"].isNull()
+    checked = F.when(F.is_valid_utf8(text) & (~text.contains("]") | is_member), as_item)
+    return F.from_json(checked, f"items ARRAY<{data_type}>, corrupt STRING", _STRICT)
 
 
 def document_value(parsed: Column) -> Column:

@@ -69,7 +69,8 @@ def archive_expired(spark: SparkSession, lake: Lake, days: int = RETENTION_DAYS)
     expired = active.where(is_expired)
     parquet.replace_partitions(expired, lake.tier("archive"), "arrival_date")
     moved = _check_copy(expired, _read_tier(spark, lake, "archive").where(is_expired))
-    parquet.append(spark.range(1, numPartitions=1).select(F.lit(horizon).alias("horizon")), lake.tier("log"))
+    entry = spark.range(1, numPartitions=1).select(F.lit(horizon).alias("horizon"))
+    parquet.append(entry, lake.tier("log"))
     log.info("archived %d rows; active files from before %s are no longer read", moved, horizon)
     return horizon
 
@@ -79,7 +80,8 @@ def read_tiers(spark: SparkSession, lake: Lake) -> DataFrame:
     is_active = _is_active(spark, lake)
     active = _read_tier(spark, lake, "active").where(is_active)
     archived = _read_tier(spark, lake, "archive").where(~is_active)
-    return active.union(archived).withColumn("tier", F.when(is_active, "active").otherwise("archive"))
+    tier = F.when(is_active, "active").otherwise("archive")
+    return active.union(archived).withColumn("tier", tier)
 
 
 def _read_tier(spark: SparkSession, lake: Lake, tier: str) -> DataFrame:

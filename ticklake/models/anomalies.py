@@ -108,7 +108,7 @@ def score_ticks(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Add ``place``, 1 for the highest score. Only the distinct scores are sorted, not the ticks."""
+    """Add ``place``, 1 for the highest score. Only distinct scores are sorted, not the ticks."""
     levels = scored.groupBy("score").agg(F.count("*").alias("ticks"))
     higher = F.sum("ticks").over(Window.orderBy(F.desc("score"))) - F.col("ticks")
     places = levels.select("score", (higher + 1).alias("place"))

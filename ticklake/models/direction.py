@@ -60,8 +60,8 @@ def score(quotes: DataFrame, model: LinearModel | None) -> DataFrame:
 
 
 def _with_features(quotes: DataFrame) -> DataFrame:
-    sound = quotes.where(has_usable_prices() & has_consistent_range())
-    return sound.withColumns({"body": _log_ratio("close", "open"), "span": _log_ratio("high", "low")})
+    features = {"body": _log_ratio("close", "open"), "span": _log_ratio("high", "low")}
+    return quotes.where(has_usable_prices() & has_consistent_range()).withColumns(features)
 
 
 def _log_ratio(upper: str, lower: str) -> Column:

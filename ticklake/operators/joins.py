@@ -32,6 +32,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
     busiest = F.broadcast(checkpoint(sizes.orderBy(F.desc("_hot_rows")).limit(hot_keys)))
     marked = rows.join(busiest, keys, "left")

@@ -14,7 +14,7 @@ Watchlist = DataFrame | Sequence[str]
 def watched(rows: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The rows whose symbol is on the watchlist, given as a table or as a list of symbols."""
     if isinstance(watchlist, DataFrame):
-        return lookup_join(rows, watchlist.select("symbol").distinct(), ["symbol"], "left_semi")
+        return lookup_join(rows, watchlist.select("symbol"), ["symbol"], "left_semi")
     return rows.where(F.col("symbol").isin(list(watchlist)))
 
 

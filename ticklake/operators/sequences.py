@@ -1,7 +1,8 @@
 """Operators that depend on the order in which ticks arrived.
 
 They work within `Slices` of arrival time, and link the slices through a row or two from each, so
-no task ever holds all ticks of a symbol. The slices decide how the work is spread, never the result.
+no task ever holds all ticks of a symbol. The number of slices, ``slice_count``, decides how the
+work is spread and never the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,13 +15,12 @@ from ticklake.operators.ticks import first_arrivals, timed
 
 
 def stale_runs(
-    bronze: DataFrame, min_deliveries: int = 5, slices: Slices | None = None
+    bronze: DataFrame, min_deliveries: int = 5, slice_count: int | None = None
 ) -> DataFrame:
     """The stretches in which a symbol kept being delivered with the same close and volume."""
-    slices = slices or Slices.of(bronze, "ingest_ts")
-    distinct = bronze.where(has_symbol()).select("symbol", "ingest_ts", "close", "volume").distinct()
-    deliveries = slices.assign(distinct, "ingest_ts")
-    pieces = _runs_within_slices(deliveries)
+    slices = Slices.of(bronze, "ingest_ts", F.col("close"), slice_count)
+    deliveries = bronze.where(has_symbol()).select("symbol", "ingest_ts", "close", "volume")
+    pieces = _runs_within_slices(slices.assign(deliveries.distinct(), "ingest_ts"))
     is_edge = F.col("opens_slice") | F.col("closes_slice")
     # Pieces at the edges of slices may join up, so they share one lane per symbol.
     candidates = pieces.where(is_edge | (F.col("delivery_count") >= min_deliveries))
@@ -42,9 +42,9 @@ def stale_runs(
     return runs.where(F.col("delivery_count") >= min_deliveries).drop("lane", "run")
 
 
-def volume_regressions(bronze: DataFrame, slices: Slices | None = None) -> DataFrame:
+def volume_regressions(bronze: DataFrame, slice_count: int | None = None) -> DataFrame:
     """The ticks whose running volume is below one that arrived strictly earlier for that day."""
-    slices = slices or Slices.of(bronze, "ingest_ts")
+    slices = Slices.of(bronze, "ingest_ts", F.col("volume"), slice_count)
     arrived = timed(first_arrivals(bronze.where(has_symbol() & F.col("volume").isNotNull())))
     dated = arrived.select("symbol", utc_date("event_timestamp").alias("date"), "arrival", "volume")
     ticks = slices.assign(dated, "arrival")
@@ -68,9 +68,9 @@ def volume_regressions(bronze: DataFrame, slices: Slices | None = None) -> DataF
     )
 
 
-def time_weighted_close(bronze: DataFrame, slices: Slices | None = None) -> DataFrame:
+def time_weighted_close(bronze: DataFrame, slice_count: int | None = None) -> DataFrame:
     """Each symbol's mean close, with every close weighted by how long it stood."""
-    slices = slices or Slices.of(bronze, "ingest_ts")
+    slices = Slices.of(bronze, "ingest_ts", F.col("close"), slice_count)
     ticks = slices.assign(_arrived_closes(bronze), "arrival")
     in_slice = Window.partitionBy("symbol", "slice").orderBy("arrival", "close")
     stood = seconds_between("arrival", F.lead("arrival").over(in_slice))
@@ -103,16 +103,18 @@ def with_index_as_of(
     bronze: DataFrame,
     index_symbol: str,
     max_age_seconds: int = 30 * MINUTE,
-    slices: Slices | None = None,
+    slice_count: int | None = None,
 ) -> DataFrame:
     """Beside every other tick, the index's last close that had arrived and was not too old.
 
     This as-of join pairs no rows: ticks and index quotes are sorted together within each slice,
     and every slice is seeded with the last index quote before it.
     """
-    slices = slices or Slices.of(bronze, "ingest_ts")
-    ticks = slices.assign(_arrived_closes(bronze), "arrival")
     is_index = F.col("symbol") == index_symbol
+    # Within an instant the index comes first, and either side is in order of its positive close.
+    tie_break = F.when(is_index, F.try_divide(F.lit(-1.0), "close")).otherwise(F.col("close"))
+    slices = Slices.of(bronze, "ingest_ts", tie_break, slice_count)
+    ticks = slices.assign(_arrived_closes(bronze), "arrival")
     events = ticks.withColumn("symbol", F.when(~is_index, F.col("symbol")))
     seeds = _carry_last_quote(ticks.where(is_index), slices)
     is_tick = F.col("symbol").isNotNull()

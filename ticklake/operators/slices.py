@@ -1,45 +1,84 @@
-"""Cutting arrival time into slices that each hold about the same number of rows.
+"""Cutting arrival order into slices that each hold about the same number of rows.
 
 A window over a symbol would put all ticks of a busy symbol in one task, and slices of a fixed
 length would do the same to a burst. These slices follow the load, and their number follows the
 cluster, so that both a slice and a symbol's list of slices stay small.
 """
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Slices are hashed to tasks, which evens out only if a task gets several.
 _SLICES_PER_TASK = 8
 
+# Once this many of the most crowded instants are cut up, no other holds over 1% of the rows.
+_CROWDED_INSTANTS = 100
+
 
 @dataclass(frozen=True)
 class Slices:
-    """The instants, in microseconds, at which one slice ends and the next begins."""
+    """The instants, in microseconds, at which one slice ends and the next begins.
+
+    A ``crowded`` instant, such as that of a bulk load, has more rows than a slice should. It is
+    cut again wherever the ``tie_break`` that orders its rows passes one of the ``tie_edges``.
+    """
 
-    edges: tuple[float, ...]
+    edges: Sequence[float]
+    crowded: Sequence[int] = ()
+    tie_break: Column | None = None
+    tie_edges: Sequence[float] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, instant: str, count: int | None = None) -> "Slices":
-        """Measure about ``count`` slices of equal load, reading only the ``instant`` column."""
+    def of(
+        cls,
+        rows: DataFrame,
+        instant: str,
+        tie_break: Column | None = None,
+        count: int | None = None,
+    ) -> "Slices":
+        """Measure about ``count`` slices of equal load. Without a tie-break no instant is cut."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = count or _SLICES_PER_TASK * tasks
-        shares = [number / count for number in range(count)]
-        clock = rows.select(F.unix_micros(instant).alias("micros"))
-        edges = clock.approxQuantile("micros", shares, relativeError=0.25 / count)
-        return cls(tuple(sorted(set(edges))) or (0.0,))
+        edges = Counter(_quantiles(rows, F.unix_micros(instant), count))
+        crowded = [int(edge) for edge, times in edges.most_common(_CROWDED_INSTANTS) if times > 1]
+        if tie_break is None or not crowded:
+            return cls(sorted(edges))
+
+        # Nulls sort first and NaNs last.
+        tie_break = F.nanvl(F.coalesce(tie_break.cast("double"), F.lit(-inf)), F.lit(inf))
+        tie_edges = _quantiles(rows.where(F.unix_micros(instant).isin(crowded)), tie_break, count)
+        return cls(sorted(edges), crowded, tie_break, sorted(set(tie_edges)))
 
     @property
     def last(self) -> int:
         """The number of the last slice; the first is 0."""
-        return len(self.edges)
+        return len(self.edges) + len(self.crowded) * len(self.tie_edges)
 
     def assign(self, rows: DataFrame, instant: str) -> DataFrame:
-        """Add each row's ``slice``. Rows of one instant share it, and later rows never precede."""
-        splits = [-inf, *self.edges, inf]
-        search = Bucketizer(splits=splits, inputCol="_micros", outputCol="_bucket")
-        found = search.transform(rows.withColumn("_micros", F.unix_micros(instant)))
-        return found.select(*rows.columns, F.col("_bucket").cast("int").alias("slice"))
+        """Add each row's ``slice``, which never falls as the instant, then the tie-break, rises."""
+        micros = F.unix_micros(instant)
+        found, number = _with_bucket(rows, "_span", micros, self.edges), F.col("_span")
+        if self.crowded:
+            found = _with_bucket(found, "_tie", self.tie_break, self.tie_edges)
+            passed = F.size(F.filter(F.lit(list(self.crowded)), lambda crowd: crowd < micros))
+            within = F.when(micros.isin(list(self.crowded)), F.col("_tie")).otherwise(0)
+            number += passed * len(self.tie_edges) + within
+        return found.select(*rows.columns, number.cast("int").alias("slice"))
+
+
+def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
+    """The finite values that divide the rows into ``count`` equal parts; at least one."""
+    shares = [number / count for number in range(1, count)] or [0.0]
+    found = rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / count)
+    return [edge for edge in found if abs(edge) < inf] or [0.0]
+
+
+def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:
+    search = Bucketizer(splits=[-inf, *edges, inf], inputCol="_value", outputCol=name)
+    return search.transform(rows.withColumn("_value", value))

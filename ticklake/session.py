@@ -27,7 +27,7 @@ _LINUX_JVM_OPTIONS = (
 )
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file.
-_NO_SIDE_FILES = {
+NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -83,4 +83,4 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-    return settings(spark, tuned | _NO_SIDE_FILES)
+    return settings(spark, tuned | NO_SIDE_FILES)

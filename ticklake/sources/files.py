@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """True if the path is on a local or mounted disk, rather than HDFS or an object store."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     system, location = _resolve(spark, folder)

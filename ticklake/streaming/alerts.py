@@ -25,7 +25,8 @@ def start_move_alerts(
         return moves_and_anchors(quotes, anchors, threshold).withColumn("is_final", _is_alert())
 
     priced = messages.priced_quotes(topic_messages).select(*QUOTE_FIELDS)
-    return [launch(_table(lake).writer(priced, scan), lake, "move_alerts", every)]
+    sink = _table(lake).writer(priced, scan)
+    return launch(topic_messages.sparkSession, lake, every, move_alerts=sink)
 
 
 def read_move_alerts(spark: SparkSession, lake: Lake) -> DataFrame:

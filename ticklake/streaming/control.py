@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.functions.times import MINUTE
+from ticklake.session import NO_SIDE_FILES, defaults, settings
+from ticklake.sources import files
 from ticklake.sources.lake import Lake
 
 # The pause between two polls of the provider, and so between micro-batches.
@@ -29,16 +32,31 @@ STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a local or mounted disk, Spark's default way to save progress starts processes for every file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 Interval = str | None
 
 
-def launch(writer: DataStreamWriter, lake: Lake, name: str, every: Interval) -> StreamingQuery:
-    """Start a sink that keeps its progress in the lake under ``name``.
+def launch(
+    spark: SparkSession, lake: Lake, every: Interval, **sinks: DataStreamWriter
+) -> list[StreamingQuery]:
+    """Start the sinks. Each keeps its progress in the lake, under the name that it is passed by.
 
-    The stream keeps the session's settings as they are at this moment.
+    The streams keep the session's settings as they are at this moment.
     """
     trigger = {"availableNow": True} if every is UNTIL_DRAINED else {"processingTime": every}
-    return writer.option("checkpointLocation", lake.progress(name)).trigger(**trigger).start()
+    renames = _PLAIN_RENAMES if files.is_local(spark, lake.root) else {}
+    with defaults(spark, renames), settings(spark, NO_SIDE_FILES):
+        return [
+            sink.trigger(**trigger).start(checkpointLocation=lake.progress(name))
+            for name, sink in sinks.items()
+        ]
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

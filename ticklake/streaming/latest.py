@@ -28,7 +28,8 @@ def start_latest_quotes(
         .where(F.col("event_timestamp") <= F.col("sent_at"))
         .select("symbol", *_RECENCY, *schemas.PRICES)
     )
-    return [launch(_table(lake).writer(quotes, _upsert), lake, "latest_quotes", every)]
+    sink = _table(lake).writer(quotes, _upsert)
+    return launch(topic_messages.sparkSession, lake, every, latest_quotes=sink)
 
 
 def read_latest_quotes(spark: SparkSession, lake: Lake) -> DataFrame:

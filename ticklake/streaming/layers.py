@@ -44,7 +44,7 @@ def start_silver(
     others = append_to(untimely, lake.rejects("untimely"))
     spark = bronze_rows.sparkSession
     with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
-        return [launch(ticks, lake, "silver", every), launch(others, lake, "untimely", every)]
+        return launch(spark, lake, every, silver=ticks, untimely=others)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -65,7 +65,7 @@ def start_summary(
     writer = _summary_table(lake).writer(summary, lambda _, current: current)
     spark = bronze_rows.sparkSession
     with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
-        return [launch(writer.outputMode("complete"), lake, "summary", every)]
+        return launch(spark, lake, every, summary=writer.outputMode("complete"))
 
 
 def read_summary(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -84,7 +84,7 @@ def start_daily(
         .agg(*summaries.daily_aggregates())
         .select("symbol", utc_date("window.start").alias("date"), *summaries.daily_values())
     )
-    return [launch(append_to(days, lake.live("daily")), lake, "daily", every)]
+    return launch(bronze_rows.sparkSession, lake, every, daily=append_to(days, lake.live("daily")))
 
 
 def read_daily(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -78,7 +78,7 @@ def start_tick_bar_match(
         *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
     )
     with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
-        return [launch(append_to(matches, lake.live("bar_matches")), lake, "bar_matches", every)]
+        return launch(spark, lake, every, bar_matches=append_to(matches, lake.live("bar_matches")))
 
 
 def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.operators.slices import Slices
 from ticklake.session import defaults
 from ticklake.sources import files, parquet, scratch
 from ticklake.sources.tables import read_table
@@ -44,17 +45,18 @@ def replay(
 ) -> None:
     """Feed the recordings to a job in arrival order, as one stream each.
 
-    ``start`` takes the streams and the keyword ``every``. The recorded time is cut into equal
-    spans, so rows that arrived together stay together and state can expire as it would live. The
-    job is drained and stopped after every span, and resumes from its saved progress for the next.
+    ``start`` takes the streams and the keyword ``every``. The recorded time is cut into spans of
+    equal load, so rows that arrived together stay together and state can expire as it would live.
+    The job is drained and stopped after every span, and resumes from its progress for the next.
     """
     spark = recordings[0].rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    count, first, last = _extent(recordings)
-    batches = batches or max(MIN_BATCHES, math.ceil(count / cores / ROWS_PER_CORE_AND_BATCH))
-    span = (last - first) // batches + 1
+    clock = reduce(DataFrame.union, [r.rows.select(r.arrival) for r in recordings]).toDF("arrival")
+    if batches is None:
+        batches = max(MIN_BATCHES, math.ceil(clock.count() / cores / ROWS_PER_CORE_AND_BATCH))
+    spans = Slices.of(clock, "arrival", count=batches)
 
-    folders = [_hold(recording, first, span, cores) for recording in recordings]
+    folders = [_hold(recording, spans, cores) for recording in recordings]
     streams = [
         spark.readStream.schema(recording.rows.schema).parquet(
             f"{folder}/released", recursiveFileLookup=True
@@ -63,34 +65,25 @@ def replay(
     ]
     # Spark does not resize the shuffles of a stream with state; this gives every core one task.
     with defaults(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-        for number in range(batches):
+        for number in range(spans.last + 1):
             for folder in folders:
                 _release(spark, folder, number)
             wait_for(start(*streams, every=UNTIL_DRAINED))
 
 
-def _extent(recordings: Sequence[Recording]) -> tuple[int, int, int]:
-    """The number of rows in all recordings, and their first and last arrival in microseconds."""
-    clocks = [r.rows.select(F.unix_micros(r.arrival).alias("at")) for r in recordings]
-    clock = reduce(DataFrame.union, clocks)
-    count, first, last = clock.agg(F.count("*"), F.min("at"), F.max("at")).first()
-    return count, first or 0, last or 0
-
-
-def _hold(recording: Recording, first: int, span: int, cores: int) -> str:
-    """Copy the recording to a new folder, with a file for every core in every batch."""
-    spark, arrival = recording.rows.sparkSession, F.unix_micros(recording.arrival)
+def _hold(recording: Recording, spans: Slices, cores: int) -> str:
+    """Copy the recording to a new folder, with a file for every core in every span."""
+    spark = recording.rows.sparkSession
     folder = scratch.new_folder(spark, "replay")
-    placed = recording.rows.withColumns(
-        {"batch": F.floor((arrival - first) / span), "lane": F.pmod(F.xxhash64(arrival), cores)}
-    )
-    spread = placed.hint("rebalance", "batch", "lane").drop("lane")
-    parquet.append(spread, f"{folder}/held", "batch", rebalance=False)
+    file_number = F.col("slice") * cores + F.pmod(F.hash(*recording.rows.columns), cores)
+    placed = spans.assign(recording.rows, recording.arrival)
+    spread = placed.repartitionById((spans.last + 1) * cores, file_number)
+    parquet.append(spread, f"{folder}/held", "slice", rebalance=False)
     files.make_folder(spark, f"{folder}/released")
     return folder
 
 
 def _release(spark: SparkSession, folder: str, number: int) -> None:
-    held = f"{folder}/held/batch={number}"
+    held = f"{folder}/held/slice={number}"
     if files.exists(spark, held):
         files.rename(spark, held, f"{folder}/released/{number}")

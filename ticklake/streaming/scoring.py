@@ -18,10 +18,10 @@ def start_scoring(
     topic_messages: DataFrame, lake: Lake, every: Interval = POLL_INTERVAL
 ) -> list[StreamingQuery]:
     """Score every sound tick once with the model that is saved in the lake."""
-    model = direction.load(topic_messages.sparkSession, lake)
-    scored = direction.score(messages.accepted(topic_messages), model)
+    spark = topic_messages.sparkSession
+    scored = direction.score(messages.accepted(topic_messages), direction.load(spark, lake))
     scores = scored.select(*MESSAGE_ID, "symbol", "up_probability")
-    return [launch(append_to(scores, lake.live("scores")), lake, "scores", every)]
+    return launch(spark, lake, every, scores=append_to(scores, lake.live("scores")))
 
 
 def read_scores(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -41,7 +41,8 @@ def start_feed_sessions(
         return sessions.withColumn("is_final", age > 2 * gap_seconds)
 
     named = messages.accepted(topic_messages).where(has_symbol()).select("symbol", "sent_at")
-    return [launch(_table(lake).writer(named, extend), lake, "feed_sessions", every)]
+    sink = _table(lake).writer(named, extend)
+    return launch(topic_messages.sparkSession, lake, every, feed_sessions=sink)
 
 
 def read_feed_sessions(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -54,7 +54,7 @@ def start_sliding_average(
         .withColumnRenamed("window", "period_start")
     )
     open_seconds = length_seconds + disorder_seconds
-    return [_keep_current(periods, open_seconds, lake, "sliding_average", every)]
+    return _keep_current(periods, open_seconds, lake, "sliding_average", every)
 
 
 def read_sliding_average(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -83,7 +83,7 @@ def start_topic_health(
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "hour_start")
     )
-    return [_keep_current(hours, HOUR + disorder_seconds, lake, "topic_health", every)]
+    return _keep_current(hours, HOUR + disorder_seconds, lake, "topic_health", every)
 
 
 def read_topic_health(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -93,7 +93,7 @@ def read_topic_health(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _keep_current(
     windows: DataFrame, open_seconds: int, lake: Lake, name: str, every: Interval
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Upsert the windows that each batch changes, and settle those behind the watermark."""
     subject, start, *measures = windows.columns
 
@@ -106,7 +106,7 @@ def _keep_current(
 
     writer = _table(lake, name).writer(windows, upsert).outputMode("update")
     with defaults(windows.sparkSession, SILENT_EXPIRY):
-        return launch(writer, lake, name, every)
+        return launch(windows.sparkSession, lake, every, **{name: writer})
 
 
 def _table(lake: Lake, name: str) -> LiveTable:
