@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 from ticklake.operators.joins import BROADCAST_SETTING
 from ticklake.plans.catalog import defining_sql, named_queries
 from ticklake.session import settings
@@ -19,10 +19,14 @@ UNFRIENDLY_SESSION = {
 
 REFUSE_EMPTY_BRONZE = {"silver_rebuild"}
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def check(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir)
     assert result.columns == expected.column_names
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert_same_rows(result, expected)
     return expected.num_rows
 

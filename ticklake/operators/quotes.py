@@ -26,9 +26,7 @@ def latest_ticks(minute_bars: DataFrame) -> DataFrame:
     The bar is chosen before it is checked: if its volume is unusable the symbol yields nothing,
     rather than an older quote that would pass for current.
     """
-    latest = F.max(F.struct("bar_ts", "fetched_at", *MEASURES)).alias("bar")
-    bars = minute_bars.groupBy("symbol").agg(latest).select("symbol", "bar.*")
-    return _to_ticks(bars, utc_label("bar_ts"))
+    return _to_ticks(_latest_bars(minute_bars), utc_label("bar_ts"))
 
 
 def poll_ticks(minute_bars: DataFrame) -> DataFrame:
@@ -44,6 +42,36 @@ def history_ticks(daily_bars: DataFrame, listings: DataFrame) -> DataFrame:
     return _to_ticks(bars, midnight_label("bar_date", "time_zone"))
 
 
+def audit_watchlist(minute_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Whether each watched symbol is ``published``, has an ``unusable_bar`` or has ``no_bars``.
+
+    For the last kind, ``suggestion`` is the entry trimmed and in upper case, if that has bars.
+    """
+    bars = _latest_bars(minute_bars).select("symbol", "bar_ts", "volume")
+    entries = watchlist.groupBy("symbol").agg(F.count("*").alias("entry_count"))
+    has_no_bars = F.col("bar_ts").isNull()
+    status = (
+        F.when(has_no_bars, "no_bars")
+        .when(whole_shares("volume").isNull(), "unusable_bar")
+        .otherwise("published")
+    )
+    audited = entries.join(bars, "symbol", "left").select(
+        "symbol",
+        "entry_count",
+        status.alias("status"),
+        F.col("bar_ts").alias("last_bar"),
+        F.when(has_no_bars, F.upper(F.trim("symbol"))).otherwise(F.col("symbol")).alias("tidied"),
+    )
+    traded = bars.select(F.col("symbol").alias("tidied"), F.col("symbol").alias("suggestion"))
+    suggestion = F.nullif("suggestion", "symbol").alias("suggestion")
+    return audited.join(traded, "tidied", "left").select(*audited.columns[:-1], suggestion)
+
+
+def _latest_bars(minute_bars: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("bar_ts", "fetched_at", *MEASURES)).alias("bar")
+    return minute_bars.groupBy("symbol").agg(latest).select("symbol", "bar.*")
+
+
 def _to_ticks(bars: DataFrame, label: Column, *kept: str) -> DataFrame:
     volume = whole_shares("volume").alias("volume")
     ticks = bars.select("symbol", label.alias("timestamp"), *PRICES, volume, *kept)

@@ -14,33 +14,9 @@ from ticklake.schemas import TICK_FIELDS
 
 
 def reconcile_archive(messages: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Count each symbol's ``matched``, ``replayed``, ``pending`` and ``lost`` ticks.
-
-    Bronze rows older than the oldest retained message cannot be copies of one and are not read.
-    Both sides are counted in one aggregation, which needs no null-safe join.
-    """
-    topic_start = messages.agg(F.min("sent_at")).scalar()
-    archive_end = bronze.agg(F.max("ingest_ts")).scalar()
-    published = accepted(messages).select(*TICK_FIELDS, "sent_at")
-    archived = bronze.where(F.col("ingest_ts") >= topic_start).select(*TICK_FIELDS, "ingest_ts")
-    ticks = (
-        published.unionByName(archived, allowMissingColumns=True)
-        .groupBy(*TICK_FIELDS)
-        .agg(
-            F.count("sent_at").alias("sent"),
-            F.count("ingest_ts").alias("stored"),
-            F.max("sent_at").alias("last_sent"),
-        )
-        .where(F.col("sent") > 0)
-    )
-    status = (
-        F.when(F.col("stored") == F.col("sent"), "matched")
-        .when(F.col("stored") > F.col("sent"), "replayed")
-        .when(F.col("last_sent") <= archive_end, "lost")
-        .otherwise("pending")
-    )
+    """Count each symbol's ``matched``, ``replayed``, ``pending`` and ``lost`` ticks."""
     return (
-        ticks.withColumn("status", status)
+        _archive_status(messages, bronze)
         .groupBy("symbol", "status")
         .agg(
             F.count("*").alias("tick_count"),
@@ -50,6 +26,13 @@ def reconcile_archive(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def unarchived_ticks(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The lost ticks of which bronze has no copy at all, as bronze rows dated when first sent."""
+    lost = _archive_status(messages, bronze).where(F.col("status") == "lost")
+    absent = lost.where(F.col("stored") == 0)
+    return absent.select(*TICK_FIELDS, F.col("first_sent").alias("ingest_ts"))
+
+
 def reconcile_closes(
     bronze: DataFrame, daily_bars: DataFrame, listings: DataFrame, tolerance: float = 0.001
 ) -> DataFrame:
@@ -71,3 +54,35 @@ def reconcile_closes(
     )
     compared = polled.join(final, ["symbol", "date"], "left")
     return compared.withColumns({"deviation": deviation, "status": status})
+
+
+def _archive_status(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Every tick on the topic with how often it was ``sent`` and ``stored``, and its ``status``.
+
+    Bronze rows older than the oldest retained message cannot be copies of one and are left out.
+    Both sides are counted in one aggregation, which needs no null-safe join.
+    """
+    # As a constant, unlike a subquery, the bound lets the scan skip all older row groups.
+    first_micros = messages.agg(F.unix_micros(F.min("sent_at"))).first()[0]
+    topic_start = F.timestamp_micros(F.lit(first_micros or 0))
+    archive_end = bronze.agg(F.max("ingest_ts")).scalar()
+    published = accepted(messages).select(*TICK_FIELDS, "sent_at")
+    archived = bronze.where(F.col("ingest_ts") >= topic_start).select(*TICK_FIELDS, "ingest_ts")
+    status = (
+        F.when(F.col("stored") == F.col("sent"), "matched")
+        .when(F.col("stored") > F.col("sent"), "replayed")
+        .when(F.col("last_sent") <= archive_end, "lost")
+        .otherwise("pending")
+    )
+    return (
+        published.unionByName(archived, allowMissingColumns=True)
+        .groupBy(*TICK_FIELDS)
+        .agg(
+            F.count("sent_at").alias("sent"),
+            F.count("ingest_ts").alias("stored"),
+            F.min("sent_at").alias("first_sent"),
+            F.max("sent_at").alias("last_sent"),
+        )
+        .where(F.col("sent") > 0)
+        .withColumn("status", status)
+    )

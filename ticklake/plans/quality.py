@@ -8,9 +8,11 @@ from ticklake.operators import (
     objects,
     outliers,
     profiles,
+    quotes,
     reconciliation,
     sequences,
     sketches,
+    summaries,
     ticks,
 )
 from ticklake.schemas import TICK_FIELDS
@@ -46,6 +48,16 @@ def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.read_quarantined(spark, lake).select(*TICK_FIELDS, "broken_rules")
 
 
+def gold_summary_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ticks that break the quality rules move each symbol's figures in the gold report."""
+    return summaries.summary_distortion(read_table(spark, data_dir, "bronze_ticks"))
+
+
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which watched symbols the publisher silently skips, why, and how they may be spelled."""
+    return quotes.audit_watchlist(*read_tables(spark, data_dir, "minute_bars", "watchlist"))
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each symbol's bronze is repeats, respelled timestamps and revisions."""
     return profiles.duplicate_report(read_table(spark, data_dir, "bronze_ticks"))
@@ -57,6 +69,12 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_archive(*tables)
 
 
+def unarchived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that only the topic still holds, ready to import before it expires them."""
+    tables = read_tables(spark, data_dir, "tick_messages", "bronze_ticks")
+    return reconciliation.unarchived_ticks(*tables)
+
+
 def close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's last polled close agrees with the provider's final bar."""
     tables = read_tables(spark, data_dir, "bronze_ticks", "daily_bars", "listings")

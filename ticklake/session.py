@@ -10,6 +10,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from ticklake.sources import files
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,12 +28,6 @@ _LINUX_JVM_OPTIONS = (
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 )
 
-# On a local or mounted disk Hadoop would put a checksum file beside every file.
-NO_SIDE_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def job_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session that takes its master, resources and credentials from ``spark-submit``."""
@@ -72,7 +68,8 @@ def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextM
     return settings(spark, {} if is_chosen else values)
 
 
-def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def many_folders(spark: SparkSession) -> Iterator[None]:
     """Settings for listing or writing a table with a folder per symbol or day.
 
     Such work costs by the file, not by the byte. By default Spark would start a task to list each
@@ -83,4 +80,5 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-    return settings(spark, tuned | NO_SIDE_FILES)
+    with settings(spark, tuned), files.without_checksum_files(spark):
+        yield

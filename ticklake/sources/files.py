@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop URI."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +59,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def without_checksum_files(spark: SparkSession) -> Iterator[None]:
+    """During a block, spare this machine's disk the ``.crc`` file beside every new file."""
+    disk, _ = _resolve(spark, "file:///")
+    disk.setWriteChecksum(False)
+    try:
+        yield
+    finally:
+        disk.setWriteChecksum(True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

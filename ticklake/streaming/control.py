@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.functions.times import MINUTE
-from ticklake.session import NO_SIDE_FILES, defaults, settings
+from ticklake.session import defaults
 from ticklake.sources import files
 from ticklake.sources.lake import Lake
 
@@ -52,7 +52,7 @@ def launch(
     """
     trigger = {"availableNow": True} if every is UNTIL_DRAINED else {"processingTime": every}
     renames = _PLAIN_RENAMES if files.is_local(spark, lake.root) else {}
-    with defaults(spark, renames), settings(spark, NO_SIDE_FILES):
+    with defaults(spark, renames):
         return [
             sink.trigger(**trigger).start(checkpointLocation=lake.progress(name))
             for name, sink in sinks.items()

@@ -68,7 +68,9 @@ def replay(
         for number in range(spans.last + 1):
             for folder in folders:
                 _release(spark, folder, number)
-            wait_for(start(*streams, every=UNTIL_DRAINED))
+            queries = start(*streams, every=UNTIL_DRAINED)
+            with files.without_checksum_files(spark):
+                wait_for(queries)
 
 
 def _hold(recording: Recording, spans: Slices, cores: int) -> str:
