@@ -7,10 +7,9 @@ from ticklake.cli import build_parser, main, options
 from ticklake.cli.commands import BRONZE_STREAMS, TOPIC_STREAMS
 from ticklake.jobs import housekeeping, incremental, validation
 from ticklake.plans.catalog import defining_sql
-from ticklake.sources import bronze, files, gold, silver
+from ticklake.sources import bronze, gold, silver
 from ticklake.sources.tables import read_table
 from ticklake.sources.topics import KafkaTopic
-from ticklake.streaming import latest, layers, matching, scoring
 
 
 @pytest.fixture
@@ -42,9 +41,9 @@ def test_publishing_once_and_continuously(spark, topic, run, expected, awkward_d
     polls = expected("quote_publish_stream").num_rows
     assert topic.read(spark).count() == polls
 
-    usable = [row for row in expected("watchlist_audit").to_pylist() if row["status"] == "published"]
+    usable = expected("watchlist_audit")["status"].to_pylist().count("published")
     run("poll --bars {tmp}/bars --watchlist {data}/watchlist.parquet {topic}")
-    assert topic.read(spark).count() == polls + len(usable)
+    assert topic.read(spark).count() == polls + usable
 
 
 def test_batch_jobs_on_imported_ticks(spark, lake, run, expected, tmp_path):
@@ -100,11 +99,12 @@ def test_all_live_tables_share_one_lake(spark, lake, topic, run, expected, awkwa
     for table in TOPIC_STREAMS:
         run(f"follow-topic {table} {{topic}} {{lake}} --drain")
 
-    tables = files.list_names(spark, lake.path("live"))
-    assert len(tables) == len(BRONZE_STREAMS) + len(TOPIC_STREAMS) + 1
-    assert_same_rows(latest.read_latest_quotes(spark, lake), expected("stream_latest_quotes"))
-    for read in (layers.read_silver, scoring.read_scores, matching.read_tick_bar_matches):
-        assert not read(spark, lake).isEmpty()
+    for table in (*BRONZE_STREAMS, *TOPIC_STREAMS, "bar-matches", "rejected-messages"):
+        run(f"show {table} {{lake}} --output {{tmp}}/{table}")
+    quotes = spark.read.parquet(str(tmp_path / "latest-quotes"))
+    assert_same_rows(quotes, expected("stream_latest_quotes"))
+    for table in ("live-silver", "live-summary", *TOPIC_STREAMS, "bar-matches"):
+        assert spark.read.parquet(str(tmp_path / table)).take(1)
 
 
 def test_a_named_query_prints_its_first_rows(run, capsys):

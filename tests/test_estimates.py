@@ -79,7 +79,8 @@ def test_distinct_tick_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_busiest_symbols_keep_their_bounds(spark, data_dir):
-    found = brute_force.grouped(rows_of(quality.approx_busiest_symbols(spark, data_dir)), lambda r: r[0])
+    reported = rows_of(quality.approx_busiest_symbols(spark, data_dir))
+    found = brute_force.grouped(reported, lambda row: row[0])
     for day, rows in rows_by_arrival_day(data_dir).items():
         exact = Counter(row["symbol"] for row in rows if row["symbol"])
         busy = {symbol for symbol, count in exact.items() if count >= 0.01 * exact.total()}
@@ -109,7 +110,8 @@ def test_clipping_within_and_across_tasks_agree(spark, max_closes_per_task):
         "FLAT": [0.1] * 30,
     }
     rows = [tick(s, close=c, volume=n) for s in closes for n, c in enumerate(closes[s])]
-    found = outliers.clipped_mean_close(frame(spark, rows, schemas.BRONZE), 4.0, max_closes_per_task)
+    bronze = frame(spark, rows, schemas.BRONZE)
+    found = outliers.clipped_mean_close(bronze, max_closes_per_task=max_closes_per_task)
     assert_same_rows(found, [(symbol, *clipped(values)) for symbol, values in closes.items()])
 
 

@@ -161,7 +161,8 @@ def test_live_scores_match_newtons_method(spark, data_dir):
     def is_used(bar):
         return brute_force.is_sound(bar) and bar["bar_date"] < learning.SERVING_START
 
-    steps = [s for bars in brute_force.histories(data_dir, is_used).values() for s in pairwise(bars)]
+    histories = brute_force.histories(data_dir, is_used).values()
+    steps = [step for bars in histories for step in pairwise(bars)]
     design = np.array([shape(bar) for bar, _ in steps])
     rises = np.array([following["close"] > bar["close"] for bar, following in steps])
     fit = np.zeros(3)

@@ -57,7 +57,7 @@ def replace_silver(spark, lake, symbols):
 
 
 def test_the_daily_run_on_one_message_files(spark, lake):
-    ignored = {key: body(tick("X")) for key in ("bronze/a.json", "bronze/X/a.tmp", "bronze/X/Y/a.json")}
+    ignored = dict.fromkeys(["bronze/a.json", "bronze/X/a.tmp", "bronze/X/Y/a.json"], body(tick()))
     store_objects(lake, OBJECTS | ignored | {"bronze/A +%41/cut.json": '{"symbol": '})
     silver_report, gold_report = refresh.refresh(spark, lake)
 
@@ -167,7 +167,7 @@ def test_the_daily_report_follows_its_choices(spark, lake, choices, expected):
 def test_an_open_schema_keeps_extra_fields_and_compares_them_by_value(spark, lake):
     bodies = [
         '{"symbol": "A", "close": NaN, "quote": {"bid": 1, "ask": 2.5}}',
-        '{"quote":{"ask":25e-1,"bid":1.0,"size":null},"venue":null,"close":"NaN","symbol":"\\u0041"}',
+        '{"quote":{"ask":25e-1,"bid":1.0,"size":null},"x":null,"close":"NaN","symbol":"\\u0041"}',
         '{"symbol": "A", "halted": true}',
         '{"symbol": "A", "halted": "true"}',
         '{"symbol": "A", "flags": ["late"], "Close": 3}',

@@ -81,7 +81,7 @@ def test_a_lookup_too_large_to_broadcast_gathers_no_hot_key(spark, how):
     rows = spark.range(0, 4000, numPartitions=8).withColumn("key", key)
     lookup = spark.range(2000).select(number.alias("key"), (number * 2).alias("fact"))
     with settings(spark, NOTHING_IS_SMALL):
-        joined = lookup_join(rows, lookup, ["key"], how, hot_keys=3)
+        joined = lookup_join(rows, lookup, ["key"], how, hot_share=0.1)
         assert_same_rows(joined, rows.join(lookup, "key", how))
         assert "SortMergeJoin" in plan_of(joined)
         assert greatest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.15
@@ -109,10 +109,11 @@ def test_components_follow_chains_of_any_length(spark):
     assert_same_rows(connected_components(frame(spark, links, "node INT, root INT")), expected)
 
 
-def test_few_quotes_of_a_busy_symbol_are_walked_and_no_move_is_missed(spark):
+@pytest.mark.parametrize(("noise", "bad_prints"), [(0.0002, 20), (0.0002, 5000), (0.03, 0)])
+def test_no_task_walks_much_of_a_busy_symbol_and_no_move_is_missed(spark, noise, bad_prints):
     rng = np.random.default_rng(6)
-    closes = 100 * np.exp(rng.normal(0, 0.0002, 20_000).cumsum())
-    closes[rng.integers(0, len(closes), 20)] *= 10
+    closes = 100 * np.exp(rng.normal(0, noise, 20_000).cumsum())
+    closes[rng.integers(0, len(closes), bad_prints)] *= 10
     rows = [
         (0, offset, "BUSY", at("2025-03-04") + timedelta(milliseconds=50 * offset), float(close))
         for offset, close in enumerate(closes)
@@ -127,4 +128,5 @@ def test_few_quotes_of_a_busy_symbol_are_walked_and_no_move_is_missed(spark):
     quotes = frame(spark, rows, schema)
     found = moves.moves_and_anchors(quotes, quotes.limit(0), 0.02)
     assert_same_rows(found, [*expected, (None, None, "BUSY", None, anchor, None)])
-    assert moves.possible_moves(quotes, 0.02, slice_seconds=60).count() < len(rows) / 8
+    lanes = moves.possible_moves(quotes, 0.02, slice_seconds=60).groupBy("lane").count()
+    assert lanes.agg(F.max("count")).first()[0] < len(rows) / 8

@@ -82,13 +82,15 @@ def expected_matches(data_dir):
         if minute <= bar["fetched_at"] - bar["bar_ts"] <= timedelta(1)
     }
     by_symbol = brute_force.grouped(bars, lambda bar: bar[0])
-    return [
-        (*map(m.get, schemas.MESSAGE_ID), start, fetch, symbol, close, low, high, low <= close <= high)
-        for m in brute_force.valid_messages(data_dir)
-        if brute_force.is_finite(close := m["close"])
-        for symbol, start, fetch, low, high in by_symbol.get(m["symbol"], ())
-        if start <= m["sent_at"] < start + minute
-    ]
+    found = []
+    for message in brute_force.valid_messages(data_dir):
+        position, close = [message[name] for name in schemas.MESSAGE_ID], message["close"]
+        found += [
+            (*position, start, fetched_at, symbol, close, low, high, low <= close <= high)
+            for symbol, start, fetched_at, low, high in by_symbol.get(message["symbol"], ())
+            if brute_force.is_finite(close) and start <= message["sent_at"] < start + minute
+        ]
+    return found
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -127,7 +129,7 @@ def test_anchors_survive_crashes_and_batches_without_their_symbol(spark, lake, t
 
 
 def test_a_late_or_future_tick_does_not_replace_the_latest_quote(spark, lake, topic):
-    for timestamp, close in [("2025-03-04 10:00:00", 10.0), ("2025-03-03", 9.0), ("2035-01-01", 8.0)]:
+    for timestamp, close in [("2025-03-04", 10.0), ("2025-03-03", 9.0), ("2035-01-01", 8.0)]:
         send(spark, topic, [body(tick(timestamp=timestamp, close=close))])
         drain(latest.start_latest_quotes, topic.stream(spark), lake)
         assert rows_of(latest.read_latest_quotes(spark, lake).select("close")) == [(10.0,)]

@@ -23,9 +23,9 @@ Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[Command, tuple[options.Options, ...]] = {}
 
 BRONZE_STREAMS = {
-    "silver": layers.start_silver,
-    "summary": layers.start_summary,
-    "daily": layers.start_daily,
+    "live-silver": layers.start_silver,
+    "live-summary": layers.start_summary,
+    "live-daily": layers.start_daily,
 }
 TOPIC_STREAMS = {
     "sliding-average": windows.start_sliding_average,
@@ -35,6 +35,31 @@ TOPIC_STREAMS = {
     "move-alerts": alerts.start_move_alerts,
     "scores": scoring.start_scoring,
 }
+TABLES = {
+    "bronze": refresh.read_bronze,
+    "silver": silver.read,
+    "summary": gold.read_summary,
+    "daily-report": gold.read_daily_report,
+    "daily": incremental.read_daily,
+    "bar-versions": incremental.read_versions,
+    "tiers": housekeeping.read_tiers,
+    "checked": validation.read_checked,
+    "quarantined": validation.read_quarantined,
+    "rejected-messages": ingest.read_rejects,
+    "rejected-objects": refresh.read_rejected_objects,
+    "rejected-merges": incremental.read_merge_rejects,
+    "untimely": layers.read_untimely,
+    "live-silver": layers.read_silver,
+    "live-summary": layers.read_summary,
+    "live-daily": layers.read_daily,
+    "sliding-average": windows.read_sliding_average,
+    "topic-health": windows.read_topic_health,
+    "feed-sessions": sessions.read_feed_sessions,
+    "latest-quotes": latest.read_latest_quotes,
+    "move-alerts": alerts.read_move_alerts,
+    "scores": scoring.read_scores,
+    "bar-matches": matching.read_tick_bar_matches,
+}
 
 
 def command(*accepted: options.Options) -> Callable[[Command], Command]:
@@ -212,6 +237,12 @@ def train_direction(spark: SparkSession, args: Namespace) -> None:
     direction.train_once(bars, args.before, args.lake)
 
 
+@command(option("table", "one of: %(choices)s", choices=TABLES, metavar="TABLE"), LAKE, RESULT)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print or export one of the lake's tables."""
+    options.deliver(TABLES[args.table](spark, args.lake), args)
+
+
 @command(
     option("name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"),
     option("--data", "a folder with the inputs as TABLE.parquet", required=True, metavar="URI"),

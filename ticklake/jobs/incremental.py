@@ -35,8 +35,8 @@ def merge_messages(topic_messages: DataFrame, lake: Lake) -> None:
     unseen = invalid.join(known, list(schemas.MESSAGE_ID), "left_anti")
     parquet.append(unseen, lake.rejects("merge"))
 
-    distinct = ticks.distinct_ticks(messages.accepted(topic_messages))
-    offered = checkpoint(ticks.as_mergeable_silver(distinct, added=True))
+    valid = messages.accepted(topic_messages)
+    offered = checkpoint(ticks.clean(valid, *ticks.merge_columns(added=True)))
     stored = silver.read(spark, lake, schemas.MERGEABLE_SILVER).where(_on_days_of(offered))
     is_same = all_of(offered[field].eqNullSafe(stored[field]) for field in _TICK_IDENTITY)
     silver.append(offered.join(stored, is_same, "left_anti"), lake)
@@ -50,8 +50,8 @@ def read_merge_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
 def refresh_symbols(bronze_rows: DataFrame, symbols: Watchlist, lake: Lake) -> None:
     """Rebuild the chosen symbols in silver; the files of all other symbols are not touched."""
     chosen = watched(bronze_rows.where(has_symbol()), symbols)
-    mergeable = silver.is_mergeable(bronze_rows.sparkSession, lake)
-    silver.replace_symbols(ticks.clean(chosen, mergeable), lake)
+    extra = ticks.merge_columns() if silver.is_mergeable(bronze_rows.sparkSession, lake) else []
+    silver.replace_symbols(ticks.clean(chosen, *extra), lake)
 
 
 def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:

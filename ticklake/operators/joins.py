@@ -11,8 +11,8 @@ from ticklake.sources.scratch import checkpoint
 BROADCAST_SETTING = "spark.ticklake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
-# Once this many of the busiest keys are set apart, no other key holds over 0.01% of the rows.
-HOT_KEYS = 10_000
+# A key is hot if it holds over this share of the rows, so fewer than 10,000 keys can be.
+HOT_SHARE = 0.0001
 
 
 def lookup_join(
@@ -20,12 +20,12 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot_keys: int = HOT_KEYS,
+    hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """Join the rows to a lookup table with few rows per key, never gathering a key in one task.
 
     The lookup table is measured, and broadcast if it is small. Otherwise only its entries for the
-    busiest keys are broadcast, and the remaining rows, now evenly spread, meet the rest of it in
+    few hot keys are broadcast, and the remaining rows, now evenly spread, meet the rest of it in
     a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
@@ -35,7 +35,7 @@ def lookup_join(
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    busiest = F.broadcast(checkpoint(sizes.orderBy(F.desc("_hot_rows")).limit(hot_keys)))
+    busiest = F.broadcast(checkpoint(sizes.where(F.col("_hot_rows") > hot_share * rows.count())))
     marked = rows.join(busiest, keys, "left")
     is_hot = F.col("_hot_rows").isNotNull() | any_of(F.col(key).isNull() for key in keys)
     hot_lookup = F.broadcast(lookup.join(busiest, keys, "left_semi"))

@@ -1,13 +1,14 @@
 """Finding the quotes at which a price has moved away from its anchor.
 
-Every move sets a new anchor, so a symbol's quotes must be walked in order. Most of them cannot be
-a move whatever the anchor is, and those are removed in parallel before the walk.
+Every move sets a new anchor, so quotes must be walked in order. Two facts keep a busy symbol from
+being walked by one task. Most quotes are no move whatever the anchor is, and are removed first.
+Some are a move whatever the anchor is, and the walk can be taken up from each of those on its own.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import MINUTE, time_slice
@@ -26,39 +27,43 @@ def moves_and_anchors(
     ``anchors`` holds the ``symbol`` and ``close`` to start from. The anchors to go on from are
     returned too, one per symbol, as rows in which all other columns are null.
     """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latest, schema = {}, None
-        for batch in batches:
-            left_behind = []
-            for symbol, close in zip(batch["symbol"].to_pylist(), batch["close"].to_pylist()):
-                anchor = latest.setdefault(symbol, close)
-                has_moved = _is_move(close, anchor, threshold)
-                left_behind.append(anchor if has_moved else None)
-                if has_moved:
-                    latest[symbol] = close
-            judged = batch.append_column("anchor_close", pa.array(left_behind, pa.float64()))
-            schema = judged.schema
-            yield judged.filter(judged["anchor_close"].is_valid())
-        if latest:
-            ends = [{"symbol": symbol, "close": close} for symbol, close in latest.items()]
-            yield pa.RecordBatch.from_pylist(ends, schema)
-
     candidates = possible_moves(quotes.select(*QUOTE_FIELDS), threshold, slice_seconds)
     # An anchor has no sent_at, so it sorts ahead of its symbol's quotes.
     seeded = candidates.unionByName(anchors.select("symbol", "close"), allowMissingColumns=True)
-    in_order = seeded.repartition("symbol").sortWithinPartitions("symbol", *QUOTE_ORDER)
-    return in_order.mapInArrow(walk, MOVE)
+    lanes = seeded.repartition("symbol", "lane").sortWithinPartitions(*QUOTE_ORDER)
+    return lanes.mapInArrow(lambda batches: _walk(batches, threshold), MOVE)
 
 
 def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> DataFrame:
-    """Drop the quotes that are no move for any anchor.
+    """The quotes that may be moves, with the ``lane`` of their symbol in which to walk them.
 
-    Slices of time are cut again at every jump. While the closes of such a stretch all lie within
-    the threshold of each other, at most one is a move, and it must be a new high or low.
+    A quote that follows a certain move has that as its ``known_anchor``. Within a slice of time,
+    the quotes from the first such up to the last form a lane of their own. The others depend on
+    neighbouring slices, and their lane is null.
     """
-    close = F.col("close")
-    in_slice = Window.partitionBy("symbol", "slice").orderBy(*QUOTE_ORDER)
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold is a share between 0 and 1")
+    sliced = quotes.withColumn("slice", time_slice("sent_at", slice_seconds))
+    certain_close = F.when(F.col("is_certain"), F.col("close"))
+    known_so_far = F.count("known_anchor").over(_in_slice())
+    known_in_all = F.count("known_anchor").over(Window.partitionBy("symbol", "slice"))
+    lane = F.when((known_so_far > 0) & (known_so_far < known_in_all), F.col("slice"))
+    return (
+        _without_calm_quotes(sliced, threshold)
+        .withColumn("known_anchor", F.lag(certain_close).over(_in_slice()))
+        .select(*quotes.columns, "known_anchor", lane.alias("lane"))
+    )
+
+
+def _without_calm_quotes(sliced: DataFrame, threshold: float) -> DataFrame:
+    """Drop the quotes that are no move for any anchor, and mark those that are one for every.
+
+    Slices are cut again at every jump. While the closes of such a stretch all lie within the
+    threshold of each other, at most one is a move, and it must be a new high or low.
+    """
+    close, previous = F.col("close"), F.col("previous")
+    # The anchor is within the threshold of the previous close, so it cannot be near one this far.
+    leap = 3 * threshold / (1 - threshold)
     earlier_in_stretch = (
         Window.partitionBy("symbol", "slice", "stretch")
         .orderBy(*QUOTE_ORDER)
@@ -67,9 +72,8 @@ def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> D
     low, high = F.col("lowest"), F.col("highest")
     is_calm = ~_is_move(low, high, threshold) & ~_is_move(high, low, threshold)
     return (
-        quotes.withColumn("slice", time_slice("sent_at", slice_seconds))
-        .withColumn("is_jump", _is_move(close, F.lag(close).over(in_slice), threshold))
-        .withColumn("stretch", F.count_if("is_jump").over(in_slice))
+        sliced.withColumn("previous", F.lag(close).over(_in_slice()))
+        .withColumn("stretch", F.count_if(_is_move(close, previous, threshold)).over(_in_slice()))
         .withColumns(
             {
                 "lowest": F.min(close).over(earlier_in_stretch),
@@ -77,10 +81,35 @@ def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> D
             }
         )
         .where(low.isNull() | ~is_calm | ~close.between(low, high))
-        .select(*quotes.columns)
+        .withColumn("is_certain", _is_move(close, previous, leap))
     )
 
 
+def _walk(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Yield the moves of all lanes, and then the anchors at which the null lanes ended."""
+    anchors, schema = {}, None
+    for batch in batches:
+        left_behind = []
+        columns = (batch[name].to_pylist() for name in ("symbol", "lane", "close", "known_anchor"))
+        for symbol, lane, close, known_anchor in zip(*columns):
+            anchor = known_anchor or anchors.get((symbol, lane), close)
+            has_moved = _is_move(close, anchor, threshold)
+            left_behind.append(anchor if has_moved else None)
+            anchors[symbol, lane] = close if has_moved else anchor
+        anchor_closes = pa.array(left_behind, pa.float64())
+        judged = batch.select(QUOTE_FIELDS).append_column("anchor_close", anchor_closes)
+        schema = judged.schema
+        yield judged.filter(anchor_closes.is_valid())
+
+    ends = [{"symbol": key[0], "close": close} for key, close in anchors.items() if key[1] is None]
+    if ends:
+        yield pa.RecordBatch.from_pylist(ends, schema)
+
+
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("symbol", "slice").orderBy(*QUOTE_ORDER)
+
+
 def _is_move(close, anchor, threshold: float):
     """The test for a move, on numbers or on columns."""
     ratio = close / anchor

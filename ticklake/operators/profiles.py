@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import DAY, parse_event_time, seconds_between, utc_date
 from ticklake.functions.values import symbol_or_null
 from ticklake.operators.quantiles import exact_quantiles
-from ticklake.operators.ticks import timed
-from ticklake.schemas import MEASURES, TICK_FIELDS
+from ticklake.operators.ticks import counted_ticks, timed
+from ticklake.schemas import MEASURES
 
 
 def layer_row_counts(bronze: DataFrame) -> DataFrame:
     """The rows and named symbols that each layer of a refresh keeps, from one pass over bronze."""
     days = (
-        _copies(bronze)
+        counted_ticks(bronze)
         .groupBy(symbol_or_null(), utc_date(parse_event_time()).alias("date"))
         .agg(F.sum("copies").alias("bronze"), F.count("*").alias("silver"))
     )
@@ -56,7 +56,7 @@ def duplicate_report(bronze: DataFrame) -> DataFrame:
     Each level aggregates the one before it, so bronze is read once.
     """
     quotes = (
-        _copies(bronze)
+        counted_ticks(bronze)
         .groupBy("symbol", parse_event_time().alias("time"), *MEASURES)
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("ticks"))
     )
@@ -86,9 +86,5 @@ def arrival_lags(bronze: DataFrame, late_after_seconds: int = 5 * DAY) -> DataFr
     return exact_quantiles(lags, ["ingest_date"], "lag", quantiles, also=extremes)
 
 
-def _copies(bronze: DataFrame) -> DataFrame:
-    return bronze.groupBy(*TICK_FIELDS).agg(F.count("*").alias("copies"))
-
-
 def _one_row_each(table: DataFrame, aggregates: list[Column]) -> DataFrame:
     return table.agg(F.array(*aggregates).alias("rows")).select(F.inline("rows"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 # Slices are hashed to tasks, which evens out only if a task gets several.
 _SLICES_PER_TASK = 8
 
+# Enough to get the sizes of slices right to about a tenth.
+_PROBES_PER_SLICE = 100
+
 # Once this many of the most crowded instants are cut up, no other holds over 1% of the rows.
 _CROWDED_INSTANTS = 100
 
@@ -73,10 +77,15 @@ class Slices:
 
 
 def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
-    """The finite values that divide the rows into ``count`` equal parts; at least one."""
-    shares = [number / count for number in range(1, count)] or [0.0]
-    found = rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / count)
-    return [edge for edge in found if abs(edge) < inf] or [0.0]
+    """Finite values, at least one, that divide the rows into about ``count`` equal parts.
+
+    They are estimated as Spark's own sort does it, from a few rows per part.
+    """
+    share = min(_PROBES_PER_SLICE * count / max(rows.count(), 1), 1.0)
+    probes = rows.select(value.cast("double").alias("value")).sample(share, seed=0).dropna()
+    ordered = np.sort(probes.toArrow()["value"].to_numpy())
+    edges = ordered[np.arange(1, count) * len(ordered) // count] if len(ordered) else ordered
+    return edges[np.isfinite(edges)].tolist() or [0.0]
 
 
 def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:

@@ -19,6 +19,11 @@ def distinct_ticks(bronze: DataFrame) -> DataFrame:
     return bronze.select(*TICK_FIELDS).distinct()
 
 
+def counted_ticks(bronze: DataFrame, *extra: str) -> DataFrame:
+    """One row per tick, told apart by any ``extra`` fields too, with its number of ``copies``."""
+    return bronze.groupBy(*TICK_FIELDS, *extra).agg(F.count("*").alias("copies"))
+
+
 def first_arrivals(bronze: DataFrame) -> DataFrame:
     """One row per tick, with its earliest ``ingest_ts`` as ``arrival``."""
     return bronze.groupBy(*TICK_FIELDS).agg(F.min("ingest_ts").alias("arrival"))
@@ -39,20 +44,18 @@ def as_silver(ticks: DataFrame, *extra: Column | str) -> DataFrame:
     return with_event_time(ticks).select(symbol_or_null(), "event_timestamp", *MEASURES, *extra)
 
 
-def as_mergeable_silver(ticks: DataFrame, added: bool = False) -> DataFrame:
-    """Silver's columns and what they lose of a tick's identity, to recognise it in a later merge.
+def merge_columns(added: bool = False) -> list[Column]:
+    """What silver's own columns lose of a tick's identity, to recognise it in a later merge.
 
     ``added`` tells ticks that a merge brought in from those of a rebuild.
     """
-    return as_silver(
-        ticks,
+    return [
         F.col("timestamp").alias("timestamp_text"),
         F.col("symbol").eqNullSafe("").alias("symbol_was_empty"),
         F.lit(added).alias("added"),
-    )
+    ]
 
 
-def clean(bronze: DataFrame, mergeable: bool = False) -> DataFrame:
+def clean(bronze: DataFrame, *extra: Column) -> DataFrame:
     """Silver: duplicates removed first, then the time parsed. No tick is filtered out."""
-    distinct = distinct_ticks(bronze)
-    return as_mergeable_silver(distinct) if mergeable else as_silver(distinct)
+    return as_silver(distinct_ticks(bronze), *extra)
