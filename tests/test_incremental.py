@@ -24,6 +24,7 @@ def messages_of(spark, *payloads):
 def test_merging_equals_a_rebuild_and_merging_again_adds_nothing(spark, lake):
     stored = [tick(), tick(None), tick(close=nan), tick(close=0.0), tick(timestamp="n/a")]
     new = [tick(""), tick(timestamp="2025-03-04T10:00:00Z"), tick(timestamp="NaT"), tick("NEW")]
+    new += [tick("X" * 300)]
     offered = messages_of(spark, *map(body, [*stored, tick(close=-0.0), *new, *new]), "[]")
     refresh.replace_silver(bronze_of(spark, *stored), lake, mergeable=True)
     first_files = data_files(lake.silver)
@@ -75,6 +76,13 @@ def test_an_upsert_rewrites_only_the_days_that_change(spark, lake):
     )
 
 
+def test_a_clock_at_either_end_of_the_calendar_does_not_stop_an_upsert(spark, lake):
+    times = ["0001-01-01T00:00:00+09:00", "9999-12-31T23:00:00-05:00"]
+    incremental.upsert_daily(bronze_of(spark, *[tick(timestamp=time) for time in times]), lake)
+    years = incremental.read_daily(spark, lake).select(F.year("date"))
+    assert_same_rows(years, [(0,), (10_000,)])
+
+
 def test_a_later_tick_with_the_same_values_still_becomes_the_closing_tick(spark, lake):
     for hour, close in [(10, 10.0), (12, 10.0), (11, 5.0)]:
         row = tick(timestamp=f"2025-03-04 {hour}:00:00", close=close)

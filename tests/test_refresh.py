@@ -106,8 +106,19 @@ def test_symbols_survive_as_folder_names_and_in_the_report(spark, lake):
     assert_same_rows(found, [(symbol, 1) for symbol in symbols] + [(None, 2)])
 
 
+def test_symbols_that_cannot_name_a_folder_stop_nothing_and_are_kept(spark, lake, topic):
+    symbols = ["AAA", "/" * 80, "X" * 300, "A\0B", "__HIVE_DEFAULT_PARTITION__"]
+    send(spark, topic, [body(tick(symbol)) for symbol in [*symbols, None]])
+    drain(start_archiver, topic.stream(spark), lake)
+    assert refresh.refresh(spark, lake)[0].bronze_rows == 6
+
+    assert_same_rows(bronze.read_archived(spark, lake).select("route"), zip([*symbols, "UNKNOWN"]))
+    assert_same_rows(gold.read_summary(spark, lake).select("symbol"), zip([*symbols, None]))
+    assert_same_rows(silver.lookup(spark, lake, symbols[1:]).select("symbol"), zip(symbols[1:]))
+
+
 def test_a_rebuild_drops_symbols_that_bronze_no_longer_has(spark, lake):
-    replace_silver(spark, lake, ["AAA", "BBB"])
+    replace_silver(spark, lake, ["AAA", "BBB", "X" * 300])
     replace_silver(spark, lake, ["AAA"])
     assert rows_of(silver.read(spark, lake).select("symbol")) == [("AAA",)]
 

@@ -23,6 +23,7 @@ from ticklake.plans import live
 from ticklake.plans.catalog import defining_sql
 from ticklake.sources.tables import stream_input
 from ticklake.streaming import alerts, latest, layers, matching, sessions, windows
+from ticklake.streaming.control import launch
 from ticklake.streaming.replay import recorded, replay
 
 # For each job: its input, how it is started, and how its table is read.
@@ -96,7 +97,7 @@ def expected_matches(data_dir):
 @pytest.mark.parametrize("name", JOBS)
 def test_many_restarts_give_the_same_table(spark, lake, awkward_dir, name):
     table, start, read = JOBS[name]
-    replay(partial(start, lake=lake), recorded(spark, awkward_dir, table), batches=5)
+    replay(partial(start, lake=lake), recorded(spark, awkward_dir, table), min_batches=5)
     assert_same_rows(read(spark, lake), run_sql(defining_sql()[f"stream_{name}"], awkward_dir))
 
 
@@ -106,6 +107,25 @@ def test_alerts_match_brute_force(spark, data_dir):
     assert_same_rows(live.stream_move_alerts(spark, data_dir), expected)
 
 
+def test_many_restarts_give_the_same_alerts(spark, lake, awkward_dir):
+    topic = recorded(spark, awkward_dir, "tick_messages")
+    replay(partial(alerts.start_move_alerts, lake=lake), topic, min_batches=5)
+    assert_same_rows(alerts.read_move_alerts(spark, lake), expected_alerts(awkward_dir))
+
+
+def test_large_history_is_replayed_in_batches_of_bounded_size(spark, lake, market_dir, monkeypatch):
+    monkeypatch.setattr("ticklake.streaming.replay.ROWS_PER_CORE_AND_BATCH", 300)
+    topic, sizes = recorded(spark, market_dir, "tick_messages"), []
+
+    def start(stream, every):
+        sink = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        return launch(spark, lake, every, sizes=sink)
+
+    replay(start, topic)
+    assert sum(sizes) == topic.rows.count()
+    assert max(sizes) < 1.3 * 300 * spark.sparkContext.defaultParallelism
+
+
 def test_tick_bar_matches_match_brute_force(spark, data_dir):
     expected = expected_matches(data_dir)
     assert expected
@@ -114,7 +134,7 @@ def test_tick_bar_matches_match_brute_force(spark, data_dir):
 
 def test_no_match_is_lost_when_state_expires_between_batches(spark, lake, awkward_dir):
     inputs = [recorded(spark, awkward_dir, table) for table in ("tick_messages", "minute_bars")]
-    replay(partial(matching.start_tick_bar_match, lake=lake), *inputs, batches=8)
+    replay(partial(matching.start_tick_bar_match, lake=lake), *inputs, min_batches=8)
     assert_same_rows(matching.read_tick_bar_matches(spark, lake), expected_matches(awkward_dir))
 
 

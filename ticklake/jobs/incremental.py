@@ -1,7 +1,5 @@
 """Updating stored tables without rebuilding their history. Each job can be repeated safely."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +60,7 @@ def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:
     """
     arriving = checkpoint(summaries.daily_totals(ticks.as_silver(bronze_rows)))
     stored = parquet.read_or_empty(bronze_rows.sparkSession, lake.daily, _DAILY_TOTALS)
-    stored = stored.where(F.col("date").isin(_distinct_dates(arriving, F.col("date"))))
+    stored = stored.where(_is_among("date", arriving))
     totals = F.struct("closing_tick", "daily_high", "daily_low", "volume")
     published = F.struct(*summaries.daily_values())
     merged = checkpoint(
@@ -79,7 +77,7 @@ def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:
         )
     )
     altered = merged.where(~totals.eqNullSafe(F.col("old_totals")))
-    rewritten = merged.where(F.col("date").isin(_distinct_dates(altered, F.col("date"))))
+    rewritten = merged.where(_is_among("date", altered))
     columns = ["symbol", "date", *summaries.daily_values(), "closing_tick"]
     parquet.replace_partitions(rewritten.select(*columns), lake.daily, "date")
 
@@ -97,7 +95,7 @@ def merge_fetches(daily_bars: DataFrame, lake: Lake) -> None:
     """Merge fetches, in any order, into the bar history. Only their months are rewritten."""
     month = F.trunc("bar_date", "month")
     stored = _read_history(daily_bars.sparkSession, lake)
-    stored = stored.where(F.col("month").isin(_distinct_dates(daily_bars, month)))
+    stored = stored.where(_is_among("month", daily_bars.withColumn("month", month)))
     fetches = stored.select(*versions.FETCH_FIELDS).union(daily_bars.select(*versions.FETCH_FIELDS))
     history = versions.fetch_history(fetches).withColumn("month", month)
     parquet.replace_partitions(history, lake.bar_history, "month")
@@ -112,9 +110,10 @@ def _read_history(spark: SparkSession, lake: Lake) -> DataFrame:
     return parquet.read_or_empty(spark, lake.bar_history, f"{versions.FETCH_HISTORY}, month DATE")
 
 
-def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:
-    """A list no longer than the calendar, with which a read can skip whole partitions."""
-    return rows.agg(F.collect_set(day)).first()[0]
+def _is_among(date: str, rows: DataFrame) -> Column:
+    """True for the dates that the rows have. Being a constant list, it skips whole partitions."""
+    day = F.unix_date(date)
+    return day.isin(rows.agg(F.collect_set(day)).first()[0])
 
 
 def _on_days_of(offered: DataFrame) -> Column:

@@ -15,6 +15,8 @@ from ticklake.sources import files
 _WRITE_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page of numbers never gets larger, and a buffer of this size is made for every file.
+    "parquet.page.size": str(256 * 1024),
     # `is_complete` relies on the marker, which some clusters switch off.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.slices import Slices
 from ticklake.session import defaults
 from ticklake.sources import files, parquet, scratch
-from ticklake.sources.tables import read_table
+from ticklake.sources.tables import read_table, stream_table
 from ticklake.streaming.control import UNTIL_DRAINED, wait_for
 
-ROWS_PER_CORE_AND_BATCH = 2_000_000
-MIN_BATCHES = 2
+Start = Callable[..., Sequence[StreamingQuery]]
+
+ROWS_PER_CORE_AND_BATCH = 1_000_000
 
 _ARRIVAL_COLUMNS = {
     "bronze_ticks": "ingest_ts",
@@ -27,59 +28,64 @@ _ARRIVAL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Recording:
-    """A table, and the column that says when each of its rows arrived."""
+    """A table, the stream of its files, and the column that says when each row arrived."""
 
     rows: DataFrame
+    stream: DataFrame
     arrival: str
 
 
 def recorded(spark: SparkSession, data_dir: str, name: str) -> Recording:
     """An input table as a recording."""
-    return Recording(read_table(spark, data_dir, name), _ARRIVAL_COLUMNS[name])
+    rows, stream = read_table(spark, data_dir, name), stream_table(spark, data_dir, name)
+    return Recording(rows, stream, _ARRIVAL_COLUMNS[name])
 
 
-def replay(
-    start: Callable[..., Sequence[StreamingQuery]],
-    *recordings: Recording,
-    batches: int | None = None,
-) -> None:
+def replay(start: Start, *recordings: Recording, min_batches: int = 1) -> None:
     """Feed the recordings to a job in arrival order, as one stream each.
 
-    ``start`` takes the streams and the keyword ``every``. The recorded time is cut into spans of
-    equal load, so rows that arrived together stay together and state can expire as it would live.
-    The job is drained and stopped after every span, and resumes from its progress for the next.
+    ``start`` takes the streams and the keyword ``every``. History that is too large for one batch
+    is cut into spans of time with equal load, so rows that arrived together stay together and
+    state expires as it would live. The job stops after every span, and resumes for the next.
     """
     spark = recordings[0].rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     clock = reduce(DataFrame.union, [r.rows.select(r.arrival) for r in recordings]).toDF("arrival")
-    if batches is None:
-        batches = max(MIN_BATCHES, math.ceil(clock.count() / cores / ROWS_PER_CORE_AND_BATCH))
-    spans = Slices.of(clock, "arrival", count=batches)
+    batches = max(min_batches, math.ceil(clock.count() / cores / ROWS_PER_CORE_AND_BATCH))
+    if batches == 1:
+        _drain(spark, start, [recording.stream for recording in recordings])
+        return
 
-    folders = [_hold(recording, spans, cores) for recording in recordings]
+    spans = Slices.of(clock, "arrival", count=batches)
+    folders = [_hold(recording, spans) for recording in recordings]
     streams = [
         spark.readStream.schema(recording.rows.schema).parquet(
             f"{folder}/released", recursiveFileLookup=True
         )
         for recording, folder in zip(recordings, folders)
     ]
+    for number in range(spans.last + 1):
+        for folder in folders:
+            _release(spark, folder, number)
+        _drain(spark, start, streams)
+
+
+def _drain(spark: SparkSession, start: Start, streams: Sequence[DataFrame]) -> None:
     # Spark does not resize the shuffles of a stream with state; this gives every core one task.
-    with defaults(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-        for number in range(spans.last + 1):
-            for folder in folders:
-                _release(spark, folder, number)
-            queries = start(*streams, every=UNTIL_DRAINED)
-            with files.without_checksum_files(spark):
-                wait_for(queries)
+    tasks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, tasks):
+        queries = start(*streams, every=UNTIL_DRAINED)
+    with files.without_checksum_files(spark):
+        wait_for(queries)
 
 
-def _hold(recording: Recording, spans: Slices, cores: int) -> str:
-    """Copy the recording to a new folder, with a file for every core in every span."""
+def _hold(recording: Recording, spans: Slices) -> str:
+    """Copy the recording to a new folder, with enough files in each span for all cores."""
     spark = recording.rows.sparkSession
     folder = scratch.new_folder(spark, "replay")
-    file_number = F.col("slice") * cores + F.pmod(F.hash(*recording.rows.columns), cores)
-    placed = spans.assign(recording.rows, recording.arrival)
-    spread = placed.repartitionById((spans.last + 1) * cores, file_number)
+    lane = F.pmod(F.hash(recording.arrival), spark.sparkContext.defaultParallelism)
+    placed = spans.assign(recording.rows, recording.arrival).withColumn("lane", lane)
+    spread = placed.hint("rebalance", "slice", "lane").drop("lane")
     parquet.append(spread, f"{folder}/held", "slice", rebalance=False)
     files.make_folder(spark, f"{folder}/released")
     return folder
