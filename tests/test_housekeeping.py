@@ -52,6 +52,13 @@ def test_retention_moves_rows_older_than_thirty_days_once(spark, lake, aged_rows
     assert_same_rows(housekeeping.read_tiers(spark, lake).drop("arrival_date", "tier"), aged_rows)
 
 
+def test_a_row_of_unknown_arrival_stays_active(spark, lake, aged_rows):
+    undated = (*tick(volume=-1)[:-1], None)
+    housekeeping.load_active_tier(frame(spark, [undated], schemas.BRONZE), lake)
+    housekeeping.archive_expired(spark, lake)
+    assert tiers_by_age(spark, lake)[0] == (-1, "active", 1)
+
+
 def test_rows_stay_active_until_their_archive_copy_is_whole(spark, lake, aged_rows, monkeypatch):
     write = parquet.replace_partitions
     with monkeypatch.context() as patched, pytest.raises(housekeeping.IncompleteCopyError):

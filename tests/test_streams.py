@@ -13,10 +13,12 @@ from tests.support import (
     drain,
     forget_last_commit,
     frame,
+    message_rows,
     rows_of,
     run_sql,
     send,
     tick,
+    write_tables,
 )
 from ticklake import schemas
 from ticklake.plans import live
@@ -134,10 +136,21 @@ def test_tick_bar_matches_match_brute_force(spark, data_dir):
 
 def test_no_match_is_lost_when_state_expires_between_batches(spark, lake, awkward_dir):
     inputs = [recorded(spark, awkward_dir, table) for table in ("tick_messages", "minute_bars")]
-    replay(partial(matching.start_tick_bar_match, lake=lake), *inputs, min_batches=8)
+    start = partial(matching.start_tick_bar_match, lake=lake, bursty_symbols=["AAA"])
+    replay(start, *inputs, min_batches=8)
     assert_same_rows(matching.read_tick_bar_matches(spark, lake), expected_matches(awkward_dir))
 
 
+def test_a_burst_within_one_minute_is_matched_by_many_tasks(spark, tmp_path):
+    start = at("2025-03-04 10:00")
+    burst = message_rows([body(tick())] * 1000, [start] * 1000)
+    bar = ("AAA", start, *[10.0] * 5, start + timedelta(minutes=1))
+    data_dir = write_tables(tmp_path, tick_messages=burst, minute_bars=[bar])
+    by_file = live.stream_tick_bar_match(spark, data_dir).groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in rows_of(by_file)]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
 def test_anchors_survive_crashes_and_batches_without_their_symbol(spark, lake, topic):
     batches = [("AAA", [100.0, 103.0]), ("BBB", [7.0]), ("AAA", [104.0, 100.0]), ("AAA", [101.0])]
     for symbol, closes in batches:

@@ -218,12 +218,19 @@ def follow_topic(spark: SparkSession, args: Namespace) -> None:
     wait_for(TOPIC_STREAMS[args.table](messages, args.lake, options.interval(args)))
 
 
-@command(TOPIC, BARS, LAKE, PACE)
+@command(
+    TOPIC,
+    BARS,
+    LAKE,
+    PACE,
+    option("--bursty", "symbols with more ticks in a minute than suit one task", nargs="+"),
+)
 def match_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep checking the topic's ticks against the minute bars that land in a folder."""
     messages = options.topic(args).stream(spark)
     bars = stream_input(spark, args.bars, "minute_bars", args.format)
-    wait_for(matching.start_tick_bar_match(messages, bars, args.lake, options.interval(args)))
+    every, bursty = options.interval(args), args.bursty or ()
+    wait_for(matching.start_tick_bar_match(messages, bars, args.lake, every, bursty_symbols=bursty))
 
 
 @command(

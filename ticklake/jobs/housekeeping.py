@@ -89,9 +89,10 @@ def _read_tier(spark: SparkSession, lake: Lake, tier: str) -> DataFrame:
 
 
 def _is_active(spark: SparkSession, lake: Lake) -> Column:
+    """True from the logged horizon on. A row whose arrival is unknown never expires."""
     logged = parquet.read_or_empty(spark, lake.tier("log"), "horizon DATE")
-    horizon = logged.agg(F.max("horizon")).first()[0]
-    return F.lit(True) if horizon is None else F.col("arrival_date") >= horizon
+    horizon, arrived = logged.agg(F.max("horizon")).first()[0], F.col("arrival_date")
+    return F.lit(True) if horizon is None else arrived.isNull() | (arrived >= horizon)
 
 
 def _check_copy(source: DataFrame, copy: DataFrame) -> int:

@@ -1,14 +1,13 @@
 """Queries that replay recorded history through a streaming job and show the table it keeps."""
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.sources.lake import Lake
+from ticklake.sources.tables import read_table
 from ticklake.streaming import alerts, latest, layers, matching, sessions, windows
-from ticklake.streaming.replay import recorded, replay
+from ticklake.streaming.replay import Start, recorded, replay
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +57,13 @@ def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tick_bar_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each live tick lies within the range of its finished minute bar."""
-    lake = _run(matching.start_tick_bar_match, spark, data_dir, "tick_messages", "minute_bars")
+    bursty = matching.find_bursty_symbols(read_table(spark, data_dir, "tick_messages"))
+    start = partial(matching.start_tick_bar_match, bursty_symbols=bursty)
+    lake = _run(start, spark, data_dir, "tick_messages", "minute_bars")
     return matching.read_tick_bar_matches(spark, lake)
 
 
-def _run(
-    start: Callable[..., Sequence[StreamingQuery]], spark: SparkSession, data_dir: str, *inputs: str
-) -> Lake:
+def _run(start: Start, spark: SparkSession, data_dir: str, *inputs: str) -> Lake:
     lake = Lake.in_scratch(spark)
     replay(partial(start, lake=lake), *[recorded(spark, data_dir, name) for name in inputs])
     return lake

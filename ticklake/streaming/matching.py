@@ -1,5 +1,7 @@
 """Checking live ticks against the finished minute bars that follow them on a second stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,13 @@ _MATCH = (
     "tick_close DOUBLE, low DOUBLE, high DOUBLE, in_range BOOLEAN"
 )
 
+# The number of tasks that share one minute of a bursty symbol.
+_LANES = 32
+
+# A burst is a minute in which one symbol has over this share of all messages.
+_BURST_SHARE = 0.01
+_BURST_PROBES = 5_000
+
 
 def start_tick_bar_match(
     topic_messages: DataFrame,
@@ -33,17 +42,21 @@ def start_tick_bar_match(
     lake: Lake,
     every: Interval = POLL_INTERVAL,
     disorder_seconds: int = DISORDER_SECONDS,
+    bursty_symbols: Sequence[str] = (),
 ) -> list[StreamingQuery]:
     """Pair every tick with each fetch of its minute's bar that came within a day of the bar.
 
-    The minute is part of the join key, which spreads a busy symbol over all tasks. The bounds
-    between the two arrival times let Spark forget rows that can no longer match.
+    The minute is part of the join key, which spreads a busy symbol over all tasks. A minute of
+    one of the ``bursty_symbols`` is spread further: its ticks are dealt into lanes, and its bars
+    copied to each. That list must stay the same when the stream resumes. The bounds between the
+    two arrival times let Spark forget rows that can no longer match.
     """
     spark, disorder = topic_messages.sparkSession, f"{disorder_seconds} seconds"
     minute = F.expr("INTERVAL 1 MINUTE")
     # Spark adds whole days on the session's calendar, where one may be an hour short.
     longest_wait = F.expr("INTERVAL 25 HOURS")
     bar_ts, fetched_at, sent_at = F.col("bar_ts"), F.col("fetched_at"), F.col("sent_at")
+    lanes = F.when(F.col("symbol").isin(list(bursty_symbols)), _LANES).otherwise(1)
     ticks = (
         messages.accepted(topic_messages)
         .where(is_finite("close") & F.col("symbol").isNotNull())
@@ -52,6 +65,7 @@ def start_tick_bar_match(
             "sent_at",
             F.col("symbol").alias("tick_symbol"),
             time_slice(sent_at, MINUTE).alias("tick_minute"),
+            F.pmod(F.hash(*MESSAGE_ID), lanes).alias("tick_lane"),
             F.col("close").alias("tick_close"),
         )
         .withWatermark("sent_at", disorder)
@@ -66,10 +80,12 @@ def start_tick_bar_match(
         .withWatermark("fetched_at", disorder)
         .dropDuplicates(["symbol", "bar_ts", "fetched_at"])
         .withColumn("minute", F.explode(minutes))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
     condition = [
         F.col("tick_symbol") == F.col("symbol"),
         F.col("tick_minute") == F.col("minute"),
+        F.col("tick_lane") == F.col("lane"),
         (sent_at >= bar_ts) & (sent_at < bar_ts + minute),
         (fetched_at >= sent_at) & (fetched_at <= sent_at + longest_wait),
     ]
@@ -84,3 +100,13 @@ def start_tick_bar_match(
 def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:
     """The matches that `start_tick_bar_match` has appended."""
     return parquet.read(spark, lake.live("bar_matches"), _MATCH)
+
+
+def find_bursty_symbols(recorded_messages: DataFrame) -> list[str]:
+    """Estimate which symbols had bursts; fewer than a hundred can have. No match depends on it."""
+    total = max(recorded_messages.count(), _BURST_PROBES)
+    probes = recorded_messages.sample(_BURST_PROBES / total, seed=0)
+    symbol = F.get_json_object(F.col("value").cast("string"), "$.symbol").alias("symbol")
+    minutes = probes.groupBy(symbol, time_slice("sent_at", MINUTE)).count()
+    bursts = minutes.where(F.col("count") > _BURST_SHARE * _BURST_PROBES).collect()
+    return sorted({burst.symbol for burst in bursts} - {None})

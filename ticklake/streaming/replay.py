@@ -19,6 +19,9 @@ Start = Callable[..., Sequence[StreamingQuery]]
 
 ROWS_PER_CORE_AND_BATCH = 1_000_000
 
+# Decoding costs far more than reading, so even a few megabytes are worth several tasks.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
 _ARRIVAL_COLUMNS = {
     "bronze_ticks": "ingest_ts",
     "tick_messages": "sent_at",
@@ -73,10 +76,10 @@ def replay(start: Start, *recordings: Recording, min_batches: int = 1) -> None:
 def _drain(spark: SparkSession, start: Start, streams: Sequence[DataFrame]) -> None:
     # Spark does not resize the shuffles of a stream with state; this gives every core one task.
     tasks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults(spark, tasks):
+    with defaults(spark, tasks), defaults(spark, _SMALL_SPLITS):
         queries = start(*streams, every=UNTIL_DRAINED)
-    with files.without_checksum_files(spark):
-        wait_for(queries)
+        with files.without_checksum_files(spark):
+            wait_for(queries)
 
 
 def _hold(recording: Recording, spans: Slices) -> str:
