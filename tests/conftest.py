@@ -13,7 +13,7 @@ from ticklake.sources.topics import FolderTopic
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="6g")
+    session = local_session(cores=4, memory="3g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,7 +4,6 @@ import csv
 import re
 from datetime import date
 from math import nan
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
