@@ -18,6 +18,7 @@ from ticklake.operators.slices import Slices
 from ticklake.plans.catalog import defining_sql
 from ticklake.session import settings
 from ticklake.sources.tables import read_table, read_tables
+from ticklake.streaming.duplicates import without_nearby_copies
 
 NOTHING_IS_SMALL = {
     BROADCAST_SETTING: "-1",
@@ -109,13 +110,24 @@ def test_components_follow_chains_of_any_length(spark):
     assert_same_rows(connected_components(frame(spark, links, "node INT, root INT")), expected)
 
 
-@pytest.mark.parametrize(("noise", "bad_prints"), [(0.0002, 20), (0.0002, 5000), (0.03, 0)])
-def test_no_task_walks_much_of_a_busy_symbol_and_no_move_is_missed(spark, noise, bad_prints):
+def test_copies_of_one_row_collapse_before_any_shuffle(spark):
+    number = F.col("id")
+    rows = spark.range(0, 60_000, numPartitions=4).select(F.when(number % 3 > 0, number).alias("n"))
+    thinned = without_nearby_copies(rows)
+    assert "Exchange" not in plan_of(thinned)
+    assert 40_001 == thinned.distinct().count() <= thinned.count() < 40_020
+
+
+@pytest.mark.parametrize(
+    ("noise", "bad_prints", "pause"),
+    [(0.0002, 20, 50), (0.0002, 5000, 50), (0.03, 0, 50), (0.03, 0, 0)],
+)
+def test_no_task_walks_much_of_a_busy_symbol_and_no_move_is_missed(spark, noise, bad_prints, pause):
     rng = np.random.default_rng(6)
     closes = 100 * np.exp(rng.normal(0, noise, 20_000).cumsum())
     closes[rng.integers(0, len(closes), bad_prints)] *= 10
     rows = [
-        (0, offset, "BUSY", at("2025-03-04") + timedelta(milliseconds=50 * offset), float(close))
+        (0, offset, "BUSY", at("2025-03-04") + timedelta(milliseconds=pause * offset), float(close))
         for offset, close in enumerate(closes)
     ]
     anchor, expected = rows[0][-1], []

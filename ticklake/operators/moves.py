@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import MINUTE, time_slice
+from ticklake.operators.slices import Slices
 from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
 
 QUOTE_FIELDS = (*MESSAGE_ID, "symbol", "sent_at", "close")
 QUOTE_ORDER = ("sent_at", *MESSAGE_ID)
 MOVE = f"{MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE, anchor_close DOUBLE"
 
+# Partition and offset are folded into one number, which tells offsets apart up to this size.
+_OFFSET_RANGE = 2.0**48
+
 
 def moves_and_anchors(
     quotes: DataFrame, anchors: DataFrame, threshold: float, slice_seconds: int = MINUTE
@@ -43,18 +47,26 @@ def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> D
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold is a share between 0 and 1")
-    sliced = quotes.withColumn("slice", time_slice("sent_at", slice_seconds))
     certain_close = F.when(F.col("is_certain"), F.col("close"))
     known_so_far = F.count("known_anchor").over(_in_slice())
     known_in_all = F.count("known_anchor").over(Window.partitionBy("symbol", "slice"))
     lane = F.when((known_so_far > 0) & (known_so_far < known_in_all), F.col("slice"))
     return (
-        _without_calm_quotes(sliced, threshold)
+        _without_calm_quotes(_sliced(quotes, slice_seconds), threshold)
         .withColumn("known_anchor", F.lag(certain_close).over(_in_slice()))
         .select(*quotes.columns, "known_anchor", lane.alias("lane"))
     )
 
 
+def _sliced(quotes: DataFrame, seconds: int) -> DataFrame:
+    """Slices that are both brief, so that prices drift little within them, and of bounded load."""
+    offset = F.least(F.greatest("topic_offset", F.lit(0)), F.lit(_OFFSET_RANGE))
+    position = F.col("topic_partition") * _OFFSET_RANGE + offset
+    by_load = Slices.of(quotes, "sent_at", position).assign(quotes, "sent_at")
+    # Neither number ever falls, so their sum changes exactly when one of them does.
+    return by_load.withColumn("slice", F.col("slice") + time_slice("sent_at", seconds))
+
+
 def _without_calm_quotes(sliced: DataFrame, threshold: float) -> DataFrame:
     """Drop the quotes that are no move for any anchor, and mark those that are one for every.
 

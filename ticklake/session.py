@@ -22,11 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Batch work wants throughput rather than short pauses, and Hadoop without its native library
-# starts a process for every local file that it creates.
-_LINUX_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
-)
+# Huge pages make a growing heap cheaper. The faster launch is for Hadoop, which without its native
+# library starts a process for every local file that it creates.
+_LINUX_JVM_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def job_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +33,7 @@ def job_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkS
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     machine = {
         "spark.master": f"local[{cores}]",

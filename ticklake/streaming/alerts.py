@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators import messages
 from ticklake.operators.moves import MOVE, QUOTE_FIELDS, moves_and_anchors
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import cached
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
 from ticklake.streaming.sinks import LiveTable
 
@@ -20,12 +21,16 @@ def start_move_alerts(
     open rows of the alert table. Spark's group state could hold them too, but would send every
     message of a busy symbol through one task.
     """
+    table = _table(lake)
 
-    def scan(anchors: DataFrame, quotes: DataFrame) -> DataFrame:
-        return moves_and_anchors(quotes, anchors, threshold).withColumn("is_final", _is_alert())
+    def scan(batch: DataFrame, number: int) -> None:
+        anchors = table.open_rows(batch.sparkSession, number)
+        with cached(batch) as quotes:
+            found = moves_and_anchors(quotes, anchors, threshold)
+            table.write(found.withColumn("is_final", _is_alert()), number)
 
     priced = messages.priced_quotes(topic_messages).select(*QUOTE_FIELDS)
-    sink = _table(lake).writer(priced, scan)
+    sink = priced.writeStream.foreachBatch(scan)
     return launch(topic_messages.sparkSession, lake, every, move_alerts=sink)
 
 

@@ -27,6 +27,7 @@ from ticklake.streaming.control import (
     Interval,
     launch,
 )
+from ticklake.streaming.duplicates import first_copies
 from ticklake.streaming.sinks import LiveTable, append_to
 
 LATENESS_SECONDS = 5 * DAY
@@ -104,14 +105,10 @@ def _on_time(bronze_rows: DataFrame) -> DataFrame:
 def _new_ticks(bronze_rows: DataFrame) -> DataFrame:
     # State keys are compared as bytes, so zeros lose their sign and NaNs their payload first.
     prices = {price: F.nanvl(F.col(price) + 0.0, F.lit(nan)) for price in schemas.PRICES}
+    ticks = _on_time(bronze_rows).select(*schemas.TICK_FIELDS, "event_timestamp")
     # Spark drops rows that lie exactly on the watermark; the extra second keeps them.
-    return (
-        _on_time(bronze_rows)
-        .withColumns(prices)
-        .withWatermark("event_timestamp", f"{LATENESS_SECONDS + 1} seconds")
-        .dropDuplicates([*schemas.TICK_FIELDS, "event_timestamp"])
-        .select(symbol_or_null(), "event_timestamp", *schemas.MEASURES)
-    )
+    distinct = first_copies(ticks.withColumns(prices), "event_timestamp", LATENESS_SECONDS + 1)
+    return distinct.select(symbol_or_null(), "event_timestamp", *schemas.MEASURES)
 
 
 def _summary_table(lake: Lake) -> LiveTable:

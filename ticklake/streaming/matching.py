@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from ticklake.streaming.control import (
     Interval,
     launch,
 )
+from ticklake.streaming.duplicates import first_copies
 from ticklake.streaming.sinks import append_to
 
 _MATCH = (
@@ -51,37 +52,13 @@ def start_tick_bar_match(
     copied to each. That list must stay the same when the stream resumes. The bounds between the
     two arrival times let Spark forget rows that can no longer match.
     """
-    spark, disorder = topic_messages.sparkSession, f"{disorder_seconds} seconds"
-    minute = F.expr("INTERVAL 1 MINUTE")
+    spark = topic_messages.sparkSession
+    lanes = F.when(F.col("symbol").isin(list(bursty_symbols)), _LANES).otherwise(1)
+    ticks = _ticks(topic_messages, lanes, disorder_seconds)
+    bars = _finished_bars(minute_bars, lanes, disorder_seconds)
     # Spark adds whole days on the session's calendar, where one may be an hour short.
-    longest_wait = F.expr("INTERVAL 25 HOURS")
+    minute, longest_wait = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 25 HOURS")
     bar_ts, fetched_at, sent_at = F.col("bar_ts"), F.col("fetched_at"), F.col("sent_at")
-    lanes = F.when(F.col("symbol").isin(list(bursty_symbols)), _LANES).otherwise(1)
-    ticks = (
-        messages.accepted(topic_messages)
-        .where(is_finite("close") & F.col("symbol").isNotNull())
-        .select(
-            *MESSAGE_ID,
-            "sent_at",
-            F.col("symbol").alias("tick_symbol"),
-            time_slice(sent_at, MINUTE).alias("tick_minute"),
-            F.pmod(F.hash(*MESSAGE_ID), lanes).alias("tick_lane"),
-            F.col("close").alias("tick_close"),
-        )
-        .withWatermark("sent_at", disorder)
-    )
-    # A bar that does not start on the minute covers parts of two.
-    last_instant = bar_ts + minute - F.expr("INTERVAL 1 MICROSECOND")
-    minutes = F.sequence(time_slice(bar_ts, MINUTE), time_slice(last_instant, MINUTE))
-    bars = (
-        minute_bars.where(is_finite("high") & is_finite("low"))
-        .where(seconds_between(bar_ts, fetched_at).between(MINUTE, DAY))
-        .select("symbol", "bar_ts", "fetched_at", "low", "high")
-        .withWatermark("fetched_at", disorder)
-        .dropDuplicates(["symbol", "bar_ts", "fetched_at"])
-        .withColumn("minute", F.explode(minutes))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    )
     condition = [
         F.col("tick_symbol") == F.col("symbol"),
         F.col("tick_minute") == F.col("minute"),
@@ -110,3 +87,35 @@ def find_bursty_symbols(recorded_messages: DataFrame) -> list[str]:
     minutes = probes.groupBy(symbol, time_slice("sent_at", MINUTE)).count()
     bursts = minutes.where(F.col("count") > _BURST_SHARE * _BURST_PROBES).collect()
     return sorted({burst.symbol for burst in bursts} - {None})
+
+
+def _ticks(topic_messages: DataFrame, lanes: Column, disorder_seconds: int) -> DataFrame:
+    return (
+        messages.accepted(topic_messages)
+        .where(is_finite("close") & F.col("symbol").isNotNull())
+        .select(
+            *MESSAGE_ID,
+            "sent_at",
+            F.col("symbol").alias("tick_symbol"),
+            time_slice("sent_at", MINUTE).alias("tick_minute"),
+            F.pmod(F.hash(*MESSAGE_ID), lanes).alias("tick_lane"),
+            F.col("close").alias("tick_close"),
+        )
+        .withWatermark("sent_at", f"{disorder_seconds} seconds")
+    )
+
+
+def _finished_bars(minute_bars: DataFrame, lanes: Column, disorder_seconds: int) -> DataFrame:
+    finished = (
+        minute_bars.where(is_finite("high") & is_finite("low"))
+        .where(seconds_between("bar_ts", "fetched_at").between(MINUTE, DAY))
+        .select("symbol", "bar_ts", "fetched_at", "low", "high")
+    )
+    # A bar that does not start on the minute covers parts of two.
+    last_instant = F.col("bar_ts") + F.expr("INTERVAL 59.999999 SECONDS")
+    minutes = F.sequence(time_slice("bar_ts", MINUTE), time_slice(last_instant, MINUTE))
+    return (
+        first_copies(finished, "fetched_at", disorder_seconds)
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
