@@ -7,7 +7,7 @@ from ticklake.cli import build_parser, main, options
 from ticklake.cli.commands import BRONZE_STREAMS, TOPIC_STREAMS
 from ticklake.jobs import housekeeping, incremental, validation
 from ticklake.plans.catalog import defining_sql
-from ticklake.sources import bronze, gold, silver
+from ticklake.sources import bronze, files, gold, silver
 from ticklake.sources.tables import read_table
 from ticklake.sources.topics import KafkaTopic
 
@@ -107,6 +107,22 @@ def test_all_live_tables_share_one_lake(spark, lake, topic, run, expected, awkwa
         assert spark.read.parquet(str(tmp_path / table)).take(1)
 
 
+def test_models_and_their_errors_are_kept_in_the_lake(spark, lake, run):
+    run("import-ticks {lake} --ticks {data}/bronze_ticks.parquet")
+    run("rank-anomalies {lake}")
+    for command in ("forecast-ranges", "classify-moves"):
+        run(command + " {lake} --bars {data}/daily_bars.parquet --before 2025-03-01")
+    kept = ["large_move_errors", "range", "range_errors", "tick_profiles"]
+    assert files.list_names(spark, lake.path("models")) == kept
+
+
+def test_input_tables_may_be_folders(spark, run, expected, awkward_dir, tmp_path):
+    messages = read_table(spark, awkward_dir, "tick_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    run("query stream_topic_health --data {tmp} --output {tmp}/health")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "health")), expected("stream_topic_health"))
+
+
 def test_a_named_query_prints_its_first_rows(run, capsys):
     run("query layer_row_counts --data {data} --rows 2")
     printed = capsys.readouterr().out

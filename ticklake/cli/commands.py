@@ -2,7 +2,6 @@
 
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ticklake.cli import options
 from ticklake.cli.options import BARS, LAKE, PACE, RESULT, TOPIC, WATCHLIST, either, option
 from ticklake.jobs import housekeeping, incremental, publish, refresh, validation
-from ticklake.models import direction
+from ticklake.models import anomalies, direction, large_moves, ranges
 from ticklake.operators import versions
 from ticklake.plans.catalog import named_queries
 from ticklake.sources import bronze, gold, silver
@@ -233,17 +232,34 @@ def match_bars(spark: SparkSession, args: Namespace) -> None:
     wait_for(matching.start_tick_bar_match(messages, bars, args.lake, every, bursty_symbols=bursty))
 
 
-@command(
-    LAKE,
-    BARS,
-    option("--before", "the first day not to train on", type=date.fromisoformat, required=True),
-)
+@command(LAKE, BARS, options.CUTOFF)
 def train_direction(spark: SparkSession, args: Namespace) -> None:
     """Train the model behind the live scores, unless the lake already holds one."""
     bars = read_input(spark, args.bars, "daily_bars", args.format)
     direction.train_once(bars, args.before, args.lake)
 
 
+@command(LAKE, BARS, options.CUTOFF, RESULT)
+def forecast_ranges(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the model of daily price ranges, and show its forecasts for later days."""
+    bars = read_input(spark, args.bars, "daily_bars", args.format)
+    options.deliver(ranges.forecast_ranges(bars, args.before, args.lake), args)
+
+
+@command(LAKE, BARS, options.CUTOFF, RESULT)
+def classify_moves(spark: SparkSession, args: Namespace) -> None:
+    """Show the chance of a large move on each later day, retraining every month."""
+    bars = read_input(spark, args.bars, "daily_bars", args.format)
+    options.deliver(large_moves.classify_large_moves(bars, args.before, args.lake), args)
+
+
+@command(LAKE, RESULT)
+def rank_anomalies(spark: SparkSession, args: Namespace) -> None:
+    """Learn and save what each symbol's ticks look like, and show the least usual ones."""
+    ranked = anomalies.rank_anomalies(refresh.read_bronze(spark, args.lake), args.lake)
+    options.deliver(ranked.orderBy("place"), args)
+
+
 @command(option("table", "one of: %(choices)s", choices=TABLES, metavar="TABLE"), LAKE, RESULT)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print or export one of the lake's tables."""

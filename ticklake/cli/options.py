@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +60,7 @@ SYMBOL_LIST = option("--symbols", "the symbols", nargs="+", default=DEFAULT_SYMB
 SYMBOL_TABLE = option("--watchlist", "a table of symbols", metavar="URI")
 WATCHLIST = either(SYMBOL_LIST, SYMBOL_TABLE)
 SINCE = option("--since", "use only what arrived from this time on", type=instant)
+CUTOFF = option("--before", "train on days before this", type=date.fromisoformat, required=True)
 TOPIC = together(
     either(
         option("--topic", "the Kafka topic (default: %(default)s)", default=DEFAULT_TOPIC),
