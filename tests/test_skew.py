@@ -8,8 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_market
-from tests.support import assert_same_rows, at, frame, plan_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    body,
+    data_files,
+    drain,
+    frame,
+    plan_of,
+    run_sql,
+    send,
+    tick,
+    write_tables,
+)
 from ticklake import schemas
+from ticklake.jobs import refresh
 from ticklake.operators import correlations, moves, sequences
 from ticklake.operators.components import connected_components
 from ticklake.operators.joins import BROADCAST_SETTING, lookup_join
@@ -19,6 +32,7 @@ from ticklake.plans.catalog import defining_sql
 from ticklake.session import settings
 from ticklake.sources.tables import read_table, read_tables
 from ticklake.streaming.duplicates import without_nearby_copies
+from ticklake.streaming.ingest import start_archiver
 
 NOTHING_IS_SMALL = {
     BROADCAST_SETTING: "-1",
@@ -26,6 +40,8 @@ NOTHING_IS_SMALL = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+TINY_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+
 SLICED = {
     "stale_quote_runs": sequences.stale_runs,
     "snapshot_regressions": sequences.volume_regressions,
@@ -53,6 +69,15 @@ def greatest_share(rows, group):
     return max(sizes) / sum(sizes)
 
 
+def test_a_busy_symbols_folders_are_written_by_several_tasks(spark, lake, topic):
+    send(spark, topic, [body(tick("BUSY", volume=volume)) for volume in range(20_000)])
+    with settings(spark, TINY_TASKS):
+        drain(start_archiver, topic.stream(spark), lake)
+        assert refresh.rebuild_silver(spark, lake).bronze_rows == 20_000
+    assert len(data_files(lake.bronze)) > 1
+    assert len(data_files(lake.silver)) > 1
+
+
 def test_slices_stay_small_when_rows_arrive_together(spark, crowded_dir):
     rows = read_table(spark, crowded_dir, "bronze_ticks")
     sliced = Slices.of(rows, "ingest_ts", F.col("close"), count=50).assign(rows, "ingest_ts")
