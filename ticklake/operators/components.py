@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.joins import group_totals
 from ticklake.sources.scratch import checkpoint
 
 
@@ -33,7 +34,7 @@ def smallest_linked(node_count: int, first: np.ndarray, second: np.ndarray) -> n
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return group_totals(links, ["node"], smallest=F.min("root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

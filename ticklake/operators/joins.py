@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.values import any_of
@@ -15,6 +15,17 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 HOT_SHARE = 0.0001
 
 
+def group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Aggregate by the keys, for a result that will be joined back to rows with hot keys.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Here the keys are
+    taken from an aggregate function, so that the join does not inherit the grouping's partitions.
+    """
+    groups = rows.groupBy(*(F.col(key).alias(f"grouped_{key}") for key in keys))
+    columns = {key: F.first(key) for key in keys} | totals
+    return groups.agg(*(value.alias(name) for name, value in columns.items())).select(*columns)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

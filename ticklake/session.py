@@ -10,8 +10,6 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from ticklake.sources import files
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -61,13 +59,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like `settings`, unless the session has made its own choice for any of them."""
-    is_chosen = any(spark.conf.get(key, None) is not None for key in values)
-    return settings(spark, {} if is_chosen else values)
+    """Like `settings`, but only for the keys on which the session has made no choice itself."""
+    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    return settings(spark, unset)
 
 
-@contextmanager
-def many_folders(spark: SparkSession) -> Iterator[None]:
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for listing or writing a table with a folder per symbol or day.
 
     Such work costs by the file, not by the byte. By default Spark would start a task to list each
@@ -78,5 +75,4 @@ def many_folders(spark: SparkSession) -> Iterator[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-    with settings(spark, tuned), files.without_checksum_files(spark):
-        yield
+    return settings(spark, tuned)

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop URI."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -60,14 +61,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def without_checksum_files(spark: SparkSession) -> Iterator[None]:
-    """During a block, spare this machine's disk the ``.crc`` file beside every new file."""
-    disk, _ = _resolve(spark, "file:///")
-    disk.setWriteChecksum(False)
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a fresh name inside ``parent``, and remove it after the block."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
     try:
-        yield
+        yield folder
     finally:
-        disk.setWriteChecksum(True)
+        system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

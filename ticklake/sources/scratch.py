@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.session import settings
+from ticklake.sources import files
+
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,6 +44,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and is computed only once.
+    """
+    return _through_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function like `stored`, for intermediate tables that are removed after the block."""
+    with files.temporary_folder(spark, shared_folder(spark), purpose) as folder:
+        yield lambda rows: _through_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a block. Parts that get lost are computed again."""
@@ -44,3 +66,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing is recomputed behind a written table, so its shuffle files are freed at once."""
+    spark = rows.sparkSession
+    with settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
