@@ -1,0 +1,75 @@
+"""Many sequences of different lengths, held as one flat array and the offsets between them."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each sequence starts, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The integers of every range, one range after another."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For every element, the number of its sequence."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def owner_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The number of the sequence that holds each position."""
+    return np.searchsorted(offsets, positions, side="right") - 1
+
+
+def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    """Every position at which a window fits inside its sequence."""
+    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each maximal run of rows that are equal in all columns."""
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(is_start)
+    return starts, np.diff(starts, append=len(is_start))
+
+
+def true_spans(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of each maximal run of true flags that stays inside one sequence."""
+    continues = np.zeros(len(flags) + 1, bool)
+    continues[1:-1] = flags[1:] & flags[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int, weights=1) -> np.ndarray:
+    """Flags for the positions at which the weights of the spans add up to more than zero."""
+    steps, weights = np.zeros(size + 1, np.int32), np.asarray(weights, np.int32)
+    np.add.at(steps, starts, weights)
+    np.subtract.at(steps, ends, weights)
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes exceed ``limit`` by at most one element's."""
+    starts, lengths = runs(offsets_of(sizes)[:-1] // limit)
+    for start, length in zip(starts.tolist(), lengths.tolist()):
+        yield slice(start, start + length)
+
+
+def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """The sequences as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long columns as one Arrow column."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
