@@ -78,4 +78,6 @@ def per_text_prepared(
 
 
 def _row_sizes(batch: pa.RecordBatch) -> np.ndarray:
-    return pc.binary_length(batch["text"]).to_numpy() + 64
+    """The bytes of each text, or its tokens if it is encoded, plus an allowance for the row."""
+    length = pc.list_value_length if pa.types.is_list(batch["text"].type) else pc.binary_length
+    return length(batch["text"]).to_numpy() + 64

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_TYPE = "struct<id: long, tag: int>"
+KEY_TYPE = "struct<id: long, tag: long>"
 
 _NO_ID = 2**63 - 1
 
@@ -26,7 +26,7 @@ def key() -> Column:
     Keys sort by ``doc_id``, nulls last. A hash of the text tells apart rows that share an id.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(doc_id.alias("id"), F.hash(text_bytes()).alias("tag"))
+    return F.struct(doc_id.alias("id"), F.xxhash64(text_bytes()).alias("tag"))
 
 
 def doc_id_of(document_key: Column) -> Column:
@@ -59,7 +59,8 @@ def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     """
     holder, joined_key = unused_name(), unused_name()
     packed = findings.select(F.col("key").alias(joined_key), F.struct("*").alias(holder))
-    return docs.join(packed, key() == F.col(joined_key), "left").drop(joined_key), holder
+    joined = docs.withColumn(joined_key, key()).join(packed, joined_key, "left")
+    return joined.drop(joined_key), holder
 
 
 def unused_name() -> str:

@@ -62,8 +62,8 @@ class Words:
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
         """Runs of letters and digits in lower case, so that punctuation and case do not count."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " ")
-        data, offsets = flat_bytes(plain)
+        folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+        data, offsets = flat_bytes(pc.replace_substring_regex(folded, _NON_ASCII_SEPARATORS, " "))
         in_word = (data > 127) | _is_between(data, "a", "z") | _is_between(data, "0", "9")
         return cls._flagged(data, offsets, in_word)
 
