@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm import capture_index, documents, language, pieces, toxicity, warc
+from ticklake.llm.chat import rotate_perspectives
+from ticklake.llm.decontamination import find_leaks
+from ticklake.llm.near_dedup import Likeness, near_duplicate_groups
+from ticklake.llm.quality import judge_quality
 from ticklake.llm.substring_dedup import remove_repeated_words
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
+from ticklake.sources import scratch
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +36,72 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where 85% of shared three-word shingles make a link."""
+    likeness = Likeness(shingle_words=3, similarity=0.85)
+    grouped = near_duplicate_groups(read_table(spark, data_dir, "documents"), likeness)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    decoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the archives back, and list the captures of each URL in order."""
+    folder = scratch.new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = capture_index.build_index(warc.read_archives(spark, folder, with_payloads=False))
+    return capture_index.with_histories(index).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "position", "capture_number", "n_captures"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth of them is held out of training."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), documents.fold(5) == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, how many, and how exactly at best."""
+    found = find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the rules' weighted votes keep it."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "quality"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language. A third of them is held out of training."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), documents.fold(3) == 1
+    predicted = language.predict(docs, language.fit(docs.where(~is_held_out)))
+    return predicted.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training example for each of its participants."""
+    examples = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return examples.withColumn("n_turns", F.size("messages")).drop("messages")
