@@ -7,7 +7,7 @@ were held aside, then turns the scores into calibrated probabilities.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm import documents
-from ticklake.llm.batches import group_portions, per_text, text_portions
+from ticklake.llm.batches import per_text, text_portions
 from ticklake.llm.kernels import ragged
 from ticklake.llm.kernels.ftrl import Ftrl, log_softmax
 from ticklake.llm.kernels.ngrams import FEATURES, SparseRows, count_ngrams
@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 # Bounds what is broadcast: the training state takes a megabyte for each language.
 MAX_LANGUAGES = 256
 
+_CHANGE = "cell long, change double"
 _SHARD_EXAMPLES = 1000
 _CALIBRATE_ONE_IN = 8
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
@@ -62,16 +63,21 @@ def fit(
         return LanguageModel([], idf, np.zeros((0, FEATURES), np.float32), 1.0)
 
     context = docs.sparkSession.sparkContext
+    vectors = partial(_vectors, idf=context.broadcast(idf))
     expected = sum(min(size, examples_per_language) for size in sizes.values())
+    shards = math.ceil(expected / _SHARD_EXAMPLES)
     with scratch.staging(docs.sparkSession, "language") as stage:
-        examples = stage(_examples(labelled, sizes, examples_per_language, context.broadcast(idf)))
+        examples = stage(_examples(labelled, sizes, examples_per_language))
         is_aside = _is_held_aside(sizes)
         state = np.zeros((2, FEATURES, len(sizes)), np.float32)
         for epoch in range(epochs):
-            shards = math.ceil(expected / _SHARD_EXAMPLES)
-            state = _after_epoch(state, examples.where(~is_aside), shards, epoch, learner)
+            shared = context.broadcast(state)
+            learn = partial(_state_changes, state=shared, vectors=vectors, learner=learner)
+            changes = _dealt(examples.where(~is_aside), shards, epoch).mapInArrow(learn, _CHANGE)
+            state = state + _summed(stage(changes), state.shape) / shards
+            shared.unpersist()
         weights = np.ascontiguousarray(learner.weights(state).T)
-        temperature = _best_temperature(examples.where(is_aside), context.broadcast(weights))
+        temperature = _temperature(examples.where(is_aside), vectors, context.broadcast(weights))
     return LanguageModel(list(sizes), idf, weights, temperature)
 
 
@@ -106,29 +112,33 @@ def _inverse_frequencies(labelled: DataFrame, size: int) -> np.ndarray:
         for batch in text_portions(batches):
             np.add.at(holders, count_ngrams(batch["text"]).features, 1)
         seen = np.flatnonzero(holders)
-        yield pa.record_batch({"feature": seen, "holders": holders[seen]})
+        yield pa.record_batch({"cell": seen, "change": holders[seen].astype(float)})
 
-    by_task = labelled.select("text").mapInArrow(count, "feature long, holders long")
-    totals = by_task.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(FEATURES)
-    holders[totals["feature"].to_numpy()] = totals["holders"].to_numpy()
-    return (1 + np.log((1 + size) / (1 + holders))).astype(np.float32)
+    holders = _summed(labelled.select("text").mapInArrow(count, _CHANGE), (FEATURES,))
+    return 1 + np.log((1 + size) / (1 + holders))
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], limit: int, idf: Broadcast) -> DataFrame:
-    def vectors(texts: pa.Array) -> pa.StructArray:
-        rows = count_ngrams(texts).tf_idf(idf.value)
-        return ragged.as_structs(
-            features=ragged.as_lists(rows.offsets, rows.features.astype(np.int32)),
-            values=ragged.as_lists(rows.offsets, rows.values),
-        )
+def _summed(changes: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The array of a fixed shape that the tasks' changes to its cells add up to."""
+    totals = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
+    summed = np.zeros(shape, np.float32)
+    summed.ravel()[totals["cell"].to_numpy()] = totals["change"].to_numpy()
+    return summed
 
+
+def _examples(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """The sample as texts, which take a fraction of the space of their vectors."""
     label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     drawn = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("lot"))
     rate = F.lit([limit / size for size in sizes.values()])[F.col("label")]
-    sample = drawn.where(F.pmod("lot", F.lit(2**53)) < rate * 2**53).distinct()
-    vector = per_text(vectors, "features array<int>, values array<float>", F.col("text"))
-    return documents.with_fields(sample, vector).drop("text")
+    return drawn.where(F.pmod("lot", F.lit(2**53)) < rate * 2**53).distinct()
+
+
+def _vectors(
+    batches: Iterable[pa.RecordBatch], idf: Broadcast
+) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    for batch in text_portions(batches):
+        yield count_ngrams(batch["text"]).tf_idf(idf.value), batch["label"].to_numpy()
 
 
 def _is_held_aside(sizes: dict[str, int]) -> Column:
@@ -137,34 +147,25 @@ def _is_held_aside(sizes: dict[str, int]) -> Column:
     return can_spare & (F.hash("lot") % _CALIBRATE_ONE_IN == 0)
 
 
-def _after_epoch(
-    state: np.ndarray, examples: DataFrame, shards: int, epoch: int, learner: Ftrl
-) -> np.ndarray:
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+def _dealt(examples: DataFrame, shards: int, epoch: int) -> DataFrame:
+    """A partition for each shard, shuffled anew in each epoch but alike in every run."""
     order = F.xxhash64("lot", "label", F.lit(epoch))
-    dealt = examples.withColumn("shard", F.pmod(order, F.lit(shards)).cast("int"))
-    changes = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", order).mapInArrow(
-        partial(_state_changes, shared=shared, learner=learner), "cell long, change float"
-    )
-    mean = changes.groupBy("cell").agg((F.sum("change") / shards).alias("change")).toArrow()
-    shared.unpersist()
-    state = state.copy()
-    state.ravel()[mean["cell"].to_numpy()] += mean["change"].to_numpy()
-    return state
+    shard = F.pmod(order, F.lit(shards)).cast("int")
+    return examples.repartitionById(shards, shard).sortWithinPartitions(order)
 
 
 def _state_changes(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, learner: Ftrl
+    batches: Iterator[pa.RecordBatch], state: Broadcast, vectors: Callable, learner: Ftrl
 ) -> Iterator[pa.RecordBatch]:
-    for shard in group_portions(batches, "shard"):
-        state = shared.value.copy()
-        learner.learn(state, _as_rows(shard), shard["label"].to_numpy())
-        state -= shared.value
-        cells = np.flatnonzero(state)
-        yield pa.record_batch({"cell": cells, "change": state.ravel()[cells]})
+    own = state.value.copy()
+    for rows, labels in vectors(batches):
+        learner.learn(own, rows, labels)
+    own -= state.value
+    cells = np.flatnonzero(own)
+    yield pa.record_batch({"cell": cells, "change": own.ravel()[cells].astype(float)})
 
 
-def _best_temperature(examples: DataFrame, weights: Broadcast) -> float:
+def _temperature(examples: DataFrame, vectors: Callable, weights: Broadcast) -> float:
     """The temperature with the least log loss.
 
     As in Platt scaling, the targets allow for one error more than was seen, so that a sample
@@ -174,18 +175,13 @@ def _best_temperature(examples: DataFrame, weights: Broadcast) -> float:
     doubt = 1 / (size + 2)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            logits = _as_rows(batch).times(weights.value)
+        for rows, labels in vectors(batches):
+            logits = rows.times(weights.value)
             targets = np.full(logits.shape, doubt / logits.shape[1])
-            targets[np.arange(len(batch)), batch["label"].to_numpy()] += 1 - doubt
+            targets[np.arange(len(labels)), labels] += 1 - doubt
             loss = [-(targets * log_softmax(logits / heat)).sum() for heat in _TEMPERATURES]
             yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
 
     by_batch = examples.mapInArrow(losses, "temperature double, loss double")
     totals = dict(sorted(by_batch.groupBy("temperature").sum("loss").collect()))
     return min(totals, key=totals.get, default=1.0)
-
-
-def _as_rows(batch: pa.RecordBatch) -> SparseRows:
-    offsets = ragged.offsets_of(batch["features"].value_lengths().to_numpy())
-    return SparseRows(offsets, *(batch[name].flatten().to_numpy() for name in ("features", "values")))
