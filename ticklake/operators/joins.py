@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.values import any_of
 from ticklake.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.ticklake.broadcastBytes"
@@ -14,6 +13,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 # A key is hot if it holds over this share of the rows, so fewer than 10,000 keys can be.
 HOT_SHARE = 0.0001
 
+# Lanes are hashed to tasks, which evens out only if a task gets many.
+_LANES_PER_TASK = 32
+
 
 def group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
     """Aggregate by the keys, for a result that will be joined back to rows with hot keys.
@@ -35,9 +37,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join the rows to a lookup table with few rows per key, never gathering a key in one task.
 
-    The lookup table is measured, and broadcast if it is small. Otherwise only its entries for the
-    few hot keys are broadcast, and the remaining rows, now evenly spread, meet the rest of it in
-    a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The lookup table is measured, and broadcast if it is small. Otherwise there is one shuffle, in
+    which each hot key is dealt into lanes and its entries are copied to all of them. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -45,14 +47,17 @@ def lookup_join(
 
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    busiest = F.broadcast(checkpoint(sizes.where(F.col("_hot_rows") > hot_share * rows.count())))
-    marked = rows.join(busiest, keys, "left")
-    is_hot = F.col("_hot_rows").isNotNull() | any_of(F.col(key).isNull() for key in keys)
-    hot_lookup = F.broadcast(lookup.join(busiest, keys, "left_semi"))
-    hot = marked.where(is_hot).join(hot_lookup, keys, how)
-    cold = marked.where(~is_hot).join(lookup, keys, how)
-    return hot.unionByName(cold).drop("_hot_rows")
+    hot = F.broadcast(checkpoint(_hot_keys(rows, keys, hot_share)))
+    marked, entries = (
+        side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").fillna({"_lanes": 1})
+        for side in (rows, lookup.withColumns(_typed_like(rows, keys)))
+    )
+    # The task's number spreads even identical rows, and is the same when the task is run again.
+    lot = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    dealt = marked.select(*rows.columns, F.pmod(lot, "_lanes").alias("_lane"))
+    lanes = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    copied = entries.select(*lookup.columns, lanes.alias("_lane"))
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -60,3 +65,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
+    """The hash of each hot key, with a number of lanes in proportion to its rows."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.ceil(F.col("share") * tasks * _LANES_PER_TASK).alias("_lanes")
+    return shares.where(F.col("share") > hot_share).select("_key", lanes)
+
+
+def _typed_like(rows: DataFrame, keys: list[str]) -> dict[str, Column]:
+    """Casts that make equal keys hash alike on both sides."""
+    return {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}

@@ -8,13 +8,16 @@ cluster, so that both a slice and a symbol's list of slices stay small.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.joins import lookup_join
+from ticklake.sources.scratch import checkpoint
+
 # Slices are hashed to tasks, which evens out only if a task gets several.
 _SLICES_PER_TASK = 8
 
@@ -76,6 +79,25 @@ class Slices:
         return found.select(*rows.columns, number.cast("int").alias("slice"))
 
 
+def slice_large_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    max_rows: int,
+    tie_break: Column | None = None,
+) -> DataFrame:
+    """Add a ``slice`` that cuts groups into parts of about ``max_rows``; null if one is enough."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > max_rows)
+    if large.isEmpty():
+        return rows.withColumn("slice", F.lit(None).cast("int"))
+    large = checkpoint(large)
+    count = ceil(large.agg(F.sum("_size")).first()[0] / max_rows)
+    marked, is_large = lookup_join(rows, large, keys, "left"), F.col("_size").isNotNull()
+    sliced = Slices.of(marked.where(is_large), instant, tie_break, count).assign(marked, instant)
+    return sliced.select(*rows.columns, F.when(is_large, F.col("slice")).alias("slice"))
+
+
 def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
     """Finite values, at least one, that divide the rows into about ``count`` equal parts.
 

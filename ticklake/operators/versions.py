@@ -3,27 +3,40 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.operators.joins import lookup_join
+from ticklake.operators.slices import slice_large_groups
 from ticklake.schemas import DAILY_BAR, MEASURES
+from ticklake.sources.scratch import checkpoint
 
 FETCH_FIELDS = ("symbol", "bar_date", *MEASURES, "fetched_at")
 FETCH_HISTORY = f"{DAILY_BAR}, opens_version BOOLEAN, version INT, valid_to TIMESTAMP"
 
+_BAR = ["symbol", "bar_date"]
 
-def fetch_history(daily_bars: DataFrame) -> DataFrame:
+
+def fetch_history(daily_bars: DataFrame, slice_fetches: int = 100_000) -> DataFrame:
     """Every distinct fetch with the ``version`` it belongs to, and whether it opens that version.
 
     Unchanged fetches are kept: if a differing one turns up between two of them, the later one
-    opens a version after all.
+    opens a version after all. A bar with very many fetches is put in order slice by slice.
     """
-    in_order = Window.partitionBy("symbol", "bar_date").orderBy("fetched_at")
+    fetches = daily_bars.select(*FETCH_FIELDS).distinct()
+    in_slice = Window.partitionBy(*_BAR, "slice").orderBy("fetched_at")
     values = F.struct(*MEASURES)
-    next_opening = F.expr("lead(IF(opens_version, fetched_at, NULL)) IGNORE NULLS").over(in_order)
-    return (
-        daily_bars.select(*FETCH_FIELDS)
-        .distinct()
-        .withColumn("opens_version", ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .withColumn("version", F.count_if("opens_version").over(in_order).cast("int"))
-        .withColumn("valid_to", next_opening)
+    changed_at = F.when(values != F.lag(values).over(in_slice), F.col("fetched_at"))
+    local = (
+        slice_large_groups(fetches, _BAR, "fetched_at", slice_fetches)
+        .withColumns({"changed_at": changed_at, "is_first": F.row_number().over(in_slice) == 1})
+        .withColumn("changes", F.count("changed_at").over(in_slice))
+        .withColumn("next_change", F.expr("lead(changed_at) IGNORE NULLS").over(in_slice))
+    )
+    links = checkpoint(_slice_links(local.where(F.col("slice").isNotNull())))
+    opens_slice = F.col("is_first") & F.coalesce("differs", F.lit(True))
+    return lookup_join(local, links, [*_BAR, "slice"], "left").select(
+        *FETCH_FIELDS,
+        (opens_slice | F.col("changed_at").isNotNull()).alias("opens_version"),
+        (F.coalesce("first_version", F.lit(1)) + F.col("changes")).cast("int").alias("version"),
+        F.coalesce("next_change", "later_opening").alias("valid_to"),
     )
 
 
@@ -38,3 +51,24 @@ def as_known_at(bar_versions: DataFrame, instant: Column) -> DataFrame:
     """The version of each bar that was current at the instant."""
     is_replaced = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
     return bar_versions.where((F.col("valid_from") <= instant) & ~is_replaced)
+
+
+def _slice_links(sliced: DataFrame) -> DataFrame:
+    """What each slice of a bar has to know about the slices before and after it."""
+    values, in_order = F.struct(*MEASURES), Window.partitionBy(*_BAR).orderBy("slice")
+    differs = ~F.col("first").eqNullSafe(F.lag("last").over(in_order))
+    versions_so_far = F.sum(F.col("changes") + F.col("differs").cast("int")).over(in_order)
+    later_opening = F.expr("lead(IF(differs, start, first_change)) IGNORE NULLS").over(in_order)
+    return (
+        sliced.groupBy(*_BAR, "slice")
+        .agg(
+            F.min_by(values, "fetched_at").alias("first"),
+            F.max_by(values, "fetched_at").alias("last"),
+            F.min("fetched_at").alias("start"),
+            F.min("changed_at").alias("first_change"),
+            F.count("changed_at").alias("changes"),
+        )
+        .withColumn("differs", differs)
+        .withColumn("first_version", versions_so_far - F.col("changes"))
+        .select(*_BAR, "slice", "differs", "first_version", later_opening.alias("later_opening"))
+    )
