@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, daily_rows, frame, rows_of, tick, write_tables
 from ticklake import schemas
-from ticklake.operators import neighbours, outliers, sketches
+from ticklake.operators import clipping, neighbours, sketches
 from ticklake.plans import markets, prices, quality
 from ticklake.sources.tables import read_table
 
@@ -101,17 +101,19 @@ def test_clipped_means_match_exact_arithmetic(spark, data_dir):
     assert_same_rows(prices.clipped_mean_close(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_closes_per_task", [0, 3, 1000])
-def test_clipping_within_and_across_tasks_agree(spark, max_closes_per_task):
+@pytest.mark.parametrize("tail_closes", [1, 3, 1000])
+def test_clipping_does_not_depend_on_the_length_of_the_tails(spark, tail_closes):
     closes = {
         "PEELED": [10.0 + number % 5 for number in range(60)] + [1e2, 1e4, -1e6],
         "ON_THE_LIMIT": [0.1] * 16 + [0.7],
         "PAST_THE_LIMIT": [0.1] * 17 + [0.7],
         "FLAT": [0.1] * 30,
+        "HUGE": [10.0 + number / 100 for number in range(100)] + [1e200, 1.7e308, -1.7e308],
+        "TINY": [1e-200] * 40 + [0.0, 1e-190],
     }
     rows = [tick(s, close=c, volume=n) for s in closes for n, c in enumerate(closes[s])]
     bronze = frame(spark, rows, schemas.BRONZE)
-    found = outliers.clipped_mean_close(bronze, max_closes_per_task=max_closes_per_task)
+    found = clipping.clipped_mean_close(bronze, tail_closes=tail_closes)
     assert_same_rows(found, [(symbol, *clipped(values)) for symbol, values in closes.items()])
 
 
@@ -130,6 +132,12 @@ def test_similar_symbols_match_a_search_of_all_pairs(spark, data_dir):
     check_neighbours(rows_of(markets.approx_similar_symbols(spark, data_dir)), data_dir)
 
 
+def test_hashing_finds_the_neighbours_in_a_realistic_market(spark, large_market_dir):
+    assert neighbours.hash_sizes(1, 1024, 0.7, 0.03)[0] >= 4
+    found = markets.approx_similar_symbols(spark, large_market_dir)
+    check_neighbours(rows_of(found), large_market_dir)
+
+
 def test_hashing_finds_the_neighbours_in_a_market_of_many_buckets(spark, tmp_path):
     rng = np.random.default_rng(1)
     returns = 0.01 * rng.normal(size=(40, 1, 80)) + 0.006 * rng.normal(size=(40, 6, 80))

@@ -23,6 +23,7 @@ from ticklake.operators.series import (
 from ticklake.sources.scratch import checkpoint
 
 _NEIGHBOUR = "symbol STRING, neighbour STRING, similarity DOUBLE"
+_MIN_BUCKETS = 16
 
 
 def similar_symbols(
@@ -37,7 +38,7 @@ def similar_symbols(
     """Up to ``neighbours`` symbols for each, by the cosine similarity of their centred returns.
 
     A pair right at ``min_similarity`` is missed with probability ``miss_rate`` at most, and closer
-    pairs more rarely. A market that fits into one bucket is searched exactly.
+    pairs more rarely.
     """
 
     def nearest(tile: Tile) -> pa.Table:
@@ -59,7 +60,7 @@ def similar_symbols(
 
     series = checkpoint(return_series(daily_bars, min_returns))
     bits, tables = hash_sizes(series.count(), bucket_symbols, min_similarity, miss_rate)
-    bucket = F.explode_outer(_buckets(bits, tables, seed)) if bits else F.lit(0)
+    bucket = F.explode_outer(_buckets(bits, tables, seed))
     members = checkpoint(series.select("symbol", bucket.alias("group")))
     found = compare_in_tiles(series, members, nearest, _NEIGHBOUR, 2 * bucket_symbols)
     ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
@@ -76,10 +77,8 @@ def hash_sizes(
     symbols: int, bucket_symbols: int, min_similarity: float, miss_rate: float
 ) -> tuple[int, int]:
     """The bits per hash that give buckets of the wanted size, and the number of hashes needed."""
-    bits = math.ceil(math.log2(max(symbols / bucket_symbols, 1)))
+    bits = math.ceil(math.log2(max(symbols / bucket_symbols, _MIN_BUCKETS)))
     same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
-    if same_bucket == 1:
-        return bits, 1
     return bits, math.ceil(math.log(miss_rate) / math.log(1 - same_bucket))
 
 

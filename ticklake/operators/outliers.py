@@ -1,9 +1,5 @@
-"""Finding bad prints, and averaging prices without them."""
+"""Finding bad prints."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +7,10 @@ from ticklake.functions.times import utc_date
 from ticklake.functions.values import has_symbol, is_finite
 from ticklake.operators.joins import lookup_join
 from ticklake.operators.quantiles import exact_quantiles
-from ticklake.operators.ticks import distinct_ticks, timed
+from ticklake.operators.ticks import timed
 from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.scratch import checkpoint
 
-# A symbol with at most this many different closes is clipped inside one task.
-MAX_CLOSES_PER_TASK = 100_000
-
-# A close exactly on the limit stays; this keeps rounding error from pushing it over.
-_LIMIT_SLACK = 1 + 1e-10
-
-_CLIPPED = (
-    "symbol STRING, kept_count BIGINT, dropped_count BIGINT, "
-    "clipped_mean DOUBLE, min_close DOUBLE, max_close DOUBLE"
-)
-
 
 def price_spikes(
     bronze: DataFrame, low_ratio: float = 0.8, high_ratio: float = 1.25, min_ticks: int = 5
@@ -36,7 +21,8 @@ def price_spikes(
     days are ruled out first, and their rows are never shuffled.
     """
     keys = ["symbol", "date"]
-    rows = timed(_finite_closes(bronze)).withColumn("date", utc_date("event_timestamp"))
+    rows = timed(bronze.where(has_symbol() & is_finite("close")))
+    rows = rows.withColumn("date", utc_date("event_timestamp"))
     least, greatest = F.min("close"), F.max("close")
     is_wide = (
         (least <= 0)
@@ -59,101 +45,3 @@ def price_spikes(
         .withColumn("ratio", ratio)
         .where(~F.col("ratio").between(low_ratio, high_ratio))
     )
-
-
-def clipped_mean_close(
-    bronze: DataFrame, deviations: float = 4.0, max_closes_per_task: int = MAX_CLOSES_PER_TASK
-) -> DataFrame:
-    """Each symbol's mean close after dropping outliers, again and again until none is left.
-
-    Ticks are reduced to counts of distinct closes. Most symbols have few enough to be clipped in
-    one pass; the others stay distributed and take one aggregation per step.
-    """
-    if deviations < 1:
-        raise ValueError("clipping at less than one standard deviation could drop every close")
-    ticks = distinct_ticks(_finite_closes(bronze))
-    counts = checkpoint(ticks.groupBy("symbol", "close").agg(F.count("*").alias("ticks")))
-    sizes = counts.groupBy("symbol").agg(F.count("*").alias("closes"))
-    large = checkpoint(sizes.where(F.col("closes") > max_closes_per_task).select("symbol"))
-    if large.isEmpty():
-        return _clip_in_tasks(counts, deviations)
-    small = _clip_in_tasks(lookup_join(counts, large, ["symbol"], "left_anti"), deviations)
-    spread = lookup_join(counts, large, ["symbol"], "left_semi")
-    return small.unionByName(_clip_across_tasks(checkpoint(spread), deviations))
-
-
-def _finite_closes(bronze: DataFrame) -> DataFrame:
-    return bronze.where(has_symbol() & is_finite("close"))
-
-
-def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _clip_batch(batch, deviations)
-
-    listed = F.collect_list(F.struct("close", "ticks")).alias("counts")
-    symbols = counts.groupBy("symbol").agg(listed).select("symbol", "counts.close", "counts.ticks")
-    return symbols.mapInArrow(clip, _CLIPPED)
-
-
-def _clip_batch(symbols: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
-    """Clip all symbols of the batch in step. Their closes lie end to end in one array."""
-    closes, ticks = (symbols[name].flatten().to_numpy() for name in ("close", "ticks"))
-    owner = np.repeat(np.arange(len(symbols)), symbols["close"].value_lengths().to_numpy())
-    total = np.bincount(owner, ticks)
-    while True:
-        kept = np.bincount(owner, ticks)
-        mean = np.bincount(owner, closes * ticks) / kept
-        distance = np.abs(closes - mean[owner])
-        deviation = np.sqrt(np.bincount(owner, distance**2 * ticks) / kept)
-        outside = (distance > deviations * deviation[owner] * _LIMIT_SLACK) & (deviation[owner] > 0)
-        if not outside.any():
-            break
-        owner, closes, ticks = owner[~outside], closes[~outside], ticks[~outside]
-
-    starts = np.searchsorted(owner, np.arange(len(symbols)))
-    return pa.record_batch(
-        {
-            "symbol": symbols["symbol"],
-            "kept_count": kept.astype(np.int64),
-            "dropped_count": (total - kept).astype(np.int64),
-            "clipped_mean": mean,
-            "min_close": np.minimum.reduceat(closes, starts),
-            "max_close": np.maximum.reduceat(closes, starts),
-        }
-    )
-
-
-def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    """Carry only each symbol's current limits from step to step; the counts never move."""
-    close, ticks = F.col("close"), F.col("ticks")
-    inside = counts
-    while True:
-        means = inside.groupBy("symbol").agg(
-            (F.sum(close * ticks) / F.sum(ticks)).alias("clipped_mean")
-        )
-        mean = F.col("clipped_mean")
-        deviation = F.sqrt(F.sum((close - mean) * (close - mean) * ticks) / F.sum(ticks))
-        step = checkpoint(
-            lookup_join(inside, checkpoint(means), ["symbol"])
-            .groupBy("symbol", "clipped_mean")
-            .agg(
-                F.sum(ticks).alias("kept_count"),
-                F.min(close).alias("min_close"),
-                F.max(close).alias("max_close"),
-                (deviations * deviation * _LIMIT_SLACK).alias("reach"),
-            )
-        )
-        farthest = F.greatest(F.col("max_close") - mean, mean - F.col("min_close"))
-        if step.where(farthest > F.col("reach")).isEmpty():
-            break
-        stays = close.between(F.col("min_close"), F.col("max_close")) & (
-            F.abs(close - mean) <= F.col("reach")
-        )
-        inside = lookup_join(counts, step, ["symbol"]).where(stays).select(*counts.columns)
-
-    totals = counts.groupBy("symbol").agg(F.sum(ticks).alias("total"))
-    dropped = (F.col("total") - F.col("kept_count")).alias("dropped_count")
-    return step.join(totals, "symbol").select(
-        "symbol", "kept_count", dropped, "clipped_mean", "min_close", "max_close"
-    )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import actions, candles, coverage, indicators, outliers, sequences, sketches
+from ticklake.operators import actions, candles, clipping, coverage, indicators, sequences, sketches
+from ticklake.operators.consolidation import consolidate
 from ticklake.sources.tables import read_table, read_tables
 
 
@@ -33,7 +34,7 @@ def time_weighted_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean close once nothing lies over four standard deviations from it."""
-    return outliers.clipped_mean_close(read_table(spark, data_dir, "bronze_ticks"))
+    return clipping.clipped_mean_close(read_table(spark, data_dir, "bronze_ticks"))
 
 
 def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,9 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a symbol traded over three times its recent median volume."""
     return indicators.unusual_volume(read_table(spark, data_dir, "daily_bars"))
+
+
+def consolidated_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's daily bars, with their gaps filled from minute bars or polled ticks."""
+    names = "daily_bars", "minute_bars", "bronze_ticks", "listings", "market_sessions"
+    return consolidate(*read_tables(spark, data_dir, *names))
