@@ -19,8 +19,10 @@ from ticklake.models import (
     ranges,
     segments,
 )
+from ticklake.models.separation import is_separable
+from ticklake.operators import rules
 from ticklake.plans import learning
-from ticklake.schemas import PRICES
+from ticklake.schemas import PRICES, TICK_FIELDS
 from ticklake.sources.tables import read_table
 
 CHANGE_DAY = date(2025, 3, 3)
@@ -188,6 +190,15 @@ def test_there_is_no_direction_model_if_a_line_separates_the_labels(spark, lake,
     assert direction.load(spark, lake) is None
 
 
+@pytest.mark.parametrize(("height", "separable"), [(0.001, True), (0.0, True), (-0.001, False)])
+def test_one_point_decides_whether_a_line_separates_the_labels(spark, height, separable):
+    rng = np.random.default_rng(8)
+    points = [(x, 0.25 * x + above, int(above > 0)) for x, above in rng.normal(size=(2000, 2))]
+    points += [(-1.0, -0.25, 0), (1.0, 0.25, 0), (0.5, 0.125 + height, 1)]
+    examples = frame(spark, points, "x DOUBLE, y DOUBLE, label INT")
+    assert is_separable(examples, "x", "y", "label") == separable
+
+
 def test_a_saved_direction_model_is_not_trained_again(spark, lake, awkward_dir):
     bars = read_table(spark, awkward_dir, "daily_bars")
     direction.train_once(bars, date(2025, 1, 1), lake)
@@ -216,7 +227,26 @@ def test_anomalies_are_judged_against_their_own_symbol(spark, lake):
         snapshot("CALM", 203, 100.0, lag=timedelta(3)),
     ]
     found = anomalies.rank_anomalies(frame(spark, usual + planted, schemas.BRONZE), lake)
-    first, second, third = found.orderBy("place").collect()
+    first, second = found.where("is_suspicious").orderBy("place").collect()
+    (late,) = found.where(F.col("lateness_score") >= anomalies.SUSPICIOUS_SCORE).collect()
+    assert found.count() == len(usual + planted)
     assert (first.place, first.symbol, first.reason) == (1, "WILD", "volume")
     assert (second.place, second.symbol, second.close) == (2, "CALM", 112.0)
-    assert (third.place, third.symbol, third.reason) == (3, "CALM", "arrival_lag")
+    assert (late.symbol, late.arrival - late.event_timestamp) == ("CALM", timedelta(3))
+
+
+def test_planted_faults_lead_the_ranking_of_realistic_ticks(spark, lake, market_dir):
+    bronze = read_table(spark, market_dir, "bronze_ticks")
+    sound = rules.check_ticks(bronze).where(rules.passes()).where("volume > 0")
+    chosen = rows_of(sound.select(*TICK_FIELDS, "arrival").orderBy(F.hash(*TICK_FIELDS)).limit(100))
+    # Faults made up for the test, which no fixed rule catches.
+    faults = [
+        (symbol, time, first, max(high, close * 1.3), low, close * 1.3, volume, arrival)
+        if number % 2
+        else (symbol, time, first, high, low, close, volume * 1000, arrival)
+        for number, (symbol, time, first, high, low, close, volume, arrival) in enumerate(chosen)
+    ]
+    planted = frame(spark, faults, schemas.BRONZE)
+    ranked = anomalies.rank_anomalies(bronze.union(planted), lake)
+    leading = ranked.where(F.col("place") <= 0.02 * ranked.count())
+    assert leading.join(planted, ["symbol", "close", "volume"], "left_semi").count() >= 90

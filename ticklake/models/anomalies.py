@@ -3,6 +3,7 @@
 A symbol's profile holds the median and the usual range of a few traits. A tick's score is the
 furthest that any of its traits lies from the median, in units that equal standard deviations for
 normally distributed values. Quantiles keep the anomalies themselves from widening the profile.
+A late tick can be perfectly right, so lateness is scored apart and does not enter the ranking.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import HOUR, seconds_between, utc_date
 from ticklake.operators import rules
 from ticklake.operators.joins import lookup_join
+from ticklake.operators.ranking import with_places
 from ticklake.schemas import SILVER_FIELDS
 from ticklake.sources import parquet
 from ticklake.sources.lake import Lake
@@ -33,17 +35,21 @@ _SKETCH_ACCURACY = 1_000
 # A symbol with fewer ticks is measured against the spreads of the typical symbol.
 _MIN_TICKS = 30
 
-# Scores are given in tenths. Traits are logarithms, so the number of different scores is bounded.
-_SCORE_STEPS = 10
+SUSPICIOUS_SCORE = 6.0
 
 
-def rank_anomalies(bronze: DataFrame, lake: Lake, min_score: float = 6.0) -> DataFrame:
-    """Learn and save the profiles, and rank every tick that scores at least ``min_score``."""
+def rank_anomalies(
+    bronze: DataFrame, lake: Lake, suspicious_score: float = SUSPICIOUS_SCORE
+) -> DataFrame:
+    """Learn and save the profiles, and give every valid tick its ``place``, 1 for the least usual."""
     ticks = tick_traits(bronze)
     learned = learn_profiles(ticks)
     parquet.replace_table(learned, lake.model("tick_profiles"))
     profiles = parquet.read(bronze.sparkSession, lake.model("tick_profiles"), learned.schema)
-    return _ranked(checkpoint(score_ticks(ticks, profiles).where(F.col("score") >= min_score)))
+    scored = score_ticks(ticks, profiles)
+    is_suspicious = (F.col("score") >= suspicious_score).alias("is_suspicious")
+    ranked = with_places(scored, [], [F.desc("score"), *SILVER_FIELDS, "arrival"])
+    return ranked.select("place", *scored.columns, is_suspicious)
 
 
 def tick_traits(bronze: DataFrame) -> DataFrame:
@@ -92,24 +98,16 @@ def learn_profiles(ticks: DataFrame) -> DataFrame:
 
 
 def score_ticks(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every tick of a profiled symbol, with its ``score`` and the trait behind it as ``reason``."""
+    """Every profiled tick's ``score``, the trait behind it as ``reason``, and ``lateness_score``."""
 
     def deviation(trait: str) -> Column:
         usual = F.col("usual")[trait]
         distance = F.col("traits")[trait] - usual["median"]
         return F.greatest(distance / usual["above"], -distance / usual["below"])
 
-    scores = {f"{trait}_score": deviation(trait) for trait in MIN_SPREADS}
-    worst = F.greatest(*scores)
-    reason = F.coalesce(*[F.when(F.col(f"{trait}_score") == worst, trait) for trait in MIN_SPREADS])
+    content = {trait: deviation(trait) for trait in MIN_SPREADS if trait != "arrival_lag"}
+    worst = F.greatest(*content.values())
+    reason = F.coalesce(*[F.when(score == worst, trait) for trait, score in content.items()])
+    scores = {"score": worst, "reason": reason, "lateness_score": deviation("arrival_lag")}
     scored = lookup_join(ticks, profiles, ["symbol"]).withColumns(scores)
-    score = F.rint(worst * _SCORE_STEPS) / _SCORE_STEPS
-    return scored.select(*SILVER_FIELDS, "arrival", score.alias("score"), reason.alias("reason"))
-
-
-def _ranked(scored: DataFrame) -> DataFrame:
-    """Add ``place``, 1 for the highest score. Only distinct scores are sorted, not the ticks."""
-    levels = scored.groupBy("score").agg(F.count("*").alias("ticks"))
-    higher = F.sum("ticks").over(Window.orderBy(F.desc("score"))) - F.col("ticks")
-    places = levels.select("score", (higher + 1).alias("place"))
-    return lookup_join(scored, places, ["score"]).select("place", *scored.columns)
+    return scored.select(*SILVER_FIELDS, "arrival", *scores)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.values import has_consistent_range, has_usable_prices
 from ticklake.models import linear
 from ticklake.models.linear import LinearModel, are_independent
+from ticklake.models.separation import is_separable
 from ticklake.operators.bars import history, latest_fetch
 from ticklake.sources import files
 from ticklake.sources.lake import Lake
@@ -19,9 +20,7 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("body", "span")
 
-# Newton's method needs a handful of steps. If it is still moving after this many, a line
-# separates the labels and the likelihood has no maximum.
-_MAX_STEPS = 25
+_MAX_STEPS = 100
 
 
 def train_once(daily_bars: DataFrame, before: date, lake: Lake) -> None:
@@ -44,13 +43,15 @@ def train(daily_bars: DataFrame, before: date) -> LinearModel | None:
     examples = checkpoint(labelled.where(F.col("rises").isNotNull()))
 
     has_both_labels = F.bool_or("rises") & ~F.bool_and("rises")
-    if examples.agg(has_both_labels & are_independent(*FEATURES)).first()[0]:
-        estimator = GeneralizedLinearRegression(family="binomial", maxIter=_MAX_STEPS, tol=1e-6)
-        fitted = linear.fit(estimator, examples, FEATURES, "rises")
-        if fitted.summary.numIterations < _MAX_STEPS:
-            return LinearModel.of(fitted, FEATURES)
-    log.warning("the bars before %s determine no direction model", before)
-    return None
+    is_determined = examples.agg(has_both_labels & are_independent(*FEATURES)).first()[0]
+    if not is_determined or is_separable(examples, *FEATURES, "rises"):
+        log.warning("the bars before %s determine no direction model", before)
+        return None
+    estimator = GeneralizedLinearRegression(family="binomial", maxIter=_MAX_STEPS, tol=1e-6)
+    fitted = linear.fit(estimator, examples, FEATURES, "rises")
+    if fitted.summary.numIterations >= _MAX_STEPS:
+        raise ArithmeticError(f"the direction model did not converge in {_MAX_STEPS} steps")
+    return LinearModel.of(fitted, FEATURES)
 
 
 def score(quotes: DataFrame, model: LinearModel | None) -> DataFrame:
