@@ -26,7 +26,13 @@ def lake(tmp_path):
 @pytest.fixture(scope="session")
 def market_dir():
     """The realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_market_dir():
+    """The realistic tables with ten times as many symbols."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +56,9 @@ def data_dir(request):
 @pytest.fixture
 def topic(tmp_path):
     return FolderTopic(str(tmp_path / "topic"))
+
+
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)

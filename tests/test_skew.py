@@ -1,13 +1,15 @@
 """Work on a hot key is spread over tasks, and how it is spread never changes a result."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
+from math import nan
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests import awkward_market
+from tests import awkward_market, brute_force
 from tests.support import (
     assert_same_rows,
     at,
@@ -23,11 +25,12 @@ from tests.support import (
 )
 from ticklake import schemas
 from ticklake.jobs import refresh
-from ticklake.operators import correlations, moves, sequences
+from ticklake.operators import correlations, moves, sequences, versions
 from ticklake.operators.components import connected_components
 from ticklake.operators.joins import BROADCAST_SETTING, lookup_join
 from ticklake.operators.quantiles import exact_quantiles
-from ticklake.operators.slices import Slices
+from ticklake.operators.ranking import with_places
+from ticklake.operators.slices import Slices, slice_large_groups
 from ticklake.plans.catalog import defining_sql
 from ticklake.session import settings
 from ticklake.sources.tables import read_table, read_tables
@@ -106,7 +109,7 @@ def test_a_lookup_too_large_to_broadcast_gathers_no_hot_key(spark, how):
     key = F.when(number % 4 == 0, 0).when(number % 4 == 1, -1).when(number % 4 == 2, number)
     rows = spark.range(0, 4000, numPartitions=8).withColumn("key", key)
     lookup = spark.range(2000).select(number.alias("key"), (number * 2).alias("fact"))
-    with settings(spark, NOTHING_IS_SMALL):
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "12"}):
         joined = lookup_join(rows, lookup, ["key"], how, hot_share=0.1)
         assert_same_rows(joined, rows.join(lookup, "key", how))
         assert "SortMergeJoin" in plan_of(joined)
@@ -143,14 +146,15 @@ def test_copies_of_one_row_collapse_before_any_shuffle(spark):
     assert 40_001 == thinned.distinct().count() <= thinned.count() < 40_020
 
 
-@pytest.mark.parametrize(
-    ("noise", "bad_prints", "pause"),
-    [(0.0002, 20, 50), (0.0002, 5000, 50), (0.03, 0, 50), (0.03, 0, 0)],
-)
-def test_no_task_walks_much_of_a_busy_symbol_and_no_move_is_missed(spark, noise, bad_prints, pause):
+def random_walk(noise, bad_prints=0):
     rng = np.random.default_rng(6)
     closes = 100 * np.exp(rng.normal(0, noise, 20_000).cumsum())
     closes[rng.integers(0, len(closes), bad_prints)] *= 10
+    return closes
+
+
+def check_moves(spark, closes, pause):
+    """Hold the sliced search to a plain walk; return the share of quotes that one task links."""
     rows = [
         (0, offset, "BUSY", at("2025-03-04") + timedelta(milliseconds=pause * offset), float(close))
         for offset, close in enumerate(closes)
@@ -163,7 +167,54 @@ def test_no_task_walks_much_of_a_busy_symbol_and_no_move_is_missed(spark, noise,
 
     schema = f"{schemas.MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE"
     quotes = frame(spark, rows, schema)
-    found = moves.moves_and_anchors(quotes, quotes.limit(0), 0.02)
-    assert_same_rows(found, [*expected, (None, None, "BUSY", None, anchor, None)])
-    lanes = moves.possible_moves(quotes, 0.02, slice_seconds=60).groupBy("lane").count()
-    assert lanes.agg(F.max("count")).first()[0] < len(rows) / 8
+    slices = moves.quote_slices(quotes, slice_quotes=len(rows) // 16)
+    found = moves.moves_and_anchors(slices, quotes.limit(0), 0.02)
+    assert_same_rows(found, [*expected, (None, None, "BUSY", rows[-1][3], anchor, None)])
+    assert slices.agg(F.max(F.size("quotes"))).first()[0] < len(rows) / 8
+    return moves.outlines(slices, 0.02).agg(F.sum(F.size("extremes"))).first()[0] / len(rows)
+
+
+@pytest.mark.parametrize(
+    ("closes", "pause"),
+    [
+        (random_walk(0.0002, 20), 50),
+        (random_walk(0.0002, 5000), 50),
+        (random_walk(0.03), 50),
+        (random_walk(0.03), 0),
+        ([100.0, 103.0] * 10_000, 50),
+    ],
+    ids=["calm", "bad prints", "wild", "one instant", "bounce"],
+)
+def test_no_task_sees_much_of_a_busy_symbol_and_no_move_is_missed(spark, closes, pause):
+    assert check_moves(spark, closes, pause) < 1 / 8
+
+
+def test_a_steady_rise_is_searched_in_slices_although_every_quote_is_linked(spark):
+    assert check_moves(spark, 100 * 1.0001 ** np.arange(20_000), 50) <= 1
+
+
+def test_little_of_the_market_fund_is_linked_even_in_short_slices(spark, large_market_dir):
+    messages = brute_force.valid_messages(large_market_dir)
+    closes = [m["close"] for m in messages if m["symbol"] == "ZMKT"]
+    assert check_moves(spark, list(filter(brute_force.is_positive, closes)), 50) < 1 / 5
+
+
+def test_the_fetches_of_one_bar_are_versioned_in_slices(spark):
+    rng = random.Random(7)
+    closes = [close for _ in range(60) for close in [rng.choice([1.0, nan, None])] * rng.randint(1, 40)]
+    rows = [
+        (symbol, date(2025, 3, 4), *[close] * 5, at("2025-03-05") + timedelta(seconds=number))
+        for number, close in enumerate(closes)
+        for symbol in ["BUSY", "QUIET"][: 1 + (number % 200 == 0)]
+    ]
+    bars = frame(spark, rows, schemas.DAILY_BAR)
+    assert_same_rows(versions.fetch_history(bars, slice_fetches=10), versions.fetch_history(bars))
+    assert greatest_share(slice_large_groups(bars, ["symbol"], "fetched_at", 10), "slice") < 0.05
+
+
+def test_places_within_groups_need_no_window_over_the_rows(spark):
+    rows = spark.range(3000).withColumn("key", F.nullif(F.least(F.col("id") % 5, F.lit(2)), F.lit(0)))
+    group, order = Window.partitionBy("key"), [F.desc(F.hash("id")), "id"]
+    expected = rows.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    with settings(spark, NOTHING_IS_SMALL):
+        assert_same_rows(with_places(rows, ["key"], order), expected)

@@ -23,10 +23,11 @@ from tests.support import (
 from ticklake import schemas
 from ticklake.plans import live
 from ticklake.plans.catalog import defining_sql
-from ticklake.sources.tables import stream_input
+from ticklake.sources.tables import read_table, stream_input
 from ticklake.streaming import alerts, latest, layers, matching, sessions, windows
 from ticklake.streaming.control import launch
 from ticklake.streaming.replay import recorded, replay
+from ticklake.streaming.sinks import LiveTable
 
 # For each job: its input, how it is started, and how its table is read.
 JOBS = {
@@ -136,7 +137,7 @@ def test_tick_bar_matches_match_brute_force(spark, data_dir):
 
 def test_no_match_is_lost_when_state_expires_between_batches(spark, lake, awkward_dir):
     inputs = [recorded(spark, awkward_dir, table) for table in ("tick_messages", "minute_bars")]
-    start = partial(matching.start_tick_bar_match, lake=lake, bursty_symbols=["AAA"])
+    start = partial(matching.start_tick_bar_match, lake=lake)
     replay(start, *inputs, min_batches=8)
     assert_same_rows(matching.read_tick_bar_matches(spark, lake), expected_matches(awkward_dir))
 
@@ -151,6 +152,50 @@ def test_a_burst_within_one_minute_is_matched_by_many_tasks(spark, tmp_path):
     assert sum(sizes) == 1000 and max(sizes) < 500
 
 
+def test_many_fetches_of_one_bar_are_matched_by_many_tasks(spark, lake, topic, arrive):
+    start = at("2025-03-04 10:00")
+    send(spark, topic, [body(tick())], [start])
+    fetches = [("AAA", start, *[10.0] * 5, start + timedelta(seconds=60 + n)) for n in range(1000)]
+    bars = arrive("minute_bars", schemas.MINUTE_BAR, *fetches)
+    drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake, lanes=(2, 32))
+    by_file = matching.read_tick_bar_matches(spark, lake).groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in rows_of(by_file)]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
+@pytest.mark.parametrize("name", ["sliding_average", "topic_health", "feed_sessions"])
+def test_partitions_that_lag_by_days_lose_no_message(spark, lake, topic, market_dir, name):
+    _, start, read = JOBS[name]
+    read_table(spark, market_dir, "tick_messages").repartition(4).write.parquet(topic.path)
+    file_by_file = spark.readStream.load(topic.path, "parquet", schemas.MESSAGE, maxFilesPerTrigger=1)
+    (query,) = drain(start, file_by_file, lake)
+    assert query.lastProgress.batchId == 3
+    assert_same_rows(read(spark, lake), run_sql(defining_sql()[f"stream_{name}"], market_dir))
+
+
+def test_a_segment_is_never_cut_between_batches(spark, lake, topic, market_dir):
+    topic.publish(read_table(spark, market_dir, "tick_messages").repartition(4))
+    (query,) = drain(alerts.start_move_alerts, topic.stream(spark), lake)
+    assert query.lastProgress.batchId == 0
+    assert alerts.read_move_alerts(spark, lake).count() == len(expected_alerts(market_dir))
+
+
+def test_a_quote_out_of_order_is_set_aside_instead_of_raising_an_alert(spark, lake, topic):
+    for close, time in [(100.0, "10:00"), (50.0, "09:00"), (101.0, "11:00")]:
+        send(spark, topic, [body(tick(close=close))], [at(f"2025-03-04 {time}")])
+        drain(alerts.start_move_alerts, topic.stream(spark), lake)
+    assert alerts.read_move_alerts(spark, lake).isEmpty()
+    assert rows_of(alerts.read_late_quotes(spark, lake).select("close")) == [(50.0,)]
+
+
+def test_final_rows_get_a_folder_only_once_enough_have_gathered(spark, tmp_path):
+    table = LiveTable(str(tmp_path), "id BIGINT", folder_rows=3)
+    for batch in (0, 1, 2, 3, 3, 4, 5):
+        table.write(spark.range(batch, batch + 1).selectExpr("id", "true AS is_final"), batch)
+        assert_same_rows(table.read(spark), zip(range(batch + 1)))
+    assert len(list(tmp_path.glob("part=final*"))) == 1
+
+
 def test_anchors_survive_crashes_and_batches_without_their_symbol(spark, lake, topic):
     batches = [("AAA", [100.0, 103.0]), ("BBB", [7.0]), ("AAA", [104.0, 100.0]), ("AAA", [101.0])]
     for symbol, closes in batches:

@@ -1,128 +1,169 @@
 """Finding the quotes at which a price has moved away from its anchor.
 
-Every move sets a new anchor, so quotes must be walked in order. Two facts keep a busy symbol from
-being walked by one task. Most quotes are no move whatever the anchor is, and are removed first.
-Some are a move whatever the anchor is, and the walk can be taken up from each of those on its own.
+Every move sets a new anchor, so the moves form a chain. A busy symbol is still cut into slices that
+are worked on independently. Whatever anchor a slice starts with, its first move is a new high or
+low of the slice, and the rest of the chain follows from there. So:
+
+1. Each slice lists its new highs and lows, with the anchor that a chain from each would end on.
+2. Each symbol's lists are linked, one search per slice, which gives every slice its first anchor.
+3. Each slice reads off its chain.
+
+Only the linking is sequential. It reads two numbers for each new high or low, which is next to
+nothing unless a price rises or falls with almost every quote.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.times import MINUTE, time_slice
-from ticklake.operators.slices import Slices
+from ticklake import ragged
+from ticklake.operators.slices import slice_large_groups
 from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
 
 QUOTE_FIELDS = (*MESSAGE_ID, "symbol", "sent_at", "close")
-QUOTE_ORDER = ("sent_at", *MESSAGE_ID)
 MOVE = f"{MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE, anchor_close DOUBLE"
 
+SLICE_QUOTES = 100_000
+
+_OUTLINE = "symbol STRING, slice INT, sent_at TIMESTAMP, extremes ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
+_LINK = "symbol STRING, slice INT, sent_at TIMESTAMP, entry DOUBLE, exit DOUBLE"
+
 # Partition and offset are folded into one number, which tells offsets apart up to this size.
 _OFFSET_RANGE = 2.0**48
 
 
-def moves_and_anchors(
-    quotes: DataFrame, anchors: DataFrame, threshold: float, slice_seconds: int = MINUTE
-) -> DataFrame:
-    """The quotes that are moves, each with the ``anchor_close`` that it moved away from.
+def quote_slices(quotes: DataFrame, slice_quotes: int = SLICE_QUOTES) -> DataFrame:
+    """One row for each ``symbol`` and ``slice``, with its ``quotes`` in order."""
+    offset = F.least(F.greatest("topic_offset", F.lit(0)), F.lit(_OFFSET_RANGE))
+    position = F.col("topic_partition") * _OFFSET_RANGE + offset
+    sliced = slice_large_groups(quotes, ["symbol"], "sent_at", slice_quotes, position)
+    in_order = F.sort_array(F.collect_list(F.struct("sent_at", *MESSAGE_ID, "close")))
+    return sliced.fillna({"slice": 0}).groupBy("symbol", "slice").agg(in_order.alias("quotes"))
 
-    ``anchors`` holds the ``symbol`` and ``close`` to start from. The anchors to go on from are
-    returned too, one per symbol, as rows in which all other columns are null.
-    """
-    candidates = possible_moves(quotes.select(*QUOTE_FIELDS), threshold, slice_seconds)
-    # An anchor has no sent_at, so it sorts ahead of its symbol's quotes.
-    seeded = candidates.unionByName(anchors.select("symbol", "close"), allowMissingColumns=True)
-    lanes = seeded.repartition("symbol", "lane").sortWithinPartitions(*QUOTE_ORDER)
-    return lanes.mapInArrow(lambda batches: _walk(batches, threshold), MOVE)
 
+def outlines(slices: DataFrame, threshold: float) -> DataFrame:
+    """Each slice's new highs and lows as ``extremes``, and the ``exits`` of chains from them."""
+    return slices.mapInArrow(partial(_outlines, threshold=threshold), _OUTLINE)
 
-def possible_moves(quotes: DataFrame, threshold: float, slice_seconds: int) -> DataFrame:
-    """The quotes that may be moves, with the ``lane`` of their symbol in which to walk them.
 
-    A quote that follows a certain move has that as its ``known_anchor``. Within a slice of time,
-    the quotes from the first such up to the last form a lane of their own. The others depend on
-    neighbouring slices, and their lane is null.
+def moves_and_anchors(slices: DataFrame, anchors: DataFrame, threshold: float) -> DataFrame:
+    """The quotes in `quote_slices` that are moves, each with the ``anchor_close`` that it left.
+
+    ``anchors`` holds the ``symbol`` and ``close`` to start from, and the last ``sent_at`` before.
+    The anchors to go on from are returned too, as rows in which all other columns are null.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold is a share between 0 and 1")
-    certain_close = F.when(F.col("is_certain"), F.col("close"))
-    known_so_far = F.count("known_anchor").over(_in_slice())
-    known_in_all = F.count("known_anchor").over(Window.partitionBy("symbol", "slice"))
-    lane = F.when((known_so_far > 0) & (known_so_far < known_in_all), F.col("slice"))
-    return (
-        _without_calm_quotes(_sliced(quotes, slice_seconds), threshold)
-        .withColumn("known_anchor", F.lag(certain_close).over(_in_slice()))
-        .select(*quotes.columns, "known_anchor", lane.alias("lane"))
-    )
-
-
-def _sliced(quotes: DataFrame, seconds: int) -> DataFrame:
-    """Slices that are both brief, so that prices drift little within them, and of bounded load."""
-    offset = F.least(F.greatest("topic_offset", F.lit(0)), F.lit(_OFFSET_RANGE))
-    position = F.col("topic_partition") * _OFFSET_RANGE + offset
-    by_load = Slices.of(quotes, "sent_at", position).assign(quotes, "sent_at")
-    # Neither number ever falls, so their sum changes exactly when one of them does.
-    return by_load.withColumn("slice", F.col("slice") + time_slice("sent_at", seconds))
-
-
-def _without_calm_quotes(sliced: DataFrame, threshold: float) -> DataFrame:
-    """Drop the quotes that are no move for any anchor, and mark those that are one for every.
-
-    Slices are cut again at every jump. While the closes of such a stretch all lie within the
-    threshold of each other, at most one is a move, and it must be a new high or low.
-    """
-    close, previous = F.col("close"), F.col("previous")
-    # The anchor is within the threshold of the previous close, so it cannot be near one this far.
-    leap = 3 * threshold / (1 - threshold)
-    earlier_in_stretch = (
-        Window.partitionBy("symbol", "slice", "stretch")
-        .orderBy(*QUOTE_ORDER)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    low, high = F.col("lowest"), F.col("highest")
-    is_calm = ~_is_move(low, high, threshold) & ~_is_move(high, low, threshold)
-    return (
-        sliced.withColumn("previous", F.lag(close).over(_in_slice()))
-        .withColumn("stretch", F.count_if(_is_move(close, previous, threshold)).over(_in_slice()))
-        .withColumns(
+    # An anchor has no slice, so it sorts ahead of its symbol's slices.
+    as_list = F.array("close")
+    seeds = anchors.select("symbol", F.lit(None), "sent_at", as_list, as_list)
+    by_symbol = outlines(slices, threshold).union(seeds).repartition("symbol")
+    link = partial(_links, threshold=threshold)
+    links = by_symbol.sortWithinPartitions("symbol", "slice").mapInArrow(link, _LINK)
+
+    entered = slices.join(links.select("symbol", "slice", "entry"), ["symbol", "slice"])
+    moves = entered.mapInArrow(partial(_moves, threshold=threshold), MOVE)
+    last = F.max(F.struct("slice", "sent_at", F.col("exit").alias("close"))).alias("last")
+    ends = links.groupBy("symbol").agg(last).select("symbol", "last.sent_at", "last.close")
+    return moves.unionByName(ends, allowMissingColumns=True)
+
+
+def _outlines(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch, quotes, offsets in _portions(batches):
+        closes = quotes.field("close").to_numpy()
+        chain_ends = _next_moves(closes, offsets, threshold)
+        while not np.array_equal(further := chain_ends[chain_ends], chain_ends):
+            chain_ends = further
+        extremes = _new_extremes(closes, offsets)
+        list_offsets = np.searchsorted(extremes, offsets)
+        yield pa.record_batch(
             {
-                "lowest": F.min(close).over(earlier_in_stretch),
-                "highest": F.max(close).over(earlier_in_stretch),
+                "symbol": batch["symbol"],
+                "slice": batch["slice"],
+                "sent_at": quotes.field("sent_at").take(offsets[1:] - 1),
+                "extremes": ragged.as_lists(list_offsets, closes[extremes]),
+                "exits": ragged.as_lists(list_offsets, closes[chain_ends[extremes]]),
             }
         )
-        .where(low.isNull() | ~is_calm | ~close.between(low, high))
-        .withColumn("is_certain", _is_move(close, previous, leap))
-    )
 
 
-def _walk(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Yield the moves of all lanes, and then the anchors at which the null lanes ended."""
-    anchors, schema = {}, None
+def _links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    symbol = anchor = None
+    for batch in filter(len, batches):
+        offsets = ragged.offsets_of(batch["exits"].value_lengths().to_numpy())
+        extremes, exits = (batch[name].flatten().to_numpy() for name in ("extremes", "exits"))
+        before, after = [], []
+        for own, start, end in zip(batch["symbol"].to_pylist(), offsets, offsets[1:]):
+            if own != symbol:
+                symbol, anchor = own, extremes[start]
+            before.append(anchor)
+            has_moved = _is_move(extremes[start:end], anchor, threshold)
+            if has_moved.any():
+                anchor = exits[start + has_moved.argmax()]
+            after.append(anchor)
+        linked = batch.select(["symbol", "slice", "sent_at"])
+        yield linked.append_column("entry", pa.array(before)).append_column("exit", pa.array(after))
+
+
+def _moves(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch, quotes, offsets in _portions(batches):
+        closes, owners = quotes.field("close").to_numpy(), ragged.owners(np.diff(offsets))
+        anchors = batch["entry"].to_numpy()[owners]
+        outside = np.flatnonzero(_is_move(closes, anchors, threshold))
+        is_move = np.zeros(len(closes), bool)
+        is_move[outside[ragged.runs(owners[outside])[0]]] = True
+
+        following = leap = _next_moves(closes, offsets, threshold)
+        for _ in range(int(np.diff(offsets).max()).bit_length()):
+            is_move[leap[is_move]] = True
+            leap = leap[leap]
+        moves = np.flatnonzero(is_move)
+        continued = moves[following[moves] != moves]
+        anchors[following[continued]] = closes[continued]
+        found = pa.RecordBatch.from_struct_array(quotes.take(moves))
+        found = found.append_column("symbol", batch["symbol"].take(owners[moves]))
+        yield found.select(QUOTE_FIELDS).append_column("anchor_close", pa.array(anchors[moves]))
+
+
+def _next_moves(closes: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
+    """For each quote as the anchor, the next move in its slice, or itself if there is none.
+
+    All quotes search at once, skipping blocks of halving length that lie inside their band.
+    """
+    blocks = [(1, closes, closes)]
+    while (length := blocks[-1][0]) < np.diff(offsets).max():
+        _, low, high = blocks[-1]
+        wider = np.minimum(low, np.roll(low, -length)), np.maximum(high, np.roll(high, -length))
+        blocks.append((2 * length, *wider))
+    own = np.arange(len(closes))
+    reached = own + 1
+    for length, *edges in reversed(blocks):
+        low, high = (_is_move(edge.take(reached, mode="wrap"), closes, threshold) for edge in edges)
+        reached += length * ~(low | high)
+    return np.where(reached < np.repeat(offsets[1:], np.diff(offsets)), reached, own)
+
+
+def _new_extremes(closes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The quotes that are above or below all earlier ones of their slice."""
+    ranks = np.unique(closes, return_inverse=True)[1]
+    above_earlier_slices = ragged.owners(np.diff(offsets)) * len(closes)
+    highs, lows = (np.maximum.accumulate(above_earlier_slices + key) for key in (ranks, -ranks))
+    return ragged.runs(highs, lows)[0]
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A bounded number of quotes at a time: their slices, the quotes, and the offsets between."""
     for batch in batches:
-        left_behind = []
-        columns = (batch[name].to_pylist() for name in ("symbol", "lane", "close", "known_anchor"))
-        for symbol, lane, close, known_anchor in zip(*columns):
-            anchor = known_anchor or anchors.get((symbol, lane), close)
-            has_moved = _is_move(close, anchor, threshold)
-            left_behind.append(anchor if has_moved else None)
-            anchors[symbol, lane] = close if has_moved else anchor
-        anchor_closes = pa.array(left_behind, pa.float64())
-        judged = batch.select(QUOTE_FIELDS).append_column("anchor_close", anchor_closes)
-        schema = judged.schema
-        yield judged.filter(anchor_closes.is_valid())
-
-    ends = [{"symbol": key[0], "close": close} for key, close in anchors.items() if key[1] is None]
-    if ends:
-        yield pa.RecordBatch.from_pylist(ends, schema)
-
-
-def _in_slice() -> WindowSpec:
-    return Window.partitionBy("symbol", "slice").orderBy(*QUOTE_ORDER)
-
-
-def _is_move(close, anchor, threshold: float):
-    """The test for a move, on numbers or on columns."""
-    ratio = close / anchor
+        lengths = batch["quotes"].value_lengths().to_numpy()
+        for rows in ragged.portions(lengths, SLICE_QUOTES):
+            yield batch[rows], batch["quotes"][rows].flatten(), ragged.offsets_of(lengths[rows])
+
+
+def _is_move(close: np.ndarray, anchor: np.ndarray | float, threshold: float) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        ratio = close / anchor
     return (ratio > 1 + threshold) | (ratio < 1 - threshold)

@@ -31,11 +31,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` as a stream. Spark streams a single file only if a pattern names it."""
-    return stream_input(spark, f"{data_dir.rstrip('/')}/{{{name}}}.parquet", name)
-
-
 def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The input ``name`` from Parquet, ORC, JSON or CSV files at any Hadoop URI."""
     options = _FORMAT_OPTIONS.get(fmt, {})

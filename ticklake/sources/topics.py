@@ -3,9 +3,13 @@
 Both kinds are read as ``topic_partition, topic_offset, sent_at, value`` and take messages with a
 binary ``value`` and, optionally, the ``sent_at`` to record. Messages have no key, so a busy
 symbol spreads over all partitions.
+
+A batch of a stream takes everything that has arrived. A limit on its size would stop each
+partition at a different time, and so deliver a symbol's messages out of order.
 """
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -30,7 +34,6 @@ class KafkaTopic:
 
     name: str = DEFAULT_TOPIC
     servers: str = DEFAULT_SERVERS
-    max_messages_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -39,8 +42,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest offset, or from where a resumed stream stopped."""
-        reader = spark.readStream.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
-        return from_kafka_records(reader.load(format="kafka", **self.source_options()))
+        return from_kafka_records(spark.readStream.load(format="kafka", **self.source_options()))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send the messages at least once. The broker stamps them; silver removes repeats."""
@@ -63,7 +65,6 @@ class FolderTopic:
     """A folder of Parquet segments, one per publication, written by one publisher at a time."""
 
     path: str
-    max_bytes_per_batch: int = 16 * 1024**3
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder."""
@@ -71,15 +72,15 @@ class FolderTopic:
         return spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages in the order in which their files were written."""
+        """The messages in batches of whole segments."""
         files.make_folder(spark, self.path)
-        reader = spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return reader.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return spark.readStream.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add a segment. A ``delivery`` name that was already published in full is skipped.
 
-        Each task writes one partition. Offsets rise from segment to segment, with gaps.
+        Each task writes one partition, out of the readers' sight until all are done. Offsets rise
+        from segment to segment, with gaps.
         """
         spark = messages.sparkSession
         found = map(_SEGMENT_NAME.fullmatch, files.list_names(spark, self.path))
@@ -97,7 +98,9 @@ class FolderTopic:
             sent_at.alias("sent_at"),
             "value",
         )
-        parquet.append(segment, f"{self.path}/{name}")
+        hidden = f"{self.path}/_unpublished-{uuid.uuid4().hex}"
+        parquet.append(segment, hidden)
+        files.rename(spark, hidden, f"{self.path}/{name}")
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,11 +1,12 @@
 """Alerts on price moves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import messages
-from ticklake.operators.moves import MOVE, QUOTE_FIELDS, moves_and_anchors
+from ticklake.operators.joins import lookup_join
+from ticklake.operators.moves import MOVE, QUOTE_FIELDS, moves_and_anchors, quote_slices
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import cached
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
@@ -20,14 +21,22 @@ def start_move_alerts(
     The anchor is the close of the last alert, or else the symbol's first close. Anchors are the
     open rows of the alert table. Spark's group state could hold them too, but would send every
     message of a busy symbol through one task.
+
+    Alerts cannot be taken back. A quote that was sent before one of an earlier batch is therefore
+    not judged, but kept for `read_late_quotes`.
     """
     table = _table(lake)
 
     def scan(batch: DataFrame, number: int) -> None:
         anchors = table.open_rows(batch.sparkSession, number)
-        with cached(batch) as quotes:
-            found = moves_and_anchors(quotes, anchors, threshold)
-            table.write(found.withColumn("is_final", _is_alert()), number)
+        reached = anchors.select("symbol", F.col("sent_at").alias("reached"))
+        is_late = F.coalesce(F.col("sent_at") < F.col("reached"), F.lit(False))
+        with cached(lookup_join(batch, reached, ["symbol"], "left")) as quotes:
+            with cached(quote_slices(quotes.where(~is_late))) as slices:
+                found = moves_and_anchors(slices, anchors, threshold)
+                late = quotes.where(is_late).select(*QUOTE_FIELDS, F.lit(None))
+                is_quote = F.col("topic_offset").isNotNull()
+                table.write(found.union(late).withColumn("is_final", is_quote), number)
 
     priced = messages.priced_quotes(topic_messages).select(*QUOTE_FIELDS)
     sink = priced.writeStream.foreachBatch(scan)
@@ -36,11 +45,13 @@ def start_move_alerts(
 
 def read_move_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The alerts of all complete batches."""
-    return _table(lake).read(spark).where(_is_alert())
+    return _table(lake).read(spark).where("anchor_close IS NOT NULL")
 
 
-def _is_alert() -> Column:
-    return F.col("anchor_close").isNotNull()
+def read_late_quotes(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The quotes that came out of order, and so were not compared with an anchor."""
+    unjudged = _table(lake).read(spark).where("anchor_close IS NULL AND topic_offset IS NOT NULL")
+    return unjudged.drop("anchor_close")
 
 
 def _table(lake: Lake) -> LiveTable:

@@ -1,8 +1,10 @@
 """Starting streams and waiting for them."""
 
+import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.functions.times import MINUTE
@@ -10,9 +12,14 @@ from ticklake.session import defaults
 from ticklake.sources import files
 from ticklake.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 # The pause between two polls of the provider, and so between micro-batches.
 POLL_INTERVAL = "5 seconds"
 
+# The archiver writes a file per symbol and batch, so it lets more gather on the topic.
+ARCHIVE_INTERVAL = "5 minutes"
+
 # Pass this as the interval to process what is available and then stop.
 UNTIL_DRAINED = None
 
@@ -23,11 +30,9 @@ DISORDER_SECONDS = 10 * MINUTE
 # which saves an empty batch after every move of the watermark.
 SILENT_EXPIRY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# For streams that remember days of single ticks, which no executor's heap could hold.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -59,12 +64,34 @@ def launch(
         ]
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for streams that remember days of single ticks, which no heap could hold."""
+    provider = spark.conf.get(_STATE_PROVIDER, _ROCKS_DB[_STATE_PROVIDER])
+    return defaults(spark, _ROCKS_DB if provider == _ROCKS_DB[_STATE_PROVIDER] else {})
+
+
+def delivery_name(batch: DataFrame, number: int) -> str:
+    """A name for a micro-batch that is the same when it is replayed, and unique otherwise."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop them all."""
-    running = list(queries)
+    running, reported = list(queries), dict.fromkeys(queries, -1)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            reported = {query: _report_late_rows(query, last) for query, last in reported.items()}
     finally:
         for query in running:
             query.stop()
+
+
+def _report_late_rows(query: StreamingQuery, reported_batch: int) -> int:
+    """Warn of rows that fell behind a watermark; return the last batch that has been looked at."""
+    progress = query.lastProgress
+    if not progress or not progress.numInputRows or progress.batchId <= reported_batch:
+        return reported_batch
+    if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("batch %d left out %d rows that were too far out of order", progress.batchId, late)
+    return progress.batchId

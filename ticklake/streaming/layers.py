@@ -23,9 +23,9 @@ from ticklake.sources.lake import Lake
 from ticklake.streaming.control import (
     POLL_INTERVAL,
     SILENT_EXPIRY,
-    STATE_ON_DISK,
     Interval,
     launch,
+    state_on_disk,
 )
 from ticklake.streaming.duplicates import first_copies
 from ticklake.streaming.sinks import LiveTable, append_to
@@ -44,7 +44,7 @@ def start_silver(
     untimely = with_event_time(bronze_rows).where(~_is_on_time()).drop("event_timestamp")
     others = append_to(untimely, lake.rejects("untimely"))
     spark = bronze_rows.sparkSession
-    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+    with state_on_disk(spark), defaults(spark, SILENT_EXPIRY):
         return launch(spark, lake, every, silver=ticks, untimely=others)
 
 
@@ -65,7 +65,7 @@ def start_summary(
     summary = summaries.symbol_summary(_new_ticks(bronze_rows))
     writer = _summary_table(lake).writer(summary, lambda _, current: current)
     spark = bronze_rows.sparkSession
-    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+    with state_on_disk(spark), defaults(spark, SILENT_EXPIRY):
         return launch(spark, lake, every, summary=writer.outputMode("complete"))
 
 

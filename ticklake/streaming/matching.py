@@ -1,8 +1,6 @@
 """Checking live ticks against the finished minute bars that follow them on a second stream."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +15,9 @@ from ticklake.streaming.control import (
     DISORDER_SECONDS,
     POLL_INTERVAL,
     SILENT_EXPIRY,
-    STATE_ON_DISK,
     Interval,
     launch,
+    state_on_disk,
 )
 from ticklake.streaming.duplicates import first_copies
 from ticklake.streaming.sinks import append_to
@@ -29,12 +27,9 @@ _MATCH = (
     "tick_close DOUBLE, low DOUBLE, high DOUBLE, in_range BOOLEAN"
 )
 
-# The number of tasks that share one minute of a bursty symbol.
-_LANES = 32
-
-# A burst is a minute in which one symbol has over this share of all messages.
-_BURST_SHARE = 0.01
-_BURST_PROBES = 5_000
+# Into how many lanes the ticks and the bars of one minute are dealt. Ticks are remembered much
+# longer than bars, so they are the side that is copied less.
+LANES = (8, 2)
 
 
 def start_tick_bar_match(
@@ -43,26 +38,28 @@ def start_tick_bar_match(
     lake: Lake,
     every: Interval = POLL_INTERVAL,
     disorder_seconds: int = DISORDER_SECONDS,
-    bursty_symbols: Sequence[str] = (),
+    lanes: tuple[int, int] = LANES,
 ) -> list[StreamingQuery]:
     """Pair every tick with each fetch of its minute's bar that came within a day of the bar.
 
-    The minute is part of the join key, which spreads a busy symbol over all tasks. A minute of
-    one of the ``bursty_symbols`` is spread further: its ticks are dealt into lanes, and its bars
-    copied to each. That list must stay the same when the stream resumes. The bounds between the
-    two arrival times let Spark forget rows that can no longer match.
+    The minute is part of the join key, which spreads a busy symbol over all tasks. Each minute is
+    spread further over a grid: either side is dealt into its own ``lanes`` and copied to those of
+    the other, so that neither a burst of ticks nor one of fetches meets in one task. The lanes
+    must stay the same when the stream resumes.
+
+    The bounds between the two arrival times let Spark forget rows that can no longer match. Rows
+    that come over ``disorder_seconds`` out of order cannot be matched, and are counted in the log.
     """
     spark = topic_messages.sparkSession
-    lanes = F.when(F.col("symbol").isin(list(bursty_symbols)), _LANES).otherwise(1)
-    ticks = _ticks(topic_messages, lanes, disorder_seconds)
-    bars = _finished_bars(minute_bars, lanes, disorder_seconds)
+    ticks = _ticks(topic_messages, *lanes, disorder_seconds)
+    bars = _finished_bars(minute_bars, *lanes, disorder_seconds)
     # Spark adds whole days on the session's calendar, where one may be an hour short.
     minute, longest_wait = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 25 HOURS")
     bar_ts, fetched_at, sent_at = F.col("bar_ts"), F.col("fetched_at"), F.col("sent_at")
     condition = [
         F.col("tick_symbol") == F.col("symbol"),
         F.col("tick_minute") == F.col("minute"),
-        F.col("tick_lane") == F.col("lane"),
+        F.col("tick_cell") == F.col("cell"),
         (sent_at >= bar_ts) & (sent_at < bar_ts + minute),
         (fetched_at >= sent_at) & (fetched_at <= sent_at + longest_wait),
     ]
@@ -70,7 +67,7 @@ def start_tick_bar_match(
     matches = ticks.join(bars, condition).select(
         *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
     )
-    with defaults(spark, STATE_ON_DISK), defaults(spark, SILENT_EXPIRY):
+    with state_on_disk(spark), defaults(spark, SILENT_EXPIRY):
         return launch(spark, lake, every, bar_matches=append_to(matches, lake.live("bar_matches")))
 
 
@@ -79,17 +76,10 @@ def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:
     return parquet.read(spark, lake.live("bar_matches"), _MATCH)
 
 
-def find_bursty_symbols(recorded_messages: DataFrame) -> list[str]:
-    """Estimate which symbols had bursts; fewer than a hundred can have. No match depends on it."""
-    total = max(recorded_messages.count(), _BURST_PROBES)
-    probes = recorded_messages.sample(_BURST_PROBES / total, seed=0)
-    symbol = F.get_json_object(F.col("value").cast("string"), "$.symbol").alias("symbol")
-    minutes = probes.groupBy(symbol, time_slice("sent_at", MINUTE)).count()
-    bursts = minutes.where(F.col("count") > _BURST_SHARE * _BURST_PROBES).collect()
-    return sorted({burst.symbol for burst in bursts} - {None})
-
-
-def _ticks(topic_messages: DataFrame, lanes: Column, disorder_seconds: int) -> DataFrame:
+def _ticks(
+    topic_messages: DataFrame, tick_lanes: int, bar_lanes: int, disorder_seconds: int
+) -> DataFrame:
+    first_cell = F.pmod(F.hash(*MESSAGE_ID), tick_lanes) * bar_lanes
     return (
         messages.accepted(topic_messages)
         .where(is_finite("close") & F.col("symbol").isNotNull())
@@ -98,14 +88,16 @@ def _ticks(topic_messages: DataFrame, lanes: Column, disorder_seconds: int) -> D
             "sent_at",
             F.col("symbol").alias("tick_symbol"),
             time_slice("sent_at", MINUTE).alias("tick_minute"),
-            F.pmod(F.hash(*MESSAGE_ID), lanes).alias("tick_lane"),
+            F.explode(F.sequence(first_cell, first_cell + bar_lanes - 1)).alias("tick_cell"),
             F.col("close").alias("tick_close"),
         )
         .withWatermark("sent_at", f"{disorder_seconds} seconds")
     )
 
 
-def _finished_bars(minute_bars: DataFrame, lanes: Column, disorder_seconds: int) -> DataFrame:
+def _finished_bars(
+    minute_bars: DataFrame, tick_lanes: int, bar_lanes: int, disorder_seconds: int
+) -> DataFrame:
     finished = (
         minute_bars.where(is_finite("high") & is_finite("low"))
         .where(seconds_between("bar_ts", "fetched_at").between(MINUTE, DAY))
@@ -114,8 +106,10 @@ def _finished_bars(minute_bars: DataFrame, lanes: Column, disorder_seconds: int)
     # A bar that does not start on the minute covers parts of two.
     last_instant = F.col("bar_ts") + F.expr("INTERVAL 59.999999 SECONDS")
     minutes = F.sequence(time_slice("bar_ts", MINUTE), time_slice(last_instant, MINUTE))
+    lane = F.pmod(F.hash("fetched_at"), bar_lanes)
+    cells = F.sequence(lane, F.lit(tick_lanes * bar_lanes - 1), F.lit(bar_lanes))
     return (
         first_copies(finished, "fetched_at", disorder_seconds)
         .withColumn("minute", F.explode(minutes))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("cell", F.explode(cells))
     )

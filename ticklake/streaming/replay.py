@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.slices import Slices
 from ticklake.session import defaults
 from ticklake.sources import files, parquet, scratch
-from ticklake.sources.tables import read_table, stream_table
+from ticklake.sources.tables import read_table
 from ticklake.streaming.control import UNTIL_DRAINED, wait_for
 
 Start = Callable[..., Sequence[StreamingQuery]]
@@ -31,34 +31,28 @@ _ARRIVAL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Recording:
-    """A table, the stream of its files, and the column that says when each row arrived."""
+    """A table and the column that says when each row arrived."""
 
     rows: DataFrame
-    stream: DataFrame
     arrival: str
 
 
 def recorded(spark: SparkSession, data_dir: str, name: str) -> Recording:
     """An input table as a recording."""
-    rows, stream = read_table(spark, data_dir, name), stream_table(spark, data_dir, name)
-    return Recording(rows, stream, _ARRIVAL_COLUMNS[name])
+    return Recording(read_table(spark, data_dir, name), _ARRIVAL_COLUMNS[name])
 
 
-def replay(start: Start, *recordings: Recording, min_batches: int = 1) -> None:
+def replay(start: Start, *recordings: Recording, min_batches: int = 2) -> None:
     """Feed the recordings to a job in arrival order, as one stream each.
 
-    ``start`` takes the streams and the keyword ``every``. History that is too large for one batch
-    is cut into spans of time with equal load, so rows that arrived together stay together and
-    state expires as it would live. The job stops after every span, and resumes for the next.
+    ``start`` takes the streams and the keyword ``every``. History is cut into spans of time with
+    equal load, so rows that arrived together stay together and state expires as it would live.
+    The job stops after every span, and resumes for the next.
     """
     spark = recordings[0].rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     clock = reduce(DataFrame.union, [r.rows.select(r.arrival) for r in recordings]).toDF("arrival")
     batches = max(min_batches, math.ceil(clock.count() / cores / ROWS_PER_CORE_AND_BATCH))
-    if batches == 1:
-        _drain(spark, start, [recording.stream for recording in recordings])
-        return
-
     spans = Slices.of(clock, "arrival", count=batches)
     folders = [_hold(recording, spans) for recording in recordings]
     streams = [

@@ -16,6 +16,8 @@ from ticklake.sources.lake import Lake
 from ticklake.streaming.control import POLL_INTERVAL, Interval, launch
 from ticklake.streaming.sinks import LiveTable
 
+GAP_SECONDS = 30 * MINUTE
+
 _SESSION = "symbol STRING, first_sent TIMESTAMP, last_sent TIMESTAMP, message_count BIGINT"
 
 
@@ -23,11 +25,11 @@ def start_feed_sessions(
     topic_messages: DataFrame,
     lake: Lake,
     every: Interval = POLL_INTERVAL,
-    gap_seconds: int = 30 * MINUTE,
+    gap_seconds: int = GAP_SECONDS,
 ) -> list[StreamingQuery]:
     """Track sessions, which end when more than ``gap_seconds`` pass without a message.
 
-    Messages may be out of order by up to the same gap.
+    A message that comes too late for its session is stored apart, and joined to it on reading.
     """
 
     def extend(ongoing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -45,9 +47,9 @@ def start_feed_sessions(
     return launch(topic_messages.sparkSession, lake, every, feed_sessions=sink)
 
 
-def read_feed_sessions(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All sessions as of the last complete batch, those still open included."""
-    return _table(lake).read(spark)
+def read_feed_sessions(spark: SparkSession, lake: Lake, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """All sessions as of the last complete batch, open ones included, for the stream's own gap."""
+    return join_spans(_table(lake).read(spark), gap_seconds)
 
 
 def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

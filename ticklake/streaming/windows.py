@@ -1,33 +1,68 @@
-"""Statistics of the topic over windows of time, kept current while a window is still open."""
+"""Statistics of the topic over windows of time, in which every message counts, however late.
 
-from pyspark.sql import DataFrame, SparkSession
+There is no watermark. Each batch is reduced to totals that can be added to those of the recent
+windows. Older windows are settled; a message for one of them leaves a further row of totals, which
+readers add in.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.times import HOUR, MINUTE, seconds_between
+from ticklake.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from ticklake.operators import messages
-from ticklake.session import defaults
 from ticklake.sources.lake import Lake
-from ticklake.streaming.control import (
-    DISORDER_SECONDS,
-    POLL_INTERVAL,
-    SILENT_EXPIRY,
-    Interval,
-    launch,
-)
+from ticklake.streaming.control import DISORDER_SECONDS, POLL_INTERVAL, Interval, launch
 from ticklake.streaming.sinks import LiveTable
 
-# Each table starts with its key: what is measured, and the start of the window.
-_TABLES = {
-    "sliding_average": (
-        "symbol STRING, period_start TIMESTAMP, message_count BIGINT, "
-        "avg_close DOUBLE, min_close DOUBLE, max_close DOUBLE"
-    ),
-    "topic_health": (
-        "topic_partition BIGINT, hour_start TIMESTAMP, message_count BIGINT, reject_count BIGINT, "
-        "byte_count BIGINT, first_offset BIGINT, last_offset BIGINT"
-    ),
-}
+
+@dataclass(frozen=True)
+class _WindowTable:
+    """A live table that starts with a subject and a window's start, and how its totals add up."""
+
+    name: str
+    schema: str
+    totals: Mapping[str, Callable[[str], Column]]
+
+    def keep_current(
+        self, single_messages: DataFrame, window_seconds: int, lake: Lake, every: Interval
+    ) -> list[StreamingQuery]:
+        """Start adding a stream of rows with the table's columns, in their order."""
+
+        def add(recent: DataFrame, batch: DataFrame) -> DataFrame:
+            start = recent.columns[1]
+            age = seconds_between(start, recent.agg(F.max(start)).scalar())
+            is_settled = age >= window_seconds + DISORDER_SECONDS
+            return self._added_up(recent.union(batch)).withColumn("is_final", is_settled)
+
+        writer = LiveTable(lake.live(self.name), self.schema).writer(single_messages, add)
+        return launch(single_messages.sparkSession, lake, every, **{self.name: writer})
+
+    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        """One row for each subject and window."""
+        return self._added_up(LiveTable(lake.live(self.name), self.schema).read(spark))
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        totals = (add_up(name).alias(name) for name, add_up in self.totals.items())
+        return rows.groupBy(*rows.columns[:2]).agg(*totals)
+
+
+_PERIODS = _WindowTable(
+    "sliding_average",
+    "symbol STRING, period_start TIMESTAMP, message_count BIGINT, "
+    "close_sum DOUBLE, min_close DOUBLE, max_close DOUBLE",
+    {"message_count": F.sum, "close_sum": F.sum, "min_close": F.min, "max_close": F.max},
+)
+_HOURS = _WindowTable(
+    "topic_health",
+    "topic_partition BIGINT, hour_start TIMESTAMP, message_count BIGINT, reject_count BIGINT, "
+    "byte_count BIGINT, first_offset BIGINT, last_offset BIGINT",
+    dict.fromkeys(["message_count", "reject_count", "byte_count"], F.sum)
+    | {"first_offset": F.min, "last_offset": F.max},
+)
 
 
 def start_sliding_average(
@@ -36,78 +71,37 @@ def start_sliding_average(
     every: Interval = POLL_INTERVAL,
     length_seconds: int = 15 * MINUTE,
     step_seconds: int = 5 * MINUTE,
-    disorder_seconds: int = DISORDER_SECONDS,
 ) -> list[StreamingQuery]:
     """Keep the mean and range of each symbol's close over overlapping periods."""
     period = F.window("sent_at", f"{length_seconds} seconds", f"{step_seconds} seconds")
-    periods = (
-        messages.priced_quotes(topic_messages)
-        .withWatermark("sent_at", f"{disorder_seconds} seconds")
-        .groupBy("symbol", period)
-        .agg(
-            F.count("*").alias("message_count"),
-            F.avg("close").alias("avg_close"),
-            F.min("close").alias("min_close"),
-            F.max("close").alias("max_close"),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "period_start")
-    )
-    open_seconds = length_seconds + disorder_seconds
-    return _keep_current(periods, open_seconds, lake, "sliding_average", every)
+    quotes = messages.priced_quotes(topic_messages)
+    singly = quotes.select("symbol", period["start"], F.lit(1), "close", "close", "close")
+    return _PERIODS.keep_current(singly, length_seconds, lake, every)
 
 
 def read_sliding_average(spark: SparkSession, lake: Lake) -> DataFrame:
     """The periods that `start_sliding_average` has seen, open ones included."""
-    return _table(lake, "sliding_average").read(spark)
+    mean = F.col("close_sum") / F.col("message_count")
+    periods = _PERIODS.read(spark, lake).withColumn("close_sum", mean)
+    return periods.withColumnRenamed("close_sum", "avg_close")
 
 
 def start_topic_health(
-    topic_messages: DataFrame,
-    lake: Lake,
-    every: Interval = POLL_INTERVAL,
-    disorder_seconds: int = DISORDER_SECONDS,
+    topic_messages: DataFrame, lake: Lake, every: Interval = POLL_INTERVAL
 ) -> list[StreamingQuery]:
     """Keep each partition's hourly messages, rejects, bytes and offsets."""
-    hours = (
-        messages.decode(topic_messages)
-        .withWatermark("sent_at", f"{disorder_seconds} seconds")
-        .groupBy("topic_partition", F.window("sent_at", "1 hour"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count("reason").alias("reject_count"),
-            F.sum(F.zeroifnull(F.octet_length("value"))).alias("byte_count"),
-            F.min("topic_offset").alias("first_offset"),
-            F.max("topic_offset").alias("last_offset"),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "hour_start")
+    singly = messages.decode(topic_messages).select(
+        "topic_partition",
+        floor_time("sent_at", HOUR),
+        F.lit(1),
+        F.col("reason").isNotNull().cast("long"),
+        F.zeroifnull(F.octet_length("value")),
+        "topic_offset",
+        "topic_offset",
     )
-    return _keep_current(hours, HOUR + disorder_seconds, lake, "topic_health", every)
+    return _HOURS.keep_current(singly, HOUR, lake, every)
 
 
 def read_topic_health(spark: SparkSession, lake: Lake) -> DataFrame:
     """The hours that `start_topic_health` has seen, the current one included."""
-    return _table(lake, "topic_health").read(spark)
-
-
-def _keep_current(
-    windows: DataFrame, open_seconds: int, lake: Lake, name: str, every: Interval
-) -> list[StreamingQuery]:
-    """Upsert the windows that each batch changes, and settle those behind the watermark."""
-    subject, start, *measures = windows.columns
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        # A window only ever gains messages, so the version with the most is its latest.
-        latest = [F.max_by(measure, "message_count").alias(measure) for measure in measures]
-        age = seconds_between(start, stored.agg(F.max(start)).scalar())
-        merged = stored.unionByName(changed).groupBy(subject, start).agg(*latest)
-        return merged.withColumn("is_final", age >= open_seconds)
-
-    writer = _table(lake, name).writer(windows, upsert).outputMode("update")
-    with defaults(windows.sparkSession, SILENT_EXPIRY):
-        return launch(windows.sparkSession, lake, every, **{name: writer})
-
-
-def _table(lake: Lake, name: str) -> LiveTable:
-    return LiveTable(lake.live(name), _TABLES[name])
+    return _HOURS.read(spark, lake)
