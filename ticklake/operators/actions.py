@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.values import is_positive
-from ticklake.operators.bars import daily_closes
+from ticklake.operators.bars import daily_closes, history
 
 
 def adjusted_closes(daily_bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:
@@ -27,17 +27,18 @@ def adjusted_closes(daily_bars: DataFrame, corporate_actions: DataFrame) -> Data
     )
 
 
+def holding_prices(daily_bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:
+    """Each bar's ``price``: the value of what was one share before all splits up to its day."""
+    shares = F.product("split").over(_so_far("bar_date", "is_bar"))
+    priced = _timeline(daily_bars, corporate_actions).withColumn("price", shares * F.col("close"))
+    return priced.where("is_bar").select("symbol", "bar_date", "price")
+
+
 def split_adjusted_growth(daily_bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:
     """Each bar's ``growth``: the value of a holding over its value at the symbol's last bar."""
-    shares = F.product("split").over(_so_far("bar_date", "is_bar"))
-    earlier_value = F.lag("value").over(Window.partitionBy("symbol").orderBy("bar_date"))
-    return (
-        _timeline(daily_bars, corporate_actions)
-        .withColumn("value", shares * F.col("close"))
-        .where("is_bar")
-        .select("symbol", "bar_date", F.try_divide("value", earlier_value).alias("growth"))
-        .where(F.col("growth").isNotNull())
-    )
+    growth = F.try_divide("price", F.lag("price").over(history())).alias("growth")
+    grown = holding_prices(daily_bars, corporate_actions).select("symbol", "bar_date", growth)
+    return grown.where(F.col("growth").isNotNull())
 
 
 def _timeline(daily_bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.jobs import backtest
 from ticklake.operators import candles, correlations, factors, market, neighbours, sequences
+from ticklake.operators.actions import holding_prices
+from ticklake.operators.listings import watched
+from ticklake.operators.portfolios import value_at_risk
+from ticklake.sources import scratch
+from ticklake.sources.lake import Lake
 from ticklake.sources.tables import read_table, read_tables
 
 # The fund that stands for the whole market.
@@ -60,3 +66,17 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, up to five others from any sector whose returns look most alike."""
     return neighbours.similar_symbols(read_table(spark, data_dir, "daily_bars"))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value of buying, every month, the tenth of symbols that gained most in three."""
+    tables = read_tables(spark, data_dir, "daily_bars", "corporate_actions")
+    return backtest.momentum(*tables, Lake.in_scratch(spark))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the watchlist could lose in a day, judging by the last hundred, and what it then lost."""
+    names = "daily_bars", "corporate_actions", "watchlist"
+    *tables, watchlist = read_tables(spark, data_dir, *names)
+    prices = holding_prices(*(watched(table, watchlist) for table in tables))
+    return value_at_risk(scratch.stored(prices, "prices"))

@@ -27,6 +27,21 @@ class Lake:
         """Raw ticks as JSON, one folder per symbol."""
         return self.path("bronze")
 
+    @property
+    def deliveries(self) -> str:
+        """The part of bronze that the archiver and imports write."""
+        return self.path("bronze", "deliveries")
+
+    @property
+    def ledger(self) -> str:
+        """Which deliveries to bronze are complete, and which are packed, by arrival date."""
+        return self.path("bronze_ledger")
+
+    @property
+    def packs(self) -> str:
+        """The deliveries of past arrival dates, packed into Parquet."""
+        return self.path("bronze_packs")
+
     @property
     def compacted(self) -> str:
         """One-message bronze objects packed into Parquet by arrival date."""
@@ -57,6 +72,11 @@ class Lake:
         """Every fetch of every daily bar, with the versions that they open."""
         return self.path("bar_history")
 
+    @property
+    def holdings(self) -> str:
+        """What a backtest held after each rebalancing."""
+        return self.path("backtest_holdings")
+
     @property
     def validation(self) -> str:
         """Ticks split by the verdict of the quality rules."""
