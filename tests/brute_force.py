@@ -56,8 +56,9 @@ def comparable(value):
 def decode(payload: bytes | str | None) -> dict | None:
     """All fields of a valid message, with absent tick fields as None; otherwise None."""
     try:
-        document = json.loads(payload.decode() if isinstance(payload, bytes) else payload or "")
-    except ValueError:
+        text = payload.decode() if isinstance(payload, bytes) else payload or ""
+        document = json.loads(text, parse_constant={"NaN": math.nan}.__getitem__)
+    except (ValueError, KeyError):
         return None
     if not isinstance(document, dict):
         return None

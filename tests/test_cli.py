@@ -7,7 +7,7 @@ from ticklake.cli import build_parser, main, options
 from ticklake.cli.commands import BRONZE_STREAMS, TOPIC_STREAMS
 from ticklake.jobs import housekeeping, incremental, validation
 from ticklake.plans.catalog import defining_sql
-from ticklake.sources import bronze, files, gold, silver
+from ticklake.sources import bronze, files, gold, objects, silver
 from ticklake.sources.tables import read_table
 from ticklake.sources.topics import KafkaTopic
 
@@ -50,6 +50,8 @@ def test_batch_jobs_on_imported_ticks(spark, lake, run, expected, tmp_path):
     run("import-ticks {lake} --ticks {data}/bronze_ticks.parquet")
     for command in ("rebuild-silver", "rebuild-gold", "rebuild-daily", "validate", "retain"):
         run(command + " {lake}")
+    run("compact {lake}")
+    run("list-redundant {lake}")
     run("upsert-daily {lake} --since 2025-03-19T16:00")
     run("upsert-daily {lake}")
     run("refresh-symbols {lake} --symbols ZMKT")
@@ -68,7 +70,7 @@ def test_compacting_and_merging(spark, lake, topic, run):
     store_objects(lake, {"bronze/OLD/2025-03-04_1.json": body(tick("OLD"), venue="WEST")})
     run("compact {lake}")
     run("rebuild-silver {lake} --open-schema")
-    assert bronze.read_compacted(spark, lake).count() == 1
+    assert objects.read_compacted(spark, lake).count() == 1
     assert spark.read.parquet(lake.silver).first().venue == "WEST"
 
     run("rebuild-silver {lake} --mergeable")
@@ -77,6 +79,25 @@ def test_compacting_and_merging(spark, lake, topic, run):
     assert 1 < silver.read(spark, lake).count() == 1 + topic.read(spark).count()
 
 
+def test_extra_fields_pass_through_every_command_on_silver(spark, lake, run, capsys):
+    store_objects(lake, {"bronze/AAA/1.json": body(tick(), venue="WEST")})
+    run("daily-refresh {lake} --open-schema")
+    store_objects(lake, {"bronze/AAA/2.json": body(tick(), quote={"bid": 9.75})})
+    run("refresh-symbols {lake} --symbols AAA")
+    for line in ("lookup {lake} AAA", "show silver {lake}", "describe-silver {lake}"):
+        run(line)
+        printed = capsys.readouterr().out
+        assert ("WEST" in printed and "9.75" in printed) or "bid: double" in printed
+
+
+def test_a_backtest_keeps_its_holdings(spark, run, expected, tmp_path):
+    inputs = "--bars {data}/daily_bars.parquet --actions {data}/corporate_actions.parquet"
+    run(f"backtest-momentum {{lake}} {inputs} --output {{tmp}}/equity")
+    run("show holdings {lake} --output {tmp}/held")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "equity")), expected("momentum_backtest"))
+    assert spark.read.parquet(str(tmp_path / "held")).take(1)
+
+
 def test_bars_as_they_were_known(spark, run, awkward_dir, tmp_path):
     run("merge-bars {lake} --bars {data}/daily_bars.parquet")
     run("bars-as-of {lake} 2024-12-01T23:00 --output {tmp}/known")
@@ -135,7 +156,7 @@ def test_settings_can_come_from_a_file(tmp_path):
     args = build_parser().parse_args(["archiver", f"@{stored}", "--topic", "ticks"])
     assert args.lake.silver == "s3a://quotes/silver"
     assert options.topic(args) == KafkaTopic("ticks", "broker:9092", options={"a": "b=c"})
-    assert options.interval(args) == "5 seconds"
+    assert options.interval(args) == "5 minutes"
 
 
 @pytest.mark.parametrize("line", ["rebuild-gold", "refresh-symbols --root r", "query x --data d"])

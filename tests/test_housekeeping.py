@@ -1,14 +1,28 @@
 """Compaction, retention and validation lose nothing. The broken bodies are made up."""
 
+import re
 from datetime import date, timedelta
 from math import nan
 
 import pytest
 
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, tick
+from tests.support import (
+    assert_same_rows,
+    at,
+    body,
+    data_files,
+    drain,
+    frame,
+    rows_of,
+    send,
+    store_objects,
+    tick,
+)
 from ticklake import schemas
-from ticklake.jobs import housekeeping, validation
+from ticklake.jobs import housekeeping, refresh, validation
 from ticklake.sources import bronze, parquet
+from ticklake.sources.objects import read_compacted, read_loose
+from ticklake.streaming.ingest import start_archiver
 
 LAST_ARRIVAL = at("2025-04-01 08:00")
 
@@ -25,6 +39,57 @@ def tiers_by_age(spark, lake):
     return sorted(rows_of(housekeeping.read_tiers(spark, lake).groupBy("volume", "tier").count()))
 
 
+def opened(rows):
+    """The table and arrival date of every file that reading the rows opens."""
+    return {re.search(r"(\w+)/arrival_date=2025-([\d-]+)", path).groups() for path in rows.inputFiles()}
+
+
+def import_days(spark, lake, *days):
+    rows = [tick(volume=day, arrival=at(f"2025-03-{day:02d} 12:00")) for day in days]
+    bronze.import_ticks(frame(spark, rows, schemas.BRONZE), lake)
+
+
+def test_packed_deliveries_are_not_opened_again_and_later_ones_still_count(spark, lake, topic):
+    send(spark, topic, [body(tick(volume=3))], [at("2025-03-03")])
+    drain(start_archiver, topic.stream(spark), lake)
+    import_days(spark, lake, 3, 4, 5)
+    housekeeping.pack_deliveries(spark, lake)
+    import_days(spark, lake, 4)
+
+    packed = {("bronze_packs", "03-03"), ("bronze_packs", "03-04"), ("deliveries", "03-05")}
+    assert opened(refresh.read_bronze(spark, lake)) == packed | {("deliveries", "03-04")}
+    assert housekeeping.redundant_folders(spark, lake) == [bronze.day_path(lake, "2025-03-03")]
+    for _ in range(2):
+        housekeeping.pack_deliveries(spark, lake)
+        assert opened(refresh.read_bronze(spark, lake)) == packed
+        assert_same_rows(refresh.read_bronze(spark, lake).select("volume"), zip([3, 3, 4, 4, 5]))
+    assert bronze.read_archived(spark, lake).count() == 1
+
+
+def test_a_compacted_object_is_not_read_from_its_file(spark, lake):
+    store_objects(lake, {"bronze/AAA/2025-03-04_1.json": body(tick())})
+    housekeeping.compact(read_loose(spark, lake), lake)
+    store_objects(lake, {"bronze/AAA/2025-03-04_1.json": "spoiled afterwards"})
+    assert read_loose(spark, lake).isEmpty()
+    assert refresh.rebuild_silver(spark, lake).bronze_rows == 1
+
+
+def test_retention_and_recent_reads_open_only_new_days(spark, lake):
+    import_days(spark, lake, 1, 10, 11, 12)
+    housekeeping.retain(spark, lake, days=5)
+    tenth = {item for item in data_files(lake.tier("active")).items() if "03-10" in item[0]}
+    import_days(spark, lake, 13)
+
+    recent = housekeeping.read_recent(spark, lake, date(2025, 3, 11))
+    assert opened(recent) == {("active", "03-11"), ("deliveries", "03-12"), ("deliveries", "03-13")}
+    import_days(spark, lake, 11)
+    housekeeping.retain(spark, lake, days=5)
+    assert tenth and tenth < data_files(lake.tier("active")).items()
+    assert [count for _, _, count in tiers_by_age(spark, lake)] == [1, 1, 2, 1, 1]
+    expired = f"{lake.tier('active')}/arrival_date=2025-03-01"
+    assert housekeeping.redundant_folders(spark, lake) == [expired]
+
+
 def test_compaction_keeps_every_body_in_one_file_per_day(spark, lake):
     bodies = ["", "{", "é\n", "{}", "{}"]
     packed = [(f"bronze/S{n}/2025-02-1{n % 2}_{n}.json", text) for n, text in enumerate(bodies)]
@@ -34,7 +99,7 @@ def test_compaction_keeps_every_body_in_one_file_per_day(spark, lake):
     housekeeping.compact(objects, lake)
 
     assert len(files) == 2 and data_files(lake.compacted) == files
-    assert_same_rows(bronze.read_compacted(spark, lake).drop("arrival_date"), packed)
+    assert_same_rows(read_compacted(spark, lake).drop("arrival_date"), packed)
 
 
 def test_compaction_notices_a_packed_body_that_differs_from_its_source(spark, lake):

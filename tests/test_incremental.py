@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, at, body, data_files, frame, message
 from ticklake import schemas
 from ticklake.jobs import incremental, refresh
 from ticklake.operators import ticks, versions
-from ticklake.sources import silver
+from ticklake.sources import parquet, silver
 
 
 def bronze_of(spark, *rows):
@@ -76,6 +76,23 @@ def test_an_upsert_rewrites_only_the_days_that_change(spark, lake):
     )
 
 
+def test_an_upsert_that_stops_during_its_swap_loses_nothing(spark, lake, monkeypatch):
+    def swap_halfway(rows, *where):
+        swap(rows.where("symbol = 'NEW'"), *where)
+        raise ConnectionError
+
+    swap = parquet.replace_partitions
+    incremental.upsert_daily(bronze_of(spark, tick("OLD"), tick("OTHER", "2025-03-03")), lake)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(parquet, "replace_partitions", swap_halfway)
+        incremental.upsert_daily(bronze_of(spark, tick("NEW")), lake)
+
+    everything = [("OLD",), ("OTHER",), ("NEW",)]
+    assert_same_rows(incremental.read_daily(spark, lake).select("symbol"), everything)
+    incremental.upsert_daily(bronze_of(spark, tick("NEW")), lake)
+    assert_same_rows(spark.read.parquet(lake.daily).select("symbol"), everything)
+
+
 def test_a_clock_at_either_end_of_the_calendar_does_not_stop_an_upsert(spark, lake):
     times = ["0001-01-01T00:00:00+09:00", "9999-12-31T23:00:00-05:00"]
     incremental.upsert_daily(bronze_of(spark, *[tick(timestamp=time) for time in times]), lake)

@@ -5,12 +5,14 @@ from math import nan
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
     at,
     body,
+    data_files,
     drain,
     forget_last_commit,
     frame,
@@ -23,7 +25,7 @@ from ticklake.jobs.publish import publish_latest
 from ticklake.operators.messages import accepted
 from ticklake.plans.ingest import quote_publish
 from ticklake.schemas import PRICES, TICK_FIELDS
-from ticklake.sources import bronze
+from ticklake.sources import bronze, ledger
 from ticklake.sources.tables import FORMATS, read_input, stream_input
 from ticklake.sources.topics import KafkaTopic, from_kafka_records
 from ticklake.streaming.ingest import read_rejects, start_archiver, start_publisher
@@ -102,16 +104,26 @@ def test_the_archiver_stores_every_message_once_across_restarts(spark, lake, top
     archived = bronze.read_archived(spark, lake).select("route", "raw")
     assert_same_rows(archived, zip(routes, first[:-1] + second[:-1]))
     assert_same_rows(read_rejects(spark, lake).select("value"), [(b'{"symbol": "A',), (b"\xff",)])
-    folders = {folder.name for folder in Path(lake.bronze).glob("route=*")}
+    folders = {folder.name for folder in Path(lake.bronze).rglob("route=*")}
     assert folders == {"route=AAA", "route=A%2FB", "route=UNKNOWN"}
 
 
-def test_files_of_a_lost_task_are_not_read(spark, lake, topic):
-    send(spark, topic, [body(tick("AAA"))])
-    drain(start_archiver, topic.stream(spark), lake)
-    Path(lake.bronze, "route=AAA", "part-uncommitted.json").write_text(body(tick("AAA", close=1.0)))
+def test_a_delivery_that_stops_before_its_commit_is_stored_once(spark, lake, topic, monkeypatch):
+    def commit_one_day(*arguments):
+        monkeypatch.setattr(ledger, "commit", None)
+        commit(*arguments)
+
+    commit = ledger.commit
+    monkeypatch.setattr(ledger, "commit", commit_one_day)
+    send(spark, topic, [body(tick())] * 2, [at("2025-03-04"), at("2025-03-05")])
+    with pytest.raises(StreamingQueryException):
+        drain(start_archiver, topic.stream(spark), lake)
     assert bronze.read_records(spark, lake).count() == 1
 
+    monkeypatch.undo()
+    drain(start_archiver, topic.stream(spark), lake)
+    assert bronze.read_records(spark, lake).count() == 2 < len(data_files(lake.bronze))
+
 
 def test_every_message_on_a_folder_topic_has_its_own_position(spark, topic):
     send(spark, topic, ["same"] * 20)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import assert_same_rows, frame, message_rows, rows_of
 from ticklake import schemas
-from ticklake.operators import messages
+from ticklake.operators import messages, objects
 from ticklake.schemas import TICK_FIELDS
 
 REASONS = [
@@ -17,6 +17,13 @@ REASONS = [
     ('{"symbol": null, "timestamp": "n/a", "quote": {"volume": 1.5}}', None),
     ('{"volume": 9223372036854775807}', None),
     ("{}", None),
+    ('{"close": 1e999, "quote": {"close": "Infinity"}}', None),
+    ('{"symbol": "INF", "note": "\\" -INF \\\\"}', None),
+    ('{"symbol": "A", "x": -INF}', "not_object"),
+    ('{"close": +INF}', "not_object"),
+    ('{"close": Infinity}', "not_object"),
+    ('{"quote": {"bid": [-Infinity]}}', "not_object"),
+    ('{"\\u0063lose": "\\u0049nfinity"}', "wrong_type"),
     (None, "empty"),
     ("", "empty"),
     (" ", "not_object"),
@@ -80,3 +87,17 @@ def test_every_message_is_either_accepted_or_rejected(spark, payloads):
     invalid = [(payload,) for payload in payloads if not brute_force.decode(payload)]
     assert_same_rows(messages.accepted(topic).select("value"), valid)
     assert_same_rows(messages.rejected(topic).select("value"), invalid)
+
+
+def test_the_census_counts_every_json_object_by_its_top_level_types(spark):
+    bodies = [
+        '{"symbol": "A", "quote": {"bid": 1, "bid": 2}}',
+        '{"symbol": 1, "symbol": "true", "quote": "{}", "s\\u0021": [], "n": null, "x": NaN}',
+        '{"symbol": false, "x": -INF}',
+    ]
+    census = objects.field_census(frame(spark, zip("abc", bodies), schemas.BRONZE_OBJECT))
+    once = [("quote", "object"), ("quote", "string"), ("s!", "array"), ("n", "null"), ("x", "number")]
+    assert_same_rows(
+        census.select("field_name", "json_type", "object_count"),
+        [("symbol", "string", 2), *[(*field, 1) for field in once]],
+    )

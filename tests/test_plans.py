@@ -68,6 +68,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_defaults_yield_to_the_session_and_are_undone(spark):
     key = "spark.sql.files.maxRecordsPerFile"
-    with defaults(spark, {key: "1"}), defaults(spark, {key: "2"}):
-        assert spark.conf.get(key) == "1"
+    with defaults(spark, {key: "1"}), defaults(spark, {key: "2", "another": "3"}):
+        assert (spark.conf.get(key), spark.conf.get("another")) == ("1", "3")
     assert spark.conf.get(key, None) is None

@@ -1,6 +1,7 @@
 """Every named query that has a defining SQL statement returns that statement's rows."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import assert_same_rows, plan_of, run_sql
 from ticklake.operators.joins import BROADCAST_SETTING
@@ -22,11 +23,22 @@ REFUSE_EMPTY_BRONZE = {"silver_rebuild"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def check_plan(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return rows
+
+
+@pytest.fixture(autouse=True)
+def plans_are_checked_before_rows_are_stored(monkeypatch):
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(check_plan(rows))))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(check_plan(rows)))
+
+
 def check(spark, name, data_dir):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir)
+    result, expected = check_plan(QUERIES[name](spark, data_dir)), run_sql(SQL[name], data_dir)
     assert result.columns == expected.column_names
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert_same_rows(result, expected)
     return expected.num_rows
 

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections import Counter
 from datetime import date
 from math import nan
 
@@ -26,7 +27,8 @@ from ticklake import schemas
 from ticklake.jobs import housekeeping, refresh
 from ticklake.operators.ticks import clean
 from ticklake.plans.layers import silver_rebuild_open_schema
-from ticklake.sources import bronze, gold, silver
+from ticklake.plans.upkeep import silver_schema_evolution
+from ticklake.sources import bronze, gold, objects, silver
 from ticklake.sources.lake import Lake
 from ticklake.streaming.ingest import start_archiver
 
@@ -70,6 +72,23 @@ def test_the_daily_run_on_one_message_files(spark, lake):
     ]
 
 
+def test_files_give_what_a_table_of_them_gives_whatever_their_names(spark, lake, tmp_path):
+    folders = ["_X", "route=Z", "imported=Z", ".hidden", "deliveries", "a*b"]
+    stored = {f"bronze/{folder}/2025-02-10_1.json": body(tick(folder)) for folder in folders}
+    stored |= {"bronze/AAA/_b.json": body(tick()), "bronze/AAA/.c.json": "{", "bronze/AAA/d.json": ""}
+    store_objects(lake, stored)
+    bronze.import_ticks(frame(spark, [], schemas.BRONZE), lake)
+    table, other = frame(spark, stored.items(), schemas.BRONZE_OBJECT), Lake(str(tmp_path / "other"))
+    for target, source in ((lake, None), (other, table)):
+        refresh.refresh(spark, target, source)
+        housekeeping.compact(source or objects.read_loose(spark, target), target)
+
+    readers = {gold.read_summary: 7, refresh.read_rejected_objects: 2, objects.read_compacted: 9}
+    for read, count in readers.items():
+        assert read(spark, lake).count() == count
+        assert_same_rows(read(spark, lake), read(spark, other))
+
+
 def test_two_runs_leave_one_csv_file_with_a_header(spark, tmp_path):
     store_objects(Lake(str(tmp_path)), OBJECTS)
     for _ in range(2):
@@ -82,7 +101,7 @@ def test_two_runs_leave_one_csv_file_with_a_header(spark, tmp_path):
 
 def test_silver_reads_every_kind_of_bronze_once(spark, lake, topic):
     store_objects(lake, {"bronze/PACKED/2025-03-04_1.json": body(tick("PACKED"))})
-    housekeeping.compact(bronze.read_objects(spark, lake), lake)
+    housekeeping.compact(objects.read_loose(spark, lake), lake)
     store_objects(lake, {"bronze/LOOSE/2025-03-04_2.json": body(tick("LOOSE"))})
     bronze.import_ticks(frame(spark, [tick("IMPORTED")], schemas.BRONZE), lake)
     send(spark, topic, [body(tick("STREAMED"), venue="WEST")])
@@ -90,9 +109,9 @@ def test_silver_reads_every_kind_of_bronze_once(spark, lake, topic):
 
     assert refresh.rebuild_silver(spark, lake).bronze_rows == 4
     assert refresh.read_bronze(spark, lake).count() == 4
-    report = refresh.rebuild_open_silver(spark, lake)
+    refresh.rebuild_silver(spark, lake, kind="open")
     assert_same_rows(
-        silver.read(spark, lake, report.schema).select("symbol", "venue"),
+        silver.read(spark, lake).select("symbol", "venue"),
         [("PACKED", None), ("LOOSE", None), ("IMPORTED", None), ("STREAMED", "WEST")],
     )
 
@@ -122,12 +141,12 @@ def test_a_rebuild_drops_symbols_that_bronze_no_longer_has(spark, lake):
     assert rows_of(silver.read(spark, lake).select("symbol")) == [("AAA",)]
 
 
-@pytest.mark.parametrize("rebuild", [refresh.rebuild_silver, refresh.rebuild_open_silver])
-def test_without_bronze_files_silver_is_left_alone(spark, lake, rebuild):
+@pytest.mark.parametrize("kind", ["plain", "open"])
+def test_without_bronze_files_silver_is_left_alone(spark, lake, kind):
     replace_silver(spark, lake, ["AAA"])
     before = data_files(lake.silver)
     with pytest.raises(FileNotFoundError):
-        rebuild(spark, lake)
+        refresh.rebuild_silver(spark, lake, kind=kind)
     assert data_files(lake.silver) == before
 
 
@@ -183,8 +202,8 @@ def test_an_open_schema_keeps_extra_fields_and_compares_them_by_value(spark, lak
         '{"symbol": "A", "flags": ["late"], "Close": 3}',
     ]
     store_objects(lake, {f"bronze/A/{number}.json": text for number, text in enumerate(bodies)})
-    report = refresh.rebuild_open_silver(spark, lake)
-    stored = silver.read(spark, lake, report.schema)
+    report = refresh.rebuild_silver(spark, lake, kind="open")
+    stored = silver.read(spark, lake)
     assert report.bronze_rows == 5
     assert_same_rows(
         stored.select("close", "quote.ask", "halted", "flags", "Close_"),
@@ -197,13 +216,71 @@ def test_an_open_schema_keeps_extra_fields_and_compares_them_by_value(spark, lak
     )
 
 
-def test_open_schema_silver_matches_brute_force(spark, data_dir):
-    documents = [
-        brute_force.decode(row["body"])
-        for row in brute_force.records(data_dir, "bronze_objects")
-        if re.fullmatch(r"bronze/[^/]+/[^/]+\.json", row["object_key"])
+def test_no_single_body_stops_an_open_schema(spark, lake):
+    extras = [
+        '"x": -INF',
+        f'"deep": {"[" * 900}{"]" * 900}',
+        f'"deeper": {"[" * 5000}{"]" * 5000}',
+        f'"huge": {"9" * 400}, "vast": 1e999',
+        f'"endless": {"9" * 5000}',
+        '"": {}, "a.b": [], "c`d": [[1], "e"], "\\ud800": 1, "\\ud801": 2, "\\u0000": {"K": 1, "k": 2}',
+        '"copies": 1, "extras_json": 2, "event_timestamp": 3',
+        '"wide": {' + ", ".join(f'"f{number}": 1' for number in range(1500)) + "}",
     ]
-    distinct = {brute_force.comparable(document): document for document in documents if document}
+    bodies = [(f"bronze/A/{n}.json", f'{{"symbol": "A", {text}}}') for n, text in enumerate(extras)]
+    refresh.refresh(spark, lake, frame(spark, bodies, schemas.BRONZE_OBJECT), "open")
+    rejected = refresh.read_rejected_objects(spark, lake).select("object_key")
+    assert_same_rows(rejected, [(bodies[number][0],) for number in (0, 2, 4)])
+    assert len(silver.read(spark, lake).collect()) == 5
+
+
+def test_a_refresh_adds_and_widens_fields_without_touching_other_symbols(spark, lake):
+    old = {"halted": True, "size": 1, "quote": {"bid": 1}}
+    store_objects(lake, {f"bronze/{s}/1.json": body(tick(s), **old) for s in ("AAA", "BBB")})
+    refresh.refresh(spark, lake, kind="open")
+    untouched = {item for item in data_files(lake.silver).items() if "=BBB" in item[0]}
+    new = {"halted": "no", "size": 1.5, "quote": {"ask": 2}, "venue": "WEST", "Size": 3}
+    store_objects(lake, {f"bronze/{s}/2.json": body(tick(s), **new) for s in ("AAA", "BBB")})
+
+    for _ in range(2):
+        refresh.rebuild_symbols(spark, lake, ["AAA"])
+        found = silver.read(spark, lake).select("symbol", "halted", "size", "quote.*", "venue", "Size_")
+        earlier = [(symbol, "true", 1.0, 1, None, None, None) for symbol in ("AAA", "BBB")]
+        assert_same_rows(found, [*earlier, ("AAA", "no", 1.5, None, 2, "WEST", 3)])
+    assert untouched < data_files(lake.silver).items()
+    assert silver.lookup(spark, lake, ["BBB"]).dtypes == silver.read(spark, lake).dtypes
+
+
+def valid_documents(data_dir):
+    """The file name and content of every valid object that silver reaches."""
+    for row in brute_force.records(data_dir, "bronze_objects"):
+        key = re.fullmatch(r"bronze/[^/]+/([^/]+\.json)", row["object_key"])
+        if key and (document := brute_force.decode(row["body"])):
+            yield key[1], document
+
+
+def test_schema_evolution_matches_brute_force(spark, data_dir):
+    def mean(values):
+        known = [value for value in values if value is not None]
+        return sum(known) / len(known) if known else None
+
+    watched = {row["symbol"] for row in brute_force.records(data_dir, "watchlist")} - {""}
+    distinct = {
+        brute_force.comparable(document): document
+        for name, document in valid_documents(data_dir)
+        if name < "2025-02-12" or document["symbol"] in watched
+    }
+    expected = []
+    for symbol, own in brute_force.grouped(distinct.values(), lambda d: d["symbol"] or None).items():
+        filled = Counter(name for d in own for name, value in d.items() if value is not None)
+        closes, bids = [d["close"] for d in own], [(d.get("quote") or {}).get("bid") for d in own]
+        names = ",".join(sorted(filled.keys() - schemas.TICK_FIELDS))
+        expected.append((symbol, filled["volume"], filled["venue"], mean(closes), mean(bids), names))
+    assert_same_rows(silver_schema_evolution(spark, data_dir), expected)
+
+
+def test_open_schema_silver_matches_brute_force(spark, data_dir):
+    distinct = {brute_force.comparable(document): document for _, document in valid_documents(data_dir)}
     expected = [
         (
             document["symbol"] or None,

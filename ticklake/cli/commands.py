@@ -2,20 +2,21 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.cli import options
 from ticklake.cli.options import BARS, LAKE, PACE, RESULT, TOPIC, WATCHLIST, either, option
-from ticklake.jobs import housekeeping, incremental, publish, refresh, validation
+from ticklake.jobs import backtest, housekeeping, incremental, publish, refresh, validation
 from ticklake.models import anomalies, direction, large_moves, ranges
 from ticklake.operators import versions
 from ticklake.plans.catalog import named_queries
-from ticklake.sources import bronze, gold, silver
+from ticklake.sources import bronze, gold, objects, silver
 from ticklake.sources.tables import read_input, stream_input
 from ticklake.streaming import alerts, ingest, latest, layers, matching, scoring, sessions, windows
-from ticklake.streaming.control import wait_for
+from ticklake.streaming.control import ARCHIVE_INTERVAL, DISORDER_SECONDS, wait_for
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -41,6 +42,7 @@ TABLES = {
     "daily-report": gold.read_daily_report,
     "daily": incremental.read_daily,
     "bar-versions": incremental.read_versions,
+    "holdings": backtest.read_holdings,
     "tiers": housekeeping.read_tiers,
     "checked": validation.read_checked,
     "quarantined": validation.read_quarantined,
@@ -56,6 +58,7 @@ TABLES = {
     "feed-sessions": sessions.read_feed_sessions,
     "latest-quotes": latest.read_latest_quotes,
     "move-alerts": alerts.read_move_alerts,
+    "late-quotes": alerts.read_late_quotes,
     "scores": scoring.read_scores,
     "bar-matches": matching.read_tick_bar_matches,
 }
@@ -94,7 +97,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     publish.publish_history(bars, options.watchlist(spark, args), listings, options.topic(args))
 
 
-@command(TOPIC, LAKE, PACE)
+@command(TOPIC, LAKE, options.pace(ARCHIVE_INTERVAL))
 def archiver(spark: SparkSession, args: Namespace) -> None:
     """Keep copying the topic into bronze, setting invalid messages aside."""
     messages = options.topic(args).stream(spark)
@@ -107,23 +110,22 @@ def import_ticks(spark: SparkSession, args: Namespace) -> None:
     bronze.import_ticks(read_input(spark, args.ticks, "bronze_ticks", args.format), args.lake)
 
 
-@command(LAKE, options.OBJECTS, options.MERGEABLE)
+@command(LAKE, options.OBJECTS, options.SILVER_KIND)
 def daily_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze, and then the per-symbol report from silver."""
-    refresh.refresh(spark, args.lake, options.objects(spark, args), args.mergeable)
+    refresh.refresh(spark, args.lake, options.objects(spark, args), args.kind)
 
 
-@command(
-    LAKE,
-    options.OBJECTS,
-    either(options.MERGEABLE, option("--open-schema", "keep extra fields", action="store_true")),
-)
+@command(LAKE, options.OBJECTS, options.SILVER_KIND)
 def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Replace silver with the distinct ticks of bronze."""
-    if args.open_schema:
-        refresh.rebuild_open_silver(spark, args.lake, options.objects(spark, args))
-    else:
-        refresh.rebuild_silver(spark, args.lake, options.objects(spark, args), args.mergeable)
+    refresh.rebuild_silver(spark, args.lake, options.objects(spark, args), args.kind)
+
+
+@command(LAKE)
+def describe_silver(spark: SparkSession, args: Namespace) -> None:
+    """Print silver's columns and their types, extra fields included."""
+    silver.read(spark, args.lake).printSchema()
 
 
 @command(LAKE)
@@ -157,11 +159,16 @@ def merge_messages(spark: SparkSession, args: Namespace) -> None:
     incremental.merge_messages(options.topic(args).read(spark), args.lake)
 
 
-@command(LAKE, either(options.SYMBOL_LIST, options.SYMBOL_TABLE, required=True), options.FORMAT)
+@command(
+    LAKE,
+    either(options.SYMBOL_LIST, options.SYMBOL_TABLE, required=True),
+    options.FORMAT,
+    options.OBJECTS,
+)
 def refresh_symbols(spark: SparkSession, args: Namespace) -> None:
     """Rebuild some symbols in silver and leave the others alone."""
-    rows = refresh.read_bronze(spark, args.lake)
-    incremental.refresh_symbols(rows, options.watchlist(spark, args), args.lake)
+    symbols, table = options.watchlist(spark, args), options.objects(spark, args)
+    refresh.rebuild_symbols(spark, args.lake, symbols, table)
 
 
 @command(LAKE, options.SINCE, RESULT)
@@ -191,16 +198,22 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 @command(LAKE, options.OBJECTS)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Pack bronze's one-message objects into large files."""
-    objects = options.objects(spark, args) or bronze.read_objects(spark, args.lake)
-    housekeeping.compact(objects, args.lake)
+    """Pack bronze's one-message objects, and its deliveries of past days, into large files."""
+    loose = options.objects(spark, args) or objects.read_loose(spark, args.lake)
+    housekeeping.compact(loose, args.lake)
+    housekeeping.pack_deliveries(spark, args.lake)
 
 
 @command(LAKE, option("--days", "days to keep", type=int, default=housekeeping.RETENTION_DAYS))
 def retain(spark: SparkSession, args: Namespace) -> None:
     """Bring the active tier up to date, and move its expired days to the archive tier."""
-    housekeeping.load_active_tier(refresh.read_bronze(spark, args.lake), args.lake)
-    housekeeping.archive_expired(spark, args.lake, args.days)
+    housekeeping.retain(spark, args.lake, args.days)
+
+
+@command(LAKE)
+def list_redundant(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that compaction and retention have made redundant."""
+    print(*housekeeping.redundant_folders(spark, args.lake), sep="\n")
 
 
 @command(option("table", "the table to keep", choices=BRONZE_STREAMS), LAKE, PACE)
@@ -222,14 +235,15 @@ def follow_topic(spark: SparkSession, args: Namespace) -> None:
     BARS,
     LAKE,
     PACE,
-    option("--bursty", "symbols with more ticks in a minute than suit one task", nargs="+"),
+    option("--lanes", "how widely to spread ticks, then bars", nargs=2, type=int, default=matching.LANES),
+    option("--disorder", "seconds that rows may be late", type=int, default=DISORDER_SECONDS),
 )
 def match_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep checking the topic's ticks against the minute bars that land in a folder."""
     messages = options.topic(args).stream(spark)
     bars = stream_input(spark, args.bars, "minute_bars", args.format)
-    every, bursty = options.interval(args), args.bursty or ()
-    wait_for(matching.start_tick_bar_match(messages, bars, args.lake, every, bursty_symbols=bursty))
+    choices = options.interval(args), args.disorder, tuple(args.lanes)
+    wait_for(matching.start_tick_bar_match(messages, bars, args.lake, *choices))
 
 
 @command(LAKE, BARS, options.CUTOFF)
@@ -253,13 +267,26 @@ def classify_moves(spark: SparkSession, args: Namespace) -> None:
     options.deliver(large_moves.classify_large_moves(bars, args.before, args.lake), args)
 
 
-@command(LAKE, RESULT)
+@command(
+    LAKE,
+    option("--suspicious", "the score to flag from", type=float, default=anomalies.SUSPICIOUS_SCORE),
+    RESULT,
+)
 def rank_anomalies(spark: SparkSession, args: Namespace) -> None:
     """Learn and save what each symbol's ticks look like, and show the least usual ones."""
-    ranked = anomalies.rank_anomalies(refresh.read_bronze(spark, args.lake), args.lake)
+    rows = refresh.read_bronze(spark, args.lake)
+    ranked = anomalies.rank_anomalies(rows, args.lake, args.suspicious)
     options.deliver(ranked.orderBy("place"), args)
 
 
+@command(LAKE, BARS, option("--actions", "the splits", required=True, metavar="URI"), RESULT)
+def backtest_momentum(spark: SparkSession, args: Namespace) -> None:
+    """Store what a momentum strategy would have held, and show its daily value."""
+    bars = read_input(spark, args.bars, "daily_bars", args.format)
+    actions = read_input(spark, args.actions, "corporate_actions", args.format)
+    options.deliver(backtest.momentum(bars, actions, args.lake).orderBy("bar_date"), args)
+
+
 @command(option("table", "one of: %(choices)s", choices=TABLES, metavar="TABLE"), LAKE, RESULT)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print or export one of the lake's tables."""
@@ -278,5 +305,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _arrived_since(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bronze from ``--since`` on. A row whose arrival is unknown may be new, and so is kept."""
-    rows, arrival = refresh.read_bronze(spark, args.lake), F.col("ingest_ts")
-    return rows.where(arrival.isNull() | (arrival >= args.since)) if args.since else rows
+    if not args.since:
+        return refresh.read_bronze(spark, args.lake)
+    rows = housekeeping.read_recent(spark, args.lake, args.since.astimezone(UTC).date())
+    return rows.where(F.col("ingest_ts").isNull() | (F.col("ingest_ts") >= args.since))

@@ -34,6 +34,14 @@ def either(*members: Options, required: bool = False) -> Options:
     return lambda parser: together(*members)(parser.add_mutually_exclusive_group(required=required))
 
 
+def pace(every: str) -> Options:
+    """How often a stream runs a batch, with its usual pause as the default."""
+    return either(
+        option("--every", "the pause between batches (default: %(default)s)", default=every),
+        option("--drain", "process what is available, then stop", action="store_true"),
+    )
+
+
 def key_value(text: str) -> tuple[str, str]:
     """A setting written as ``KEY=VALUE``."""
     key, separator, value = text.partition("=")
@@ -55,7 +63,11 @@ LAKE = option("--root", "the lake's root", dest="lake", type=Lake, required=True
 FORMAT = option("--format", "the format of input files", choices=FORMATS, default=FORMATS[0])
 BARS = together(option("--bars", "the provider's bars", required=True, metavar="URI"), FORMAT)
 OBJECTS = option("--objects", "a Parquet table to read instead of bronze's files", metavar="URI")
-MERGEABLE = option("--mergeable", "keep what later merges need", action="store_true")
+_KIND = {"dest": "kind", "action": "store_const", "default": "plain"}
+SILVER_KIND = either(
+    option("--mergeable", "keep what later merges need", const="mergeable", **_KIND),
+    option("--open-schema", "keep the fields that publishers add", const="open", **_KIND),
+)
 SYMBOL_LIST = option("--symbols", "the symbols", nargs="+", default=DEFAULT_SYMBOLS)
 SYMBOL_TABLE = option("--watchlist", "a table of symbols", metavar="URI")
 WATCHLIST = either(SYMBOL_LIST, SYMBOL_TABLE)
@@ -69,10 +81,7 @@ TOPIC = together(
     option("--servers", "the Kafka brokers (default: %(default)s)", default=DEFAULT_SERVERS),
     option("--kafka-option", "an option of Spark's Kafka connector", **_SETTING),
 )
-PACE = either(
-    option("--every", "the pause between batches (default: %(default)s)", default=POLL_INTERVAL),
-    option("--drain", "process what is available, then stop", action="store_true"),
-)
+PACE = pace(POLL_INTERVAL)
 RESULT = either(
     option("--rows", "how many rows to print", type=int, default=PREVIEW_ROWS),
     option("--output", "a new folder for the whole result, as Parquet", metavar="URI"),

@@ -1,11 +1,7 @@
 """Strict JSON encoding and decoding of tick messages."""
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ticklake.schemas import PRICE_TYPES, PRICES, TICK_FIELDS
 
@@ -18,6 +14,8 @@ _PRICE_MEMBER = f'"(?:{"|".join(PRICES)})"'
 # which would hide their type errors.
 _STRICT = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 _PLAIN_TEXT = r'(?:"[ !#-\[\]-~]{0,100}+"|null)'
 _PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
 _PLAIN_VALUES = {
@@ -59,7 +57,8 @@ def parse_document(column: str, data_type: str) -> Column:
     as_member = F.concat(F.lit('{"member":'), text, F.lit("}"))
     as_item = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     is_member = F.from_json(as_member, "corrupt STRING", _STRICT)["corrupt"].isNull()
-    checked = F.when(F.is_valid_utf8(text) & (~text.contains("]") | is_member), as_item)
+    is_strict = F.is_valid_utf8(text) & ~_has_bare_infinity(text)
+    checked = F.when(is_strict & (~text.contains("]") | is_member), as_item)
     return F.from_json(checked, f"items ARRAY<{data_type}>, corrupt STRING", _STRICT)
 
 
@@ -80,55 +79,51 @@ def is_well_typed(tick: str, payload: str) -> Column:
     That parser takes any value for a variant, and a quoted infinity for a number.
     """
     sizes = ", ".join(f"abs({tick}.{price})" for price in PRICES)
-    return F.expr(rf"""
+    is_quoted = " OR ".join(
+        f"schema_of_variant(from_json(string(`{payload}`), '{price} VARIANT').{price}) <=> 'STRING'"
+        f" AND abs({tick}.{price}) = double('inf')"
+        for price in PRICES
+    )
+    return F.expr(f"""
         {tick} IS NOT NULL
         AND coalesce(schema_of_variant({tick}.symbol), 'VOID') IN ('STRING', 'VOID')
         AND coalesce(schema_of_variant({tick}.timestamp), 'VOID') IN ('STRING', 'VOID')
         AND IF(
             double('inf') IN ({sizes}),
-            CAST(`{payload}` AS STRING) NOT RLIKE r'{_PRICE_MEMBER}\s*:\s*"[+-]?(INF|Infinity)"',
+            NOT ({is_quoted}),
             TRUE
         )
     """)
 
 
-def json_type(spark_type: Column) -> Column:
-    """The JSON name of a type that ``schema_of_variant`` reports."""
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type != "VOID", "number")
-        .otherwise("null")
-    )
-
-
-def extras(column: str) -> Column:
-    """A JSON object's other fields, spelled the same whenever their values are equal, or null.
+def with_marked_strings(column: str) -> Column:
+    """The JSON text with an ``s`` at the start of every string, names included.
 
-    Only objects with a member name that is not plainly a tick field's are handed to Python.
+    Spark reads any value as text, after which only such a mark tells ``"1"`` from ``1``.
     """
-    text = F.col(column).cast("string")
-    not_a_tick_field = "".join(rf'(?<![^\\]"{name}")' for name in TICK_FIELDS)
-
-    @F.arrow_udf(StringType())
-    def canonical_extras(texts: pa.Array) -> pa.Array:
-        return pa.array([one and _canonical_extras(one) for one in texts.to_pylist()], pa.string())
-
-    return canonical_extras(F.when(text.rlike(rf'"(?=\s*:){not_a_tick_field}'), text))
+    return F.regexp_replace(column, f'"({_STRING_CONTENT})"', '"s$1"')
 
 
-def _canonical_extras(text: str) -> str | None:
-    fields = json.loads(text, object_hook=_without_nulls, parse_float=_plain_number)
-    extras = {name: value for name, value in fields.items() if name not in TICK_FIELDS}
-    return json.dumps(extras, sort_keys=True, separators=(",", ":")) if extras else None
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a value that was read as text from `with_marked_strings`."""
+    first = F.left(marked_value, F.lit(1))
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .otherwise("number")
+    )
 
 
-def _without_nulls(members: dict) -> dict:
-    return {name: value for name, value in members.items() if value is not None}
+def may_have_extras(column: str) -> Column:
+    """False if every member name in the JSON text is plainly that of a tick field."""
+    not_a_tick_field = "".join(rf'(?<![^\\]"{name}")' for name in TICK_FIELDS)
+    return F.col(column).rlike(rf'"(?=\s*:){not_a_tick_field}')
 
 
-def _plain_number(text: str) -> float | int:
-    number = float(text)
-    return int(number) if number.is_integer() else number
+def _has_bare_infinity(text: Column) -> Column:
+    """Spark's parser takes ``Infinity`` and ``INF`` along with NaN. No JSON token has an I."""
+    outside_strings = rf'^(?:[^"I]++|"{_STRING_CONTENT}")*+I'
+    return (text.contains("INF") | text.contains("Infinity")) & text.rlike(outside_strings)

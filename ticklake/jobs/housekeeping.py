@@ -1,10 +1,11 @@
-"""Keeping bronze affordable: compacting small objects and moving old days to an archive tier.
+"""Keeping bronze affordable: compacting small files and moving old days to an archive tier.
 
-Neither job deletes anything. Files that they have made redundant are left to the storage's own
-lifecycle rules.
+Neither job deletes anything. `redundant_folders` lists what the storage's own lifecycle rules may
+remove.
 """
 
 import logging
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from ticklake import schemas
 from ticklake.functions import keys
 from ticklake.functions.times import utc_date
+from ticklake.jobs.refresh import read_bronze
 from ticklake.operators.objects import reachable
-from ticklake.sources import bronze, parquet
+from ticklake.sources import bronze, files, ledger, parquet
 from ticklake.sources.lake import Lake
+from ticklake.sources.objects import read_compacted
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +38,56 @@ def compact(objects: DataFrame, lake: Lake) -> None:
     """
     spark = objects.sparkSession
     source = reachable(objects).select("object_key", "body", keys.key_date().alias("arrival_date"))
-    unpacked = source.join(bronze.read_compacted(spark, lake), "object_key", "left_anti")
+    unpacked = source.join(read_compacted(spark, lake), "object_key", "left_anti")
     parquet.append(unpacked, lake.compacted, "arrival_date")
-    packed = bronze.read_compacted(spark, lake).join(source, "object_key", "left_semi")
+    packed = read_compacted(spark, lake).join(source, "object_key", "left_semi")
     log.info("compacted %d objects", _check_copy(source, packed))
 
 
+def pack_deliveries(spark: SparkSession, lake: Lake) -> None:
+    """Pack the loose deliveries of every day but the latest into Parquet, and check each copy."""
+    days = ledger.read_days(spark, lake)
+    latest = max((day.date for day in days if day.date[0].isdigit()), default=None)
+    for day in days:
+        if day.loose and day.date != latest:
+            records = bronze.read_loose(spark, lake, [day])
+            pack = ledger.Entry(ledger.PACK, day.loose[-1].number, uuid.uuid4().hex)
+            path = bronze.pack_path(lake, day, pack)
+            parquet.append(records.hint("rebalance"), path)
+            count = _check_copy(records, parquet.read(spark, path, records.schema))
+            ledger.commit(spark, lake, day, pack)
+            log.info("packed %d records of %s", count, day.date)
+
+
+def retain(spark: SparkSession, lake: Lake, days: int = RETENTION_DAYS) -> None:
+    """Load what is new in bronze into the active tier, and archive the days that have expired."""
+    delivered = ledger.read_days(spark, lake, _horizon(spark, lake))
+    load_active_tier(read_bronze(spark, lake, _first_unloaded_day(spark, lake)), lake)
+    for day in delivered:
+        files.touch(spark, f"{lake.tier('loaded')}/{_load_mark(day)}")
+    archive_expired(spark, lake, days)
+
+
+def read_recent(spark: SparkSession, lake: Lake, since: date) -> DataFrame:
+    """Bronze's ticks from an arrival date on, taken from the active tier as far as it has them."""
+    horizon, unloaded = _horizon(spark, lake), _first_unloaded_day(spark, lake)
+    if unloaded is None or not (horizon or since) <= since < unloaded:
+        return read_bronze(spark, lake, since)
+    loaded = parquet.read_arrivals(spark, lake.tier("active"), _TIER, since, before=unloaded)
+    return loaded.drop("arrival_date").union(read_bronze(spark, lake, unloaded))
+
+
+def redundant_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    """The folders that may expire: days of deliveries that are packed, and archived active days."""
+    horizon, active = _horizon(spark, lake), lake.tier("active")
+    packed = (day for day in ledger.read_days(spark, lake) if not day.loose)
+    folders = [bronze.day_path(lake, day.date) for day in packed]
+    for name in files.list_names(spark, active):
+        if "=" in name and parquet.is_before(name.partition("=")[2], horizon):
+            folders.append(f"{active}/{name}")
+    return [folder for folder in folders if files.exists(spark, folder)]
+
+
 def load_active_tier(bronze_rows: DataFrame, lake: Lake) -> None:
     """Store whole arrival days in the active tier, replacing earlier loads of the same days.
 
@@ -90,11 +137,30 @@ def _read_tier(spark: SparkSession, lake: Lake, tier: str) -> DataFrame:
 
 def _is_active(spark: SparkSession, lake: Lake) -> Column:
     """True from the logged horizon on. A row whose arrival is unknown never expires."""
-    logged = parquet.read_or_empty(spark, lake.tier("log"), "horizon DATE")
-    horizon, arrived = logged.agg(F.max("horizon")).first()[0], F.col("arrival_date")
+    horizon, arrived = _horizon(spark, lake), F.col("arrival_date")
     return F.lit(True) if horizon is None else arrived.isNull() | (arrived >= horizon)
 
 
+def _horizon(spark: SparkSession, lake: Lake) -> date | None:
+    logged = parquet.read_or_empty(spark, lake.tier("log"), "horizon DATE")
+    return logged.agg(F.max("horizon")).first()[0]
+
+
+def _first_unloaded_day(spark: SparkSession, lake: Lake) -> date | None:
+    """The last day of the active tier, or an earlier one with new deliveries; None at first."""
+    stored = [name.partition("=")[2] for name in files.list_names(spark, lake.tier("active"))]
+    if not (last := max((day for day in stored if day[:1].isdigit()), default=None)):
+        return None
+    marks = set(files.list_names(spark, lake.tier("loaded")))
+    days = ledger.read_days(spark, lake, _horizon(spark, lake))
+    changed = [day.date for day in days if day.date[0].isdigit() and _load_mark(day) not in marks]
+    return date.fromisoformat(min([last, *changed]))
+
+
+def _load_mark(day: ledger.Day) -> str:
+    return f"{day.date}.{len(day.deliveries)}"
+
+
 def _check_copy(source: DataFrame, copy: DataFrame) -> int:
     """Compare row counts and an order-free checksum of all columns; return the count."""
     checksum = F.sum(F.xxhash64(*source.columns).cast("decimal(38,0)"))

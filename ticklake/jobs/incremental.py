@@ -1,5 +1,7 @@
 """Updating stored tables without rebuilding their history. Each job can be repeated safely."""
 
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ticklake.functions.values import all_of, any_of, has_symbol
 from ticklake.operators import messages, summaries, ticks, versions
 from ticklake.operators.listings import Watchlist, watched
 from ticklake.sources import parquet, silver
+from ticklake.sources.journal import JournaledTable
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import checkpoint
 
@@ -19,8 +22,8 @@ _DAILY_TOTALS = (
     "daily_high DOUBLE, daily_low DOUBLE, volume BIGINT"
 )
 
-# With ticks from more days than this, a time filter would skip too little to be worth its size.
-_MAX_FILTER_DAYS = 64
+# A time filter stays small by skipping only the widest gaps between the days that it must cover.
+_SKIPPED_GAPS = 32
 
 
 def merge_messages(topic_messages: DataFrame, lake: Lake) -> None:
@@ -47,6 +50,8 @@ def read_merge_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def refresh_symbols(bronze_rows: DataFrame, symbols: Watchlist, lake: Lake) -> None:
     """Rebuild the chosen symbols in silver; the files of all other symbols are not touched."""
+    if silver.extra_fields(bronze_rows.sparkSession, lake) is not None:
+        raise ValueError(f"{lake.silver} keeps extra fields, which these rows do not carry")
     chosen = watched(bronze_rows.where(has_symbol()), symbols)
     extra = ticks.merge_columns() if silver.is_mergeable(bronze_rows.sparkSession, lake) else []
     silver.replace_symbols(ticks.clean(chosen, *extra), lake)
@@ -59,8 +64,8 @@ def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:
     history is read. Only the dates on which something differs are rewritten.
     """
     arriving = checkpoint(summaries.daily_totals(ticks.as_silver(bronze_rows)))
-    stored = parquet.read_or_empty(bronze_rows.sparkSession, lake.daily, _DAILY_TOTALS)
-    stored = stored.where(_is_among("date", arriving))
+    table = JournaledTable(lake.daily, _DAILY_TOTALS, "date")
+    stored = table.read_for_change(bronze_rows.sparkSession).where(_is_among("date", arriving))
     totals = F.struct("closing_tick", "daily_high", "daily_low", "volume")
     published = F.struct(*summaries.daily_values())
     merged = checkpoint(
@@ -79,7 +84,7 @@ def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:
     altered = merged.where(~totals.eqNullSafe(F.col("old_totals")))
     rewritten = merged.where(_is_among("date", altered))
     columns = ["symbol", "date", *summaries.daily_values(), "closing_tick"]
-    parquet.replace_partitions(rewritten.select(*columns), lake.daily, "date")
+    table.replace_partitions(rewritten.select(*columns))
 
     change = F.when(F.col("old_published").isNull(), "inserted").otherwise("updated")
     changed = merged.where(~published.eqNullSafe(F.col("old_published")))
@@ -88,26 +93,24 @@ def upsert_daily(bronze_rows: DataFrame, lake: Lake) -> DataFrame:
 
 def read_daily(spark: SparkSession, lake: Lake) -> DataFrame:
     """The daily table that `upsert_daily` maintains."""
-    return parquet.read_or_empty(spark, lake.daily, schemas.DAILY)
+    return JournaledTable(lake.daily, schemas.DAILY, "date").read(spark)
 
 
 def merge_fetches(daily_bars: DataFrame, lake: Lake) -> None:
-    """Merge fetches, in any order, into the bar history. Only their months are rewritten."""
-    month = F.trunc("bar_date", "month")
-    stored = _read_history(daily_bars.sparkSession, lake)
-    stored = stored.where(_is_among("month", daily_bars.withColumn("month", month)))
+    """Merge fetches, in any order, into the bar history. Only their dates are rewritten."""
+    table = _history(lake)
+    stored = table.read_for_change(daily_bars.sparkSession).where(_is_among("bar_date", daily_bars))
     fetches = stored.select(*versions.FETCH_FIELDS).union(daily_bars.select(*versions.FETCH_FIELDS))
-    history = versions.fetch_history(fetches).withColumn("month", month)
-    parquet.replace_partitions(history, lake.bar_history, "month")
+    table.replace_partitions(versions.fetch_history(fetches))
 
 
 def read_versions(spark: SparkSession, lake: Lake) -> DataFrame:
     """The versions of all bars that `merge_fetches` has loaded."""
-    return versions.versions(_read_history(spark, lake))
+    return versions.versions(_history(lake).read(spark))
 
 
-def _read_history(spark: SparkSession, lake: Lake) -> DataFrame:
-    return parquet.read_or_empty(spark, lake.bar_history, f"{versions.FETCH_HISTORY}, month DATE")
+def _history(lake: Lake) -> JournaledTable:
+    return JournaledTable(lake.bar_history, versions.FETCH_HISTORY, "bar_date")
 
 
 def _is_among(date: str, rows: DataFrame) -> Column:
@@ -118,14 +121,12 @@ def _is_among(date: str, rows: DataFrame) -> Column:
 
 def _on_days_of(offered: DataFrame) -> Column:
     """A filter that Parquet statistics can answer, true wherever an offered tick may be stored."""
-    days = offered.agg(F.collect_set(time_slice("event_timestamp", DAY))).first()[0]
-    if len(days) > _MAX_FILTER_DAYS:
-        return F.lit(True)
-    time = F.col("event_timestamp")
-    starts = [day for day in sorted(days) if day - 1 not in days]
-    ends = [day + 1 for day in sorted(days) if day + 1 not in days]
+    days = sorted(offered.agg(F.collect_set(time_slice("event_timestamp", DAY))).first()[0])
+    widest_gaps = sorted(sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS])
+    edges, time = [*days[:1], *chain(*widest_gaps), *days[-1:]], F.col("event_timestamp")
     return time.isNull() | any_of(
-        (time >= _midnight(start)) & (time < _midnight(end)) for start, end in zip(starts, ends)
+        (time >= _midnight(first)) & (time < _midnight(last + 1))
+        for first, last in zip(edges[::2], edges[1::2])
     )
 
 

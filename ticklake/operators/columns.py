@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BYTES_PER_CORE = 4 * 1024**2
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later filters use it.
@@ -13,15 +11,3 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     not do so for the output of a generator, and filters on other columns still reach the scan.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a small table, whose few row groups would leave most cores idle.
-
-    A table with enough data for every core is left as it is, and so is never shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows

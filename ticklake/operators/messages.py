@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import codec, keys
 from ticklake.functions.values import has_symbol, is_positive
-from ticklake.operators.columns import spread_over_cores, with_column_once
+from ticklake.operators.columns import with_column_once
 from ticklake.schemas import MEASURES, MESSAGE_ID, TICK_FIELDS
 
 
@@ -45,7 +45,7 @@ def rejected(messages: DataFrame, payload: str = "value") -> DataFrame:
 def with_document(rows: DataFrame, name: str, payload: str, data_type: str) -> DataFrame:
     """Add the payload parsed as strict JSON of the given type, or null if it is not that."""
     document = codec.parse_document(payload, data_type)
-    parsed = with_column_once(spread_over_cores(rows), "_parsed", document)
+    parsed = with_column_once(rows, "_parsed", document)
     return with_column_once(parsed, name, codec.document_value(F.col("_parsed"))).drop("_parsed")
 
 

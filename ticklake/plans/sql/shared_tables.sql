@@ -10,11 +10,11 @@ topic AS (
     FROM tick_messages
 ),
 json_objects AS (
-    -- DuckDB tolerates a comma before a closing bracket, and JSON does not.
+    -- DuckDB tolerates infinities and a comma before a closing bracket, and JSON does not.
     SELECT body, try(body::JSON) AS doc
     FROM (SELECT body FROM topic UNION SELECT body FROM bronze_objects)
     WHERE try(json_type(body)) = 'OBJECT'
-      AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]')
+      AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]|[Ii]')
 ),
 valid_bodies AS (
     SELECT body, doc, doc ->> 'symbol' AS symbol, doc ->> 'timestamp' AS "timestamp",

@@ -1,6 +1,6 @@
 """Queries that update stored tables in place, and keep bronze in order."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from ticklake.functions import keys
 from ticklake.functions.times import utc_date
 from ticklake.jobs import housekeeping, incremental, refresh
 from ticklake.operators import objects
-from ticklake.sources import bronze, silver
+from ticklake.operators.open_schema import EXTRAS, extra_field, extra_number
+from ticklake.sources import silver
 from ticklake.sources.lake import Lake
+from ticklake.sources.objects import read_compacted
 from ticklake.sources.tables import read_table
 
 LAST_FULL_REFRESH = datetime(2025, 3, 17, tzinfo=UTC)
+LAST_OPEN_REFRESH = date(2025, 2, 12)
 LAST_DAILY_UPSERT = datetime(2025, 3, 19, 16, tzinfo=UTC)
 
 
@@ -47,6 +50,26 @@ def silver_symbol_refresh(
     )
 
 
+def silver_schema_evolution(
+    spark: SparkSession, data_dir: str, last_full_refresh: date = LAST_OPEN_REFRESH
+) -> DataFrame:
+    """Keep extra fields through a daily run and a later refresh; show what each symbol then has."""
+    lake, stored = Lake.in_scratch(spark), read_table(spark, data_dir, "bronze_objects")
+    earlier = stored.where(keys.key_name() < last_full_refresh.isoformat())
+    refresh.refresh(spark, lake, earlier, "open")
+    refresh.rebuild_symbols(spark, lake, read_table(spark, data_dir, "watchlist"), stored)
+
+    ticks = silver.read(spark, lake)
+    names = F.array_distinct(F.flatten(F.collect_set(F.json_object_keys(EXTRAS))))
+    return ticks.groupBy("symbol").agg(
+        F.count("volume").alias("total_records"),
+        F.count(extra_field(ticks, "venue")).alias("venue_count"),
+        F.avg("close").alias("avg_closing_price"),
+        F.avg(extra_number("quote", "bid")).alias("avg_bid"),
+        F.array_join(F.sort_array(names), ",").alias("extra_fields"),
+    )
+
+
 def gold_daily_upsert(
     spark: SparkSession, data_dir: str, last_upsert: datetime = LAST_DAILY_UPSERT
 ) -> DataFrame:
@@ -77,7 +100,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the one-message objects into large files, and show the manifest of the result."""
     lake = Lake.in_scratch(spark)
     housekeeping.compact(read_table(spark, data_dir, "bronze_objects"), lake)
-    return objects.manifest(bronze.read_compacted(spark, lake))
+    return objects.manifest(read_compacted(spark, lake))
 
 
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ MESSAGE = f"{MESSAGE_ID_TYPES}, sent_at TIMESTAMP, value BINARY"
 REJECT = f"{MESSAGE}, reason STRING, byte_count BIGINT"
 
 BRONZE = f"{TICK}, ingest_ts TIMESTAMP"
-BRONZE_ARCHIVE = f"{BRONZE}, {MESSAGE_ID_TYPES}, object_key STRING, raw STRING, route STRING"
+BRONZE_RECORD = f"{BRONZE}, {MESSAGE_ID_TYPES}, object_key STRING, raw STRING"
 BRONZE_OBJECT = "object_key STRING, body STRING"
 
 SILVER = f"symbol STRING, event_timestamp TIMESTAMP, {PRICE_TYPES}, volume BIGINT"

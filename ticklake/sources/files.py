@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -35,10 +36,31 @@ def without_glob(name: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in name)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute path, not counting scheme and host."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).depth()
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def for_tasks(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `qualified` URI, as Python tasks cannot use Hadoop's."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only when it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, draft, path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,6 +5,8 @@ file and splits a large one over many tasks. Pass ``rebalance=False`` to save th
 every task may as well write to every partition.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,8 +36,8 @@ def replace_partitions(
 ) -> None:
     """Replace only the partitions that the rows fall in.
 
-    Spark stages the new files and swaps them in once every task has succeeded, so the rows may
-    be computed from the table itself.
+    Spark swaps the folders one by one, and a crash in between loses some. Rows that are computed
+    from those same partitions belong in a `JournaledTable`.
     """
     _write(rows, path, partition_by, rebalance, "overwrite", partitionOverwriteMode="dynamic")
 
@@ -67,6 +69,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read(spark, path, schema) if files.exists(spark, path) else empty(spark, schema)
 
 
+def read_arrivals(
+    spark: SparkSession, path: str, schema: str, since: date | None, before: date | None = None
+) -> DataFrame:
+    """The partitions of some arrival dates; no other is listed. An unknown date comes last."""
+    partitions = (name.partition("arrival_date=") for name in files.list_names(spark, path))
+    wanted = [
+        column + day
+        for _, column, day in partitions
+        if column and not is_before(day, since) and (before is None or is_before(day, before))
+    ]
+    return read(spark, path, schema, *wanted) if wanted else empty(spark, schema)
+
+
+def is_before(folder_date: str, day: date | None) -> bool:
+    """True if a partition's date is known to be earlier. Years beyond 9999 start with a plus."""
+    return day is not None and not folder_date.startswith("+") and folder_date < day.isoformat()
+
+
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer removes from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
