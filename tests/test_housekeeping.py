@@ -41,7 +41,8 @@ def tiers_by_age(spark, lake):
 
 def opened(rows):
     """The table and arrival date of every file that reading the rows opens."""
-    return {re.search(r"(\w+)/arrival_date=2025-([\d-]+)", path).groups() for path in rows.inputFiles()}
+    table_and_date = re.compile(r"(\w+)/arrival_date=2025-([\d-]+)")
+    return {table_and_date.search(path).groups() for path in rows.inputFiles()}
 
 
 def import_days(spark, lake, *days):

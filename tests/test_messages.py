@@ -96,7 +96,8 @@ def test_the_census_counts_every_json_object_by_its_top_level_types(spark):
         '{"symbol": false, "x": -INF}',
     ]
     census = objects.field_census(frame(spark, zip("abc", bodies), schemas.BRONZE_OBJECT))
-    once = [("quote", "object"), ("quote", "string"), ("s!", "array"), ("n", "null"), ("x", "number")]
+    once = [("quote", "object"), ("quote", "string")]
+    once += [("s!", "array"), ("n", "null"), ("x", "number")]
     assert_same_rows(
         census.select("field_name", "json_type", "object_count"),
         [("symbol", "string", 2), *[(*field, 1) for field in once]],

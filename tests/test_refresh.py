@@ -75,10 +75,11 @@ def test_the_daily_run_on_one_message_files(spark, lake):
 def test_files_give_what_a_table_of_them_gives_whatever_their_names(spark, lake, tmp_path):
     folders = ["_X", "route=Z", "imported=Z", ".hidden", "deliveries", "a*b"]
     stored = {f"bronze/{folder}/2025-02-10_1.json": body(tick(folder)) for folder in folders}
-    stored |= {"bronze/AAA/_b.json": body(tick()), "bronze/AAA/.c.json": "{", "bronze/AAA/d.json": ""}
+    stored |= {"bronze/A/_b.json": body(tick()), "bronze/A/.c.json": "{", "bronze/A/d.json": ""}
     store_objects(lake, stored)
     bronze.import_ticks(frame(spark, [], schemas.BRONZE), lake)
-    table, other = frame(spark, stored.items(), schemas.BRONZE_OBJECT), Lake(str(tmp_path / "other"))
+    table = frame(spark, stored.items(), schemas.BRONZE_OBJECT)
+    other = Lake(str(tmp_path / "other"))
     for target, source in ((lake, None), (other, table)):
         refresh.refresh(spark, target, source)
         housekeeping.compact(source or objects.read_loose(spark, target), target)
@@ -223,7 +224,8 @@ def test_no_single_body_stops_an_open_schema(spark, lake):
         f'"deeper": {"[" * 5000}{"]" * 5000}',
         f'"huge": {"9" * 400}, "vast": 1e999',
         f'"endless": {"9" * 5000}',
-        '"": {}, "a.b": [], "c`d": [[1], "e"], "\\ud800": 1, "\\ud801": 2, "\\u0000": {"K": 1, "k": 2}',
+        '"": {}, "a.b": [], "c`d": [[1], "e"]',
+        '"\\ud800": 1, "\\ud801": 2, "\\u0000": {"K": 1, "k": 2}',
         '"copies": 1, "extras_json": 2, "event_timestamp": 3',
         '"wide": {' + ", ".join(f'"f{number}": 1' for number in range(1500)) + "}",
     ]
@@ -231,7 +233,7 @@ def test_no_single_body_stops_an_open_schema(spark, lake):
     refresh.refresh(spark, lake, frame(spark, bodies, schemas.BRONZE_OBJECT), "open")
     rejected = refresh.read_rejected_objects(spark, lake).select("object_key")
     assert_same_rows(rejected, [(bodies[number][0],) for number in (0, 2, 4)])
-    assert len(silver.read(spark, lake).collect()) == 5
+    assert len(silver.read(spark, lake).collect()) == 6
 
 
 def test_a_refresh_adds_and_widens_fields_without_touching_other_symbols(spark, lake):
@@ -244,7 +246,8 @@ def test_a_refresh_adds_and_widens_fields_without_touching_other_symbols(spark,
 
     for _ in range(2):
         refresh.rebuild_symbols(spark, lake, ["AAA"])
-        found = silver.read(spark, lake).select("symbol", "halted", "size", "quote.*", "venue", "Size_")
+        columns = "symbol", "halted", "size", "quote.*", "venue", "Size_"
+        found = silver.read(spark, lake).select(*columns)
         earlier = [(symbol, "true", 1.0, 1, None, None, None) for symbol in ("AAA", "BBB")]
         assert_same_rows(found, [*earlier, ("AAA", "no", 1.5, None, 2, "WEST", 3)])
     assert untouched < data_files(lake.silver).items()
@@ -271,16 +274,18 @@ def test_schema_evolution_matches_brute_force(spark, data_dir):
         if name < "2025-02-12" or document["symbol"] in watched
     }
     expected = []
-    for symbol, own in brute_force.grouped(distinct.values(), lambda d: d["symbol"] or None).items():
+    by_symbol = brute_force.grouped(distinct.values(), lambda document: document["symbol"] or None)
+    for symbol, own in by_symbol.items():
         filled = Counter(name for d in own for name, value in d.items() if value is not None)
         closes, bids = [d["close"] for d in own], [(d.get("quote") or {}).get("bid") for d in own]
         names = ",".join(sorted(filled.keys() - schemas.TICK_FIELDS))
-        expected.append((symbol, filled["volume"], filled["venue"], mean(closes), mean(bids), names))
+        counts = filled["volume"], filled["venue"]
+        expected.append((symbol, *counts, mean(closes), mean(bids), names))
     assert_same_rows(silver_schema_evolution(spark, data_dir), expected)
 
 
 def test_open_schema_silver_matches_brute_force(spark, data_dir):
-    distinct = {brute_force.comparable(document): document for _, document in valid_documents(data_dir)}
+    distinct = {brute_force.comparable(found): found for _, found in valid_documents(data_dir)}
     expected = [
         (
             document["symbol"] or None,

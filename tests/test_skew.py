@@ -201,7 +201,7 @@ def test_little_of_the_market_fund_is_linked_even_in_short_slices(spark, large_m
 
 def test_the_fetches_of_one_bar_are_versioned_in_slices(spark):
     rng = random.Random(7)
-    closes = [close for _ in range(60) for close in [rng.choice([1.0, nan, None])] * rng.randint(1, 40)]
+    closes = sum(([rng.choice([1.0, nan, None])] * rng.randint(1, 40) for _ in range(60)), [])
     rows = [
         (symbol, date(2025, 3, 4), *[close] * 5, at("2025-03-05") + timedelta(seconds=number))
         for number, close in enumerate(closes)
@@ -213,8 +213,9 @@ def test_the_fetches_of_one_bar_are_versioned_in_slices(spark):
 
 
 def test_places_within_groups_need_no_window_over_the_rows(spark):
-    rows = spark.range(3000).withColumn("key", F.nullif(F.least(F.col("id") % 5, F.lit(2)), F.lit(0)))
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 5, 2), 0) AS key")
     group, order = Window.partitionBy("key"), [F.desc(F.hash("id")), "id"]
-    expected = rows.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    place, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
+    expected = rows.select("*", place, size)
     with settings(spark, NOTHING_IS_SMALL):
         assert_same_rows(with_places(rows, ["key"], order), expected)

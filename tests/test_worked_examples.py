@@ -45,7 +45,8 @@ def minute_bar(symbol, start, price, volume):
 
 def test_macd(run):
     found = run("macd", daily_bars=daily_rows("A", [100, 451]))
-    assert_same_rows(found, [("A", day(0), 100.0, 100.0, 0.0, 0.0), ("A", day(1), 154.0, 126.0, 28.0, 5.6)])
+    expected = [(day(0), 100.0, 100.0, 0.0, 0.0), (day(1), 154.0, 126.0, 28.0, 5.6)]
+    assert_same_rows(found.drop("symbol"), expected)
 
 
 def test_relative_strength(run):
@@ -58,8 +59,10 @@ def test_relative_strength(run):
 
 def test_adjusted_closes(run):
     actions = [("A", day(1), 0.0, 2.0), ("A", day(1), 0.0, 2.0), ("A", day(2), 5.0, 0.0)]
-    found = run("adjusted_closes", daily_bars=daily_rows("A", [100, 50, 45]), corporate_actions=actions)
-    assert_same_rows(found.drop("symbol", "bar_date"), [(100.0, 0.45, 45.0), (50.0, 0.9, 45.0), (45.0, 1.0, 45.0)])
+    bars = daily_rows("A", [100, 50, 45])
+    found = run("adjusted_closes", daily_bars=bars, corporate_actions=actions)
+    expected = [(100.0, 0.45, 45.0), (50.0, 0.9, 45.0), (45.0, 1.0, 45.0)]
+    assert_same_rows(found.drop("symbol", "bar_date"), expected)
 
 
 def test_sector_index(run):
@@ -87,8 +90,9 @@ def test_weekly_candles(run):
 
 def test_running_vwap(run):
     trades = [("10:00", 7.0, nan), ("10:01", 10.0, 100.0), ("10:02", 14.0, 300.0)]
-    found = run("running_vwap", minute_bars=[minute_bar("A", clock(t), *rest) for t, *rest in trades])
-    assert_same_rows(found.select("running_volume", "vwap"), [(0.0, None), (100.0, 10.0), (400.0, 13.0)])
+    bars = [minute_bar("A", clock(time), *trade) for time, *trade in trades]
+    found = run("running_vwap", minute_bars=bars).select("running_volume", "vwap")
+    assert_same_rows(found, [(0.0, None), (100.0, 10.0), (400.0, 13.0)])
 
 
 def test_missing_sessions(run):
@@ -102,7 +106,8 @@ def test_missing_sessions(run):
 
 
 def test_feed_outages(run):
-    arrivals = [("A", "09:00"), ("A", "10:15"), ("UNLISTED", "10:30"), ("A", "10:50"), ("A", "12:00")]
+    arrivals = [("A", time) for time in ("09:00", "10:15", "10:50", "12:00")]
+    arrivals += [("UNLISTED", "10:30")]
     found = run(
         "feed_outages",
         bronze_ticks=[tick(symbol, arrival=clock(time)) for symbol, time in arrivals],
@@ -121,7 +126,12 @@ def test_reconciling_the_archive(run):
     }
     assert_same_rows(
         run("archive_reconciliation", **tables).select("symbol", "status", "stored_count"),
-        [("KEPT", "matched", 1), ("TWICE", "replayed", 2), ("LOST", "lost", 0), ("NEW", "pending", 0)],
+        [
+            ("KEPT", "matched", 1),
+            ("TWICE", "replayed", 2),
+            ("LOST", "lost", 0),
+            ("NEW", "pending", 0),
+        ],
     )
     assert_same_rows(run("unarchived_ticks", **tables), [tick("LOST", arrival=clock("10:02"))])
 
@@ -180,13 +190,15 @@ def test_momentum_backtest(run):
     ]
     split = ("A", date(2024, 4, 2), 0.0, 2.0)
     found = run("momentum_backtest", daily_bars=bars, corporate_actions=[split]).orderBy("bar_date")
-    in_cash, holding_a, holding_b = [(1.0, 0)] * 3, [(1.0, 1), (1.5, 1), (1.5, 1)], [(0.5, 1), (0.75, 1)]
+    in_cash = [(1.0, 0)] * 3
+    holding_a, holding_b = [(1.0, 1), (1.5, 1), (1.5, 1)], [(0.5, 1), (0.75, 1)]
     assert [row[1:] for row in found.collect()] == [*in_cash, *holding_a, *holding_b, (0.75, 0)]
 
 
 def test_portfolio_value_at_risk(run):
     falling = [100] * 90 + [90, 100, 80, 100, 70, 100, 60, 100, 50, 100, 100, 25]
-    bars = daily_rows("A", falling) + daily_rows("B", [10] * 101) + daily_rows("UNWATCHED", range(1, 200))
+    bars = daily_rows("A", falling) + daily_rows("B", [10] * 101)
+    bars += daily_rows("UNWATCHED", range(1, 200))
     assert_same_rows(
         run("portfolio_value_at_risk", daily_bars=bars, watchlist=[("A",), ("B",)]),
         [(day(100), 2, 0.05, 0.15, 0.375, True), (day(101), 1, 0.2, 0.43, None, None)],

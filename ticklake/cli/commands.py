@@ -235,7 +235,7 @@ def follow_topic(spark: SparkSession, args: Namespace) -> None:
     BARS,
     LAKE,
     PACE,
-    option("--lanes", "how widely to spread ticks, then bars", nargs=2, type=int, default=matching.LANES),
+    option("--lanes", "lanes for ticks and for bars", nargs=2, type=int, default=matching.LANES),
     option("--disorder", "seconds that rows may be late", type=int, default=DISORDER_SECONDS),
 )
 def match_bars(spark: SparkSession, args: Namespace) -> None:
@@ -269,7 +269,7 @@ def classify_moves(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     LAKE,
-    option("--suspicious", "the score to flag from", type=float, default=anomalies.SUSPICIOUS_SCORE),
+    option("--suspicious", "the score to flag", type=float, default=anomalies.SUSPICIOUS_SCORE),
     RESULT,
 )
 def rank_anomalies(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,7 @@ normally distributed values. Quantiles keep the anomalies themselves from wideni
 A late tick can be perfectly right, so lateness is scored apart and does not enter the ranking.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import HOUR, seconds_between, utc_date
@@ -41,7 +41,7 @@ SUSPICIOUS_SCORE = 6.0
 def rank_anomalies(
     bronze: DataFrame, lake: Lake, suspicious_score: float = SUSPICIOUS_SCORE
 ) -> DataFrame:
-    """Learn and save the profiles, and give every valid tick its ``place``, 1 for the least usual."""
+    """Learn and save the profiles, and give every valid tick a ``place``; the oddest has 1."""
     ticks = tick_traits(bronze)
     learned = learn_profiles(ticks)
     parquet.replace_table(learned, lake.model("tick_profiles"))
@@ -98,7 +98,7 @@ def learn_profiles(ticks: DataFrame) -> DataFrame:
 
 
 def score_ticks(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every profiled tick's ``score``, the trait behind it as ``reason``, and ``lateness_score``."""
+    """Each tick's ``score``, the trait behind it as ``reason``, and its ``lateness_score``."""
 
     def deviation(trait: str) -> Column:
         usual = F.col("usual")[trait]

@@ -29,7 +29,8 @@ def _outermost(examples: DataFrame, x: str, y: str, label: str, directions: np.n
     """The ``(x, y, label)`` of each class's farthest point in each direction."""
     reaches = (a * F.col(x) + b * F.col(y) for a, b in directions.tolist())
     farthest = (F.max(F.struct(reach, x, y, label)) for reach in reaches)
-    return {point[1:] for row in examples.groupBy(label).agg(*farthest).collect() for point in row[1:]}
+    by_class = examples.groupBy(label).agg(*farthest).drop(label).collect()
+    return {point[1:] for points in by_class for point in points}
 
 
 def _separating_normal(points: np.ndarray) -> np.ndarray | None:

@@ -29,8 +29,9 @@ MOVE = f"{MESSAGE_ID_TYPES}, symbol STRING, sent_at TIMESTAMP, close DOUBLE, anc
 
 SLICE_QUOTES = 100_000
 
-_OUTLINE = "symbol STRING, slice INT, sent_at TIMESTAMP, extremes ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
-_LINK = "symbol STRING, slice INT, sent_at TIMESTAMP, entry DOUBLE, exit DOUBLE"
+_SLICE = "symbol STRING, slice INT, sent_at TIMESTAMP"
+_OUTLINE = f"{_SLICE}, extremes ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
+_LINK = f"{_SLICE}, entry DOUBLE, exit DOUBLE"
 
 # Partition and offset are folded into one number, which tells offsets apart up to this size.
 _OFFSET_RANGE = 2.0**48

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from itertools import groupby
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -95,16 +96,17 @@ def value_at_risk(prices: DataFrame, window_days: int = 100, tail_days: int = 5)
     loss = 0 - F.sum("change") / F.sum("held")
     losses = sums.groupBy("day", "age").agg(F.sum("held").alias("held"), loss.alias("loss"))
     is_past, loss, worst = F.col("age") >= 0, F.col("loss"), F.col("worst")
+    descending = F.sort_array(F.collect_list(F.when(is_past, loss)), asc=False)
     by_day = losses.groupBy("day").agg(
         F.max("held").alias("holding_count"),
-        F.slice(F.sort_array(F.collect_list(F.when(is_past, loss)), False), 1, tail_days).alias("worst"),
+        F.slice(descending, 1, tail_days).alias("worst"),
         F.max(F.when(~is_past, loss)).alias("next_loss"),
     )
     return by_day.join(calendar, "day").select(
         "bar_date",
         "holding_count",
         F.array_min(worst).alias("value_at_risk"),
-        (F.aggregate(worst, F.lit(0.0), lambda a, b: a + b) / tail_days).alias("expected_shortfall"),
+        (F.aggregate(worst, F.lit(0.0), add) / tail_days).alias("expected_shortfall"),
         "next_loss",
         (F.col("next_loss") > F.array_min(worst)).alias("breached"),
     )

@@ -75,7 +75,7 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the watchlist could lose in a day, judging by the last hundred, and what it then lost."""
+    """What the watchlist could lose in a day, judging by the last hundred, and what it did lose."""
     names = "daily_bars", "corporate_actions", "watchlist"
     *tables, watchlist = read_tables(spark, data_dir, *names)
     prices = holding_prices(*(watched(table, watchlist) for table in tables))

@@ -52,5 +52,6 @@ class JournaledTable:
 
     def _apply(self, spark: SparkSession) -> None:
         if self._is_pending(spark):
-            parquet.replace_partitions(spark.read.parquet(self._journal), self.path, self.partition_by)
+            changed = spark.read.parquet(self._journal)
+            parquet.replace_partitions(changed, self.path, self.partition_by)
             files.touch(spark, f"{self._journal}/{_APPLIED}")

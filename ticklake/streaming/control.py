@@ -93,5 +93,5 @@ def _report_late_rows(query: StreamingQuery, reported_batch: int) -> int:
     if not progress or not progress.numInputRows or progress.batchId <= reported_batch:
         return reported_batch
     if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        log.warning("batch %d left out %d rows that were too far out of order", progress.batchId, late)
+        log.warning("batch %d left out %d rows that came too late", progress.batchId, late)
     return progress.batchId

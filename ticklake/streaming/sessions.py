@@ -47,7 +47,9 @@ def start_feed_sessions(
     return launch(topic_messages.sparkSession, lake, every, feed_sessions=sink)
 
 
-def read_feed_sessions(spark: SparkSession, lake: Lake, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def read_feed_sessions(
+    spark: SparkSession, lake: Lake, gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
     """All sessions as of the last complete batch, open ones included, for the stream's own gap."""
     return join_spans(_table(lake).read(spark), gap_seconds)
 
