@@ -82,12 +82,7 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each ``key``, its ``n_shingles`` and the smallest key of its group as ``root``."""
     keyed = documents.keyed_texts(docs)
     with scratch.staging(docs.sparkSession, "near-dedup") as stage:
-        sketch = per_text(partial(_sketches, likeness=likeness), _SKETCH, F.col("text"))
-        sketched = stage(keyed.select("key", sketch.alias("sketch")).select("key", "sketch.*"))
-        facts = {name: F.first(name) for name in ("n_shingles", "signature")}
-        filled = sketched.where("n_shingles > 0")
-        sets = stage(group_totals(filled, ["digest"], key=F.min("key"), **facts))
-
+        sketched, sets = _distinct_sets(keyed, likeness, stage)
         roots = connected_components(_links(sets, keyed, likeness, stage))
         rooted = sets.join(roots, F.col("key") == F.col("node"), "left")
         groups = rooted.select("digest", F.coalesce("root", "key").alias("root"))
@@ -96,6 +91,18 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
         return scratch.stored(members.distinct(), "near-duplicates")
 
 
+def _distinct_sets(
+    keyed: DataFrame, likeness: Likeness, stage: scratch.Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` of each document's set, and each set's ``signature`` and smallest ``key``."""
+    sketch = per_text(partial(_sketches, likeness=likeness), _SKETCH, F.col("text"))
+    with scratch.staging(keyed.sparkSession, "sketches") as stage_briefly:
+        sketched = stage_briefly(documents.with_fields(keyed, sketch).drop("text"))
+        facts = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
+        by_set = sketched.where("n_shingles > 0").groupBy("digest")
+        return stage(sketched.drop("signature")), stage(by_set.agg(F.min("key").alias("key"), *facts))
+
+
 def _sketches(texts: pa.Array, likeness: Likeness) -> pa.StructArray:
     sets = ShingleSets.of(texts, likeness.shingle_words)
     digests, signatures = (
@@ -109,10 +116,10 @@ def _links(
     sets: DataFrame, keyed: DataFrame, likeness: Likeness, stage: scratch.Stage
 ) -> DataFrame:
     """Enough confirmed links to connect everything that any link connects."""
-    members = stage(_neighbourhoods(stage(_prefix_postings(sets, likeness))))
-    profiles = stage(_profiles(sets, likeness).join(members, "key", "left_semi"))
+    members = stage(_neighbourhoods(stage(_prefix_postings(sets, likeness, stage))))
+    profiles = stage(_of_members(_profiles(sets, likeness), members))
     members = stage(_narrowed(stage(_with_tiles(members, profiles, likeness)), likeness))
-    texts = stage(keyed.join(members, "key", "left_semi").dropDuplicates(["key"]))
+    texts = stage(_of_members(keyed, members).dropDuplicates(["key"]))
     members = stage(_with_tiles(members, profiles, likeness))
 
     links = stage(_join_tiles(_within_tiles(members).join(texts, "key"), likeness))
@@ -124,11 +131,16 @@ def _links(
     return links.union(stage(_join_tiles(across, likeness)))
 
 
-def _prefix_postings(sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Members grow with the corpus and are not broadcast. Hashing them spares sorting the rows."""
+    return rows.join(members.select("key").hint("shuffle_hash"), "key", "left_semi")
+
+
+def _prefix_postings(sets: DataFrame, likeness: Likeness, stage: scratch.Stage) -> DataFrame:
     """The shared postings that remain when a set's ``least_collisions - 1`` commonest are cut."""
     coordinates = sets.select("key.*", F.posexplode("signature").alias("coordinate", "value"))
     postings = coordinates.select("id", "tag", F.xxhash64("coordinate", "value").alias("posting"))
-    lists = group_totals(postings, ["posting"], length=F.count("*")).where("length > 1")
+    lists = stage(postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("shared")
     shared = postings.join(lists, "posting").groupBy("id", "tag").agg(rarest_first)
     spare = F.greatest(F.size("shared") - likeness.least_collisions + 1, F.lit(0))
