@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.values import any_of
 from ticklake.llm.documents import KEY_TYPE
 from ticklake.llm.kernels import ragged
 from ticklake.operators.joins import group_totals
@@ -32,16 +31,16 @@ SPANS = "array<struct<start: long, end: long>>"
 
 
 def block_rows(
-    keys: pa.Array, offsets: np.ndarray, firsts: np.ndarray, counts: np.ndarray, **hashes
+    keys: pa.Array, offsets: np.ndarray, firsts: np.ndarray, counts: np.ndarray, **facts
 ) -> pa.RecordBatch:
-    """Rows for ranges of flat positions, each located within its own document."""
+    """Rows for ranges of flat positions, each located within its document, with 64-bit facts."""
     owner = ragged.owner_at(offsets, firsts)
     columns = {
         "key": keys.take(owner),
         "first": (firsts - offsets[owner]).astype(np.int32),
         "count": counts.astype(np.int32),
     }
-    return pa.record_batch(columns | {name: h.view(np.int64) for name, h in hashes.items()})
+    return pa.record_batch(columns | {name: fact.view(np.int64) for name, fact in facts.items()})
 
 
 def find_marks(blocks: DataFrame, find_unique: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -56,21 +55,6 @@ def find_marks(blocks: DataFrame, find_unique: Callable[[DataFrame], DataFrame])
         return scratch.stored(_marks_by_document(shared, unique), "repeats")
 
 
-def unique_by_fingerprint(windows: DataFrame) -> DataFrame:
-    """Of single windows with a ``core`` and a ``fingerprint``, those that occur once.
-
-    This is one aggregation, so a window of any frequency shrinks to a row per task.
-    """
-    place = {"id": "key.id", "tag": "key.tag", "first": "first"}
-    is_elsewhere = any_of(F.min(part) != F.max(part) for part in place.values())
-    groups = windows.groupBy("core", "fingerprint").agg(
-        (F.bool_or("is_repeated") | is_elsewhere).alias("is_repeated"),
-        *(F.min(part).alias(name) for name, part in place.items()),
-    )
-    once = groups.where("NOT is_repeated")
-    return once.select(F.struct("id", "tag").alias("key"), "first", F.lit(1).alias("count"))
-
-
 def removed_flags(marks: pa.ListArray, offsets: np.ndarray, width: int) -> np.ndarray:
     """For every flat position of some documents, whether a repeated window covers it."""
     first, count, sign = (field.to_numpy() for field in marks.flatten().flatten())
@@ -101,9 +85,10 @@ def _shared_blocks(blocks: DataFrame, stage: scratch.Stage) -> DataFrame:
 
 
 def _contested_contexts(shared: DataFrame) -> DataFrame:
+    block = shared.drop("core", "context", "uses", "is_contested").columns
     contexts = shared.where("is_contested").groupBy("core", "context", "uses")
     examples = contexts.agg(
-        F.min(F.struct("key", "first", "count")).alias("example"),
+        F.min(F.struct(*block)).alias("example"),
         (F.count("*") > 1).alias("is_repeated"),
     )
     return examples.select("example.*", "core", "uses", "is_repeated")

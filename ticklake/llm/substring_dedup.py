@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.values import any_of
 from ticklake.llm import documents, repeats
 from ticklake.llm.batches import per_text, text_portions
 from ticklake.llm.kernels import hashing, ragged, texts
@@ -70,7 +71,7 @@ def _unique_windows(contexts: DataFrame, keyed: DataFrame, width: int) -> DataFr
     block = F.struct("first", "count", "core", "is_repeated")
     wanted = contexts.groupBy("key").agg(F.collect_list(block).alias("blocks"))
     windows = keyed.join(wanted, "key").mapInArrow(partial(_single_windows, width=width), _WINDOW)
-    return repeats.unique_by_fingerprint(windows)
+    return _unique_by_fingerprint(windows)
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -92,6 +93,21 @@ def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         )
 
 
+def _unique_by_fingerprint(windows: DataFrame) -> DataFrame:
+    """Of single windows with a ``core`` and a ``fingerprint``, those that occur once.
+
+    This is one aggregation, so a window of any frequency shrinks to a row per task.
+    """
+    place = {"id": "key.id", "tag": "key.tag", "first": "first"}
+    is_elsewhere = any_of(F.min(part) != F.max(part) for part in place.values())
+    groups = windows.groupBy("core", "fingerprint").agg(
+        (F.bool_or("is_repeated") | is_elsewhere).alias("is_repeated"),
+        *(F.min(part).alias(name) for name, part in place.items()),
+    )
+    once = groups.where("NOT is_repeated")
+    return once.select(F.struct("id", "tag").alias("key"), "first", F.lit(1).alias("count"))
+
+
 def _cut_words(column: pa.Array, marks: pa.ListArray, width: int) -> pa.StructArray:
     words = Words.between_spaces(column)
     is_removed = repeats.removed_flags(marks, words.offsets, width)

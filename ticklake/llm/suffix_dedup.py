@@ -5,10 +5,12 @@ trigger after the same number of bytes, and agree on the text beside it. That te
 It cuts the corpus order into independent parts, and parts that hold a single phrase or only copies
 need no sorting. Spark deals out the others, which are highly repetitive by construction. A task
 combines the suffix arrays of their dictionary and parse, and compares neighbours in that order.
+A part that is too large for a task is first cut further, by longer cores.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,16 @@ from ticklake.llm import documents, repeats
 from ticklake.llm.batches import group_portions, per_text, text_portions
 from ticklake.llm.kernels import hashing, prefix_free, ragged, texts
 from ticklake.llm.kernels.prefix_free import TRIGGER_BYTES
+from ticklake.operators.joins import group_totals
 from ticklake.sources import scratch
 
+# ``lead`` is the distance from the first suffix of a block to the start of its core.
+_BLOCK = f"{repeats.BLOCK}, lead long"
 _RESULT = f"n_bytes long, n_removed long, removed_spans {repeats.SPANS}, kept_bytes binary"
 
 _SUFFIXES_AT_ONCE = 2**16
 _CONTEXTS_PER_SORT = 1024
+_CUTS_PER_STEP = 5
 
 
 def remove_repeated_bytes(
@@ -39,22 +45,22 @@ def remove_repeated_bytes(
     Strings never cross documents. All occurrences go, overlapping ones and those within one
     document too, so repeated rows lose everything unless they are shorter than ``min_bytes``. A
     null text has no bytes. With ``whole_characters``, a character goes if any of its bytes does,
-    so that valid UTF-8 remains. A core with over ``max_core_uses`` is too large for one task; its
-    strings are counted across the cluster instead, with the same result.
+    so that valid UTF-8 remains. A core with over ``max_core_uses`` is spread over several tasks,
+    with the same result.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (end excluded) and ``kept_bytes``.
     """
     if min_bytes < TRIGGER_BYTES:
         raise ValueError(f"min_bytes must be at least {TRIGGER_BYTES}")
     keyed = documents.keyed_texts(docs)
-    blocks = keyed.mapInArrow(partial(_phrase_blocks, width=min_bytes), repeats.BLOCK)
+    blocks = keyed.mapInArrow(partial(_phrase_blocks, width=min_bytes), _BLOCK)
     with scratch.staging(docs.sparkSession, "contexts") as stage:
 
         def find_unique(contexts: DataFrame) -> DataFrame:
             contexts = stage(_with_own_text(contexts, keyed, min_bytes))
-            is_crowded = F.col("uses") > max_core_uses
-            by_order = _unique_by_suffix_order(contexts.where(~is_crowded), min_bytes)
-            return by_order.union(_unique_by_count(contexts.where(is_crowded), min_bytes))
+            contexts = _without_crowds(contexts, min_bytes, max_core_uses, stage)
+            by_core = contexts.repartition("core").sortWithinPartitions("core")
+            return by_core.mapInArrow(partial(_unique_suffixes, width=min_bytes), repeats.RANGE)
 
         marks = repeats.find_marks(blocks, find_unique)
 
@@ -76,8 +82,8 @@ def _phrase_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         # A block that lay across two parts is put together again.
         whole, _ = ragged.runs(core_starts)
         counts, contexts = np.add.reduceat(counts, whole), np.add.reduceat(contexts, whole)
-        hashes = {"core": cores[whole], "context": contexts}
-        yield repeats.block_rows(batch["key"], offsets, firsts[whole], counts, **hashes)
+        facts = {"core": cores[whole], "context": contexts, "lead": (core_starts - firsts)[whole]}
+        yield repeats.block_rows(batch["key"], offsets, firsts[whole], counts, **facts)
 
 
 def _blocks_from(
@@ -92,7 +98,7 @@ def _blocks_from(
     suffixes = ragged.window_starts(np.clip(offsets - start, 0, len(part)), width)
     hashes = prefix_free.rolling_hashes(part)
     triggers = _first_triggers(hashes, suffixes, width)
-    core_width = (width + TRIGGER_BYTES) // 2
+    core_width = _core_width(width)
     is_late = triggers + core_width > suffixes + width
     core_starts = triggers - is_late * (core_width - TRIGGER_BYTES)
 
@@ -105,6 +111,10 @@ def _blocks_from(
     return firsts + start, counts, core_starts + start, cores[core_starts], contexts
 
 
+def _core_width(width: int) -> int:
+    return (width + TRIGGER_BYTES) // 2
+
+
 def _first_triggers(hashes: np.ndarray, suffixes: np.ndarray, width: int) -> np.ndarray:
     """The first trigger inside each string. Strings without one are parsed again more finely."""
     triggers, pending = suffixes.copy(), np.arange(len(suffixes))
@@ -125,9 +135,42 @@ def _with_own_text(contexts: DataFrame, keyed: DataFrame, width: int) -> DataFra
     return contexts.join(keyed, "key").withColumn("text", text)
 
 
-def _unique_by_suffix_order(contexts: DataFrame, width: int) -> DataFrame:
-    by_core = contexts.repartition("core").sortWithinPartitions("core")
-    return by_core.mapInArrow(partial(_unique_suffixes, width=width), repeats.RANGE)
+def _without_crowds(contexts: DataFrame, width: int, limit: int, stage: scratch.Stage) -> DataFrame:
+    """Lengthen the cores with over ``limit`` uses, at most until each is a whole string."""
+    settled, span = [], width - _core_width(width) + 1
+    while span > 1 and not (crowded := contexts.where(F.col("uses") > limit)).isEmpty():
+        settled.append(contexts.where(F.col("uses") <= limit))
+        span = math.ceil(span / _CUTS_PER_STEP)
+        shorter = stage(_with_longer_cores(crowded, width, span))
+        contexts = stage(shorter.join(group_totals(shorter, ["core"], uses=F.count("*")), "core"))
+    return reduce(DataFrame.unionByName, settled, contexts)
+
+
+def _with_longer_cores(contexts: DataFrame, width: int, span: int) -> DataFrame:
+    """Cut blocks after every ``span`` suffixes, counted back from their core.
+
+    The strings of such a piece have all but ``span - 1`` bytes in common, which are its core.
+    Pieces with the same text are collapsed.
+    """
+    lead, text = F.col("lead"), F.col("text")
+    last_lead = lead - F.col("count") + 1
+    steps_back = F.sequence(last_lead - last_lead % span, lead, F.lit(span))
+    back = F.col("back")
+    farthest, nearest = F.least(lead, back + span - 1), F.greatest(last_lead, back)
+    first, count = F.col("first") + lead - farthest, farthest - nearest + 1
+    piece = F.struct("key", first.alias("first"), count.alias("count"), (farthest - back).alias("lead"))
+    return (
+        contexts.withColumn("back", F.explode(steps_back))
+        .groupBy(
+            F.xxhash64(text.substr(lead - back + 1, F.lit(width - span + 1))).alias("core"),
+            text.substr(lead - farthest + 1, count + width - 1).alias("text"),
+        )
+        .agg(
+            F.min(piece).alias("piece"),
+            (F.bool_or("is_repeated") | (F.min(piece) != F.max(piece))).alias("is_repeated"),
+        )
+        .select("piece.*", "core", "is_repeated", "text")
+    )
 
 
 def _unique_suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -164,16 +207,6 @@ def _neighbours_differ(
         yield (in_order[1:] != in_order[:-1]).any(axis=1)
 
 
-def _unique_by_count(contexts: DataFrame, width: int) -> DataFrame:
-    offset = F.col("offset")
-    strings = contexts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    located = {
-        "first": F.col("first") + offset,
-        "fingerprint": F.xxhash64(F.col("text").substr(offset + 1, F.lit(width))),
-    }
-    return repeats.unique_by_fingerprint(strings.withColumns(located))
-
-
 def _cut_bytes(
     column: pa.Array, marks: pa.ListArray, width: int, whole_characters: bool
 ) -> pa.StructArray:
