@@ -10,10 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from ticklake.llm import queries
+from ticklake.llm import queries, repeats
 from ticklake.llm.kernels import hashing, prefix_free, texts
 from ticklake.llm.kernels.recompression import window_anchors
 from ticklake.llm.substring_dedup import remove_repeated_words
@@ -101,6 +100,13 @@ def test_a_passage_in_many_surroundings_is_cut_down_to_single_strings(spark):
     assert kept == list(map(bytes, map(compress, sequences, kept_flags(sequences, 200))))
 
 
+def test_a_periodic_text_takes_a_few_rows():
+    firsts, same = np.arange(100_000), np.zeros(100_000, np.uint64)
+    texts = pa.array([7]), np.array([0, 100_034])
+    rows = repeats.block_rows(*texts, firsts, np.ones_like(firsts), core=same, context=same)
+    assert pa.Table.from_batches(rows)["count"].to_pylist() == [1, 1, 99_998]
+
+
 def test_whole_characters_leave_valid_text(spark):
     rows = [(1, "one ä shared passage é end"), (2, "two Ĥ shared passage è fin")]
     docs = spark.createDataFrame(rows, corpora.DOCUMENTS)

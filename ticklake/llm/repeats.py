@@ -13,7 +13,7 @@ Cores and contexts are compared by 64-bit fingerprints. A window is removed wron
 different contexts of one core collide.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.documents import KEY_TYPE
 from ticklake.llm.kernels import ragged
-from ticklake.operators.joins import group_totals
 from ticklake.sources import scratch
 
 RANGE = f"key {KEY_TYPE}, first int, count int"
@@ -31,16 +30,29 @@ SPANS = "array<struct<start: long, end: long>>"
 
 
 def block_rows(
-    keys: pa.Array, offsets: np.ndarray, firsts: np.ndarray, counts: np.ndarray, **facts
-) -> pa.RecordBatch:
-    """Rows for ranges of flat positions, each located within its document, with 64-bit facts."""
-    owner = ragged.owner_at(offsets, firsts)
-    columns = {
-        "key": keys.take(owner),
-        "first": (firsts - offsets[owner]).astype(np.int32),
-        "count": counts.astype(np.int32),
-    }
-    return pa.record_batch(columns | {name: fact.view(np.int64) for name, fact in facts.items()})
+    keys: pa.Array, offsets: np.ndarray, firsts: np.ndarray, counts: np.ndarray, **facts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Rows for blocks of flat positions, whose 64-bit ``facts`` include core and context.
+
+    Two blocks are enough to show that a context is repeated. Its further blocks are joined into
+    ranges without a core, so that a periodic text takes a few rows instead of one per period.
+    """
+
+    def rows(starts: np.ndarray, lengths: np.ndarray, columns: dict) -> pa.RecordBatch:
+        owner = ragged.owner_at(offsets, starts)
+        first, count = (starts - offsets[owner]).astype(np.int32), lengths.astype(np.int32)
+        return pa.record_batch({"key": keys.take(owner), "first": first, "count": count} | columns)
+
+    order = np.argsort(facts["context"], kind="stable")
+    _, copies = ragged.runs(facts["context"][order], facts["core"][order])
+    needed = np.empty(len(order), bool)
+    needed[order] = ragged.ranges(0, copies) < 2
+    own_facts = {name: fact[needed].view(np.int64) for name, fact in facts.items()}
+    yield rows(firsts[needed], counts[needed], own_facts)
+    if not needed.all():
+        is_repeat = ragged.covered(firsts[~needed], (firsts + counts)[~needed], offsets[-1])
+        starts, ends = ragged.true_spans(is_repeat, offsets)
+        yield rows(starts, ends - starts, dict.fromkeys(facts, pa.nulls(len(starts), pa.int64())))
 
 
 def find_marks(blocks: DataFrame, find_unique: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -79,9 +91,11 @@ def removal_report(is_removed: np.ndarray, offsets: np.ndarray) -> dict[str, pa.
 def _shared_blocks(blocks: DataFrame, stage: scratch.Stage) -> DataFrame:
     with scratch.staging(blocks.sparkSession, "blocks") as stage_briefly:
         blocks = stage_briefly(blocks)
-        is_contested = F.min("context") != F.max("context")
-        cores = group_totals(blocks, ["core"], uses=F.count("*"), is_contested=is_contested)
-        return stage(blocks.join(stage_briefly(cores.where("uses > 1")), "core"))
+        cored, settled = blocks.where("core IS NOT NULL"), blocks.where("core IS NULL")
+        is_contested = (F.min("context") != F.max("context")).alias("is_contested")
+        cores = cored.groupBy("core").agg(F.count("*").alias("uses"), is_contested)
+        shared = cored.join(stage_briefly(cores.where("uses > 1")), "core")
+        return stage(shared.unionByName(settled, allowMissingColumns=True))
 
 
 def _contested_contexts(shared: DataFrame) -> DataFrame:

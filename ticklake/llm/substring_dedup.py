@@ -64,7 +64,7 @@ def _anchored_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
 
         sums = np.cumulative_sum(hashing.of_windows(tokens, width), include_initial=True)
         hashes = {"core": names[run[leading]], "context": sums[ends] - sums[firsts]}
-        yield repeats.block_rows(batch["key"], words.offsets, firsts, ends - firsts, **hashes)
+        yield from repeats.block_rows(batch["key"], words.offsets, firsts, ends - firsts, **hashes)
 
 
 def _unique_windows(contexts: DataFrame, keyed: DataFrame, width: int) -> DataFrame:

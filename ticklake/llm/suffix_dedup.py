@@ -83,7 +83,7 @@ def _phrase_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         whole, _ = ragged.runs(core_starts)
         counts, contexts = np.add.reduceat(counts, whole), np.add.reduceat(contexts, whole)
         facts = {"core": cores[whole], "context": contexts, "lead": (core_starts - firsts)[whole]}
-        yield repeats.block_rows(batch["key"], offsets, firsts[whole], counts, **facts)
+        yield from repeats.block_rows(batch["key"], offsets, firsts[whole], counts, **facts)
 
 
 def _blocks_from(
