@@ -122,9 +122,13 @@ def test_all_live_tables_share_one_lake(spark, lake, topic, run, expected, awkwa
 
     for table in (*BRONZE_STREAMS, *TOPIC_STREAMS, "bar-matches", "rejected-messages"):
         run(f"show {table} {{lake}} --output {{tmp}}/{table}")
+    run("rebuild-gold {lake} --live")
+    run("lookup {lake} ZMKT --live --output {tmp}/fund")
+    live_summary = spark.read.parquet(str(tmp_path / "live-summary"))
+    assert_same_rows(gold.read_summary(spark, lake), live_summary)
     quotes = spark.read.parquet(str(tmp_path / "latest-quotes"))
     assert_same_rows(quotes, expected("stream_latest_quotes"))
-    for table in ("live-silver", "live-summary", *TOPIC_STREAMS, "bar-matches"):
+    for table in ("live-silver", "live-summary", "fund", *TOPIC_STREAMS, "bar-matches"):
         assert spark.read.parquet(str(tmp_path / table)).take(1)
 
 

@@ -12,6 +12,7 @@ from ticklake.cli.options import BARS, LAKE, PACE, RESULT, TOPIC, WATCHLIST, eit
 from ticklake.jobs import backtest, housekeeping, incremental, publish, refresh, validation
 from ticklake.models import anomalies, direction, large_moves, ranges
 from ticklake.operators import versions
+from ticklake.operators.listings import watched
 from ticklake.plans.catalog import named_queries
 from ticklake.sources import bronze, gold, objects, silver
 from ticklake.sources.tables import read_input, stream_input
@@ -128,10 +129,11 @@ def describe_silver(spark: SparkSession, args: Namespace) -> None:
     silver.read(spark, args.lake).printSchema()
 
 
-@command(LAKE)
+@command(LAKE, options.LIVE)
 def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
     """Replace the per-symbol CSV report."""
-    refresh.rebuild_gold(spark, args.lake)
+    live = layers.read_silver(spark, args.lake) if args.live else None
+    refresh.rebuild_gold(spark, args.lake, live)
 
 
 @command(
@@ -147,10 +149,13 @@ def rebuild_daily(spark: SparkSession, args: Namespace) -> None:
     refresh.rebuild_daily_report(silver.read_complete(spark, args.lake), args.lake, **given)
 
 
-@command(LAKE, option("symbols", "the symbols to fetch", nargs="+"), RESULT)
+@command(LAKE, option("symbols", "the symbols to fetch", nargs="+"), options.LIVE, RESULT)
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the cleaned ticks of some symbols."""
-    options.deliver(silver.lookup(spark, args.lake, args.symbols), args)
+    if args.live:
+        options.deliver(watched(layers.read_silver(spark, args.lake), args.symbols), args)
+    else:
+        options.deliver(silver.lookup(spark, args.lake, args.symbols), args)
 
 
 @command(TOPIC, LAKE)

@@ -68,6 +68,7 @@ SILVER_KIND = either(
     option("--mergeable", "keep what later merges need", const="mergeable", **_KIND),
     option("--open-schema", "keep the fields that publishers add", const="open", **_KIND),
 )
+LIVE = option("--live", "read live silver instead of the rebuilt table", action="store_true")
 SYMBOL_LIST = option("--symbols", "the symbols", nargs="+", default=DEFAULT_SYMBOLS)
 SYMBOL_TABLE = option("--watchlist", "a table of symbols", metavar="URI")
 WATCHLIST = either(SYMBOL_LIST, SYMBOL_TABLE)

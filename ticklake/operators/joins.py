@@ -34,15 +34,17 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_share: float = HOT_SHARE,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join the rows to a lookup table with few rows per key, never gathering a key in one task.
 
     The lookup table is measured, and broadcast if it is small. Otherwise there is one shuffle, in
     which each hot key is dealt into lanes and its entries are copied to all of them. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that joins one table again and
+    again can pass what `fits_broadcast` said of it as ``is_small``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if is_small is None else is_small:
         return rows.join(F.broadcast(lookup), keys, how)
 
     if how in ("left_semi", "left_anti"):

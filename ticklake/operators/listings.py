@@ -1,21 +1,28 @@
 """Facts about symbols: the watchlist, exchanges, time zones and trading sessions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import is_known_zone, utc_date
-from ticklake.operators.joins import lookup_join
+from ticklake.operators.joins import fits_broadcast, lookup_join
 
 Watchlist = DataFrame | Sequence[str]
 
 
 def watched(rows: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The rows whose symbol is on the watchlist, given as a table or as a list of symbols."""
-    if isinstance(watchlist, DataFrame):
-        return lookup_join(rows, watchlist.select("symbol"), ["symbol"], "left_semi")
-    return rows.where(F.col("symbol").isin(list(watchlist)))
+    return watcher(watchlist)(rows)
+
+
+def watcher(watchlist: Watchlist) -> Callable[[DataFrame], DataFrame]:
+    """`watched` for many batches, with the watchlist measured only once."""
+    if not isinstance(watchlist, DataFrame):
+        return lambda rows: rows.where(F.col("symbol").isin(list(watchlist)))
+    symbols = watchlist.select("symbol")
+    is_small = fits_broadcast(symbols)
+    return lambda rows: lookup_join(rows, symbols, ["symbol"], "left_semi", is_small=is_small)
 
 
 def with_time_zone(rows: DataFrame, listings: DataFrame) -> DataFrame:
