@@ -61,7 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ``ids``, their number, and whether decoding them gives the text back."""
-    decoded = pieces.decode(pieces.encode(_own_columns(docs)))
+    decoded = pieces.round_trip(_own_columns(docs))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumn("round_trips", round_trips).drop("decoded")
 

@@ -11,16 +11,18 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm import documents
 from ticklake.llm.batches import per_text_prepared
+from ticklake.llm.kernels import ragged
 from ticklake.llm.kernels.piece_codec import PieceCodec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ROUND_TRIP = "ids array<int>, n_tokens long, decoded string"
+
 # The more text is encoded at once, the more often a merged segment is reused.
 _ENCODED_AT_ONCE = 2 * 1024**2
 
@@ -32,7 +34,7 @@ def encode(docs: DataFrame, model_path: str | None = None, check_every: int = 32
     ``TOKENIZER_DIR``. Null and empty texts have no ids. Of each batch, the first text and every
     ``check_every``-th after it are checked against the library.
     """
-    prepare = partial(_checked, _shared_model(docs, model_path), "encode", check_every)
+    prepare = _preparer(docs, model_path, partial(_checked, "encode", check_every))
     ids = per_text_prepared(prepare, "array<int>", documents.valid_text(), limit=_ENCODED_AT_ONCE)
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -43,28 +45,38 @@ def decode(encoded: DataFrame, model_path: str | None = None, check_every: int =
     A null list gives an empty text, and null ids are skipped. Each byte piece that is not part of
     valid UTF-8 becomes U+FFFD. An id outside the vocabulary is an error.
     """
-    prepare = partial(_checked, _shared_model(encoded, model_path), "decode", check_every)
+    prepare = _preparer(encoded, model_path, partial(_checked, "decode", check_every))
     ids = F.array_compact(F.coalesce("ids", F.array().cast("array<int>")))
     return encoded.withColumn("decoded", per_text_prepared(prepare, "string", ids))
 
 
-def _shared_model(rows: DataFrame, model_path: str | None) -> Broadcast:
-    path = Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL)
-    return rows.sparkSession.sparkContext.broadcast(path.read_bytes())
+def round_trip(docs: DataFrame, model_path: str | None = None, check_every: int = 32) -> DataFrame:
+    """`encode` and then `decode`, in one Python process for each task instead of two."""
+
+    def there_and_back(codec: PieceCodec, texts: pa.Array) -> pa.StructArray:
+        ids = _checked("encode", check_every, codec, texts)
+        decoded = _checked("decode", check_every, codec, ids)
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        return ragged.as_structs(ids=ids, n_tokens=n_tokens, decoded=decoded)
 
+    prepare, text = _preparer(docs, model_path, there_and_back), documents.valid_text()
+    result = per_text_prepared(prepare, _ROUND_TRIP, text, limit=_ENCODED_AT_ONCE)
+    return documents.with_fields(docs, result)
 
-def _checked(model: Broadcast, direction: str, every: int) -> Callable[[pa.Array], pa.Array]:
-    codec = PieceCodec(model.value)
-    ours, theirs = getattr(codec, direction), getattr(codec.library, direction)
 
-    def convert(column: pa.Array) -> pa.Array:
-        converted = ours(column)
-        for row in range(0, len(column), every):
-            if _as_python(converted[row]) != theirs(_as_python(column[row])):
-                raise ValueError(f"the sentencepiece library does not {direction} this model alike")
-        return converted
+def _preparer(rows: DataFrame, model_path: str | None, convert: Callable) -> Callable:
+    """A function with which a task loads the model and binds ``convert`` to its codec."""
+    path = Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL)
+    model = rows.sparkSession.sparkContext.broadcast(path.read_bytes())
+    return lambda: partial(convert, PieceCodec(model.value))
+
 
-    return convert
+def _checked(direction: str, every: int, codec: PieceCodec, column: pa.Array) -> pa.Array:
+    converted, by_library = getattr(codec, direction)(column), getattr(codec.library, direction)
+    for row in range(0, len(column), every):
+        if _as_python(converted[row]) != by_library(_as_python(column[row])):
+            raise ValueError(f"the sentencepiece library does not {direction} this model alike")
+    return converted
 
 
 def _as_python(value: pa.Scalar) -> str | list[int]:

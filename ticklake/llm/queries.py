@@ -47,7 +47,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    decoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))
+    decoded = pieces.round_trip(read_table(spark, data_dir, "documents"))
     return decoded.select(
         "doc_id",
         "n_tokens",
