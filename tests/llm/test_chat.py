@@ -21,7 +21,8 @@ def test_each_of_three_speakers_becomes_the_assistant(spark):
         (1, 2, "bo b", "Yes"),
         (1, 4, "ada", "Good"),
     ]
-    views = {r.perspective: r for r in rotate_perspectives(spark.createDataFrame(rows, TURNS)).collect()}
+    rotated = rotate_perspectives(spark.createDataFrame(rows, TURNS))
+    views = {view.perspective: view for view in rotated.collect()}
     assert views["ada"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>assistant\nLunch?<|im_end|>\n"

@@ -70,6 +70,7 @@ def test_a_shared_template_is_no_leak(spark):
 
 def test_an_item_never_spans_two_documents(spark):
     words = corpora.words(40, 1)
-    docs = spark.createDataFrame(enumerate([" ".join(words[:20]), " ".join(words[20:])]), corpora.DOCUMENTS)
+    halves = " ".join(words[:20]), " ".join(words[20:])
+    docs = spark.createDataFrame(enumerate(halves), corpora.DOCUMENTS)
     benchmark = spark.createDataFrame([(1, " ".join(words))], BENCHMARK)
     assert find_leaks(docs.coalesce(1), benchmark).where("contaminated").isEmpty()

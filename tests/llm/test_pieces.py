@@ -23,7 +23,7 @@ def codec():
 TEXTS = st.one_of(
     st.text(),
     st.text(" \n▁aethin.-=é中", max_size=200),
-    st.builds(str.__mul__, st.sampled_from([" ", "a", "-", "ab", "the", "<s>"]), st.integers(0, 150)),
+    st.builds(str.__mul__, st.sampled_from([*" a-", "ab", "the", "<s>"]), st.integers(0, 150)),
 )
 
 

@@ -51,16 +51,17 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_verdicts_agree_with_the_labels(spark, market_dir):
-    labels = queries.read_table(spark, market_dir, "labels").selectExpr("doc_id", "quality AS label")
-    judged = queries.quality_rules(spark, market_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("label", "int(kept) AS kept").groupBy("label").avg("kept").collect())
+    labels = queries.read_table(spark, market_dir, "labels")
+    judged = queries.quality_rules(spark, market_dir).where("NOT base_failed")
+    verdicts = judged.selectExpr("doc_id", "int(kept) AS kept").join(labels, "doc_id")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
 def test_one_failed_rule_is_outvoted(spark, market_dir):
     sentences = (f"The {corpora.prose(6, n)} of {10**11 + n} is in." for n in range(20))
     numeric = spark.createDataFrame([(-1, " ".join(sentences))], corpora.DOCUMENTS)
-    docs = queries.read_table(spark, market_dir, "documents").select("doc_id", "text").union(numeric)
+    docs = numeric.union(queries.read_table(spark, market_dir, "documents").select(numeric.columns))
     strict = quality.Rule("no_digits", "n_digits", (0, 0), (0, 0))
     judged = quality.judge_quality(docs, [*quality.RULES, strict])
     assert judged.where("doc_id = -1").first().kept

@@ -93,10 +93,11 @@ def test_crowded_cores_give_the_same_result(spark, max_core_uses):
 
 def test_a_passage_in_many_surroundings_is_cut_down_to_single_strings(spark):
     passage = corpora.prose(50, 0)
-    texts = [f"{corpora.prose(30, n)} {passage} {corpora.prose(30, 500 + n)}" for n in range(1, 200)]
+    texts = [f"{corpora.prose(30, n)} {passage} {corpora.prose(30, n << 9)}" for n in range(1, 200)]
     sequences = [text.encode() for text in texts]
     docs = spark.createDataFrame(enumerate(texts), corpora.DOCUMENTS)
-    kept = [row.kept_bytes for row in sorted(remove_repeated_bytes(docs, max_core_uses=4).collect())]
+    cleaned = remove_repeated_bytes(docs, max_core_uses=4)
+    kept = [row.kept_bytes for row in sorted(cleaned.collect())]
     assert kept == list(map(bytes, map(compress, sequences, kept_flags(sequences, 200))))
 
 

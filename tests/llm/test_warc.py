@@ -87,7 +87,8 @@ def test_the_index_orders_the_history_of_a_hot_url_across_tasks(spark, tmp_path)
     assert [row.position for row in captures] == list(range(1200))
     assert [rows[row.page_id][1::2] for row in captures] == sorted(row[1::2] for row in rows)
     hot = [row for row in captures if row.url_key == "com,example)/hot"]
-    assert [(row.capture_number, row.n_captures) for row in hot] == [(n + 1, 600) for n in range(600)]
+    assert [row.capture_number for row in hot] == list(range(1, 601))
+    assert {row.n_captures for row in hot} == {600}
     hot_files = index.where(F.col("url").endswith("hot")).select(F.input_file_name())
     assert hot_files.distinct().count() > 1
 

@@ -4,9 +4,10 @@ From a participant's perspective, their own turns are the assistant's and are le
 else is a user who is known by name, and system turns stay what they are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.ranking import with_places
 from ticklake.sources import scratch
 
 # The markers of the ChatML template.
@@ -14,8 +15,12 @@ START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNNAMED = "unknown"
 
+_ORDER = ("turn", "speaker", "text")
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = 1024) -> DataFrame:
+
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", max_turns: int = 1024
+) -> DataFrame:
     """Render rows with ``conv_id``, ``turn``, ``text`` and a speaker once for each participant.
 
     Returns ``conv_id``, ``part``, ``perspective`` (the speaker who plays the assistant), the
@@ -35,7 +40,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNNAMED)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
     parts = _with_parts(spoken, max_turns).groupBy("conv_id", "part").agg(in_order)
 
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
@@ -72,7 +77,8 @@ def _loss_mask(messages: Column) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(_header(message))
         end = start + F.length(message["content"]) + len(END)
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         spans = F.when(message["role"] == "assistant", with_span).otherwise(so_far["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
@@ -86,19 +92,5 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     long = scratch.stored(sizes.where(F.col("count") > max_turns), "long-conversations")
     is_same = F.col("conv_id").eqNullSafe(F.col("long_id"))
     whole = turns.join(long, is_same, "left_anti").withColumn("part", F.lit(0))
-    ranked = _with_ranks(turns.join(long, is_same, "left_semi").distinct())
-    return whole.union(ranked.select(*turns.columns, F.floor(F.col("rank") / max_turns)))
-
-
-def _with_ranks(turns: DataFrame) -> DataFrame:
-    """Number the turns of each conversation from zero, without gathering it in one task."""
-    in_order = turns.repartitionByRange(*turns.columns).sortWithinPartitions(*turns.columns)
-    places = {
-        "stretch": F.struct("conv_id", F.spark_partition_id().alias("number")),
-        "place": F.monotonically_increasing_id(),
-    }
-    placed = scratch.stored(in_order.withColumns(places), "ordered-turns")
-    stretches = placed.groupBy("stretch").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    up_to_here = F.sum("n").over(Window.partitionBy("stretch.conv_id").orderBy("first"))
-    shifts = stretches.select("stretch", (up_to_here - F.col("n") - F.col("first")).alias("shift"))
-    return placed.join(shifts, "stretch").withColumn("rank", F.col("place") + F.col("shift"))
+    placed = with_places(turns.join(long, is_same, "left_semi").distinct(), ["conv_id"], _ORDER)
+    return whole.union(placed.select(*turns.columns, F.floor((F.col("place") - 1) / max_turns)))

@@ -84,8 +84,8 @@ def _shingled(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 def _with_weights(items: DataFrame, distinct_texts: int) -> DataFrame:
     content = F.xxhash64("shingles").alias("content")
     singly = items.select("item_id", content, F.posexplode("shingles").alias("at", "shingle"))
-    weight = F.log1p(distinct_texts / F.count("*"))
-    weights = group_totals(singly.select("shingle", "content").distinct(), ["shingle"], weight=weight)
+    holders = singly.select("shingle", "content").distinct()
+    weights = group_totals(holders, ["shingle"], weight=F.log1p(distinct_texts / F.count("*")))
     in_order = F.sort_array(F.collect_list(F.struct("at", "shingle", "weight")))
     by_item = singly.join(weights, "shingle").groupBy("item_id", "content")
     return by_item.agg(in_order["shingle"].alias("shingles"), in_order["weight"].alias("weights"))

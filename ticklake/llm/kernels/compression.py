@@ -56,7 +56,9 @@ class Measurer:
     def __init__(self, dictionary: bytes):
         parameters = zstandard.ZstdCompressionParameters.from_level(6, **_PARAMETERS)
         prepared = zstandard.ZstdCompressionDict(dictionary)
-        self._compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters)
+        self._compressor = zstandard.ZstdCompressor(
+            dict_data=prepared, compression_params=parameters
+        )
 
     def lengths(self, windows: Sequence[bytes]) -> np.ndarray:
         """The bytes that each window takes."""

@@ -90,8 +90,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     if not model.languages:
         return docs.withColumns(undetermined)
-    languages = pa.array(model.languages)
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights / model.temperature))
+    languages, context = pa.array(model.languages), docs.sparkSession.sparkContext
+    shared = context.broadcast((model.idf, model.weights / model.temperature))
 
     def likeliest(texts: pa.Array) -> pa.StructArray:
         idf, weights = shared.value
@@ -99,9 +99,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return ragged.as_structs(lang_pred=languages.take(chances.argmax(1)), score=chances.max(1))
 
     text = documents.valid_text()
-    guessed = documents.with_fields(docs, per_text(likeliest, "lang_pred string, score double", text))
+    guess = per_text(likeliest, "lang_pred string, score double", text)
     has_letter = text.rlike(r"\p{L}")
-    return guessed.withColumns(
+    return documents.with_fields(docs, guess).withColumns(
         {name: F.when(has_letter, F.col(name)).otherwise(no) for name, no in undetermined.items()}
     )
 

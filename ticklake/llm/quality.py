@@ -52,7 +52,7 @@ RULES = (
     Rule("digits", "try_divide(n_digits, word_chars)", (0, 0.03), (0, 0.2)),
     Rule("word_length", "try_divide(word_chars, n_words)", (4, 7), (3, 10)),
     Rule("non_words", "try_divide(n_non_words, n_words)", (0, 0.05), (0, 0.2)),
-    Rule("function_words", "try_divide(n_short_words - n_non_words, n_words)", (0.2, 0.6), (0.1, 1)),
+    Rule("short_words", "try_divide(n_short_words - n_non_words, n_words)", (0.2, 0.6), (0.1, 1)),
     Rule("sentence_length", "n_words / greatest(n_sentences, 1)", (5, 40), (3, 100)),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.3)),
     Rule("repeated_phrases", "try_divide(n_repeat_words, n_words)", (0, 0.15), (0, 0.35)),

@@ -14,13 +14,13 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticklake.llm.kernels import warc_format
 from ticklake.operators.joins import group_totals
+from ticklake.sources import files
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,7 +73,8 @@ def write_archives(
     large = captures.where(F.length("payload") >= min_revisit_bytes)
     contents = group_totals(large, ["content"], original=F.min("page_id"), copies=F.count("*"))
     planned = captures.join(contents.where("copies > 1"), "content", "left").drop("copies")
-    write = partial(_write_files, folder=folder, file_bytes=file_bytes, level=gzip_level)
+    uri = files.qualified(pages.sparkSession, folder)
+    write = partial(_write_files, folder=uri, file_bytes=file_bytes, level=gzip_level)
     planned.mapInArrow(write, "archive string").write.parquet(f"{folder}/manifest")
 
 
@@ -85,14 +86,15 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     schema = _RECORD if with_payloads else _RECORD.remove(_RECORD.get_field_index("payload"))
-    read = partial(_read_files, folder=folder, schema=schema)
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, from_arrow_schema(schema))
+    read = partial(_read_files, folder=files.qualified(spark, folder), schema=schema)
+    one_each = manifest.repartition(max(manifest.count(), 1))
+    return one_each.mapInArrow(read, from_arrow_schema(schema))
 
 
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    system, location = _file_system(folder)
+    system, location = files.for_tasks(folder)
     records = (_record(level, **capture) for capture in _rows(batches))
     record = next(records, None)
     while record:
@@ -136,7 +138,7 @@ def _record(
 def _read_files(
     batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    system, location = _file_system(folder)
+    system, location = files.for_tasks(folder)
     for listed in _rows(batches):
         rows, size = [], 0
         with system.open_input_stream(f"{location}/{listed['archive']}", None) as file:
@@ -178,7 +180,3 @@ def _record_id(page_id: int | None, content: bytes) -> str:
 
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
