@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table in a folder, with digests in place of texts."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def defining_sql() -> dict[str, str]:
+    """Slow, plain DuckDB statements that return the same rows as the queries of their names."""
+    statements = (resources.files("ticklake.llm") / "sql").iterdir()
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text()) for file in statements))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 35 words that occur twice."""
     cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), window_words=35)
