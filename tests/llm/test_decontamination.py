@@ -29,10 +29,11 @@ def test_sliding_fingerprints_are_majority_votes(width):
     assert SlidingSimHash(features).fingerprints(width).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 10])
+@pytest.mark.parametrize("radius", [0, 3, 7, 11, 12])
 def test_the_index_finds_everything_within_the_radius(radius):
     entries = hashing.mix(np.arange(300))
-    flips = np.packbits(np.random.default_rng(1).random((6000, 64)) < 0.09).view(np.uint64)
+    chances = np.linspace(0, 0.25, 6000)[:, None]
+    flips = np.packbits(np.random.default_rng(1).random((6000, 64)) < chances).view(np.uint64)
     probes = np.tile(entries, 20) ^ flips
     expected = set(zip(*np.nonzero(np.bitwise_count(probes[:, None] ^ entries) <= radius)))
     assert set(zip(*HammingIndex(entries, radius).search(probes))) == expected
@@ -57,7 +58,7 @@ def test_most_lightly_edited_items_are_found(spark):
     items = [(n, corpora.prose(40 + n % 20, n)) for n in range(200)]
     rows = [(n, f"{corpora.prose(50, 500 + n)} {corpora.edited(text, 1, n)}") for n, text in items]
     found = leaks_by_document(spark, rows, items)
-    assert len(found) >= 180
+    assert len(found) >= 198
     assert all(item == n and 0.8 < similarity < 1 for n, ((item, _, similarity),) in found.items())
 
 

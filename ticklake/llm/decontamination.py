@@ -34,13 +34,16 @@ class Sensitivity:
     weighted Jaccard similarity of the shingles must reach ``similarity``. Items of under
     ``min_words`` would match by chance and are not searched for. A benchmark of over
     ``shingles_per_pass`` is searched for in several passes, which bounds what is broadcast.
+
+    A window is compared with about 1% of the benchmark's fingerprints at a radius of 11, with 0.1%
+    at 7 and with 0.01% at 3. Verbatim items are found at any radius.
     """
 
     shingle_words: int = 2
-    radius: int = 7
+    radius: int = 11
     similarity: float = 0.6
     min_words: int = 5
-    shingles_per_pass: int = 500_000
+    shingles_per_pass: int = 200_000
 
 
 def find_leaks(
