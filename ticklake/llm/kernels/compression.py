@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from ticklake.llm.kernels import ragged, texts
+from ticklake import ragged
+from ticklake.llm.kernels import texts
 from ticklake.llm.kernels.texts import Words
 
 WINDOW_BYTES = 24

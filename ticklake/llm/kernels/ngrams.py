@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticklake.llm.kernels import ragged, texts
+from ticklake import ragged
+from ticklake.llm.kernels import texts
 
 LONGEST = 3
 FEATURE_BITS = 17

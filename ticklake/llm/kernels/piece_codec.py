@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from ticklake.llm.kernels import ragged, texts
+from ticklake import ragged
+from ticklake.llm.kernels import texts
 from ticklake.llm.kernels.merging import MergeTable
 
 _SPACE_MARK = "\u2581"

@@ -9,7 +9,8 @@ of phrases (the parse) are suffix-sorted, and both are short when the text repea
 
 import numpy as np
 
-from ticklake.llm.kernels import hashing, ragged, texts
+from ticklake import ragged
+from ticklake.llm.kernels import hashing, texts
 
 TRIGGER_BYTES = 8
 

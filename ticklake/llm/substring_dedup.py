@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake import ragged
 from ticklake.functions.values import any_of
 from ticklake.llm import documents, repeats
 from ticklake.llm.batches import per_text, text_portions
-from ticklake.llm.kernels import hashing, ragged, texts
+from ticklake.llm.kernels import hashing, texts
 from ticklake.llm.kernels.recompression import window_anchors
 from ticklake.llm.kernels.texts import Words
 
