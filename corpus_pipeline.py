@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group with 80% of shared five-word shingles, and each row once."""
+    """Keep one row, with the smallest id, of each group that shares 80% of five-word shingles."""
     return drop_near_duplicates(_own_columns(docs))
 
 
@@ -78,9 +78,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each through a Parquet table."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch.stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with scratch.staging(spark, "corpus") as write:
+        for _, stage in filters:
+            docs = write(stage(spark, docs, sf_dir))
+        return scratch.stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _own_columns(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def key() -> Column:
     Keys sort by ``doc_id``, nulls last. A hash of the text tells apart rows that share an id.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64(text_bytes()).alias("tag"))
+    return F.struct(doc_id.alias("id"), F.xxhash64(text_bytes()).alias("tag")).cast(KEY_TYPE)
 
 
 def doc_id_of(document_key: Column) -> Column:

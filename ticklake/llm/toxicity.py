@@ -95,7 +95,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, stage: scratch.Sta
 
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # Thinning out first keeps every task from sending ``limit`` rows to the one that picks them.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    sample = known.where(lot * known.count() < 2 * limit).orderBy(lot, "doc_id").limit(limit)
     texts = docs.select("doc_id", documents.valid_text().alias("text"))
     labelled = texts.join(F.broadcast(sample), "doc_id")
     family = per_text(smallest_shingle, "long", F.col("text"))
