@@ -45,9 +45,9 @@ def opened(rows):
     return {table_and_date.search(path).groups() for path in rows.inputFiles()}
 
 
-def import_days(spark, lake, *days):
+def import_days(spark, lake, *days, by_day=True):
     rows = [tick(volume=day, arrival=at(f"2025-03-{day:02d} 12:00")) for day in days]
-    bronze.import_ticks(frame(spark, rows, schemas.BRONZE), lake)
+    bronze.import_ticks(frame(spark, rows, schemas.BRONZE), lake, by_day)
 
 
 def test_packed_deliveries_are_not_opened_again_and_later_ones_still_count(spark, lake, topic):
@@ -91,6 +91,17 @@ def test_retention_and_recent_reads_open_only_new_days(spark, lake):
     assert housekeeping.redundant_folders(spark, lake) == [expired]
 
 
+def test_an_import_that_is_not_filed_by_day_still_reaches_the_right_days(spark, lake):
+    import_days(spark, lake, 10, 12)
+    housekeeping.retain(spark, lake)
+    import_days(spark, lake, 10, 13, by_day=False)
+    for _ in range(2):
+        recent = housekeeping.read_recent(spark, lake, date(2025, 3, 11))
+        assert_same_rows(recent.select("volume"), [(12,), (13,)])
+        housekeeping.retain(spark, lake)
+        assert [count for _, _, count in tiers_by_age(spark, lake)] == [2, 1, 1]
+
+
 def test_compaction_keeps_every_body_in_one_file_per_day(spark, lake):
     bodies = ["", "{", "é\n", "{}", "{}"]
     packed = [(f"bronze/S{n}/2025-02-1{n % 2}_{n}.json", text) for n, text in enumerate(bodies)]

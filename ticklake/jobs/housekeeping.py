@@ -47,7 +47,7 @@ def compact(objects: DataFrame, lake: Lake) -> None:
 def pack_deliveries(spark: SparkSession, lake: Lake) -> None:
     """Pack the loose deliveries of every day but the latest into Parquet, and check each copy."""
     days = ledger.read_days(spark, lake)
-    latest = max((day.date for day in days if day.date[0].isdigit()), default=None)
+    latest = max(filter(_is_date, (day.date for day in days)), default=None)
     for day in days:
         if day.loose and day.date != latest:
             records = bronze.read_loose(spark, lake, [day])
@@ -147,14 +147,17 @@ def _horizon(spark: SparkSession, lake: Lake) -> date | None:
 
 
 def _first_unloaded_day(spark: SparkSession, lake: Lake) -> date | None:
-    """The last day of the active tier, or an earlier one with new deliveries; None at first."""
+    """The last day of the active tier, or an earlier one with new deliveries; None for all days."""
     stored = [name.partition("=")[2] for name in files.list_names(spark, lake.tier("active"))]
-    if not (last := max((day for day in stored if day[:1].isdigit()), default=None)):
-        return None
+    last = max(filter(_is_date, stored), default="")
     marks = set(files.list_names(spark, lake.tier("loaded")))
     days = ledger.read_days(spark, lake, _horizon(spark, lake))
-    changed = [day.date for day in days if day.date[0].isdigit() and _load_mark(day) not in marks]
-    return date.fromisoformat(min([last, *changed]))
+    unloaded = [last, *(day.date for day in days if _load_mark(day) not in marks)]
+    return date.fromisoformat(min(unloaded)) if all(map(_is_date, unloaded)) else None
+
+
+def _is_date(partition_value: str) -> bool:
+    return partition_value[:1].isdigit()
 
 
 def _load_mark(day: ledger.Day) -> str:
