@@ -33,37 +33,39 @@ class MergeTable:
             chosen = classes == number
             self._merge_in_step(symbols, offsets[:-1][chosen], lengths[chosen], width)
         for long in np.flatnonzero(classes == len(_WIDTHS)):
-            own = slice(offsets[long], offsets[long + 1])
-            symbols[own] = self._merge_by_heap(symbols[own].tolist())
+            self._merge_by_heap(memoryview(symbols[offsets[long] : offsets[long + 1]]))
         remaining = np.flatnonzero(symbols >= 0)
         return symbols[remaining], np.searchsorted(remaining, offsets)
 
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        """The merged symbols in the places of their first parts, and -1 in the others."""
+    def _merge_by_heap(self, symbols: memoryview) -> None:
+        """Leave the merged symbols in the places of their first parts, and -1 in the others."""
         size, agenda = len(symbols), []
-        before, after = list(range(-1, size)), list(range(1, size + 1))
+        before, after = memoryview(np.arange(-1, size)), memoryview(np.arange(1, size + 1))
 
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < size:
-                pair = symbols[left], symbols[right]
-                if pair in self._merges:
-                    heapq.heappush(agenda, (self._merges[pair][0], left, right, pair))
+        def merge_at(left: int) -> tuple[int, int] | None:
+            if left < 0 or after[left] == size:
+                return None
+            return self._merges.get((symbols[left], symbols[after[left]]))
+
+        def offer(left: int) -> None:
+            if merge := merge_at(left):
+                heapq.heappush(agenda, merge[0] * size + left)
 
         for place in range(size - 1):
-            offer(place, place + 1)
+            offer(place)
         while agenda:
-            _, left, right, pair = heapq.heappop(agenda)
-            if (symbols[left], symbols[right]) == pair:
-                symbols[left], symbols[right] = self._merges[pair][1], -1
+            rank, left = divmod(heapq.heappop(agenda), size)
+            if (merge := merge_at(left)) and merge[0] == rank:
+                right = after[left]
+                symbols[left], symbols[right] = merge[1], -1
                 after[left], before[after[right]] = after[right], left
-                offer(before[left], left)
-                offer(left, after[left])
-        return symbols
+                offer(before[left])
+                offer(left)
 
     def _merge_in_step(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
     ) -> None:
-        """`_merge_by_heap` in place, with the agendas as the rows of one matrix of ranks."""
+        """`_merge_by_heap` for many, with the agendas as the rows of one matrix of ranks."""
         agenda = np.full((len(starts), width), _NEVER, np.int32)
         before = np.tile(np.arange(-1, width, dtype=np.int8), (len(starts), 1))
         after = before + np.int8(2)
