@@ -189,6 +189,19 @@ def test_a_quote_out_of_order_is_set_aside_instead_of_raising_an_alert(spark, la
     assert rows_of(alerts.read_late_quotes(spark, lake).select("close")) == [(50.0,)]
 
 
+def test_a_tick_too_late_for_its_bar_is_set_aside(spark, lake, topic, arrive, caplog):
+    for hour in (10, 11, 12, 10):
+        start = at(f"2025-03-04 {hour}:00")
+        send(spark, topic, [body(tick())], [start])
+        bar = ("AAA", start, *[10.0] * 5, start + timedelta(minutes=2))
+        bars = arrive("minute_bars", schemas.MINUTE_BAR, bar)
+        drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake)
+    assert matching.read_tick_bar_matches(spark, lake).count() == 3
+    late = matching.read_late_rows(spark, lake).select("side", "time")
+    assert_same_rows(late, [("tick", start), ("bar", bar[-1])])
+    assert "came too late" in caplog.text
+
+
 def test_final_rows_get_a_folder_only_once_enough_have_gathered(spark, tmp_path):
     table = LiveTable(str(tmp_path), "id BIGINT", folder_rows=3)
     for batch in (0, 1, 2, 3, 3, 4, 5):
@@ -259,7 +272,7 @@ def test_ticks_and_bars_are_forgotten_once_no_match_can_come(spark, lake, topic,
         send(spark, topic, [body(tick())] * ticks, [start] * ticks)
         bar = ("AAA", start, *[10.0] * 5, start + timedelta(minutes=2))
         bars = arrive("minute_bars", schemas.MINUTE_BAR, bar)
-        (query,) = drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake)
+        query, _ = drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake)
         sizes.append(state_rows(query))
     assert matching.read_tick_bar_matches(spark, lake).count() == 22
     assert sizes[-1] < sizes[0] / 2

@@ -62,6 +62,7 @@ TABLES = {
     "late-quotes": alerts.read_late_quotes,
     "scores": scoring.read_scores,
     "bar-matches": matching.read_tick_bar_matches,
+    "late-for-matching": matching.read_late_rows,
 }
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.functions.times import DAY, MINUTE, seconds_between, time_slice
 from ticklake.functions.values import is_finite
@@ -20,12 +20,13 @@ from ticklake.streaming.control import (
     state_on_disk,
 )
 from ticklake.streaming.duplicates import first_copies
-from ticklake.streaming.sinks import append_to
+from ticklake.streaming.sinks import LiveTable, append_to
 
 _MATCH = (
     f"{MESSAGE_ID_TYPES}, bar_ts TIMESTAMP, fetched_at TIMESTAMP, symbol STRING, "
     "tick_close DOUBLE, low DOUBLE, high DOUBLE, in_range BOOLEAN"
 )
+_ARRIVAL = f"side STRING, time TIMESTAMP, symbol STRING, {MESSAGE_ID_TYPES}, bar_ts TIMESTAMP"
 
 # Into how many lanes the ticks and the bars of one minute are dealt. Ticks are remembered much
 # longer than bars, so they are the side that is copied less.
@@ -48,11 +49,12 @@ def start_tick_bar_match(
     must stay the same when the stream resumes.
 
     The bounds between the two arrival times let Spark forget rows that can no longer match. Rows
-    that come over ``disorder_seconds`` out of order cannot be matched, and are counted in the log.
+    that are over ``disorder_seconds`` behind may miss their matches; `read_late_rows` lists them.
     """
     spark = topic_messages.sparkSession
-    ticks = _ticks(topic_messages, *lanes, disorder_seconds)
-    bars = _finished_bars(minute_bars, *lanes, disorder_seconds)
+    priced, finished = _priced_ticks(topic_messages), _finished_bars(minute_bars)
+    ticks = _ticks_on_grid(priced, *lanes).withWatermark("sent_at", f"{disorder_seconds} seconds")
+    bars = _bars_on_grid(first_copies(finished, "fetched_at", disorder_seconds), *lanes)
     # Spark adds whole days on the session's calendar, where one may be an hour short.
     minute, longest_wait = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 25 HOURS")
     bar_ts, fetched_at, sent_at = F.col("bar_ts"), F.col("fetched_at"), F.col("sent_at")
@@ -67,8 +69,12 @@ def start_tick_bar_match(
     matches = ticks.join(bars, condition).select(
         *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
     )
+    sinks = {
+        "bar_matches": append_to(matches, lake.live("bar_matches")),
+        "late_for_matching": _late_writer(priced, finished, lake, disorder_seconds),
+    }
     with state_on_disk(spark), defaults(spark, SILENT_EXPIRY):
-        return launch(spark, lake, every, bar_matches=append_to(matches, lake.live("bar_matches")))
+        return launch(spark, lake, every, **sinks)
 
 
 def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -76,40 +82,63 @@ def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:
     return parquet.read(spark, lake.live("bar_matches"), _MATCH)
 
 
-def _ticks(
-    topic_messages: DataFrame, tick_lanes: int, bar_lanes: int, disorder_seconds: int
-) -> DataFrame:
-    first_cell = F.pmod(F.hash(*MESSAGE_ID), tick_lanes) * bar_lanes
-    return (
-        messages.accepted(topic_messages)
-        .where(is_finite("close") & F.col("symbol").isNotNull())
-        .select(
-            *MESSAGE_ID,
-            "sent_at",
-            F.col("symbol").alias("tick_symbol"),
-            time_slice("sent_at", MINUTE).alias("tick_minute"),
-            F.explode(F.sequence(first_cell, first_cell + bar_lanes - 1)).alias("tick_cell"),
-            F.col("close").alias("tick_close"),
-        )
-        .withWatermark("sent_at", f"{disorder_seconds} seconds")
-    )
+def read_late_rows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ticks and bars whose ``time`` was too far behind that of an earlier batch."""
+    return _late_table(lake).read(spark).where(F.col("symbol").isNotNull())
+
+
+def _priced_ticks(topic_messages: DataFrame) -> DataFrame:
+    valid = messages.accepted(topic_messages)
+    return valid.where(is_finite("close") & F.col("symbol").isNotNull())
 
 
-def _finished_bars(
-    minute_bars: DataFrame, tick_lanes: int, bar_lanes: int, disorder_seconds: int
-) -> DataFrame:
-    finished = (
+def _finished_bars(minute_bars: DataFrame) -> DataFrame:
+    return (
         minute_bars.where(is_finite("high") & is_finite("low"))
         .where(seconds_between("bar_ts", "fetched_at").between(MINUTE, DAY))
         .select("symbol", "bar_ts", "fetched_at", "low", "high")
     )
+
+
+def _ticks_on_grid(ticks: DataFrame, tick_lanes: int, bar_lanes: int) -> DataFrame:
+    first_cell = F.pmod(F.hash(*MESSAGE_ID), tick_lanes) * bar_lanes
+    return ticks.select(
+        *MESSAGE_ID,
+        "sent_at",
+        F.col("symbol").alias("tick_symbol"),
+        time_slice("sent_at", MINUTE).alias("tick_minute"),
+        F.explode(F.sequence(first_cell, first_cell + bar_lanes - 1)).alias("tick_cell"),
+        F.col("close").alias("tick_close"),
+    )
+
+
+def _bars_on_grid(bars: DataFrame, tick_lanes: int, bar_lanes: int) -> DataFrame:
     # A bar that does not start on the minute covers parts of two.
     last_instant = F.col("bar_ts") + F.expr("INTERVAL 59.999999 SECONDS")
     minutes = F.sequence(time_slice("bar_ts", MINUTE), time_slice(last_instant, MINUTE))
     lane = F.pmod(F.hash("fetched_at"), bar_lanes)
     cells = F.sequence(lane, F.lit(tick_lanes * bar_lanes - 1), F.lit(bar_lanes))
-    return (
-        first_copies(finished, "fetched_at", disorder_seconds)
-        .withColumn("minute", F.explode(minutes))
-        .withColumn("cell", F.explode(cells))
-    )
+    return bars.withColumn("minute", F.explode(minutes)).withColumn("cell", F.explode(cells))
+
+
+def _late_writer(
+    ticks: DataFrame, bars: DataFrame, lake: Lake, disorder_seconds: int
+) -> DataStreamWriter:
+    """The open rows of the table hold the time that each side has reached, and nothing else."""
+
+    def note_late_rows(reached: DataFrame, batch: DataFrame) -> DataFrame:
+        clocks = reached.select("side", F.col("time").alias("clock"))
+        timed = batch.join(F.broadcast(clocks), "side")
+        late = timed.where(seconds_between("time", "clock") >= disorder_seconds).drop("clock")
+        latest = reached.unionByName(batch).groupBy("side").agg(F.max("time").alias("time"))
+        final = late.withColumn("is_final", F.lit(True))
+        return final.unionByName(latest, allowMissingColumns=True)
+
+    sent = ticks.selectExpr("'tick' AS side", "sent_at AS time", "symbol", *MESSAGE_ID)
+    fetched = bars.selectExpr("'bar' AS side", "fetched_at AS time", "symbol", "bar_ts")
+    arrivals = sent.unionByName(fetched, allowMissingColumns=True)
+    return _late_table(lake).writer(arrivals, note_late_rows)
+
+
+def _late_table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.rejects("matching"), _ARRIVAL)
