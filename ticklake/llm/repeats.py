@@ -50,8 +50,9 @@ def block_rows(
     own_facts = {name: fact[needed].view(np.int64) for name, fact in facts.items()}
     yield rows(firsts[needed], counts[needed], own_facts)
     if not needed.all():
-        is_repeat = ragged.covered(firsts[~needed], (firsts + counts)[~needed], offsets[-1])
-        starts, ends = ragged.true_spans(is_repeat, offsets)
+        starts, ends = firsts[~needed], (firsts + counts)[~needed]
+        is_repeat = ragged.covered(starts, ends, ends.max())
+        starts, ends = ragged.true_spans(is_repeat, offsets.clip(0, len(is_repeat)))
         yield rows(starts, ends - starts, dict.fromkeys(facts, pa.nulls(len(starts), pa.int64())))
 
 

@@ -60,7 +60,9 @@ def remove_repeated_bytes(
         def find_unique(contexts: DataFrame) -> DataFrame:
             contexts = stage(_with_own_text(contexts, keyed, min_bytes))
             contexts = _without_crowds(contexts, min_bytes, max_core_uses, stage)
-            by_core = contexts.repartition("core").sortWithinPartitions("core")
+            # Sorting suffixes costs much for each byte, so small partitions must not be merged.
+            tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            by_core = contexts.repartition(tasks, "core").sortWithinPartitions("core")
             return by_core.mapInArrow(partial(_unique_suffixes, width=min_bytes), repeats.RANGE)
 
         marks = repeats.find_marks(blocks, find_unique)
@@ -75,28 +77,20 @@ def _phrase_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
     """One block for the suffixes that start in a phrase, or two if the phrase is long."""
     for batch in text_portions(batches):
         data, offsets = texts.flat_bytes(batch["text"])
-        parts = [
-            _blocks_from(start, data, offsets, width)
-            for start in range(0, max(len(data), 1), _SUFFIXES_AT_ONCE)
-        ]
-        firsts, counts, core_starts, cores, contexts = map(np.concatenate, zip(*parts))
-        # A block that lay across two parts is put together again.
-        whole, _ = ragged.runs(core_starts)
-        counts, contexts = np.add.reduceat(counts, whole), np.add.reduceat(contexts, whole)
-        facts = {"core": cores[whole], "context": contexts, "lead": (core_starts - firsts)[whole]}
-        yield from repeats.block_rows(batch["key"], offsets, firsts[whole], counts, **facts)
-
-
-def _blocks_from(
-    start: int, data: np.ndarray, offsets: np.ndarray, width: int
-) -> tuple[np.ndarray, ...]:
-    """The blocks among the next suffixes: first, count, where the core starts, core and context.
+        for start in range(0, len(data), _SUFFIXES_AT_ONCE):
+            part = data[start : start + _SUFFIXES_AT_ONCE + width - 1]
+            yield from _blocks_of(part, batch["key"], offsets - start, width)
+
+
+def _blocks_of(
+    part: np.ndarray, keys: pa.Array, offsets: np.ndarray, width: int
+) -> Iterator[pa.RecordBatch]:
+    """The blocks in a part of some texts, whose ``offsets`` may lie before or after it.
 
     A core is about half of a string. It starts with the trigger, or ends with it if the trigger
     comes too late for that.
     """
-    part = data[start : start + _SUFFIXES_AT_ONCE + width - 1]
-    suffixes = ragged.window_starts(np.clip(offsets - start, 0, len(part)), width)
+    suffixes = ragged.window_starts(offsets.clip(0, len(part)), width)
     hashes = prefix_free.rolling_hashes(part)
     triggers = _first_triggers(hashes, suffixes, width)
     core_width = _core_width(width)
@@ -108,8 +102,8 @@ def _blocks_from(
     sums = np.cumulative_sum(strings, include_initial=True)
     run, counts = ragged.runs(core_starts)
     firsts, core_starts = suffixes[run], core_starts[run]
-    contexts = sums[firsts + counts] - sums[firsts]
-    return firsts + start, counts, core_starts + start, cores[core_starts], contexts
+    facts = {"core": cores[core_starts], "context": sums[firsts + counts] - sums[firsts]}
+    return repeats.block_rows(keys, offsets, firsts, counts, **facts, lead=core_starts - firsts)
 
 
 def _core_width(width: int) -> int:
@@ -158,8 +152,9 @@ def _with_longer_cores(contexts: DataFrame, width: int, span: int) -> DataFrame:
     steps_back = F.sequence(last_lead - last_lead % span, lead, F.lit(span))
     back = F.col("back")
     farthest, nearest = F.least(lead, back + span - 1), F.greatest(last_lead, back)
-    first, count = F.col("first") + lead - farthest, farthest - nearest + 1
-    piece = F.struct("key", first.alias("first"), count.alias("count"), (farthest - back).alias("lead"))
+    count = farthest - nearest + 1
+    place = {"first": F.col("first") + lead - farthest, "count": count, "lead": farthest - back}
+    piece = F.struct("key", *(value.alias(name) for name, value in place.items()))
     return (
         contexts.withColumn("back", F.explode(steps_back))
         .groupBy(
