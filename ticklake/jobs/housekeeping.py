@@ -16,7 +16,7 @@ from ticklake.functions import keys
 from ticklake.functions.times import utc_date
 from ticklake.jobs.refresh import read_bronze
 from ticklake.operators.objects import reachable
-from ticklake.sources import bronze, files, ledger, parquet
+from ticklake.sources import bronze, files, ledger, parquet, scratch
 from ticklake.sources.lake import Lake
 from ticklake.sources.objects import read_compacted
 
@@ -37,11 +37,14 @@ def compact(objects: DataFrame, lake: Lake) -> None:
     Keys that are already packed are skipped, so a rerun stores nothing twice.
     """
     spark = objects.sparkSession
-    source = reachable(objects).select("object_key", "body", keys.key_date().alias("arrival_date"))
-    unpacked = source.join(read_compacted(spark, lake), "object_key", "left_anti")
-    parquet.append(unpacked, lake.compacted, "arrival_date")
-    packed = read_compacted(spark, lake).join(source, "object_key", "left_semi")
-    log.info("compacted %d objects", _check_copy(source, packed))
+    dated = reachable(objects).select("object_key", "body", keys.key_date().alias("arrival_date"))
+    # Staging opens each small file once, and keeps objects that arrive meanwhile out of the check.
+    with scratch.staging(spark, "compaction") as stage:
+        source = stage(dated)
+        unpacked = source.join(read_compacted(spark, lake), "object_key", "left_anti")
+        parquet.append(unpacked, lake.compacted, "arrival_date")
+        packed = read_compacted(spark, lake).join(source, "object_key", "left_semi")
+        log.info("compacted %d objects", _check_copy(source, packed))
 
 
 def pack_deliveries(spark: SparkSession, lake: Lake) -> None:

@@ -103,6 +103,9 @@ def score_ticks(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
     def deviation(trait: str) -> Column:
         usual = F.col("usual")[trait]
         distance = F.col("traits")[trait] - usual["median"]
+        if trait == "volume":
+            # Volume adds up over the day, so it is rightly low before the price has first moved.
+            distance = F.greatest(distance, F.when(F.col("high") == F.col("low"), 0.0))
         return F.greatest(distance / usual["above"], -distance / usual["below"])
 
     content = {trait: deviation(trait) for trait in MIN_SPREADS if trait != "arrival_lag"}
