@@ -167,8 +167,8 @@ def test_many_fetches_of_one_bar_are_matched_by_many_tasks(spark, lake, topic, a
 def test_partitions_that_lag_by_days_lose_no_message(spark, lake, topic, market_dir, name):
     _, start, read = JOBS[name]
     read_table(spark, market_dir, "tick_messages").repartition(4).write.parquet(topic.path)
-    reader = spark.readStream.schema(schemas.MESSAGE)
-    file_by_file = reader.parquet(topic.path, maxFilesPerTrigger=1)
+    reader = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1)
+    file_by_file = reader.parquet(topic.path)
     (query,) = drain(start, file_by_file, lake)
     assert query.lastProgress.batchId == 3
     assert_same_rows(read(spark, lake), run_sql(defining_sql()[f"stream_{name}"], market_dir))
