@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date
 from math import nan
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -90,6 +91,15 @@ def test_files_give_what_a_table_of_them_gives_whatever_their_names(spark, lake,
         assert_same_rows(read(spark, lake), read(spark, other))
 
 
+def test_a_file_that_is_not_text_is_quarantined_under_any_root(spark, tmp_path):
+    lake = Lake(str(tmp_path / "a lake é"))
+    store_objects(lake, {"bronze/A/1.json": body(tick())})
+    Path(lake.bronze, "A", "2.json").write_bytes(b'{"symbol": "\xff"}')
+    assert refresh.rebuild_silver(spark, lake, kind="open").bronze_rows == 1
+    rejected = refresh.read_rejected_objects(spark, lake).select(F.col("body").cast("binary"))
+    assert rows_of(rejected) == [(b'{"symbol": "\xff"}',)]
+
+
 def test_two_runs_leave_one_csv_file_with_a_header(spark, tmp_path):
     store_objects(Lake(str(tmp_path)), OBJECTS)
     for _ in range(2):

@@ -155,6 +155,19 @@ def test_watchlist_audit(run):
     )
 
 
+def test_silver_schema_evolution(run):
+    objects = [
+        ("bronze/A/2025-02-11_1.json", body(tick("A", close=1.0), Venue="X", quote={"bid": 2})),
+        ("bronze/A/2025-02-12_2.json", body(tick("A", close=3.0), venue="Y", quote={"bid": "9"})),
+        ("bronze/B/2025-02-11_3.json", body(tick("B"), quote={"bid": nan}, note=None)),
+        ("bronze/B/2025-02-12_4.json", body(tick("B"), halted=True)),
+    ]
+    assert_same_rows(
+        run("silver_schema_evolution", bronze_objects=objects, watchlist=[("A",)]),
+        [("A", 2, 1, 2.0, 2.0, "Venue,quote,venue"), ("B", 1, 0, 10.0, nan, "quote")],
+    )
+
+
 def test_consolidated_daily_bars(run):
     minutes = [("09-02 01:00", 2.0), ("09-02 23:00", 3.0), ("09-03 01:00", 4.0)]
     polls = [("09-03", 5.0, 9), ("09-04", 7.0, 10), ("09-04", 6.0, 20), ("09-07", 8.0, 30)]

@@ -10,7 +10,7 @@ from ticklake.functions import keys
 from ticklake.functions.times import utc_date
 from ticklake.jobs import housekeeping, incremental, refresh
 from ticklake.operators import objects
-from ticklake.operators.open_schema import EXTRAS, extra_field, extra_number
+from ticklake.operators.open_schema import EXTRAS, extra_number
 from ticklake.sources import silver
 from ticklake.sources.lake import Lake
 from ticklake.sources.objects import read_compacted
@@ -59,11 +59,12 @@ def silver_schema_evolution(
     refresh.refresh(spark, lake, earlier, "open")
     refresh.rebuild_symbols(spark, lake, read_table(spark, data_dir, "watchlist"), stored)
 
-    ticks = silver.read(spark, lake)
-    names = F.array_distinct(F.flatten(F.collect_set(F.json_object_keys(EXTRAS))))
-    return ticks.groupBy("symbol").agg(
+    extras = F.from_json(EXTRAS, "MAP<STRING, STRING>")
+    names = F.array_distinct(F.flatten(F.collect_set(F.map_keys(extras))))
+    symbols = silver.read(spark, lake).groupBy("symbol")
+    return symbols.agg(
         F.count("volume").alias("total_records"),
-        F.count(extra_field(ticks, "venue")).alias("venue_count"),
+        F.count(extras["venue"]).alias("venue_count"),
         F.avg("close").alias("avg_closing_price"),
         F.avg(extra_number("quote", "bid")).alias("avg_bid"),
         F.array_join(F.sort_array(names), ",").alias("extra_fields"),
