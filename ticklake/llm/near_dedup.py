@@ -100,7 +100,8 @@ def _distinct_sets(
         sketched = stage_briefly(documents.with_fields(keyed, sketch).drop("text"))
         facts = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
         by_set = sketched.where("n_shingles > 0").groupBy("digest")
-        return stage(sketched.drop("signature")), stage(by_set.agg(F.min("key").alias("key"), *facts))
+        sets = by_set.agg(F.min("key").alias("key"), *facts)
+        return stage(sketched.drop("signature")), stage(sets)
 
 
 def _sketches(texts: pa.Array, likeness: Likeness) -> pa.StructArray:
@@ -127,7 +128,7 @@ def _links(
     if crowded.isEmpty():
         return links
     links = connected_components(links)
-    across = _across_tiles(crowded, links, likeness).join(texts, "key")
+    across = _across_tiles(stage(_around_groups(crowded, links)), likeness).join(texts, "key")
     return links.union(stage(_join_tiles(across, likeness)))
 
 
@@ -180,28 +181,56 @@ def _narrowed(members: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _within_tiles(members: DataFrame) -> DataFrame:
-    """Deal large neighbourhoods into tiles twice, so that the tiles' results overlap and merge."""
-    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
-    number = F.pmod(F.xxhash64("key", "hood", "deal"), F.col("tiles"))
-    return dealt.withColumn("tile", F.xxhash64("hood", "deal", number))
+    """A tile for each small neighbourhood, and tiles that connect the bulk of the large ones.
 
+    For that, a set is dealt into just two tiles, however many large neighbourhoods it is in. Two
+    are needed for the tiles' results to overlap and merge.
+    """
+    by_size = F.struct("tiles", "hood")
+    crowded = members.where("tiles > 1").groupBy("key", "component")
+    choices = crowded.agg(
+        F.first("signature").alias("signature"),
+        F.array(F.max(by_size), F.min(by_size)).alias("choices"),
+    )
+    dealt = choices.select("*", F.posexplode("choices").alias("deal", "choice"))
+    number = F.pmod(F.xxhash64("key", "deal"), F.col("choice.tiles"))
+    tile = F.xxhash64("choice.hood", "deal", number).alias("tile")
+    small = members.where("tiles = 1").select("hood", "key", "component", "signature")
+    return dealt.select(tile, "key", "component", "signature").union(small)
 
-def _across_tiles(members: DataFrame, roots: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pair each tile outside a neighbourhood's main component with each other tile."""
+
+def _around_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each member's ``component``, and merge the neighbourhoods that one component dominates.
+
+    A large group shows up in several neighbourhoods, and its outliers should meet it only once.
+    """
     members = members.join(roots, F.col("key") == F.col("node"), "left")
     members = members.withColumn("component", F.xxhash64(F.coalesce("root", "key")))
-    layouts = group_totals(
+    hood = F.when(F.col("inside") > F.col("outside"), F.col("main")).otherwise(F.col("hood"))
+    merged = members.join(_main_components(members), "hood").withColumn("hood", hood)
+    needed = merged.select("hood", "key", "component", "load", "signature")
+    return needed.dropDuplicates(["hood", "key"])
+
+
+def _main_components(members: DataFrame) -> DataFrame:
+    """Each neighbourhood's largest component as ``main``, and the load inside and outside it."""
+    return group_totals(
         members.groupBy("hood", "component").agg(F.sum("load").alias("load")),
         ["hood"],
         main=F.max(F.struct("load", "component"))["component"],
-        inside=_tiles_for(F.max("load"), likeness),
-        outside=_tiles_for(F.sum("load") - F.max("load"), likeness),
+        inside=F.max("load"),
+        outside=F.sum("load") - F.max("load"),
     )
-    inside, outside, lot = F.col("inside"), F.col("outside"), F.xxhash64("key", "hood")
+
+
+def _across_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pair each tile outside a neighbourhood's main component with each other tile."""
+    inside, outside = (_tiles_for(F.col(side), likeness) for side in ("inside", "outside"))
+    lot = F.xxhash64("key", "hood")
     is_main = F.col("component") == F.col("main")
     own = F.when(is_main, outside + F.pmod(lot, inside)).otherwise(F.pmod(lot, outside))
     partners = F.sequence(F.lit(0), F.when(is_main, outside).otherwise(outside + inside) - 1)
-    laid_out = members.join(layouts.where(outside > 0), "hood")
+    laid_out = members.join(_main_components(members).where(outside > 0), "hood")
     paired = laid_out.withColumn("other", F.explode(partners)).where(F.col("other") != own)
     tile = F.xxhash64("hood", F.least(own, "other"), F.greatest(own, "other"))
     return paired.withColumn("tile", tile)
