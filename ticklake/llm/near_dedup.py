@@ -128,7 +128,7 @@ def _links(
     if crowded.isEmpty():
         return links
     links = connected_components(links)
-    across = _across_tiles(stage(_around_groups(crowded, links)), likeness).join(texts, "key")
+    across = _across_tiles(_around_groups(crowded, links, stage), likeness).join(texts, "key")
     return links.union(stage(_join_tiles(across, likeness)))
 
 
@@ -199,17 +199,23 @@ def _within_tiles(members: DataFrame) -> DataFrame:
     return dealt.select(tile, "key", "component", "signature").union(small)
 
 
-def _around_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each member's ``component``, and merge the neighbourhoods that one component dominates.
+def _around_groups(members: DataFrame, roots: DataFrame, stage: scratch.Stage) -> DataFrame:
+    """Add each member's ``component``, and merge neighbourhoods with the same main component.
 
     A large group shows up in several neighbourhoods, and its outliers should meet it only once.
+    Neighbourhoods stay apart if they overlap too little for merging to save comparisons.
     """
     members = members.join(roots, F.col("key") == F.col("node"), "left")
     members = members.withColumn("component", F.xxhash64(F.coalesce("root", "key")))
-    hood = F.when(F.col("inside") > F.col("outside"), F.col("main")).otherwise(F.col("hood"))
-    merged = members.join(_main_components(members), "hood").withColumn("hood", hood)
-    needed = merged.select("hood", "key", "component", "load", "signature")
-    return needed.dropDuplicates(["hood", "key"])
+    members = stage(members.join(_main_components(members), "hood"))
+
+    load, is_outside = F.col("load").cast("double"), F.col("component") != F.col("main")
+    sets = members.groupBy("main", "key", "component", "load").agg(F.sum("outside").alias("met"))
+    together, apart = F.sum(load) * F.sum(F.when(is_outside, load)), F.sum(load * F.col("met"))
+    judged = members.join(group_totals(sets, ["main"], saves=together < apart), "main")
+    hood = F.when(F.col("saves"), F.col("main")).otherwise(F.col("hood")).alias("hood")
+    merged = judged.select(hood, "key", "component", "load", "signature")
+    return stage(merged.dropDuplicates(["hood", "key"]))
 
 
 def _main_components(members: DataFrame) -> DataFrame:
@@ -240,7 +246,8 @@ def _join_tiles(placed: DataFrame, likeness: Likeness) -> DataFrame:
     """The new links within each ``tile``; confirmed if the rows carry their ``text``."""
     needed = {"tile", "key", "component", "signature", "text"}
     rows = placed.select(*(name for name in placed.columns if name in needed))
-    by_tile = rows.repartition("tile").sortWithinPartitions("tile", "key")
+    # Unlike hashing, ranges keep two full tiles from landing in one task.
+    by_tile = rows.repartitionByRange("tile").sortWithinPartitions("tile", "key")
     return by_tile.mapInArrow(partial(_tile_links, likeness=likeness), _LINK)
 
 
