@@ -88,6 +88,17 @@ def test_slices_stay_small_when_rows_arrive_together(spark, crowded_dir):
     assert greatest_share(sliced, "slice") < 0.1
 
 
+@pytest.mark.parametrize("edge_count", [1, 2, 3, 4, 7, 8, 128_000])
+def test_a_slice_is_the_number_of_edges_reached(spark, edge_count):
+    start = 1_740_000_000_000_000
+    slices = Slices([float(start + 2 * number) for number in range(edge_count)])
+    offset = F.col("id") - start
+    expected = F.least(F.floor(offset / 2) + 1, F.lit(edge_count))
+    rows = spark.range(start - 1, start + 2 * edge_count + 3)
+    sliced = slices.assign(rows.withColumn("at", F.timestamp_micros("id")), "at")
+    assert sliced.where(~F.col("slice").eqNullSafe(expected)).isEmpty()
+
+
 @pytest.mark.parametrize("slice_count", [1, 400])
 @pytest.mark.parametrize("name", SLICED)
 def test_the_number_of_slices_changes_nothing(spark, crowded_dir, name, slice_count):

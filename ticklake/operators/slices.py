@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from math import ceil, inf
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,5 +110,18 @@ def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
 
 
 def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:
-    search = Bucketizer(splits=[-inf, *edges, inf], inputCol="_value", outputCol=name)
-    return search.transform(rows.withColumn("_value", value))
+    """Add the number of edges that the value has reached, by a binary search that Spark compiles.
+
+    Each halving gets just the edges that it can ask for. They go to Spark as one text, which is
+    parsed while planning; a list would be handed over number by number.
+    """
+    halvings = len(edges).bit_length()
+    # To Spark, NaN is greater than any number.
+    padded = [str(float(edge)) for edge in edges] + ["NaN"] * (2**halvings - 1 - len(edges))
+    found, bucket = rows.withColumns({"_value": value.cast("double"), name: F.lit(0)}), F.col(name)
+    for step in (2**power for power in reversed(range(halvings))):
+        middles = F.split(F.lit(" ".join(padded[step - 1 :: 2 * step])), " ").cast("array<double>")
+        is_reached = F.col("_value") >= middles[bucket]
+        found = found.withColumn(name, 2 * bucket + is_reached.cast("int"))
+    # No filter is pushed through a generator. It would double in size at every halving.
+    return found.withColumn(name, F.explode(F.array(bucket)))
