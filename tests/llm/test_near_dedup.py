@@ -5,10 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
+from ticklake.llm import tiling
 from ticklake.llm.kernels.shingles import least_collisions
-from ticklake.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
+from ticklake.llm.likeness import Likeness
+from ticklake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from ticklake.sources import scratch
 
 
 def related_rows():
@@ -53,6 +57,53 @@ def test_groups_match_brute_force(spark, likeness):
     assert Counter(map(tuple, grouped.drop("text").collect())) == Counter(expected)
 
 
+def copies_of_one_original():
+    """Each copy is linked to the original, but hardly any to another copy."""
+    original = corpora.prose(150, 3)
+    return [original, *(corpora.edited(original, 3, seed) for seed in range(400))]
+
+
+def filled_in_templates():
+    """Short fillings link with each other, longer ones only with the shortest, the rest never."""
+    template = corpora.prose(150, 4)
+    fillings = ([f"own{number}x{at}" for at in range(6 + number % 25)] for number in range(400))
+    return [" ".join([template, *filling]) for filling in fillings]
+
+
+@pytest.mark.parametrize("family", [copies_of_one_original, filled_in_templates])
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, family):
+    across_tiles, placements = tiling.across_tiles, []
+
+    def counted(*arguments):
+        placed = across_tiles(*arguments)
+        placements.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(tiling, "across_tiles", counted)
+    rows = list(enumerate(family()))
+    likeness = Likeness(shingle_words=3, similarity=0.85, tile_rows=8)
+    grouped = near_duplicate_groups(spark.createDataFrame(rows, corpora.DOCUMENTS), likeness)
+    assert Counter(map(tuple, grouped.drop("text").collect())) == Counter(brute_force(rows, 3, 85))
+    # Pairing all fifty tiles would place each row fifty times.
+    assert placements[0] < 3 * len(rows)
+
+
+def test_gaps_do_not_rule_out_a_pair_on_the_threshold(spark):
+    template = " ".join(f"word{number}" for number in range(34))
+    texts = [template, f"{template} a b c d e f", f"{template} g h i", f"{template} j k l"]
+    texts.append(f"{template} m n o p q r s")
+    rows = [((number, 0), text.encode()) for number, text in enumerate(texts)]
+    keyed = spark.createDataFrame(rows, "key struct<id: long, tag: long>, text binary")
+    members = keyed.selectExpr("0L AS hood", "key", "1L AS load", "array(0S) AS signature")
+    roots = keyed.selectExpr("key AS node", "key AS root").limit(0)
+    likeness = Likeness(shingle_words=1, similarity=0.85)
+    with scratch.staging(spark, "tiles") as stage:
+        placed = tiling.across_tiles(stage(members), stage(roots), keyed, likeness, stage)
+        tiles = [set(ids) for _, ids in placed.groupBy("tile").agg(F.array_agg("key.id")).collect()]
+    assert all(any(pair <= tile for tile in tiles) for pair in ({0, 1}, {0, 2}, {0, 3}, {2, 3}))
+    assert not any(4 in tile for tile in tiles)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark):
     def text(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count))

@@ -8,23 +8,23 @@
 4. A task joins one *tile* of a neighbourhood: it counts collisions, confirms candidates on their
    full sets, and returns only links that connect something new.
 5. A neighbourhood of many tiles is first joined within tiles. Most of a large group is connected
-   by then, and only the rest still has to meet every other tile.
+   by then, and only tiles that could still hold a new link have to meet; see `tiling`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import ragged
-from ticklake.llm import documents
+from ticklake.llm import documents, tiling
 from ticklake.llm.batches import group_portions, per_text
-from ticklake.llm.kernels.shingles import ShingleSets, join_tile, least_collisions
+from ticklake.llm.kernels.shingles import ShingleSets, join_tile
+from ticklake.llm.likeness import Likeness
 from ticklake.operators.components import connected_components
 from ticklake.operators.joins import group_totals
 from ticklake.sources import scratch
@@ -33,27 +33,6 @@ _SKETCH = "n_shingles long, digest array<long>, signature array<long>"
 _LINK = f"node {documents.KEY_TYPE}, root {documents.KEY_TYPE}"
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """When two documents are near duplicates, and how they are searched for.
-
-    ``miss_rate`` bounds the chance that a pair of exactly ``similarity`` collides too seldom to
-    be looked at. A tile holds about ``tile_rows`` sets, or fewer with ``tile_shingles`` in all.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    coordinates: int = 128
-    miss_rate: float = 1e-6
-    tile_rows: int = 256
-    tile_shingles: int = 2**18
-
-    @property
-    def least_collisions(self) -> int:
-        """The number of equal coordinates that makes a pair a candidate."""
-        return least_collisions(self.coordinates, self.similarity, self.miss_rate)
-
-
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Link documents by the Jaccard similarity of their shingle sets, and follow the links.
 
@@ -118,17 +97,17 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed links to connect everything that any link connects."""
     members = stage(_neighbourhoods(stage(_prefix_postings(sets, likeness, stage))))
-    profiles = stage(_of_members(_profiles(sets, likeness), members))
-    members = stage(_narrowed(stage(_with_tiles(members, profiles, likeness)), likeness))
+    profiles = stage(_profiles(sets, members, likeness))
+    members = stage(_narrowed(stage(tiling.with_tiles(members, profiles, likeness)), likeness))
     texts = stage(_of_members(keyed, members).dropDuplicates(["key"]))
-    members = stage(_with_tiles(members, profiles, likeness))
+    members = stage(tiling.with_tiles(members, profiles, likeness))
 
-    links = stage(_join_tiles(_within_tiles(members).join(texts, "key"), likeness))
+    links = stage(_join_tiles(tiling.within_tiles(members).join(texts, "key"), likeness))
     crowded = members.where("tiles > 1")
     if crowded.isEmpty():
         return links
     links = connected_components(links)
-    across = _across_tiles(_around_groups(crowded, links, stage), likeness).join(texts, "key")
+    across = tiling.across_tiles(crowded, links, texts, likeness, stage).join(texts, "key")
     return links.union(stage(_join_tiles(across, likeness)))
 
 
@@ -138,7 +117,10 @@ def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(sets: DataFrame, likeness: Likeness, stage: scratch.Stage) -> DataFrame:
-    """The shared postings that remain when a set's ``least_collisions - 1`` commonest are cut."""
+    """The shared postings that remain when a set's ``least_collisions - 1`` commonest are cut.
+
+    A set's ``commonness`` is the length of all its shared lists together.
+    """
     coordinates = sets.select("key.*", F.posexplode("signature").alias("coordinate", "value"))
     postings = coordinates.select("id", "tag", F.xxhash64("coordinate", "value").alias("posting"))
     lists = stage(postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1"))
@@ -146,30 +128,24 @@ def _prefix_postings(sets: DataFrame, likeness: Likeness, stage: scratch.Stage)
     shared = postings.join(lists, "posting").groupBy("id", "tag").agg(rarest_first)
     spare = F.greatest(F.size("shared") - likeness.least_collisions + 1, F.lit(0))
     prefix = F.slice(F.col("shared.posting"), 1, spare)
-    return shared.select(F.struct("id", "tag").alias("key"), F.explode(prefix).alias("posting"))
+    commonness = F.aggregate("shared.length", F.lit(0).cast("long"), lambda total, n: total + n)
+    rated = shared.withColumns({"key": F.struct("id", "tag"), "commonness": commonness})
+    return rated.select("key", "commonness", F.explode(prefix).alias("posting"))
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
     lists = group_totals(postings, ["posting"], hood=F.min(F.xxhash64("key")), length=F.count("*"))
-    return postings.join(lists.where("length > 1"), "posting").select("hood", "key").distinct()
+    members = postings.join(lists.where("length > 1"), "posting")
+    return members.select("hood", "key", "commonness").distinct()
 
 
-def _profiles(sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _profiles(sets: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """Each set's share of a tile, and a few bits per coordinate, which never hide a collision."""
     least_load = F.lit(likeness.tile_shingles // likeness.tile_rows)
     load = F.least(F.greatest("n_shingles", least_load), F.lit(likeness.tile_shingles // 2))
     low_bits = F.transform("signature", lambda value: value.bitwiseAND(0x7FFF).cast("short"))
-    return sets.select("key", load.alias("load"), low_bits.alias("signature"))
-
-
-def _with_tiles(members: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataFrame:
-    members = members.join(profiles, "key").withColumn("component", F.xxhash64("key"))
-    tiles = _tiles_for(F.sum("load"), likeness)
-    return members.join(group_totals(members, ["hood"], tiles=tiles), "hood")
-
-
-def _tiles_for(load: Column, likeness: Likeness) -> Column:
-    return F.ceil(load / likeness.tile_shingles)
+    profiles = sets.select("key", load.alias("load"), low_bits.alias("signature"))
+    return profiles.join(members.drop("hood").distinct().hint("shuffle_hash"), "key")
 
 
 def _narrowed(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -180,68 +156,6 @@ def _narrowed(members: DataFrame, likeness: Likeness) -> DataFrame:
     return members.where("tiles > 1").select("hood", "key").union(regrouped).distinct()
 
 
-def _within_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each small neighbourhood, and tiles that connect the bulk of the large ones.
-
-    For that, a set is dealt into just two tiles, however many large neighbourhoods it is in. Two
-    are needed for the tiles' results to overlap and merge.
-    """
-    by_size = F.struct("tiles", "hood")
-    crowded = members.where("tiles > 1").groupBy("key", "component")
-    choices = crowded.agg(
-        F.first("signature").alias("signature"),
-        F.array(F.max(by_size), F.min(by_size)).alias("choices"),
-    )
-    dealt = choices.select("*", F.posexplode("choices").alias("deal", "choice"))
-    number = F.pmod(F.xxhash64("key", "deal"), F.col("choice.tiles"))
-    tile = F.xxhash64("choice.hood", "deal", number).alias("tile")
-    small = members.where("tiles = 1").select("hood", "key", "component", "signature")
-    return dealt.select(tile, "key", "component", "signature").union(small)
-
-
-def _around_groups(members: DataFrame, roots: DataFrame, stage: scratch.Stage) -> DataFrame:
-    """Add each member's ``component``, and merge neighbourhoods with the same main component.
-
-    A large group shows up in several neighbourhoods, and its outliers should meet it only once.
-    Neighbourhoods stay apart if they overlap too little for merging to save comparisons.
-    """
-    members = members.join(roots, F.col("key") == F.col("node"), "left")
-    members = members.withColumn("component", F.xxhash64(F.coalesce("root", "key")))
-    members = stage(members.join(_main_components(members), "hood"))
-
-    load, is_outside = F.col("load").cast("double"), F.col("component") != F.col("main")
-    sets = members.groupBy("main", "key", "component", "load").agg(F.sum("outside").alias("met"))
-    together, apart = F.sum(load) * F.sum(F.when(is_outside, load)), F.sum(load * F.col("met"))
-    judged = members.join(group_totals(sets, ["main"], saves=together < apart), "main")
-    hood = F.when(F.col("saves"), F.col("main")).otherwise(F.col("hood")).alias("hood")
-    merged = judged.select(hood, "key", "component", "load", "signature")
-    return stage(merged.dropDuplicates(["hood", "key"]))
-
-
-def _main_components(members: DataFrame) -> DataFrame:
-    """Each neighbourhood's largest component as ``main``, and the load inside and outside it."""
-    return group_totals(
-        members.groupBy("hood", "component").agg(F.sum("load").alias("load")),
-        ["hood"],
-        main=F.max(F.struct("load", "component"))["component"],
-        inside=F.max("load"),
-        outside=F.sum("load") - F.max("load"),
-    )
-
-
-def _across_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pair each tile outside a neighbourhood's main component with each other tile."""
-    inside, outside = (_tiles_for(F.col(side), likeness) for side in ("inside", "outside"))
-    lot = F.xxhash64("key", "hood")
-    is_main = F.col("component") == F.col("main")
-    own = F.when(is_main, outside + F.pmod(lot, inside)).otherwise(F.pmod(lot, outside))
-    partners = F.sequence(F.lit(0), F.when(is_main, outside).otherwise(outside + inside) - 1)
-    laid_out = members.join(_main_components(members).where(outside > 0), "hood")
-    paired = laid_out.withColumn("other", F.explode(partners)).where(F.col("other") != own)
-    tile = F.xxhash64("hood", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.withColumn("tile", tile)
-
-
 def _join_tiles(placed: DataFrame, likeness: Likeness) -> DataFrame:
     """The new links within each ``tile``; confirmed if the rows carry their ``text``."""
     needed = {"tile", "key", "component", "signature", "text"}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ticklake.llm import capture_index, documents, language, pieces, toxicity, warc
 from ticklake.llm.chat import rotate_perspectives
 from ticklake.llm.decontamination import find_leaks
-from ticklake.llm.near_dedup import Likeness, near_duplicate_groups
+from ticklake.llm.likeness import Likeness
+from ticklake.llm.near_dedup import near_duplicate_groups
 from ticklake.llm.quality import judge_quality
 from ticklake.llm.substring_dedup import remove_repeated_words
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
