@@ -18,7 +18,7 @@ def test_held_out_toxicity(spark, market_dir):
     labels = queries.read_table(spark, market_dir, "labels")
     scored = queries.toxicity_scores(spark, market_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
-    assert flagged[0] < 0.02 and flagged[1] >= 0.5
+    assert flagged[0] < 0.02 and flagged[1] >= 0.8
 
 
 def test_abuse_is_found_at_the_end_of_a_long_text_but_not_in_look_alikes(spark):
@@ -35,6 +35,19 @@ def test_abuse_is_found_at_the_end_of_a_long_text_but_not_in_look_alikes(spark):
     assert [row.predicted for row in sorted(scored.collect())] == [1, 0, 0, 0, 0]
 
 
+def test_rare_forms_of_one_insult_are_learned_together(spark):
+    forms = [INSULTS[1] + vowel + consonant for vowel in "aeiou" for consonant in "dlmnrs"]
+    abuse = [" ".join(forms[(number + step) % 30] for step in (0, 7, 19)) for number in range(30)]
+    texts = [f"{corpora.prose(80, n)} {abuse[n] if n < 30 else ''}" for n in range(150)]
+    model = toxicity.fit(
+        spark.createDataFrame(enumerate(texts), corpora.DOCUMENTS),
+        spark.createDataFrame([(n, int(n < 30)) for n in range(150)], "doc_id long, toxic int"),
+    )
+    unseen = [" ".join([corpora.prose(80, 999), *forms[:3]]), corpora.prose(80, 999)]
+    scored = toxicity.score(spark.createDataFrame(enumerate(unseen), corpora.DOCUMENTS), model)
+    assert [row.predicted for row in sorted(scored.collect())] == [1, 0]
+
+
 def test_held_out_languages_and_their_calibration(spark, market_dir):
     docs = queries.read_table(spark, market_dir, "documents")
     predicted = queries.language_id(spark, market_dir).where("held_out").join(docs, "doc_id")

@@ -7,6 +7,7 @@ cannot hide in a long text.
 
 Most of a toxic document is ordinary language. The toxic dictionary is therefore trained only on
 the windows that set such documents apart, and the ordinary one on their innocent look-alikes.
+The inflected forms of a word pool their evidence, since each alone may be too rare to stand out.
 """
 
 import math
@@ -24,6 +25,7 @@ from ticklake.llm import documents
 from ticklake.llm.batches import per_text, per_text_prepared, text_portions
 from ticklake.llm.kernels.compression import Measurer, train_dictionary, windows_of
 from ticklake.llm.kernels.shingles import ShingleSets
+from ticklake.operators.joins import group_totals
 from ticklake.sources import scratch
 
 PASSAGE_WINDOWS = 200
@@ -31,6 +33,7 @@ DICTIONARY_WINDOWS = 4096
 
 # A window sets toxic documents apart if this many times the share of ordinary ones hold it.
 _MIN_LIFT = 12
+_STEM_BYTES = range(4, 9)
 _TEXT_AT_ONCE = 2 * 1024**2
 _REMEMBERED_WINDOWS = 400_000
 
@@ -61,7 +64,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> Toxi
 
         evidence = _evidence(sizes.get(True, 0), sizes.get(False, 0))
         # Among this many windows, a few would reach a lower bar by chance.
-        is_telling = evidence > max(math.log1p(vocabulary.count()) - 2, 3)
+        bar = max(math.log1p(vocabulary.count()) - 2, 3)
+        # A stem admits many windows at once, and counts a document once for each of its forms.
+        vocabulary = stage(_with_telling_stems(vocabulary, evidence > 2 * bar))
+        is_telling = evidence > F.when(F.col("has_telling_stem"), 0).otherwise(bar)
         toxic = _trained(vocabulary.where(is_telling), -evidence)
         measured = stage(vocabulary.withColumn("length", _compressed_length(toxic)))
         likeness = F.col("length") - F.length("window") / 2 - F.log1p("ordinary")
@@ -130,6 +136,16 @@ def _evidence(toxic_docs: int, ordinary_docs: int) -> Column:
     return F.when(toxic * ordinary_docs > ordinary * toxic_docs * _MIN_LIFT, ratio).otherwise(0)
 
 
+def _with_telling_stems(vocabulary: DataFrame, stands_out: Column) -> DataFrame:
+    """Add ``has_telling_stem``: whether the windows that begin like this one stand out together."""
+    stems = F.array_distinct(F.array(*(F.substring("window", 1, size) for size in _STEM_BYTES)))
+    forms = vocabulary.withColumn("stem", F.explode(stems))
+    pooled = group_totals(forms, ["stem"], toxic=F.sum("toxic"), ordinary=F.sum("ordinary"))
+    related = forms.join(pooled.where(stands_out), "stem", "left_semi").select("window").distinct()
+    marked = vocabulary.join(related.withColumn("has_telling_stem", F.lit(True)), "window", "left")
+    return marked.fillna({"has_telling_stem": False})
+
+
 def _trained(vocabulary: DataFrame, order: Column) -> bytes:
     best = vocabulary.orderBy(order, "window").limit(DICTIONARY_WINDOWS).select("window")
     return train_dictionary([bytes(row.window) for row in best.collect()])
