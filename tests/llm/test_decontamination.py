@@ -62,6 +62,14 @@ def test_most_lightly_edited_items_are_found(spark):
     assert all(item == n and 0.8 < similarity < 1 for n, ((item, _, similarity),) in found.items())
 
 
+def test_a_document_that_is_just_a_shortened_item_is_found(spark):
+    items = [(length, corpora.prose(length, length)) for length in range(30, 110)]
+    rows = [(length, text.rsplit(" ", 2)[0]) for length, text in items]
+    found = leaks_by_document(spark, rows, items)
+    assert len(found) >= len(rows) - 1
+    assert all(item == n and 0.9 < similarity < 1 for n, ((item, _, similarity),) in found.items())
+
+
 def test_a_shared_template_is_no_leak(spark):
     template = corpora.prose(60, 999)
     items = [(n, f"{template} {corpora.prose(6, n)}") for n in range(100)]

@@ -30,6 +30,7 @@ class ItemSearch:
 
     Items of similar length share one window width, which is at most their own, and are indexed by
     all their windows of that width. A verbatim copy thus always has a fingerprint at distance zero.
+    A text that is shorter than a width is one window as a whole.
     """
 
     def __init__(
@@ -56,7 +57,8 @@ class ItemSearch:
 
     def matches(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Text, item, start and similarity of the best candidate for each text and item."""
-        found = np.concatenate([np.empty((0, 3), np.int64), *self._candidates(shingles, offsets)])
+        candidates = *self._candidates(shingles, offsets), *self._short_ones(shingles, offsets)
+        found = np.concatenate([np.empty((0, 3), np.int64), *candidates])
         texts, items, starts = np.unique(found, axis=0).T
         lengths = np.minimum(self.lengths[items], offsets[texts + 1] - starts)
         similarities = np.zeros(len(items))
@@ -79,6 +81,16 @@ class ItemSearch:
                 is_inside = positions + width <= offsets[texts + 1]
                 yield np.column_stack([texts, items[entries], starts])[is_inside]
 
+    def _short_ones(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Like `_candidates`, for texts too short for a window, such as an item that lost words."""
+        lengths = np.diff(offsets)
+        for width, index, items, _ in self._indexes:
+            if len(short := np.flatnonzero((lengths > 0) & (lengths < width))):
+                sliding = SlidingSimHash(shingles[ragged.ranges(offsets[short], lengths[short])])
+                whole = sliding.whole_fingerprints(ragged.offsets_of(lengths[short]))
+                probes, entries = index.search(whole)
+                yield np.column_stack([short[probes], items[entries], offsets[short[probes]]])
+
     def _similarities(
         self, windows: np.ndarray, lengths: np.ndarray, items: np.ndarray
     ) -> np.ndarray:

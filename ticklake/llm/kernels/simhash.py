@@ -25,6 +25,12 @@ class SlidingSimHash:
         votes = (self._sums[width:] - self._sums[:-width]).view(np.uint8)
         return np.packbits(votes > width // 2, bitorder="little").view(np.uint64)
 
+    def whole_fingerprints(self, offsets: np.ndarray) -> np.ndarray:
+        """The fingerprint of the features between each offset and the next."""
+        votes = np.diff(self._sums[offsets], axis=0).view(np.uint8)
+        is_set = votes > np.diff(offsets)[:, None] // 2
+        return np.packbits(is_set, bitorder="little").view(np.uint64)
+
 
 class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012) over four blocks of sixteen bits.
