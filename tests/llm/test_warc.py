@@ -52,6 +52,33 @@ def test_no_pages_give_an_empty_index(spark, tmp_path):
     assert queries.warc_capture_index(spark, str(tmp_path)).collect() == []
 
 
+def test_archives_of_other_crawlers_are_indexed(spark, tmp_path):
+    def record(kind, day, url, block, **others):
+        fields = {"WARC-Type": kind, "WARC-Date": f"2024-05-0{day}T10:00:00Z"}
+        return warc_format.compressed_record(fields | {"WARC-Target-URI": url} | others, block, 1)
+
+    # A crawl made up for the test.
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    page, stated = "http://example.com/a b", {"WARC-Payload-Digest": f"SHA1:{digest.lower()}"}
+    records = [
+        record("warcinfo", 1, None, b"software: test"),
+        record("revisit", 3, page, b"", **stated),
+        record("request", 2, page, b"GET /a%20b HTTP/1.1\r\n\r\n"),
+        record("response", 2, f"<{page}>", b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\nhello"),
+        record("response", 1, "ftp://example.org/file", b"hello"),
+    ]
+    (tmp_path / "segment").mkdir()
+    (tmp_path / "segment" / "0.warc.gz").write_bytes(b"".join(records))
+    manifest = spark.createDataFrame([("segment/0.warc.gz",)], "archive string")
+    index = capture_index.build_index(warc.read_listed(manifest, str(tmp_path)))
+    shown = "position", "url_key", "record_type", "payload_bytes", "payload_digest"
+    assert sorted(map(tuple, index.select(*shown).collect())) == [
+        (0, "com,example)/a%20b", "response", 5, digest),
+        (1, "com,example)/a%20b", "revisit", None, digest),
+        (2, "org,example)/file", "response", 5, digest),
+    ]
+
+
 def test_payloads_come_back_and_can_be_fetched_by_offset(spark, tmp_path):
     pages = spark.createDataFrame(ROWS, PAGES).coalesce(1)
     warc.write_archives(pages, str(tmp_path), min_revisit_bytes=100, file_bytes=700)

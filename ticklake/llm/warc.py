@@ -7,6 +7,7 @@ manifest. Readers go by the manifest, so a lost executor neither loses nor repea
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
@@ -25,6 +26,7 @@ from ticklake.sources import files
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PRINTABLE_ASCII = bytes(range(0x21, 0x7F))
+_BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})", re.IGNORECASE)
 _BATCH_BYTES = 8 * 1024**2
 
 _RECORD = pa.schema(
@@ -79,15 +81,24 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """A row for each record in the archives of a folder, with its ``archive`` and ``offset``.
+    """The captures that `write_archives` put into a folder, as `read_listed` returns them."""
+    return read_listed(spark.read.parquet(f"{folder}/manifest"), folder, with_payloads)
+
+
+def read_listed(manifest: DataFrame, folder: str, with_payloads: bool = True) -> DataFrame:
+    """A row for each response and revisit, with its ``offset``, in archives of any crawler.
+
+    The column ``archive`` of the manifest names ``.warc.gz`` files below the folder. Records of
+    other types are no captures and are passed over.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit, whose
-    own ``payload`` is null. A response that does not match its digest is an error.
+    own ``payload`` is null. They are null if a revisit does not state them, like ``page_id`` in
+    foreign archives. A response that does not match its stated SHA-1 is an error.
     """
-    manifest = spark.read.parquet(f"{folder}/manifest")
     schema = _RECORD if with_payloads else _RECORD.remove(_RECORD.get_field_index("payload"))
-    read = partial(_read_files, folder=files.qualified(spark, folder), schema=schema)
-    one_each = manifest.repartition(max(manifest.count(), 1))
+    uri = files.qualified(manifest.sparkSession, folder)
+    read = partial(_read_files, folder=uri, schema=schema)
+    one_each = manifest.select("archive").repartition(max(manifest.count(), 1))
     return one_each.mapInArrow(read, from_arrow_schema(schema))
 
 
@@ -143,6 +154,8 @@ def _read_files(
         rows, size = [], 0
         with system.open_input_stream(f"{location}/{listed['archive']}", None) as file:
             for offset, length, fields, block in warc_format.read_records(file):
+                if fields.get("warc-type") not in ("response", "revisit"):
+                    continue
                 rows.append(_described(fields, block) | listed | dict(offset=offset, length=length))
                 if (size := size + len(block)) > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -151,23 +164,39 @@ def _read_files(
 
 
 def _described(fields: dict[str, str], block: bytes) -> dict[str, object]:
-    headers, payload = warc_format.parse_message(block)
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    is_revisit = fields["warc-type"] == "revisit"
-    if not is_revisit and _digest(payload) != digest:
+    is_http = block.startswith(b"HTTP/")
+    headers, payload = warc_format.parse_message(block) if is_http else ({}, block)
+    stated = _BASE32_SHA1.fullmatch(fields.get("warc-payload-digest", ""))
+    stated_digest = stated and stated[1].upper()
+    if fields["warc-type"] == "revisit":
+        size, digest, payload = _integer(headers.get("content-length")), stated_digest, None
+    else:
+        size, digest = len(payload), _digest(payload)
+    if stated_digest not in (None, digest):
         raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
     return {
-        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-        "url": fields.get("warc-target-uri"),
+        "page_id": _integer(fields.get("page-id")),
+        "url": _target(fields.get("warc-target-uri")),
         "date": fields["warc-date"],
         "record_type": fields["warc-type"],
-        "refers_to": int(fields["refers-to-page-id"]) if is_revisit else None,
-        "payload_bytes": int(headers["content-length"]),
+        "refers_to": _integer(fields.get("refers-to-page-id")),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": None if is_revisit else payload,
+        "payload": payload,
     }
 
 
+def _integer(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
+
+
+def _target(url: str | None) -> str | None:
+    """Some writers of WARC 1.0 put the URL in angle brackets, or leave spaces in it."""
+    if url and url[0] + url[-1] == "<>":
+        url = url[1:-1]
+    return url and quote(url, safe=_PRINTABLE_ASCII)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
