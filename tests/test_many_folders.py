@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, at, body, data_files, drain, frame,
 from ticklake import schemas
 from ticklake.sources import bronze, files, folders
 from ticklake.sources.lake import Lake
+from ticklake.streaming.control import launch
 from ticklake.streaming.ingest import start_archiver
+from ticklake.streaming.sinks import append_to
 
 SYMBOLS = ["AAA", "00417", "A/B", "^IDX", "EUR=X", " pad ", "é%41", "a\n*", "..", None]
 
@@ -55,3 +57,30 @@ def test_a_write_that_fails_leaves_no_file(spark, tmp_path):
     with pytest.raises(PythonException, match="the disk is full"):
         folders.write(rows, str(tmp_path / "table"), ["symbol"], write_file)
     assert not list(tmp_path.iterdir())
+
+
+def test_reading_the_archive_does_not_list_a_file_for_each_symbol(spark, topic, tmp_path):
+    lake = Lake(str(tmp_path / "a lake é #%41"))
+    bodies = [body(tick(symbol)) for symbol in [*SYMBOLS, *map(str, range(200))]]
+    send(spark, topic, bodies)
+    drain(start_archiver, topic.stream(spark), lake)
+    archived = bronze.read_archived(spark, lake)
+    assert_same_rows(archived.select("raw"), zip(bodies))
+    assert len(archived.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_deliveries_of_either_writer_are_read_on_any_store(spark, lake, monkeypatch):
+    rows = list(map(tick, SYMBOLS))
+    for copies, is_local in enumerate([True, False, True], start=1):
+        monkeypatch.setattr(files, "is_local", lambda *_, answer=is_local: answer)
+        bronze.import_ticks(frame(spark, rows, schemas.BRONZE), lake)
+        stored = bronze.read_records(spark, lake).select(*schemas.TICK_FIELDS, "ingest_ts")
+        assert_same_rows(stored, rows * copies)
+
+
+def test_a_stream_of_the_archive_holds_only_the_ticks(spark, lake, topic):
+    send(spark, topic, [body(tick())])
+    drain(start_archiver, topic.stream(spark), lake)
+    sink = append_to(bronze.stream_archived(spark, lake), lake.live("copy"))
+    drain(launch, spark, lake, copy=sink)
+    assert_same_rows(spark.read.parquet(lake.live("copy")), [tick()])
