@@ -276,3 +276,27 @@ def test_ticks_and_bars_are_forgotten_once_no_match_can_come(spark, lake, topic,
         sizes.append(state_rows(query))
     assert matching.read_tick_bar_matches(spark, lake).count() == 22
     assert sizes[-1] < sizes[0] / 2
+
+
+def test_ticks_and_bars_wait_once_each_and_no_longer_than_needed(spark, lake, topic, arrive):
+    for day, ticks, waiting in [(1, 300, 301), (10, 1, 303), (20, 1, 4)]:
+        start = at(f"2025-03-{day:02d} 15:00")
+        send(spark, topic, [body(tick())] * ticks, [start] * ticks)
+        bar = ("AAA", start, *[10.0] * 5, start + timedelta(minutes=2))
+        bars = arrive("minute_bars", schemas.MINUTE_BAR, bar)
+        query, _ = drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake)
+        assert state_rows(query) == waiting
+        assert matching.read_waiting_rows(spark, lake).count() == waiting
+    assert matching.read_tick_bar_matches(spark, lake).count() == 302
+
+
+def test_either_side_may_come_first_and_a_replayed_batch_matches_once(spark, lake, topic, arrive):
+    start = at("2025-03-04 10:00:30")
+    first, last = (("AAA", start, *[10.0] * 5, start + timedelta(minutes=n)) for n in (1, 1440))
+    for close, fetches in [(1.0, [first]), (2.0, [first, last])]:
+        send(spark, topic, [body(tick(close=close))], [start + timedelta(seconds=20 * close)])
+        bars = arrive("minute_bars", schemas.MINUTE_BAR, *fetches)
+        drain(matching.start_tick_bar_match, topic.stream(spark), bars, lake)
+        forget_last_commit(lake.progress("bar_matches"))
+    found = matching.read_tick_bar_matches(spark, lake).select("tick_close", "fetched_at")
+    assert_same_rows(found, [(close, bar[-1]) for close in (1.0, 2.0) for bar in (first, last)])

@@ -1,16 +1,17 @@
 """Checking live ticks against the finished minute bars that follow them on a second stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.functions.times import DAY, MINUTE, seconds_between, time_slice
 from ticklake.functions.values import is_finite
 from ticklake.operators import messages
+from ticklake.operators.joins import lookup_join
 from ticklake.schemas import MESSAGE_ID, MESSAGE_ID_TYPES
 from ticklake.session import defaults
-from ticklake.sources import parquet
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import staging
 from ticklake.streaming.control import (
     DISORDER_SECONDS,
     POLL_INTERVAL,
@@ -19,8 +20,8 @@ from ticklake.streaming.control import (
     launch,
     state_on_disk,
 )
-from ticklake.streaming.duplicates import first_copies
-from ticklake.streaming.sinks import LiveTable, append_to
+from ticklake.streaming.duplicates import without_nearby_copies
+from ticklake.streaming.sinks import LiveTable
 
 _MATCH = (
     f"{MESSAGE_ID_TYPES}, bar_ts TIMESTAMP, fetched_at TIMESTAMP, symbol STRING, "
@@ -28,10 +29,13 @@ _MATCH = (
 )
 _ARRIVAL = f"side STRING, time TIMESTAMP, symbol STRING, {MESSAGE_ID_TYPES}, bar_ts TIMESTAMP"
 
-# Into how many lanes the ticks and the bars of one minute are dealt. Ticks are remembered much
-# longer than bars, so they are the side that is copied less.
+# Into how many lanes the ticks and the bars of a crowded minute are dealt. Ticks are remembered
+# much longer than bars, so they are the side that is copied less.
 LANES = (8, 2)
 
+# A symbol's minute is crowded if it has more ticks and bars than this.
+_CROWDED_ROWS = 256
+
 
 def start_tick_bar_match(
     topic_messages: DataFrame,
@@ -43,34 +47,17 @@ def start_tick_bar_match(
 ) -> list[StreamingQuery]:
     """Pair every tick with each fetch of its minute's bar that came within a day of the bar.
 
-    The minute is part of the join key, which spreads a busy symbol over all tasks. Each minute is
-    spread further over a grid: either side is dealt into its own ``lanes`` and copied to those of
-    the other, so that neither a burst of ticks nor one of fetches meets in one task. The lanes
-    must stay the same when the stream resumes.
+    The minute is part of the join key, which spreads a busy symbol over all tasks. A crowded minute
+    is spread further over a grid: either side is dealt into its own ``lanes`` and copied to those
+    of the other, so that neither a burst of ticks nor one of fetches meets in one task.
 
-    The bounds between the two arrival times let Spark forget rows that can no longer match. Rows
+    Ticks and bars wait as the open rows of the table, once each, until no match can come. Rows
     that are over ``disorder_seconds`` behind may miss their matches; `read_late_rows` lists them.
     """
     spark = topic_messages.sparkSession
     priced, finished = _priced_ticks(topic_messages), _finished_bars(minute_bars)
-    ticks = _ticks_on_grid(priced, *lanes).withWatermark("sent_at", f"{disorder_seconds} seconds")
-    bars = _bars_on_grid(first_copies(finished, "fetched_at", disorder_seconds), *lanes)
-    # Spark adds whole days on the session's calendar, where one may be an hour short.
-    minute, longest_wait = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 25 HOURS")
-    bar_ts, fetched_at, sent_at = F.col("bar_ts"), F.col("fetched_at"), F.col("sent_at")
-    condition = [
-        F.col("tick_symbol") == F.col("symbol"),
-        F.col("tick_minute") == F.col("minute"),
-        F.col("tick_cell") == F.col("cell"),
-        (sent_at >= bar_ts) & (sent_at < bar_ts + minute),
-        (fetched_at >= sent_at) & (fetched_at <= sent_at + longest_wait),
-    ]
-    in_range = F.col("tick_close").between(F.col("low"), F.col("high")).alias("in_range")
-    matches = ticks.join(bars, condition).select(
-        *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
-    )
     sinks = {
-        "bar_matches": append_to(matches, lake.live("bar_matches")),
+        "bar_matches": _match_writer(priced, finished, lake, disorder_seconds, lanes),
         "late_for_matching": _late_writer(priced, finished, lake, disorder_seconds),
     }
     with state_on_disk(spark), defaults(spark, SILENT_EXPIRY):
@@ -79,7 +66,13 @@ def start_tick_bar_match(
 
 def read_tick_bar_matches(spark: SparkSession, lake: Lake) -> DataFrame:
     """The matches that `start_tick_bar_match` has appended."""
-    return parquet.read(spark, lake.live("bar_matches"), _MATCH)
+    return _match_table(lake).read(spark).where(F.col("side").isNull()).drop("side", "time")
+
+
+def read_waiting_rows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ticks and bars that are remembered because a match may still come."""
+    waiting = _match_table(lake).read(spark).where(F.col("side").isNotNull())
+    return waiting.select("side", "time", "symbol", *MESSAGE_ID, "bar_ts")
 
 
 def read_late_rows(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -100,25 +93,93 @@ def _finished_bars(minute_bars: DataFrame) -> DataFrame:
     )
 
 
-def _ticks_on_grid(ticks: DataFrame, tick_lanes: int, bar_lanes: int) -> DataFrame:
-    first_cell = F.pmod(F.hash(*MESSAGE_ID), tick_lanes) * bar_lanes
-    return ticks.select(
-        *MESSAGE_ID,
-        "sent_at",
-        F.col("symbol").alias("tick_symbol"),
-        time_slice("sent_at", MINUTE).alias("tick_minute"),
-        F.explode(F.sequence(first_cell, first_cell + bar_lanes - 1)).alias("tick_cell"),
-        F.col("close").alias("tick_close"),
+def _match_writer(
+    ticks: DataFrame, bars: DataFrame, lake: Lake, disorder_seconds: int, lanes: tuple[int, int]
+) -> DataStreamWriter:
+    """Repeated and late rows are dropped first, by the watermark of the side that is behind."""
+    table, delay = _match_table(lake), f"{disorder_seconds} seconds"
+
+    def match(batch: DataFrame, number: int) -> None:
+        waiting = table.open_rows(batch.sparkSession, number).select(*batch.columns)
+        with staging(batch.sparkSession, "matching") as stage:
+            arrived = stage(batch).withColumn("is_new", F.lit(True))
+            rows = arrived.union(waiting.withColumn("is_new", F.lit(False)))
+            crowded = stage(_crowded_minutes(rows))
+            found = _new_matches(rows, crowded, lanes).withColumn("is_final", F.lit(True))
+            kept = rows.where(_may_still_match(waiting, disorder_seconds)).drop("is_new")
+            table.write(found.unionByName(kept, allowMissingColumns=True), number)
+
+    sent = ticks.selectExpr(
+        "'tick' AS side", "sent_at AS time", "symbol", *MESSAGE_ID, "close AS tick_close"
+    )
+    fetched = without_nearby_copies(bars.where(F.col("symbol").isNotNull())).selectExpr(
+        "'bar' AS side", "fetched_at AS time", "symbol", "bar_ts", "low", "high"
     )
+    sent, fetched = (side.withWatermark("time", delay) for side in (sent, fetched))
+    arrivals = sent.unionByName(fetched, allowMissingColumns=True)
+    return arrivals.dropDuplicates().writeStream.foreachBatch(match)
+
 
+def _may_still_match(waiting: DataFrame, disorder_seconds: int) -> Column:
+    """True for rows that one ahead of the watermark could match, such as each side's latest."""
+    clocks = waiting.groupBy("side").agg(F.max(F.unix_seconds("time"))).collect()
+    if len(clocks) < 2:
+        return F.lit(True)
+    watermark = min(clock for _, clock in clocks) - disorder_seconds
+    longest_wait = F.when(F.col("side") == "tick", DAY).otherwise(0)
+    return F.unix_seconds("time") + longest_wait >= watermark
 
-def _bars_on_grid(bars: DataFrame, tick_lanes: int, bar_lanes: int) -> DataFrame:
+
+def _by_minute(rows: DataFrame) -> DataFrame:
     # A bar that does not start on the minute covers parts of two.
-    last_instant = F.col("bar_ts") + F.expr("INTERVAL 59.999999 SECONDS")
-    minutes = F.sequence(time_slice("bar_ts", MINUTE), time_slice(last_instant, MINUTE))
-    lane = F.pmod(F.hash("fetched_at"), bar_lanes)
-    cells = F.sequence(lane, F.lit(tick_lanes * bar_lanes - 1), F.lit(bar_lanes))
-    return bars.withColumn("minute", F.explode(minutes)).withColumn("cell", F.explode(cells))
+    first = F.coalesce("bar_ts", "time")
+    last = F.coalesce(F.col("bar_ts") + F.expr("INTERVAL 59.999999 SECONDS"), "time")
+    minutes = F.sequence(time_slice(first, MINUTE), time_slice(last, MINUTE))
+    return rows.withColumn("minute", F.explode(minutes))
+
+
+def _crowded_minutes(rows: DataFrame) -> DataFrame:
+    sizes = _by_minute(rows).groupBy("symbol", "minute").agg(F.count("*").alias("crowd"))
+    return sizes.where(F.col("crowd") > _CROWDED_ROWS)
+
+
+def _new_matches(rows: DataFrame, crowded: DataFrame, lanes: tuple[int, int]) -> DataFrame:
+    """The pairs of which at least one row ``is_new``."""
+    marked = lookup_join(_by_minute(rows), crowded, ["symbol", "minute"], "left")
+    grid = [F.when(F.col("crowd").isNull(), 1).otherwise(count) for count in lanes]
+    ticks = _ticks_on_grid(marked.where(F.col("side") == "tick"), *grid)
+    bars = _bars_on_grid(marked.where(F.col("side") == "bar"), *grid)
+    is_new = F.col("is_new")
+    return _pairs(ticks, bars.where(is_new)).union(_pairs(ticks.where(is_new), bars.where(~is_new)))
+
+
+def _ticks_on_grid(ticks: DataFrame, tick_lanes: Column, bar_lanes: Column) -> DataFrame:
+    first_cell = F.pmod(F.hash(*MESSAGE_ID), tick_lanes) * bar_lanes
+    return ticks.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + bar_lanes - 1)))
+
+
+def _bars_on_grid(bars: DataFrame, tick_lanes: Column, bar_lanes: Column) -> DataFrame:
+    lane = F.pmod(F.hash("time"), bar_lanes)
+    cells = F.sequence(lane, tick_lanes * bar_lanes - 1, bar_lanes)
+    return bars.withColumn("cell", F.explode(cells))
+
+
+def _pairs(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """The number of tasks is fixed, as Spark would merge cells with few rows but many pairs."""
+    key = ["symbol", "minute", "cell"]
+    tasks = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = ticks.selectExpr(*key, *MESSAGE_ID, "time AS sent_at", "tick_close")
+    fetched = bars.selectExpr(*key, "bar_ts", "time AS fetched_at", "low", "high")
+    pairs = sent.repartition(tasks, *key).join(fetched.repartition(tasks, *key).hint("merge"), key)
+    into_bar = seconds_between("bar_ts", "sent_at")
+    in_range = F.col("tick_close").between(F.col("low"), F.col("high")).alias("in_range")
+    return pairs.where((into_bar >= 0) & (into_bar < MINUTE)).select(
+        *MESSAGE_ID, "bar_ts", "fetched_at", "symbol", "tick_close", "low", "high", in_range
+    )
+
+
+def _match_table(lake: Lake) -> LiveTable:
+    return LiveTable(lake.live("bar_matches"), f"{_MATCH}, side STRING, time TIMESTAMP")
 
 
 def _late_writer(
