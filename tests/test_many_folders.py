@@ -2,12 +2,25 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import assert_same_rows, at, body, data_files, drain, frame, send, tick
+from tests.support import (
+    assert_same_rows,
+    at,
+    body,
+    data_files,
+    drain,
+    frame,
+    message_rows,
+    send,
+    tick,
+)
 from ticklake import schemas
-from ticklake.sources import bronze, files, folders
+from ticklake.jobs import incremental, refresh
+from ticklake.operators.ticks import clean
+from ticklake.sources import bronze, files, folders, parquet, silver
 from ticklake.sources.lake import Lake
 from ticklake.streaming.control import launch
 from ticklake.streaming.ingest import start_archiver
@@ -84,3 +97,36 @@ def test_a_stream_of_the_archive_holds_only_the_ticks(spark, lake, topic):
     sink = append_to(bronze.stream_archived(spark, lake), lake.live("copy"))
     drain(launch, spark, lake, copy=sink)
     assert_same_rows(spark.read.parquet(lake.live("copy")), [tick()])
+
+
+def test_a_merge_adds_one_file_per_symbol_without_hadoops_writer(spark, lake):
+    stored, new = ([tick(symbol, volume=volume) for symbol in SYMBOLS] for volume in (1, 2))
+    refresh.replace_silver(frame(spark, stored, schemas.BRONZE), lake, mergeable=True)
+    before = hadoop_checksums(lake.silver, "symbol=*")
+    offered = frame(spark, message_rows(map(body, stored + new)), schemas.MESSAGE)
+    incremental.merge_messages(offered, lake)
+
+    assert_same_rows(silver.read(spark, lake), clean(frame(spark, stored + new, schemas.BRONZE)))
+    assert len(data_files(lake.silver)) == 2 * len(SYMBOLS)
+    assert hadoop_checksums(lake.silver, "symbol=*") == before
+
+
+def test_a_large_partition_is_written_in_row_groups_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "_ROW_GROUP_BYTES", 1000)
+    rows = spark.range(25_000, numPartitions=1).selectExpr("id", "'AAA' AS symbol")
+    parquet.append_sorted(rows, str(tmp_path / "table"), "symbol")
+    (file,) = tmp_path.glob("table/symbol=AAA/*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 3
+    assert_same_rows(parquet.read(spark, str(tmp_path / "table"), rows.schema), rows)
+
+
+def test_a_damaged_page_is_noticed(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("rand(1) AS close", "'AAA' AS symbol")
+    parquet.append_sorted(rows, str(tmp_path / "table"), "symbol")
+    (file,) = tmp_path.glob("table/symbol=AAA/*.parquet")
+    # The damage is made up for the test: one bit of one price.
+    content = bytearray(file.read_bytes())
+    content[4000] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        parquet.read(spark, str(tmp_path / "table"), rows.schema).collect()
