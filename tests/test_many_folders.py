@@ -1,5 +1,6 @@
 """A folder per symbol costs little, and stays readable by Spark. The ticks are made up."""
 
+from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -130,3 +131,34 @@ def test_a_damaged_page_is_noticed(spark, tmp_path):
     file.write_bytes(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         parquet.read(spark, str(tmp_path / "table"), rows.schema).collect()
+
+
+def test_tasks_build_the_same_silver_as_sparks_writer(spark, lake, tmp_path, monkeypatch):
+    times = ["0001-01-01", "1582-10-10", "1899-12-31 23:59:59.999999", "9999-12-31", "n/a"]
+    rows = [*map(tick, [*SYMBOLS, ""]), *(tick(timestamp=time, close=nan) for time in times)]
+    remote = Lake(str(tmp_path / "remote"))
+    report = refresh.replace_silver(frame(spark, rows * 2, schemas.BRONZE), lake)
+    monkeypatch.setattr(files, "is_local", lambda *_: False)
+    assert refresh.replace_silver(frame(spark, rows * 2, schemas.BRONZE), remote) == report
+
+    assert_same_rows(silver.read_complete(spark, lake), silver.read_complete(spark, remote))
+    assert files.list_names(spark, lake.silver) == files.list_names(spark, remote.silver)
+    assert len(hadoop_checksums(remote.silver, "symbol=*")) == len(SYMBOLS)
+    assert not hadoop_checksums(lake.silver, "symbol=*")
+
+
+def test_silver_is_kept_until_its_successor_is_written(spark, lake, monkeypatch):
+    def fail(*arguments, **options):
+        raise OSError("the disk is gone")
+
+    def rebuild_without(module, step):
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="the disk is gone"):
+            patched.setattr(module, step, fail)
+            refresh.replace_silver(frame(spark, [tick("NEW")], schemas.BRONZE), lake)
+
+    refresh.replace_silver(frame(spark, [tick("OLD")], schemas.BRONZE), lake)
+    rebuild_without(parquet, "_write_file")
+    assert_same_rows(silver.read_complete(spark, lake).select("symbol"), [("OLD",)])
+    rebuild_without(folders, "_move_in")
+    with pytest.raises(FileNotFoundError):
+        refresh.rebuild_gold(spark, lake)

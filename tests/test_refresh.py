@@ -31,6 +31,7 @@ from ticklake.plans.layers import silver_rebuild_open_schema
 from ticklake.plans.upkeep import silver_schema_evolution
 from ticklake.sources import bronze, gold, objects, silver
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import cached
 from ticklake.streaming.ingest import start_archiver
 
 # A copy, a revision, one instant spelled twice, a missing volume, a bad time and no symbol.
@@ -152,6 +153,14 @@ def test_a_rebuild_drops_symbols_that_bronze_no_longer_has(spark, lake):
     assert rows_of(silver.read(spark, lake).select("symbol")) == [("AAA",)]
 
 
+def test_a_cached_read_of_silver_follows_a_rebuild(spark, lake):
+    replace_silver(spark, lake, ["AAA"])
+    with cached(silver.read(spark, lake)) as stored:
+        assert stored.count() == 1
+        replace_silver(spark, lake, ["AAA", "BBB"])
+        assert silver.read(spark, lake).count() == 2
+
+
 @pytest.mark.parametrize("kind", ["plain", "open"])
 def test_without_bronze_files_silver_is_left_alone(spark, lake, kind):
     replace_silver(spark, lake, ["AAA"])
