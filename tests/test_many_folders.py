@@ -21,7 +21,8 @@ from tests.support import (
 from ticklake import schemas
 from ticklake.jobs import incremental, refresh
 from ticklake.operators.ticks import clean
-from ticklake.sources import bronze, files, folders, parquet, silver
+from ticklake.session import settings
+from ticklake.sources import bronze, files, folders, gold, parquet, silver
 from ticklake.sources.lake import Lake
 from ticklake.streaming.control import launch
 from ticklake.streaming.ingest import start_archiver
@@ -162,3 +163,17 @@ def test_silver_is_kept_until_its_successor_is_written(spark, lake, monkeypatch)
     rebuild_without(folders, "_move_in")
     with pytest.raises(FileNotFoundError):
         refresh.rebuild_gold(spark, lake)
+
+
+def test_the_gold_job_reads_many_symbols_in_each_task(spark, lake):
+    bodies = [(f"bronze/S{n}/1.json", body(tick(f"S{n}"), venue="WEST")) for n in range(200)]
+    refresh.rebuild_silver(spark, lake, frame(spark, bodies, schemas.BRONZE_OBJECT), "open")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        refresh.rebuild_gold(spark, lake)
+
+    assert gold.read_summary(spark, lake).count() == 200
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism

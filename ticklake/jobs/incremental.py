@@ -10,6 +10,7 @@ from ticklake.functions.times import DAY, time_slice
 from ticklake.functions.values import all_of, any_of, has_symbol
 from ticklake.operators import messages, summaries, ticks, versions
 from ticklake.operators.listings import Watchlist, watched
+from ticklake.session import small_files
 from ticklake.sources import parquet, silver
 from ticklake.sources.journal import JournaledTable
 from ticklake.sources.lake import Lake
@@ -40,7 +41,8 @@ def merge_messages(topic_messages: DataFrame, lake: Lake) -> None:
     offered = checkpoint(ticks.clean(valid, *ticks.merge_columns(added=True)))
     stored = silver.read(spark, lake, schemas.MERGEABLE_SILVER).where(_on_days_of(offered))
     is_same = all_of(offered[field].eqNullSafe(stored[field]) for field in _TICK_IDENTITY)
-    silver.append(offered.join(stored, is_same, "left_anti"), lake)
+    with small_files(spark):
+        silver.append(offered.join(stored, is_same, "left_anti"), lake)
 
 
 def read_merge_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
