@@ -17,10 +17,13 @@ from tests.support import (
     message_rows,
     send,
     tick,
+    write_tables,
 )
 from ticklake import schemas
 from ticklake.jobs import incremental, refresh
 from ticklake.operators.ticks import clean
+from ticklake.plans.layers import silver_rebuild
+from ticklake.plans.upkeep import silver_incremental_merge
 from ticklake.session import settings
 from ticklake.sources import bronze, files, folders, gold, parquet, silver
 from ticklake.sources.lake import Lake
@@ -177,3 +180,11 @@ def test_the_gold_job_reads_many_symbols_in_each_task(spark, lake):
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+
+
+@pytest.mark.parametrize("query", [silver_incremental_merge, silver_rebuild])
+def test_silver_is_returned_without_a_task_for_each_file(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, bronze_ticks=[tick(f"S{number}") for number in range(200)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        result = query(spark, data_dir)
+        assert result.count() == 200 and result.rdd.getNumPartitions() <= 32

@@ -11,7 +11,7 @@ from ticklake.functions.times import utc_date
 from ticklake.jobs import housekeeping, incremental, refresh
 from ticklake.operators import objects
 from ticklake.operators.open_schema import EXTRAS, extra_number
-from ticklake.sources import silver
+from ticklake.sources import parquet, silver
 from ticklake.sources.lake import Lake
 from ticklake.sources.objects import read_compacted
 from ticklake.sources.tables import read_table
@@ -26,7 +26,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark)
     refresh.replace_silver(read_table(spark, data_dir, "bronze_ticks"), lake, mergeable=True)
     incremental.merge_messages(read_table(spark, data_dir, "tick_messages"), lake)
-    merged = silver.read(spark, lake, schemas.MERGEABLE_SILVER)
+    merged = parquet.in_few_tasks(silver.read(spark, lake, schemas.MERGEABLE_SILVER))
     return merged.select(*schemas.SILVER_FIELDS, "added")
 
 
